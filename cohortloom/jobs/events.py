@@ -1,0 +1,137 @@
+"""The event log and the campaign history that follows it.
+
+``ingest_events`` keeps both. The other jobs keep only a history, each in a warehouse of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortloom.jobs.loads import Intake, as_stored
+from cohortloom.model import CAMPAIGN_HISTORY, EVENTS
+from cohortloom.operators import admission, campaigns, constraints, history, sketches
+from cohortloom.operators.admission import IS_ACCEPTED
+from cohortloom.operators.history import PERIOD_KEY, PERIOD_SCHEMA
+from cohortloom.sources.scratch import checkpoint
+from cohortloom.sources.tables import Tables
+from cohortloom.sources.warehouse import Append, Replace, Upsert, Warehouse
+
+EVENT_INTAKE = Intake("event")
+HISTORY_INTAKE = Intake("campaign_history")
+HISTORY = CAMPAIGN_HISTORY.name
+REPEATED_KEYS = "campaign_history_repeated_keys"
+SPELLS = "campaign_spells"
+REACH = "campaign_reach_summaries"
+
+
+def read_history(warehouse: Warehouse) -> DataFrame:
+    """The stored history without its bookkeeping columns."""
+    return warehouse.read(HISTORY).select(*CAMPAIGN_HISTORY.columns)
+
+
+def build_history(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Store the history of a whole log, and list its repeated keys in ``REPEATED_KEYS``."""
+    warehouse.publish(Replace(HISTORY, history.campaign_history(events)))
+    warehouse.publish(Replace(REPEATED_KEYS, history.repeated_keys(read_history(warehouse))))
+    return read_history(warehouse)
+
+
+def build_spells(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Store the history as repaired in event time, beside the history proper."""
+    warehouse.publish(Replace(SPELLS, history.spells(events)))
+    return warehouse.read(SPELLS)
+
+
+def build_reach(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Store one summary of the customers reached per campaign and month."""
+    warehouse.publish(Replace(REACH, sketches.reach_summaries(events)))
+    return warehouse.read(REACH)
+
+
+def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
+    """Insert the inbox's events into the log and the history; return all receipts.
+
+    The first run starts both tables from the events of ``source``.
+    """
+    stored = Tables.in_warehouse(warehouse, otherwise=source)
+    _seed(
+        warehouse,
+        {
+            EVENTS.name: lambda: as_stored(EVENTS, stored.events),
+            HISTORY: lambda: history.campaign_history(stored.events),
+        },
+    )
+    judged = _judged_requests(warehouse, source, EVENT_INTAKE)
+    numbered = constraints.assign_ids(judged, stored.events, ["request_id"])
+    accepted = numbered.where(IS_ACCEPTED)
+    touches = accepted.where("campaign IS NOT NULL")
+    receipts = numbered.selectExpr(
+        "request_id",
+        "outcome",
+        f"IF({IS_ACCEPTED}, id, NULL) AS event_id",
+        "customer_id",
+        "happened_at",
+        "campaign",
+    )
+    warehouse.publish(
+        Append(EVENTS.name, accepted.select(*EVENTS.columns, "campaign")),
+        Upsert(HISTORY, history.changed_periods(warehouse.read(HISTORY), touches), PERIOD_KEY),
+        *EVENT_INTAKE.record(receipts, judged.drop("campaign")),
+    )
+    return warehouse.read(EVENT_INTAKE.receipts)
+
+
+def merge_into_history(warehouse: Warehouse, source: Tables) -> DataFrame:
+    """Apply the inbox's acceptable events to the stored history one by one; return the history.
+
+    The first run starts the history from the events of ``source``. Later runs don't read them.
+    """
+
+    def changes(stored: DataFrame, events: DataFrame) -> DataFrame:
+        return history.changed_periods(stored, events.where("campaign IS NOT NULL"))
+
+    _seed(warehouse, {HISTORY: lambda: history.campaign_history(source.events)})
+    return _merge(warehouse, source, campaigns.first_value, changes)
+
+
+def merge_into_history_by_batch(warehouse: Warehouse, source: Tables) -> DataFrame:
+    """Apply the inbox's acceptable events batch by batch to a history that starts out empty."""
+    warehouse.create_missing({HISTORY: PERIOD_SCHEMA})
+    return _merge(warehouse, source, campaigns.first_scalar, history.changed_periods_by_batch)
+
+
+def _merge(
+    warehouse: Warehouse,
+    source: Tables,
+    reading: campaigns.Reading,
+    changes: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    stored = warehouse.read(HISTORY)
+    judged = _judged_requests(warehouse, source, HISTORY_INTAKE, reading)
+    used_ids = stored.select(F.greatest("opened_by", "closed_by").alias("id"))
+    events = constraints.assign_ids(judged.where(IS_ACCEPTED), used_ids, ["request_id"])
+    warehouse.publish(
+        Upsert(HISTORY, changes(stored, events), PERIOD_KEY),
+        *HISTORY_INTAKE.record(judged.select("request_id", "outcome"), judged.drop("campaign")),
+    )
+    return read_history(warehouse)
+
+
+def _judged_requests(
+    warehouse: Warehouse,
+    source: Tables,
+    intake: Intake,
+    reading: campaigns.Reading = campaigns.first_value,
+) -> DataFrame:
+    requests = admission.once_each(intake.undecided(warehouse, source.inbox_events))
+    stored = Tables.in_warehouse(warehouse, otherwise=source)
+    return checkpoint(admission.judge_events(requests, stored, reading))
+
+
+def _seed(warehouse: Warehouse, first_contents: dict[str, Callable[[], DataFrame]]) -> None:
+    missing = [name for name in first_contents if not warehouse.has(name)]
+    if missing:
+        warehouse.publish(*(Replace(name, first_contents[name]()) for name in missing))
