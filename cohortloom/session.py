@@ -26,10 +26,17 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    local_memory: str | None = None,
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or join a session. Without ``master``, the one given to spark-submit applies.
+
+    ``local_memory`` sizes the one JVM of a local session.
+    """
     builder = SparkSession.builder.appName("cohortloom")
     if master:
         builder = builder.master(master)
+    if local_memory:
+        builder = builder.config("spark.driver.memory", local_memory)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -15,7 +15,7 @@ from cohortloom.operators import admission, attribution, campaigns, history
 from cohortloom.operators.admission import IS_ACCEPTED, IS_REJECTED
 from cohortloom.sources.tables import Tables
 from cohortloom.sources.warehouse import Append, Change, Upsert, Warehouse
-from cohortloom.streaming.runner import StreamJob
+from cohortloom.streaming.runner import StreamJob, keep_aggregate
 
 EVENT_LOG = "streamed_events"
 QUARANTINE = "streamed_events_quarantine"
@@ -72,15 +72,7 @@ def campaign_history(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 def first_touch(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep each customer's first touch, replacing it when an earlier event arrives late."""
     touches = attribution.first_touches(events)
-    return StreamJob(
-        name="first_touch",
-        warehouse=warehouse,
-        rows=touches,
-        output_mode="update",
-        schemas={FIRST_TOUCHES: touches.schema.toDDL()},
-        changes=lambda changed: [Upsert(FIRST_TOUCHES, changed, ["customer_id"])],
-        result=lambda: warehouse.read(FIRST_TOUCHES),
-    )
+    return keep_aggregate(warehouse, FIRST_TOUCHES, touches, ["customer_id"])
 
 
 def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:

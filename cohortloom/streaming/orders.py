@@ -11,7 +11,7 @@ from cohortloom.operators import cohorts, rfm, sales
 from cohortloom.rules import WINDOWED, RuleSet
 from cohortloom.sources.tables import Tables
 from cohortloom.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
-from cohortloom.streaming.runner import StreamJob
+from cohortloom.streaming.runner import StreamJob, keep_aggregate
 
 ORDER_AMOUNTS = "order_amounts"
 BUYERS = "customer_rfm"
@@ -25,16 +25,7 @@ MATCHES = "order_payments"
 def customer_rfm(warehouse: Warehouse, orders: DataFrame, fixed: Tables) -> StreamJob:
     """Keep each buyer's number of sales, latest sale and revenue."""
     sold = sales.paid_orders(orders).join(_order_amounts(warehouse, fixed), "order_id")
-    totals = rfm.buyer_totals(sold)
-    return StreamJob(
-        name="customer_rfm",
-        warehouse=warehouse,
-        rows=totals,
-        output_mode="update",
-        schemas={BUYERS: totals.schema.toDDL()},
-        changes=lambda changed: [Upsert(BUYERS, changed, ["customer_id"])],
-        result=lambda: warehouse.read(BUYERS),
-    )
+    return keep_aggregate(warehouse, BUYERS, rfm.buyer_totals(sold), ["customer_id"])
 
 
 def cohort_revenue(

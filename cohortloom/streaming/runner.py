@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortloom.sources.warehouse import Change, Warehouse
+from cohortloom.sources.warehouse import Change, Upsert, Warehouse
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,7 @@ class StreamJob:
         changes: Given a micro-batch, the changes to publish.
         result: Reads the job's result from the warehouse.
         output_mode: ``update`` if ``rows`` is a streaming aggregate.
+        reuses_batch: Whether ``changes`` reads a batch more than once, so that it must be cached.
     """
 
     name: str
@@ -33,6 +34,7 @@ class StreamJob:
     changes: Callable[[DataFrame], Sequence[Change]]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    reuses_batch: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``1 minute``, or take what is there and stop."""
@@ -52,10 +54,28 @@ class StreamJob:
         return self.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if batch_id <= self.warehouse.progress(self.name):
+            # An aggregate saves its state only when its batch is run to the end.
+            batch.write.format("noop").mode("append").save()
+            return
         try:
-            # Counting runs the batch to its end, which an aggregate needs to save its state.
-            if batch.count() > 0 and batch_id > self.warehouse.progress(self.name):
+            if not self.reuses_batch or batch.persist().count() > 0:
                 self.warehouse.publish(*self.changes(batch), progress={self.name: batch_id})
         finally:
             batch.unpersist()
+
+
+def keep_aggregate(
+    warehouse: Warehouse, table: str, aggregate: DataFrame, key: Sequence[str]
+) -> StreamJob:
+    """Mirror a streaming aggregate in a table, writing only the groups that a batch changes."""
+    return StreamJob(
+        name=table,
+        warehouse=warehouse,
+        rows=aggregate,
+        schemas={table: aggregate.schema.toDDL()},
+        changes=lambda changed: [Upsert(table, changed, key)],
+        result=lambda: warehouse.read(table),
+        output_mode="update",
+        reuses_batch=False,
+    )
