@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -101,6 +102,12 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
