@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_FLAT_OBJECT = r"\A\{[^{}\[]*+\}\z"
 
 # A value that a parser would respell: it has a fraction or exponent, is huge, or is minus zero.
 _RESPELLED_NUMBER = r'"\s*:\s*(?:-?\d++[.eE]|-?\d{19}|-0)'
@@ -14,9 +15,15 @@ _RESPELLED_NUMBER = r'"\s*:\s*(?:-?\d++[.eE]|-?\d{19}|-0)'
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 
 
+def is_flat_object(text: Column) -> Column:
+    """A quick test for the usual document: braces around text with no brace or bracket in it."""
+    return text.rlike(_FLAT_OBJECT)
+
+
 def parse_strict(text: Column) -> Column:
     """The text as a variant if it is exactly one RFC 8259 value with no repeated key, else null."""
-    return F.when(_ends_with_first_value(text), F.try_parse_json(text))
+    is_one_value = F.when(is_flat_object(text), True).otherwise(_ends_with_first_value(text))
+    return F.when(is_one_value, F.try_parse_json(text))
 
 
 def parse_object_as_written(text: Column) -> Column:
@@ -25,18 +32,19 @@ def parse_object_as_written(text: Column) -> Column:
         F.try_parse_json(text).isNotNull(), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
     )
     lossless = F.when(text.rlike(_RESPELLED_NUMBER), quoted_numbers).otherwise(text)
-    is_one_object = text.rlike(_OPENS_OBJECT) & _ends_with_first_value(text)
+    is_one_object = F.when(is_flat_object(text), True).when(
+        text.rlike(_OPENS_OBJECT), _ends_with_first_value(text)
+    )
     return F.when(is_one_object, F.try_parse_json(lossless))
 
 
 def value_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    opening = F.substring(F.to_json(value), 1, 1)
+    """The JSON type of a variant that isn't SQL null, from how its Spark type's name begins."""
     names = F.expr(
-        """map('"', 'string', '{', 'object', '[', 'array',
-               't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+        "map('STR', 'string', 'OBJ', 'object', 'ARR', 'array', 'BOO', 'boolean', 'VOI', 'null')"
     )
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, opening), F.lit("number")))
+    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
 def build_object(**fields: Column) -> Column:
@@ -48,10 +56,8 @@ def build_object(**fields: Column) -> Column:
 def _ends_with_first_value(text: Column) -> Column:
     """Spark's parser stops after one value and ignores the rest, so the rest is checked here.
 
-    An object whose only closing brace is the last character has no rest. Any other text is one
-    value exactly if it parses both as an array element and as an object member.
+    A text is one value exactly if it parses both as an array element and as an object member.
     """
-    flat_object = text.startswith("{") & (F.instr(text, "}") == F.char_length(text))
     as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}")))
-    return flat_object | (as_element.isNotNull() & as_member.isNotNull())
+    return as_element.isNotNull() & as_member.isNotNull()

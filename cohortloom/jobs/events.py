@@ -67,7 +67,6 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
     judged = _judged_requests(warehouse, source, EVENT_INTAKE)
     numbered = constraints.assign_ids(judged, stored.events, ["request_id"])
     accepted = numbered.where(IS_ACCEPTED)
-    touches = accepted.where("campaign IS NOT NULL")
     receipts = numbered.selectExpr(
         "request_id",
         "outcome",
@@ -78,7 +77,7 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
     )
     warehouse.publish(
         Append(EVENTS.name, accepted.select(*EVENTS.columns, "campaign")),
-        Upsert(HISTORY, history.changed_periods(warehouse.read(HISTORY), touches), PERIOD_KEY),
+        history_update(warehouse, accepted),
         *EVENT_INTAKE.record(receipts, judged.drop("campaign")),
     )
     return warehouse.read(EVENT_INTAKE.receipts)
@@ -89,32 +88,39 @@ def merge_into_history(warehouse: Warehouse, source: Tables) -> DataFrame:
 
     The first run starts the history from the events of ``source``. Later runs don't read them.
     """
-
-    def changes(stored: DataFrame, events: DataFrame) -> DataFrame:
-        return history.changed_periods(stored, events.where("campaign IS NOT NULL"))
-
     _seed(warehouse, {HISTORY: lambda: history.campaign_history(source.events)})
-    return _merge(warehouse, source, campaigns.first_value, changes)
+    return _merge(warehouse, source, campaigns.first_value, history_update)
 
 
 def merge_into_history_by_batch(warehouse: Warehouse, source: Tables) -> DataFrame:
     """Apply the inbox's acceptable events batch by batch to a history that starts out empty."""
     warehouse.create_missing({HISTORY: PERIOD_SCHEMA})
-    return _merge(warehouse, source, campaigns.first_scalar, history.changed_periods_by_batch)
+    return _merge(warehouse, source, campaigns.first_scalar, _history_update_by_batch)
+
+
+def history_update(warehouse: Warehouse, events: DataFrame) -> Upsert:
+    """The change that applies new events to the stored history one by one."""
+    stored, touches = warehouse.read_unmerged(HISTORY), campaigns.touches(events)
+    return Upsert(HISTORY, history.changed_periods(stored, touches), PERIOD_KEY)
+
+
+def _history_update_by_batch(warehouse: Warehouse, events: DataFrame) -> Upsert:
+    changed = history.changed_periods_by_batch(warehouse.read(HISTORY), events)
+    return Upsert(HISTORY, changed, PERIOD_KEY)
 
 
 def _merge(
     warehouse: Warehouse,
     source: Tables,
     reading: campaigns.Reading,
-    changes: Callable[[DataFrame, DataFrame], DataFrame],
+    update: Callable[[Warehouse, DataFrame], Upsert],
 ) -> DataFrame:
-    stored = warehouse.read(HISTORY)
+    stored = warehouse.read_unmerged(HISTORY)
     judged = _judged_requests(warehouse, source, HISTORY_INTAKE, reading)
     used_ids = stored.select(F.greatest("opened_by", "closed_by").alias("id"))
     events = constraints.assign_ids(judged.where(IS_ACCEPTED), used_ids, ["request_id"])
     warehouse.publish(
-        Upsert(HISTORY, changes(stored, events), PERIOD_KEY),
+        update(warehouse, events),
         *HISTORY_INTAKE.record(judged.select("request_id", "outcome"), judged.drop("campaign")),
     )
     return read_history(warehouse)

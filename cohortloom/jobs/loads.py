@@ -46,10 +46,7 @@ class Intake:
         """The requests that have no receipt yet."""
         if not warehouse.has(self.receipts):
             return requests
-        # Request ids rise over time, so this range lets the scan skip most stored receipts.
-        id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
-        decided = warehouse.read(self.receipts).where(F.col("request_id").between(*id_range))
-        return requests.join(decided, "request_id", "left_anti")
+        return admission.undecided(requests, warehouse.read(self.receipts))
 
     def record(self, receipts: DataFrame, judged: DataFrame) -> list[Append]:
         """The changes that store ``receipts`` and quarantine the rejected among ``judged``."""
@@ -114,13 +111,14 @@ def append_rows(
     rows = checkpoint(rows)
     if table.assigns_ids and "id" not in rows.columns:
         rows = checkpoint(constraints.assign_ids(rows, stored[table], rows.columns))
-    grown = stored.with_table(table, stored[table].unionByName(constraints.as_declared(rows, table)))
+    new_rows = as_stored(table, rows)
+    grown = stored.with_table(table, stored[table].unionByName(new_rows))
     counts = constraints.violation_counts(rows, table, grown, taken=stored[table])
     broken = counts.where("violations > 0").collect()
     if broken:
         details = "; ".join(f"{row.violations} {row.rule} in {row.column_name}" for row in broken)
         raise ConstraintViolation(f"rows refused by {table.name}: {details}")
-    warehouse.publish(Append(table.name, as_stored(table, rows)))
+    warehouse.publish(Append(table.name, new_rows))
 
 
 def stored_schema(table: Table) -> str:

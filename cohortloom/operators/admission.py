@@ -25,6 +25,14 @@ def once_each(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def undecided(requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The requests whose ``request_id`` is not among ``receipts``."""
+    # Request ids rise over time, so their range lets the scan skip most stored receipts.
+    id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    decided = receipts.where(F.col("request_id").between(*id_range))
+    return requests.join(decided, "request_id", "left_anti")
+
+
 def with_event_defaults(requests: DataFrame) -> DataFrame:
     omitted = {"happened_at": "time_omitted"}
     return constraints.fill_defaults(requests, EVENTS, F.col("received_at"), omitted)

@@ -38,7 +38,7 @@ def first_scalar() -> Column:
 
 def has_campaign_key() -> Column:
     """Whether either key is present, even with JSON null."""
-    return F.coalesce(first_value().isNotNull() | _holds_null(*CAMPAIGN_KEYS), F.lit(False))
+    return F.when(first_value().isNull(), _holds_null(*CAMPAIGN_KEYS)).otherwise(True)
 
 
 def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:
@@ -54,13 +54,14 @@ def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:
 
 def with_campaign(events: DataFrame, reading: Reading = first_value) -> DataFrame:
     """Add ``campaign``, null for an event that names none."""
-    return with_readings(events, campaign=reading)
+    return events if _is_stored(reading, events) else with_readings(events, campaign=reading)
 
 
 def touches(events: DataFrame, reading: Reading = first_value) -> DataFrame:
     """The events that name a campaign, with ``campaign`` in place of ``payload``."""
-    named = with_campaign(events.where(_may_name_campaign()), reading)
-    return named.where("campaign IS NOT NULL").drop("payload")
+    if not _is_stored(reading, events):
+        events = with_readings(events.where(_may_name_campaign()), campaign=reading)
+    return events.where("campaign IS NOT NULL").drop("payload")
 
 
 def tagged_events(events: DataFrame) -> DataFrame:
@@ -93,6 +94,11 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def _is_stored(reading: Reading, events: DataFrame) -> bool:
+    """A warehouse stores the usual reading with each event, so its payloads needn't be read."""
+    return reading is first_value and "campaign" in events.columns
+
+
 def _may_name_campaign() -> Column:
     """A substring test that spares most payloads the parse. A key can hide behind escapes."""
     return F.expr(r"contains(payload, 'campaign') OR contains(payload, r'\u00')")
@@ -109,11 +115,12 @@ def _value(key: str) -> Column:
 def _holds_null(*keys: str) -> Column:
     """For keys that gave no value: whether one of them is there all the same."""
     present = F.arrays_overlap(F.json_object_keys("payload"), F.lit(list(keys)))
-    return _may_name_campaign() & F.col("payload").contains("null") & present
+    possible = _may_name_campaign() & F.col("payload").contains("null")
+    return F.coalesce(F.when(possible, present), F.lit(False))
 
 
 def _holds_container(key: str) -> Column:
     """Only text that starts with a bracket needs a typed parse to tell it from a string."""
     typed = F.try_variant_get(F.try_parse_json("payload"), f"$.{key}", "variant")
     bracketed = F.substring(_value(key), 1, 1).isin("[", "{")
-    return bracketed & (json_text.value_type(typed) != "string")
+    return F.when(bracketed, json_text.value_type(typed) != "string").otherwise(False)

@@ -48,21 +48,23 @@ def changed_periods(history: DataFrame, touches: DataFrame) -> DataFrame:
 
     When ids arrive in order, only each customer's current period is affected. A touch that arrives
     out of order also cuts short the period it falls into, so any order gives the same history.
+    ``history`` may include superseded versions of its periods, which makes it cheaper to read.
     """
     touches = touches.select("id", "customer_id", "happened_at", "campaign")
     first_new = touches.groupBy("customer_id").agg(F.min("id").alias("first_new_id"))
     lowest_id = touches.agg(F.min("id")).first()[0]
-    # This filter reaches the scan, and leaves one row per customer unless ids are out of order.
-    still_open = history.where(F.col("current") | (F.col("closed_by") > F.lit(lowest_id)))
-    affected = (
-        skew.join_lookup(still_open, first_new, ["customer_id"], "opened_by")
-        .where("current OR closed_by > first_new_id")
-        .selectExpr("opened_by AS id", "customer_id", "valid_from AS happened_at", "campaign")
+    # This filter reaches the scan, and skips all closed periods unless ids are out of order.
+    still_open = history.where(F.col("current") | (F.col("closed_by") > F.lit(lowest_id))).selectExpr(
+        "opened_by AS id", "customer_id", "valid_from AS happened_at", "campaign"
     )
-    population = still_open.selectExpr("opened_by AS id", "customer_id").unionByName(
-        touches.select("id", "customer_id")
+    # Of the periods that open before a customer's first new touch, only the last one matters.
+    affected = (
+        skew.join_lookup(still_open, first_new, ["customer_id"], "id")
+        .groupBy("customer_id", F.greatest("id", "first_new_id"))
+        .agg(F.max(F.struct("id", "happened_at", "campaign")).alias("touch"))
+        .select("customer_id", "touch.*")
     )
-    return periods(affected.unionByName(touches), population)
+    return periods(touches.unionByName(affected), population=touches.unionByName(still_open))
 
 
 def changed_periods_by_batch(history: DataFrame, events: DataFrame) -> DataFrame:

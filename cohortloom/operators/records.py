@@ -107,21 +107,20 @@ def body_fault(tables: Sequence[Table]) -> Column:
 
 def missing_values(records: DataFrame) -> DataFrame:
     """One row per request and required column without a value: ``null`` or ``omitted``."""
-    return _findings(records, RECORD_TABLES, reason=_MISSING)
+    return _findings(records, RECORD_TABLES, _MISSING, "reason")
 
 
 def misfits(records: DataFrame) -> DataFrame:
     """One row per value that doesn't fit its column: ``unreadable``, ``overflow``, ``too_long``."""
-    return _findings(records, RECORD_TABLES, reason=_misfit(RECORD_TABLES))
+    return _findings(records, RECORD_TABLES, _misfit(RECORD_TABLES), "reason")
 
 
 def out_of_range(records: DataFrame) -> DataFrame:
     """One row per number that is outside its column's range once it is rounded for storing."""
     tables = [table for table in RECORD_TABLES if any(map(_is_bounded, table.fields))]
     value = _bounded_value(tables)
-    return _findings(
-        records, tables, value=f"IF({_out_of_range(value)}, CAST({value} AS decimal(18,4)), NULL)"
-    )
+    offending = f"IF({_out_of_range(value)}, CAST({value} AS decimal(18,4)), NULL)"
+    return _findings(records, tables, offending, "value")
 
 
 def contested_keys(records: DataFrame, stored: Tables) -> DataFrame:
@@ -164,8 +163,7 @@ def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
     """One row per foreign key whose id is neither stored nor the id of any request."""
     parents = sorted({field.parent for table in RECORD_TABLES for field in table.foreign_keys})
     ids = checkpoint(
-        _cells(records, RECORD_TABLES)
-        .where("field.parent IS NOT NULL OR field.name = 'id'")
+        _cells(records, RECORD_TABLES, "field.parent IS NOT NULL OR field.name = 'id'")
         .selectExpr(
             "request_id",
             "table_name",
@@ -188,23 +186,17 @@ def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
     )
 
 
-def _cells(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    return parse_bodies(records, tables).withColumn("field", F.explode_outer("fields"))
+def _cells(records: DataFrame, tables: Sequence[Table], wanted: str) -> DataFrame:
+    """One row per request and ``field`` of its table for which the SQL ``wanted`` holds."""
+    fields = F.expr(f"filter(fields, field -> {wanted})")
+    return parse_bodies(records, tables).withColumn("field", F.explode(fields))
 
 
-def _findings(records: DataFrame, tables: Sequence[Table], **finding: str) -> DataFrame:
+def _findings(records: DataFrame, tables: Sequence[Table], finding: str, name: str) -> DataFrame:
     """Redeliveries are dropped last, so that only findings are shuffled and never bodies."""
-    return (
-        _cells(records, tables)
-        .selectExpr(
-            "request_id",
-            "table_name",
-            "field.name AS column_name",
-            *(f"{sql} AS {name}" for name, sql in finding.items()),
-        )
-        .dropna()
-        .distinct()
-    )
+    examined = f"transform(fields, field -> struct(field.name AS column_name, {finding} AS {name}))"
+    found = f"inline(filter({examined}, cell -> cell.{name} IS NOT NULL))"
+    return parse_bodies(records, tables).selectExpr("request_id", "table_name", found).distinct()
 
 
 def _declarations(tables: Sequence[Table]) -> Column:

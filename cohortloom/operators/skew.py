@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# A key with more rows than this is hot, and is cut into slices of about this size.
+from cohortloom.sources.scratch import checkpoint
+
+# A key with more rows than a slice is hot. A slice has this many rows, or more where the table
+# would otherwise fill over MAX_SLICES of them. That bounds the hot keys and cuts to be collected.
 SLICE_ROWS_SETTING = "spark.cohortloom.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-
-# These bound what is collected. Keys past the largest thousand hold under 0.1% of the rows each
-# and are processed whole; past ten thousand slices, the slices grow instead.
-MAX_HOT_KEYS = 1_000
 MAX_SLICES = 10_000
 
 SLICE = "_slice"
@@ -32,13 +31,22 @@ _SEED = 7
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
-    """The values of ``key`` that fill more than one slice, with their estimated row counts."""
-    slice_rows = _slice_rows(rows)
-    rate = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sizes = rows.select(key.alias("key")).sample(rate, _SEED).groupBy("key").count()
-    largest = sizes.where(F.col("count") > slice_rows * rate).orderBy(F.desc("count"))
-    return {value: round(count / rate) for value, count in largest.take(MAX_HOT_KEYS)}
+def hot_keys(rows: DataFrame, key: Column) -> tuple[dict[object, float], float]:
+    """The values of ``key`` that overflow a slice with their estimated rows, and a slice's rows."""
+    least = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    rate = min(1.0, _SAMPLES_PER_SLICE / least)
+    largest = (
+        rows.select(key.alias("key"))
+        .sample(rate, _SEED)
+        .rollup("key")
+        .agg(F.expr(f"count(*) / {rate}D AS size"), F.expr("grouping(key) = 1 AS is_total"))
+        .where(f"size > {least}")
+        .orderBy(F.desc("size"))
+        .take(MAX_SLICES + 1)
+    )
+    slice_rows = max([least, *(row.size / MAX_SLICES for row in largest if row.is_total)])
+    hot = {row.key: row.size for row in largest if row.size > slice_rows and not row.is_total}
+    return hot, slice_rows
 
 
 def join_lookup(
@@ -57,10 +65,10 @@ def join_lookup(
     ``population`` is a cheaper stand-in for ``rows`` in the search for hot keys.
     """
     key = F.xxhash64(*keys)
-    hot = hot_keys(rows if population is None else population, key)
+    hot, slice_rows = hot_keys(rows if population is None else population, key)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    ways = min(MAX_SLICES, math.ceil(max(hot.values()) / _slice_rows(rows)))
+    ways = math.ceil(max(hot.values()) / slice_rows)
     salts = F.when(key.isin(list(hot)), ways).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -151,11 +159,11 @@ class KeyedOrder:
         self._key, self._order = key, list(order)
         self._position = F.struct(key, *order)
         positions = population.select(key, *order)
-        hot = hot_keys(positions, F.col(key))
+        hot, slice_rows = hot_keys(positions, F.col(key))
         self._is_hot = F.col(key).isin(list(hot))
         self._cuts, self._cut_count = None, 0
         if hot:
-            self._choose_cuts(positions.where(self._is_hot), sum(hot.values()))
+            self._choose_cuts(positions.where(self._is_hot), slice_rows)
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along the order of a key."""
@@ -173,10 +181,10 @@ class KeyedOrder:
             window = Window.partitionBy(self._key).orderBy(*self._order)
             return rows.withColumns({name: scan.inside(window) for name, scan in scans.items()})
 
-        sliced = self.with_slices(rows)
+        sliced = checkpoint(self.with_slices(rows))
         window = Window.partitionBy(self._key, SLICE).orderBy(*self._order)
         inside = sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
-        # One row per slice of a hot key: about MAX_SLICES + MAX_HOT_KEYS rows at the most.
+        # One row per slice of a hot key: about twice MAX_SLICES rows at the most.
         inherited = F.broadcast(self._inherited(sliced, scans))
         combined = {
             name: scan.combine(F.col(name), F.col(f"_inherited.{name}"))
@@ -195,9 +203,8 @@ class KeyedOrder:
         values = (scan.across(F.col(name), window).alias(name) for name, scan in scans.items())
         return summaries.select(self._key, SLICE, F.struct(*values).alias("_inherited"))
 
-    def _choose_cuts(self, positions: DataFrame, row_count: int) -> None:
-        slice_rows = max(_slice_rows(positions), row_count // MAX_SLICES)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    def _choose_cuts(self, positions: DataFrame, slice_rows: float) -> None:
+        stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
         rank = F.row_number().over(Window.partitionBy(self._key).orderBy(*self._order))
         # The cuts travel as one JSON text, which Catalyst folds into one array constant.
         text, self._cut_count = (
@@ -224,10 +231,6 @@ def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFr
     return numbered.drop("_all")
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 def _through_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -7,6 +7,8 @@ at that interval until it is stopped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.model import CUSTOMERS, EVENTS, INBOX_EVENTS, ORDERS, PAYMENTS
@@ -19,8 +21,9 @@ def event_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each incoming event exactly once, to the log or to the quarantine."""
-    requests, stored = stream_table(spark, data_dir, INBOX_EVENTS), open_tables(spark, data_dir)
-    return events.event_ingest(open_warehouse(spark, output_dir), requests, stored).run(every)
+    requests = stream_table(spark, data_dir, INBOX_EVENTS)
+    open_stored = partial(open_tables, spark, data_dir)
+    return events.event_ingest(open_warehouse(spark, output_dir), requests, open_stored).run(every)
 
 
 def campaign_history_stream(

@@ -20,23 +20,20 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A stream that runs for weeks must not keep the checkpoints of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
-    local_memory: str | None = None,
+    master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to spark-submit applies.
-
-    ``local_memory`` sizes the one JVM of a local session.
-    """
+    """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("cohortloom")
     if master:
         builder = builder.master(master)
-    if local_memory:
-        builder = builder.config("spark.driver.memory", local_memory)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

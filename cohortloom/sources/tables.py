@@ -72,7 +72,7 @@ class Tables:
         def open_table(table: Table) -> DataFrame:
             if otherwise is not None and not warehouse.has(table.name):
                 return otherwise[table]
-            return warehouse.read(table.name).select(*table.columns)
+            return warehouse.read(table.name)
 
         return cls(open_table)
 

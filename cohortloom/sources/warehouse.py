@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from pyspark.sql.types import StructType
 from cohortloom.sources import scratch
 from cohortloom.sources.files import Folder
 
-# Once a table has this many folders of upserted rows, the next upsert folds them into one.
-MAX_PATCHES = 16
+# Every this many upserts are merged into one folder, every this many of those again, and so on.
+# A table thus has few folders, and a row is rewritten only a few times.
+PATCHES_PER_MERGE = 8
 
 _VERSIONS = "_versions"
 _DRAFTS = "_drafts"
@@ -71,6 +73,7 @@ class _Contents:
     schema: str
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
+    upserts: int = 0
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
@@ -96,12 +99,32 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self._latest().tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table as last published."""
-        tables = self._latest().tables
-        if table not in tables:
-            raise LookupError(f"{self.folder.path} has no table {table}")
-        return self._read(tables[table])
+    def read(
+        self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table as last published.
+
+        ``narrow`` picks rows by their key. It runs before upserts are merged in, so that a lookup
+        of a few keys shuffles only those.
+        """
+        contents = self._contents(table)
+        rows = narrow(self._parts(contents))
+        if not contents.patches:
+            return rows
+        patches = narrow(self._patches(contents))
+        same_key = [rows[column].eqNullSafe(patches[column]) for column in contents.key]
+        kept = rows.join(patches, same_key, "left_anti")
+        if len(contents.patches) > 1:
+            patches = _newest_per_key(patches, contents.key)
+        return kept.unionByName(patches.drop(_PATCH_VERSION))
+
+    def read_unmerged(self, table: str) -> DataFrame:
+        """The table's rows and, among them, some that upserts have superseded. A plain scan."""
+        contents = self._contents(table)
+        rows = self._parts(contents)
+        if not contents.patches:
+            return rows
+        return rows.unionByName(self._patches(contents).drop(_PATCH_VERSION))
 
     def progress(self, job: str) -> int:
         """The number that ``job`` last published along with its changes, -1 before the first."""
@@ -130,8 +153,7 @@ class Warehouse:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends or upserts have scattered over many folders."""
-        rows = self.read(table)
-        self.publish(Replace(table, rows, self._latest().tables[table].partition_by))
+        self.publish(Replace(table, self.read(table), self._contents(table).partition_by))
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and stopped jobs. They can go once no job or reader is active."""
@@ -155,36 +177,35 @@ class Warehouse:
         rows = change.rows.selectExpr(*_casts(old.schema, "`{}`"))
 
         if isinstance(change, Upsert) and old.parts:
-            rows = rows.withColumn(_PATCH_VERSION, F.lit(number))
-            if len(old.patches) >= MAX_PATCHES:
-                rows = _newest_per_key(self._patches(old).unionByName(rows), change.key)
-                old = replace(old, patches=())
-            rows.write.parquet(self.folder.child(name))
-            return replace(old, patches=(*old.patches, name), key=change.key)
-
+            patch = rows.withColumn(_PATCH_VERSION, F.lit(number))
+            return self._write_patch(patch, name, replace(old, key=change.key))
         rows.write.partitionBy(*old.partition_by).parquet(self.folder.child(name))
         return replace(old, parts=(*old.parts, name))
 
-    def _read(self, contents: _Contents) -> DataFrame:
+    def _write_patch(self, patch: DataFrame, name: str, old: _Contents) -> _Contents:
+        kept, count = len(old.patches), old.upserts + 1
+        while count % PATCHES_PER_MERGE == 0:
+            kept, count = kept - (PATCHES_PER_MERGE - 1), count // PATCHES_PER_MERGE
+        if old.patches[kept:]:
+            recent = self._patches(replace(old, patches=old.patches[kept:]))
+            patch = _newest_per_key(recent.unionByName(patch), old.key)
+        patch.write.parquet(self.folder.child(name))
+        return replace(old, patches=(*old.patches[:kept], name), upserts=old.upserts + 1)
+
+    def _contents(self, table: str) -> _Contents:
+        tables = self._latest().tables
+        if table not in tables:
+            raise LookupError(f"{self.folder.path} has no table {table}")
+        return tables[table]
+
+    def _parts(self, contents: _Contents) -> DataFrame:
         if not contents.parts:
             return self.spark.range(1).selectExpr(*_casts(contents.schema, "NULL")).limit(0)
-        if contents.partition_by:
-            # Spark discovers partitions under one root at a time, and lists their columns last.
-            rows, *others = (self._scan(contents.schema, [part]) for part in contents.parts)
-            for other in others:
-                rows = rows.unionByName(other)
-            rows = rows.select(*StructType.fromDDL(contents.schema).names)
-        else:
-            rows = self._scan(contents.schema, contents.parts)
-        if not contents.patches:
-            return rows
-
-        patches = self._patches(contents)
-        same_key = [rows[column].eqNullSafe(patches[column]) for column in contents.key]
-        kept = rows.join(patches, same_key, "left_anti")
-        if len(contents.patches) > 1:
-            patches = _newest_per_key(patches, contents.key)
-        return kept.unionByName(patches.drop(_PATCH_VERSION))
+        if not contents.partition_by:
+            return self._scan(contents.schema, contents.parts)
+        # Spark discovers partitions under one root at a time, and lists their columns last.
+        scans = (self._scan(contents.schema, [part]) for part in contents.parts)
+        return reduce(DataFrame.union, scans).select(*StructType.fromDDL(contents.schema).names)
 
     def _patches(self, contents: _Contents) -> DataFrame:
         return self._scan(f"{contents.schema}, {_PATCH_VERSION} int", contents.patches)

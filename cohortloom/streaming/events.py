@@ -1,15 +1,17 @@
 """Streams of events. None has a watermark, because an event counts however late it arrives.
 
 State of one small row per customer lives in Spark's state store. State that grows with the events
-themselves lives in warehouse tables, of which a batch reads only the ranges it touches.
+themselves lives in warehouse tables, which a batch looks things up in but never rewrites.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.jobs.events import HISTORY, read_history
+from cohortloom.jobs.events import HISTORY, history_update, read_history
 from cohortloom.model import INBOX_EVENTS
 from cohortloom.operators import admission, attribution, campaigns, history
 from cohortloom.operators.admission import IS_ACCEPTED, IS_REJECTED
@@ -24,28 +26,32 @@ DAILY_ACTIVITY = "campaign_daily_activity"
 DAILY_VISITORS = "campaign_daily_visitors"
 
 
-def event_ingest(warehouse: Warehouse, requests: DataFrame, stored: Tables) -> StreamJob:
-    """Append every event request once, to the log if it is valid and else to the quarantine."""
+def event_ingest(
+    warehouse: Warehouse, requests: DataFrame, open_stored: Callable[[], Tables]
+) -> StreamJob:
+    """Append every event request once, to the log if it is valid and else to the quarantine.
+
+    The customers are opened anew for each batch, so one who signs up meanwhile is known.
+    """
 
     def decided() -> DataFrame:
         return warehouse.read(EVENT_LOG).unionByName(warehouse.read(QUARANTINE))
 
-    def changes(judged: DataFrame) -> list[Change]:
-        id_range = judged.agg(F.min("request_id"), F.max("request_id")).first()
-        seen = decided().where(F.col("request_id").between(*id_range))
-        new = judged.join(seen, "request_id", "left_anti")
-        return [
-            Append(EVENT_LOG, admission.once_each(new.where(IS_ACCEPTED))),
-            Append(QUARANTINE, admission.once_each(new.where(IS_REJECTED))),
-        ]
+    def judge_new(batch: DataFrame) -> DataFrame:
+        new = admission.undecided(batch, decided())
+        return admission.judge_events(admission.once_each(new), open_stored())
 
     schema = f"{INBOX_EVENTS.schema}, outcome string, campaign string"
     return StreamJob(
         name="event_ingest",
         warehouse=warehouse,
-        rows=admission.judge_events(requests, stored),
+        rows=requests,
         schemas={EVENT_LOG: schema, QUARANTINE: schema},
-        changes=changes,
+        prepare=judge_new,
+        changes=lambda judged: [
+            Append(EVENT_LOG, judged.where(IS_ACCEPTED)),
+            Append(QUARANTINE, judged.where(IS_REJECTED)),
+        ],
         result=lambda: decided().select(
             "request_id", "outcome", "customer_id", "happened_at", "campaign"
         ),
@@ -54,17 +60,12 @@ def event_ingest(warehouse: Warehouse, requests: DataFrame, stored: Tables) -> S
 
 def campaign_history(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the campaign history. Files may arrive in any order of ids."""
-
-    def changes(touches: DataFrame) -> list[Change]:
-        changed = history.changed_periods(warehouse.read(HISTORY), touches)
-        return [Upsert(HISTORY, changed, history.PERIOD_KEY)]
-
     return StreamJob(
         name="campaign_history",
         warehouse=warehouse,
         rows=campaigns.touches(events),
         schemas={HISTORY: history.PERIOD_SCHEMA},
-        changes=changes,
+        changes=lambda touches: [history_update(warehouse, touches)],
         result=lambda: read_history(warehouse),
     )
 
@@ -80,25 +81,23 @@ def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJo
     group = ["event_day", "campaign"]
 
     def changes(visits: DataFrame) -> list[Change]:
-        days = F.col("event_day").between(*visits.agg(F.min("event_day"), F.max("event_day")).first())
-        known = warehouse.read(DAILY_VISITORS).where(days)
-        newcomers = visits.subtract(known)
-        additions = visits.selectExpr(*group, "1L AS event_count", "0L AS customers").unionByName(
-            newcomers.selectExpr(*group, "0L AS event_count", "1L AS customers")
+        batch_days = F.col("event_day").isin(visits.agg(F.collect_set("event_day")).first()[0])
+        known = warehouse.read(DAILY_VISITORS).where(batch_days)
+        newcomers = visits.drop("count").subtract(
+            known.join(visits, ["event_day", "customer_id"], "left_semi").select(*known.columns)
+        )
+        additions = visits.selectExpr(*group, "count AS event_count", "0L AS customers").union(
+            newcomers.selectExpr(*group, "0L", "1L")
         )
         totals = (
-            additions.withColumn("changed", F.lit(True))
-            .unionByName(warehouse.read(DAILY_ACTIVITY).where(days), allowMissingColumns=True)
+            warehouse.read(DAILY_ACTIVITY, lambda counts: counts.where(batch_days))
+            .unionByName(additions)
             .groupBy(*group)
-            .agg(
-                F.sum("event_count").alias("event_count"),
-                F.sum("customers").alias("customers"),
-                F.max("changed").alias("changed"),
-            )
+            .agg(F.sum("event_count").alias("event_count"), F.sum("customers").alias("customers"))
         )
         return [
-            Append(DAILY_VISITORS, newcomers),
-            Upsert(DAILY_ACTIVITY, totals.where("changed").drop("changed"), group),
+            Append(DAILY_VISITORS, newcomers.sortWithinPartitions("event_day")),
+            Upsert(DAILY_ACTIVITY, totals, group),
         ]
 
     return StreamJob(
@@ -111,6 +110,7 @@ def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJo
             DAILY_VISITORS: "event_day date, campaign string, customer_id bigint",
             DAILY_ACTIVITY: "event_day date, campaign string, event_count bigint, customers bigint",
         },
+        prepare=lambda batch: batch.groupBy(*group, "customer_id").count(),
         changes=changes,
         result=lambda: warehouse.read(DAILY_ACTIVITY),
     )

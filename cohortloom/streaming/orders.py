@@ -49,13 +49,10 @@ def cohort_revenue(
     )
 
     def changes(changed: DataFrame) -> list[Change]:
-        withdrawn = (
-            warehouse.read(MEMBERS)
-            .join(changed, "customer_id", "left_semi")
-            .withColumns({measure: -F.col(measure) for measure in counts + amounts})
-        )
+        old = warehouse.read(MEMBERS, lambda rows: rows.join(changed, "customer_id", "left_semi"))
+        withdrawn = old.withColumns({measure: -F.col(measure) for measure in counts + amounts})
         overview = (
-            changed.unionByName(withdrawn)
+            withdrawn.unionByName(changed)
             .drop("customer_id")
             .unionByName(warehouse.read(COHORT_REVENUE))
             .groupBy("cohort_month")

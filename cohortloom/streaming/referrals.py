@@ -24,9 +24,12 @@ def referral_influence(
     """
     depths = [f"depth_{depth}" for depth in range(1, max_depth + 1)]
 
+    def stored_counts(roots: DataFrame) -> DataFrame:
+        return warehouse.read(COUNTS, lambda counts: counts.join(roots, "root_id", "left_semi"))
+
     def changes(arrivals: DataFrame) -> list[Change]:
-        counts = warehouse.read(COUNTS)
-        waiting = counts.join(arrivals, F.col("root_id") == F.col("id")).select(
+        new_roots = arrivals.withColumnRenamed("id", "root_id")
+        waiting = new_roots.join(stored_counts(new_roots), "root_id").select(
             "referrer_id", F.posexplode(F.array(*depths)).alias("position", "referred")
         )
         handed = (
@@ -46,7 +49,7 @@ def referral_influence(
             .union(arrivals.selectExpr("id", "true", *["0L"] * max_depth))
         )
         updated = (
-            gains.unionByName(counts.join(gains, "root_id", "left_semi"))
+            gains.unionByName(stored_counts(gains))
             .groupBy("root_id")
             .agg(F.max("arrived").alias("arrived"), *(F.sum(name).alias(name) for name in depths))
         )

@@ -24,7 +24,8 @@ class StreamJob:
         changes: Given a micro-batch, the changes to publish.
         result: Reads the job's result from the warehouse.
         output_mode: ``update`` if ``rows`` is a streaming aggregate.
-        reuses_batch: Whether ``changes`` reads a batch more than once, so that it must be cached.
+        prepare: Reduces a micro-batch to what ``changes`` needs, which is then cached. None hands
+            the batch over as it is, for ``changes`` that read it only once.
     """
 
     name: str
@@ -34,7 +35,7 @@ class StreamJob:
     changes: Callable[[DataFrame], Sequence[Change]]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
-    reuses_batch: bool = True
+    prepare: Callable[[DataFrame], DataFrame] | None = lambda batch: batch
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``1 minute``, or take what is there and stop."""
@@ -57,12 +58,18 @@ class StreamJob:
         if batch_id <= self.warehouse.progress(self.name):
             # An aggregate saves its state only when its batch is run to the end.
             batch.write.format("noop").mode("append").save()
-            return
-        try:
-            if not self.reuses_batch or batch.persist().count() > 0:
-                self.warehouse.publish(*self.changes(batch), progress={self.name: batch_id})
-        finally:
-            batch.unpersist()
+        elif self.prepare is None:
+            self._publish(batch, batch_id)
+        else:
+            prepared = self.prepare(batch).persist()
+            try:
+                if prepared.count() > 0:
+                    self._publish(prepared, batch_id)
+            finally:
+                prepared.unpersist()
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.publish(*self.changes(batch), progress={self.name: batch_id})
 
 
 def keep_aggregate(
@@ -77,5 +84,5 @@ def keep_aggregate(
         changes=lambda changed: [Upsert(table, changed, key)],
         result=lambda: warehouse.read(table),
         output_mode="update",
-        reuses_batch=False,
+        prepare=None,
     )

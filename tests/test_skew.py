@@ -25,7 +25,14 @@ def rows(spark):
 
 
 def test_only_keys_that_overflow_a_slice_are_hot(rows):
-    assert skew.hot_keys(rows, F.col("key")).keys() == {0, -7}
+    hot, slice_rows = skew.hot_keys(rows, F.col("key"))
+    assert (hot.keys(), slice_rows) == ({0, -7}, SLICE_ROWS)
+
+
+def test_slices_grow_rather_than_exceed_their_greatest_number(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICES", 5)
+    hot, slice_rows = skew.hot_keys(rows, F.col("key"))
+    assert (hot.keys(), slice_rows) == ({0}, pytest.approx(9000 / 5, rel=0.1))
 
 
 def test_no_slice_is_much_larger_than_asked_for(rows):

@@ -38,14 +38,16 @@ def test_a_reader_keeps_the_contents_it_opened(spark, warehouse):
     assert (rows_of(opened), rows_of(warehouse.read("t"))) == ([(0,)], [(5,)])
 
 
-def test_the_newest_upsert_of_a_key_wins_through_folding(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+def test_the_newest_upsert_of_a_key_wins_through_merges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PATCHES_PER_MERGE", 2)
     batches = ["('a', 0), ('b', 0), (NULL, 0)", "('a', 1), ('c', 1)", "(NULL, 2)", "('a', 3)", "('c', 4)"]
     expected = {}
     for batch in batches:
         warehouse.publish(Upsert("t", pairs(spark, batch), ["k"]))
         expected |= dict(rows_of(pairs(spark, batch)))
         assert_same_rows(warehouse.read("t"), expected.items())
+    assert rows_of(warehouse.read("t", lambda rows: rows.where("k = 'a'"))) == [("a", 3)]
+    assert len(warehouse.unused_folders()) == 3
 
 
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
