@@ -167,13 +167,17 @@ class KeyedOrder:
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along the order of a key."""
-        rows = rows.withColumn(SLICE, F.lit(0))
-        # A binary search for the number of cuts at or before the row, one bit per step.
-        for bit in reversed(range(self._cut_count.bit_length())):
-            passed = F.try_element_at(self._cuts, F.col(SLICE) + 2**bit) <= self._position
-            step = F.when(self._is_hot & passed, 2**bit).otherwise(0)
-            rows = rows.withColumn(SLICE, F.col(SLICE) + step)
-        return rows
+        if not self._cut_count:
+            return rows.withColumn(SLICE, F.lit(0))
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_behind = F.try_element_at(self._cuts, passed + step) <= self._position
+            return F.when(is_behind, passed + step).otherwise(passed)
+
+        # A binary search for the number of cuts at or before the row.
+        steps = [2**bit for bit in reversed(range(self._cut_count.bit_length()))]
+        cuts_passed = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return rows.withColumn(SLICE, F.coalesce(F.when(self._is_hot, cuts_passed), F.lit(0)))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan. The order columns must tell a key's rows apart."""
