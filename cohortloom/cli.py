@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, or look after a warehouse."""
+"""The command line: list or run the named queries, run SQL, or look after a warehouse."""
 
 from __future__ import annotations
 
@@ -11,8 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
+from pyspark.sql import DataFrame
+
+from cohortloom.model import TABLES
 from cohortloom.plans import catalog
 from cohortloom.session import build_session
+from cohortloom.sources.tables import open_tables
 from cohortloom.sources.warehouse import Warehouse
 
 
@@ -34,6 +38,19 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in catalog.named_queries().items():
         _add_query(queries.add_parser(name, description=inspect.getdoc(query)), query)
 
+    sql = commands.add_parser("sql", help="run Spark SQL over tables and named queries")
+    _add_input_and_output(sql)
+    sql.add_argument("statement")
+    sql.add_argument(
+        "--using",
+        nargs="+",
+        required=True,
+        choices=[*TABLES, *catalog.named_queries()],
+        metavar="NAME",
+        help="the tables and named queries that the statement reads",
+    )
+    sql.set_defaults(command=_sql)
+
     compact = commands.add_parser("compact", help="rewrite a warehouse table into one folder")
     compact.add_argument("warehouse")
     compact.add_argument("table")
@@ -45,12 +62,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_query(parser: argparse.ArgumentParser, query: Callable) -> None:
-    """Offer each optional parameter of the query as an option of the same name."""
+def _add_input_and_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("data_dir", help="a folder of <table>.parquet, or a warehouse")
     parser.add_argument("--save", metavar="PATH", help="write the result here; PATH must be new")
     parser.add_argument("--format", default="parquet", help="the format for --save")
     parser.add_argument("--rows", type=int, default=20, help="the rows to print without --save")
+
+
+def _add_query(parser: argparse.ArgumentParser, query: Callable) -> None:
+    """Offer each optional parameter of the query as an option of the same name."""
+    _add_input_and_output(parser)
     types = typing.get_type_hints(query)
     for name, parameter in _optional_parameters(query).items():
         parser.add_argument(
@@ -96,7 +117,19 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     parameters = {name: getattr(options, name) for name in _optional_parameters(options.query)}
-    result = options.query(build_session(), options.data_dir, **parameters)
+    _deliver(options.query(build_session(), options.data_dir, **parameters), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark, queries = build_session(), catalog.named_queries()
+    tables = open_tables(spark, options.data_dir)
+    for name in options.using:
+        rows = queries[name](spark, options.data_dir) if name in queries else tables[TABLES[name]]
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.format(options.format).option("header", True).save(options.save)
     else:

@@ -49,8 +49,8 @@ def month_offset_calendar(start: Column, moment: Column) -> Column:
 def month_offset_elapsed(start: Column, moment: Column) -> Column:
     """Whole months elapsed, negative if ``moment`` is the earlier one.
 
-    A month is whole once the same day and time come round again, so January 31 to February 28 is
-    0. ``months_between`` and ``timestampdiff`` make exceptions at month ends and can't be used.
+    A month is whole once the same day and time recur, so January 31 to February 28 is 0.
+    ``months_between`` and ``timestampdiff`` make exceptions at month ends and can't be used.
     """
     shortfall = _time_into_month(start) - _time_into_month(moment)
     unfinished = (

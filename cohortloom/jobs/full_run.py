@@ -7,22 +7,25 @@ lacks, and each report replaces its earlier contents.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.jobs import loads, overview
-from cohortloom.jobs.events import HISTORY
+from cohortloom.jobs import campaigns, loads, overview
 from cohortloom.model import STORED_TABLES
-from cohortloom.operators import access, history, profiles, report
-from cohortloom.rules import CALENDAR, ELAPSED, LAST_DAY, RULE_SETS, WINDOWED, RuleSet
+from cohortloom.operators import access, profiles, report
+from cohortloom.rules import CALENDAR, ELAPSED, LAST_DAY, RULE_SETS, WINDOWED
 from cohortloom.sources.tables import Tables
 from cohortloom.sources.warehouse import Append, Replace, Warehouse
 
 ALL_RULE_SETS = "all"
+REPORT_NAMES = {
+    WINDOWED: "ltv_by_cohort",
+    ELAPSED: "ltv_all_time_elapsed",
+    CALENDAR: "ltv_all_time_calendar",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -30,102 +33,49 @@ _log = logging.getLogger(__name__)
 class StageFailed(RuntimeError):
     """A stage of the run failed. Earlier stages are stored, and later ones did not start."""
 
-    def __init__(self, stage: str, cause: Exception):
-        super().__init__(f"stage '{stage}' failed: {cause}")
-        self.stage = stage
-
-
-@dataclass(frozen=True)
-class Result:
-    """One stored result, the rule set it belongs to, and how it is made from the warehouse."""
-
-    name: str
-    rules: RuleSet
-    compute: Callable[[Tables, Warehouse], DataFrame]
-    stored_as: str | None = None
-
-    @property
-    def table(self) -> str:
-        return self.stored_as or self.name
-
-
-STAGES: dict[str, Sequence[Result]] = {
-    "history": [
-        Result(HISTORY, WINDOWED, lambda tables, _: history.campaign_history(tables.events)),
-    ],
-    "cohort reports": [
-        Result("ltv_by_cohort", WINDOWED, lambda tables, _: report.cohort_report(tables, WINDOWED)),
-        Result(
-            "ltv_all_time_elapsed", ELAPSED, lambda tables, _: report.cohort_report(tables, ELAPSED)
-        ),
-        Result(
-            "ltv_all_time_calendar",
-            CALENDAR,
-            lambda tables, _: report.cohort_report(tables, CALENDAR),
-        ),
-    ],
-    "snapshot": [
-        Result(
-            "materialize_overview",
-            WINDOWED,
-            lambda _, warehouse: report.in_report_order(warehouse.read("ltv_by_cohort")),
-            stored_as=overview.OVERVIEW,
-        ),
-    ],
-    "subtotals": [
-        Result(
-            "overview_subtotals",
-            WINDOWED,
-            lambda _, warehouse: report.subtotals(overview.read(warehouse)),
-        ),
-    ],
-    "scoped reads": [
-        Result(
-            "events_for_customer",
-            WINDOWED,
-            lambda tables, _: access.events_for_customer(tables.events, access.GUEST_SCOPE),
-        ),
-        Result(
-            "session_scoped_events", CALENDAR, lambda tables, _: access.reads_by_scope(tables.events)
-        ),
-    ],
-    "profiles": [
-        Result("person_profile", WINDOWED, lambda tables, _: profiles.person_profile(tables.persons)),
-        Result("top_skills", WINDOWED, lambda tables, _: profiles.top_skills(tables.skills)),
-        Result("ranked_skills", WINDOWED, lambda tables, _: profiles.ranked_skills(tables.skills)),
-        Result(
-            "project_durations",
-            WINDOWED,
-            lambda tables, _: profiles.project_durations(tables.projects, LAST_DAY),
-        ),
-        Result(
-            "projects_by_domain",
-            WINDOWED,
-            lambda tables, _: profiles.projects_by_domain(tables.projects),
-        ),
-        Result(
-            "projects_by_stack",
-            WINDOWED,
-            lambda tables, _: profiles.projects_by_stack(tables.projects),
-        ),
-    ],
-}
-
 
 def run(warehouse: Warehouse, source: Tables, rule_set: str = ALL_RULE_SETS) -> DataFrame:
     """Run the stages for one rule set or all; return the stored row count of every output."""
-    if rule_set != ALL_RULE_SETS and rule_set not in RULE_SETS:
+    chosen = [rules for rules in RULE_SETS.values() if rule_set in (ALL_RULE_SETS, rules.name)]
+    if not chosen:
         choices = ", ".join([*RULE_SETS, ALL_RULE_SETS])
         raise ValueError(f"unknown rule set {rule_set!r}; choose one of {choices}")
+    results: dict[str, DataFrame] = {}
 
-    _run_stage("load", load_tables, warehouse, source)
-    outputs = [(table.name, "table", table.name) for table in STORED_TABLES]
-    for stage, results in STAGES.items():
-        chosen = [result for result in results if rule_set in (ALL_RULE_SETS, result.rules.name)]
-        if chosen:
-            _run_stage(stage, _store_results, warehouse, chosen)
-            outputs += [(result.name, "result", result.table) for result in chosen]
-    return _row_counts(warehouse, outputs)
+    def store(**computed: DataFrame) -> None:
+        warehouse.publish(*(Replace(name, rows) for name, rows in computed.items()))
+        results.update({name: warehouse.read(name) for name in computed})
+
+    with _stage("load"):
+        load_tables(warehouse, source)
+    tables = Tables.in_warehouse(warehouse)
+    if WINDOWED in chosen:
+        with _stage("history"):
+            results["campaign_history"] = campaigns.build_history(warehouse, tables.events)
+    with _stage("cohort reports"):
+        reports = report.cohort_reports(tables, chosen)
+        store(**{REPORT_NAMES[rules]: rows for rules, rows in reports.items()})
+    if WINDOWED in chosen:
+        with _stage("snapshot"):
+            results["materialize_overview"] = overview.store(warehouse, results["ltv_by_cohort"])
+            store(overview_subtotals=report.subtotals(overview.read(warehouse)))
+        with _stage("scoped read"):
+            store(events_for_customer=access.events_for_customer(tables.events, access.GUEST_SCOPE))
+    if CALENDAR in chosen:
+        with _stage("session-scoped reads"):
+            store(session_scoped_events=access.reads_by_scope(tables.events))
+    if WINDOWED in chosen:
+        with _stage("profiles"):
+            store(
+                person_profile=profiles.person_profile(tables.persons),
+                top_skills=profiles.top_skills(tables.skills),
+                ranked_skills=profiles.ranked_skills(tables.skills),
+                project_durations=profiles.project_durations(tables.projects, LAST_DAY),
+                projects_by_domain=profiles.projects_by_domain(tables.projects),
+                projects_by_stack=profiles.projects_by_stack(tables.projects),
+            )
+    loaded = {table.name: tables[table] for table in STORED_TABLES}
+    return _row_counts(loaded, "table").unionByName(_row_counts(results, "result"))
 
 
 def load_tables(warehouse: Warehouse, source: Tables) -> None:
@@ -138,25 +88,23 @@ def load_tables(warehouse: Warehouse, source: Tables) -> None:
     warehouse.publish(*additions)
 
 
-def _run_stage(stage: str, work: Callable[..., None], *arguments: object) -> None:
-    _log.info("stage '%s' starts", stage)
+@contextmanager
+def _stage(name: str) -> Iterator[None]:
+    _log.info("stage '%s' starts", name)
     try:
-        work(*arguments)
+        yield
     except Exception as error:
-        raise StageFailed(stage, error) from error
+        raise StageFailed(f"stage '{name}' failed: {error}") from error
 
 
-def _store_results(warehouse: Warehouse, results: Sequence[Result]) -> None:
-    tables = Tables.in_warehouse(warehouse)
-    warehouse.publish(*(Replace(r.table, r.compute(tables, warehouse)) for r in results))
-
-
-def _row_counts(warehouse: Warehouse, outputs: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """One aggregation over all outputs; the row of zeroes keeps an empty output in the result."""
-    zeroes = ", ".join(f"('{name}', '{kind}', 0)" for name, kind, _ in outputs)
-    rows = reduce(
-        DataFrame.union,
-        (warehouse.read(table).selectExpr(f"'{name}'", f"'{kind}'", "1") for name, kind, table in outputs),
-        warehouse.spark.sql(f"VALUES {zeroes} AS outputs(output_name, kind, row_count)"),
+def _row_counts(outputs: Mapping[str, DataFrame], kind: str) -> DataFrame:
+    """One aggregation over all outputs. A row of weight 0 keeps an empty one in the result."""
+    spark = next(iter(outputs.values())).sparkSession
+    weights = spark.range(1).select(
+        F.explode(F.lit(list(outputs))).alias("output_name"), F.lit(0).alias("weight")
+    )
+    for name, rows in outputs.items():
+        weights = weights.union(rows.select(F.lit(name), F.lit(1)))
+    return weights.groupBy("output_name").agg(
+        F.lit(kind).alias("kind"), F.sum("weight").alias("row_count")
     )
-    return rows.groupBy("output_name", "kind").agg(F.sum("row_count").alias("row_count"))

@@ -65,7 +65,7 @@ def as_stored(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def append_to(warehouse: Warehouse, source: Tables, table: Table, rows: DataFrame) -> Append:
-    """The change that adds ``rows``. A table that is new to the warehouse starts from ``source``."""
+    """The change that adds ``rows``. A table new to the warehouse starts from ``source``."""
     if not warehouse.has(table.name):
         rows = source[table].unionByName(rows.select(*table.columns))
     return Append(table.name, as_stored(table, rows))
@@ -96,10 +96,21 @@ def load_records(warehouse: Warehouse, source: Tables, intake: Intake) -> DataFr
 def append_rows(
     warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime | None = None
 ) -> None:
+    """Like ``append_if_valid``, but a refusal raises ``ConstraintViolation``."""
+    broken = append_if_valid(warehouse, table, rows, now).where("violations > 0").collect()
+    if broken:
+        details = "; ".join(f"{row.violations} {row.rule} in {row.column_name}" for row in broken)
+        raise ConstraintViolation(f"rows refused by {table.name}: {details}")
+
+
+def append_if_valid(
+    warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime | None = None
+) -> DataFrame:
     """Insert a DataFrame like one statement: matched by column name, and all of it or nothing.
 
     Columns that ``rows`` lacks get their default, with ``now`` as the time of the insert, or new
-    ids. The tables that it points to must be in the warehouse.
+    ids. The tables that it points to must be in the warehouse. Returns one row per rule with its
+    ``violations``, and whether the rows were ``appended``.
     """
     unknown = sorted(set(rows.columns) - set(table.columns))
     if unknown:
@@ -113,12 +124,11 @@ def append_rows(
         rows = checkpoint(constraints.assign_ids(rows, stored[table], rows.columns))
     new_rows = as_stored(table, rows)
     grown = stored.with_table(table, stored[table].unionByName(new_rows))
-    counts = constraints.violation_counts(rows, table, grown, taken=stored[table])
-    broken = counts.where("violations > 0").collect()
-    if broken:
-        details = "; ".join(f"{row.violations} {row.rule} in {row.column_name}" for row in broken)
-        raise ConstraintViolation(f"rows refused by {table.name}: {details}")
-    warehouse.publish(Append(table.name, new_rows))
+    counts = checkpoint(constraints.violation_counts(rows, table, grown, taken=stored[table]))
+    is_valid = counts.where("violations > 0").isEmpty()
+    if is_valid:
+        warehouse.publish(Append(table.name, new_rows))
+    return counts.withColumn("appended", F.lit(is_valid))
 
 
 def stored_schema(table: Table) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.jobs.loads import Intake, append_to
-from cohortloom.model import ORDER_ITEMS, ORDERS
-from cohortloom.operators import admission, constraints, sales
+from cohortloom.model import ORDER_ITEMS
+from cohortloom.operators import admission, sales
 from cohortloom.operators.admission import IS_ACCEPTED
 from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
@@ -15,7 +15,7 @@ from cohortloom.sources.warehouse import Append, Replace, Upsert, Warehouse
 
 LINES = Intake("order_line")
 MARGINS = "order_margins"
-MERGED_LINES = "order_margin_late_lines"
+RESTATED_BATCHES = "order_margin_batches"
 RESTATEMENTS = "order_margin_restatements"
 
 # The outcome of a request that turns up after an earlier run has decided its batch.
@@ -34,9 +34,10 @@ def append_line_batches(warehouse: Warehouse, source: Tables) -> DataFrame:
     judged = admission.judge_line_batches(
         requests, Tables.in_warehouse(warehouse, otherwise=source)
     ).unionByName(stragglers.withColumn("outcome", F.lit(BATCH_CLOSED)))
+    receipts = judged.select("request_id", "batch_id", "order_id", "outcome")
     warehouse.publish(
         append_to(warehouse, source, ORDER_ITEMS, judged.where(IS_ACCEPTED)),
-        *LINES.record(judged.select("request_id", "batch_id", "outcome"), judged),
+        *LINES.record(receipts, judged),
     )
     return (
         warehouse.read(LINES.receipts)
@@ -46,35 +47,23 @@ def append_line_batches(warehouse: Warehouse, source: Tables) -> DataFrame:
     )
 
 
-def accepted_lines(source: Tables) -> DataFrame:
-    """The lines that ``append_line_batches`` would add to the tables of ``source``."""
-    judged = admission.judge_line_batches(admission.once_each(source.inbox_order_items), source)
-    return constraints.as_declared(judged.where(IS_ACCEPTED), ORDER_ITEMS).select(ORDER_ITEMS.columns)
+def restate_margins(warehouse: Warehouse, source: Tables) -> DataFrame:
+    """Recompute the margins of the orders that appended batches changed; return all restatements.
 
-
-def store_margins(warehouse: Warehouse, source: Tables) -> None:
-    """Store the margin of every sale, unless the table exists already."""
+    The first run stores the margins of ``source``. Each batch is restated once, so a rerun changes
+    nothing.
+    """
     if not warehouse.has(MARGINS):
         warehouse.publish(Replace(MARGINS, sales.order_margins(source)))
-
-
-def restate_margins(warehouse: Warehouse, source: Tables, late_lines: DataFrame) -> DataFrame:
-    """Recompute the stored margins of the orders that get late lines; return all restatements.
-
-    Merged lines are remembered, so replaying them changes nothing and later merges include them.
-    ``source`` may or may not hold the late lines already.
-    """
-    key = list(ORDER_ITEMS.key)
-    warehouse.create_missing({MERGED_LINES: ORDER_ITEMS.schema})
-    merged = warehouse.read(MERGED_LINES)
-    new_lines = checkpoint(late_lines.join(merged, key, "left_anti"))
-
-    lines = source.order_items.unionByName(merged).join(new_lines, "order_id", "left_semi")
-    orders = source.orders.join(new_lines.selectExpr("order_id AS id"), "id", "left_semi")
-    affected = source.with_table(ORDERS, orders).with_table(
-        ORDER_ITEMS, lines.unionByName(new_lines).dropDuplicates(key)
+    warehouse.create_missing({RESTATED_BATCHES: "batch_id bigint"})
+    late_lines = (
+        warehouse.read(LINES.receipts)
+        .where(IS_ACCEPTED)
+        .join(warehouse.read(RESTATED_BATCHES), "batch_id", "left_anti")
     )
-    margins = checkpoint(sales.order_margins(affected))
+    stored = Tables.in_warehouse(warehouse, otherwise=source)
+    lines = stored.order_items.join(late_lines, "order_id", "left_semi")
+    margins = checkpoint(sales.order_margins(stored.with_table(ORDER_ITEMS, lines)))
 
     old = warehouse.read(MARGINS).selectExpr(
         "order_id", "gross_revenue AS old_revenue", "gross_margin AS old_margin"
@@ -89,7 +78,7 @@ def restate_margins(warehouse: Warehouse, source: Tables, late_lines: DataFrame)
     )
     warehouse.publish(
         Upsert(MARGINS, margins, ["order_id"]),
-        Append(MERGED_LINES, new_lines),
+        Append(RESTATED_BATCHES, late_lines.select("batch_id").distinct()),
         Append(RESTATEMENTS, restatements),
     )
     return warehouse.read(RESTATEMENTS)

@@ -23,9 +23,11 @@ def materialize(warehouse: Warehouse, tables: Tables, rules: RuleSet = WINDOWED)
 
 
 def refresh(warehouse: Warehouse, tables: Tables, rules: RuleSet = WINDOWED) -> DataFrame:
-    """Recompute the whole report, switch readers to it at once, and return the new snapshot.
+    """Recompute the whole report, switch readers to it at once, and return the new snapshot."""
+    return store(warehouse, report.cohort_report(tables, rules))
 
-    The report comes sorted by cohort and campaign, so lookups by those skip most of its files.
-    """
-    warehouse.publish(Replace(OVERVIEW, report.cohort_report(tables, rules)))
+
+def store(warehouse: Warehouse, cohort_report: DataFrame) -> DataFrame:
+    """Make a report the snapshot, sorted so that lookups by cohort and campaign skip most files."""
+    warehouse.publish(Replace(OVERVIEW, report.in_report_order(cohort_report)))
     return read(warehouse)

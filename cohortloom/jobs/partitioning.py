@@ -30,6 +30,11 @@ class TimeRange:
     def limits(self) -> tuple[datetime, datetime]:
         return self.start or datetime.min, self.end or datetime.max
 
+    def overlaps(self, window: DateWindow) -> bool:
+        start, end = self.limits
+        first_moment = datetime.combine(window.first_day, time.min)
+        return start.date() <= window.last_day and first_moment < end
+
     def contains(self, moment: Column) -> Column:
         after_start = moment >= instant(self.start) if self.start else F.lit(True)
         return after_start & (moment < instant(self.end)) if self.end else after_start
@@ -71,9 +76,7 @@ class PartitionScheme:
         return F.coalesce(*(F.when(part.contains(moment), part.name) for part in self.ranges))
 
     def overlapping(self, window: DateWindow) -> list[str | int]:
-        start = datetime.combine(window.first_day, time.min)
-        end = datetime.combine(window.last_day, time.max)
-        return [part.name for part in self.ranges if part.limits[0] <= end and start < part.limits[1]]
+        return [part.name for part in self.ranges if part.overlaps(window)]
 
 
 def write_orders(warehouse: Warehouse, orders: DataFrame, scheme: PartitionScheme) -> None:

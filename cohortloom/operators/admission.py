@@ -83,12 +83,12 @@ def malformed_payloads(requests: DataFrame) -> DataFrame:
 def judge_events(
     requests: DataFrame, stored: Tables, reading: campaigns.Reading = campaigns.first_value
 ) -> DataFrame:
-    """Give distinct event requests their time, their ``outcome`` and, if accepted, a ``campaign``."""
+    """Give distinct event requests a time, an ``outcome`` and, if accepted, a ``campaign``."""
     filled = with_event_defaults(requests)
     outcome = F.coalesce(constraints.value_fault(EVENTS, filled.columns), _orphan_or_accepted())
     judged = constraints.with_orphan_flag(filled, EVENTS, stored).withColumn("outcome", outcome)
-    campaign = F.expr(f"IF({IS_ACCEPTED}, campaign, NULL)")
-    return campaigns.with_campaign(judged.drop("is_orphan"), reading).withColumn("campaign", campaign)
+    read = campaigns.with_campaign(judged.drop("is_orphan"), reading)
+    return read.withColumn("campaign", F.expr(f"IF({IS_ACCEPTED}, campaign, NULL)"))
 
 
 def judge_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:
@@ -129,7 +129,7 @@ def judge_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordDecisions:
-    """``requests`` with their ``outcome``, and per table the ``accepted`` rows by ``request_id``."""
+    """``requests`` with their ``outcome``, and the ``accepted`` rows of each table."""
 
     requests: DataFrame
     accepted: dict[Table, DataFrame]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions import dates, text
+from cohortloom.functions import dates
 from cohortloom.functions.dates import DateWindow, month_start
 from cohortloom.operators import campaigns, sales, skew
+from cohortloom.rules import RuleSet
 from cohortloom.sources.tables import Tables
 
 LOOKBACK_DAYS = 30
@@ -48,17 +49,25 @@ def first_touch(customers: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def least_campaigns(
-    events: DataFrame,
-    reading: campaigns.Reading = campaigns.first_value,
-    fold: Callable[[Column], Column] = text.as_written,
-) -> DataFrame:
-    """Per customer with a touch: the campaign that sorts first, folded and then as written."""
+def credited_campaigns(events: DataFrame, rule_sets: Sequence[RuleSet]) -> DataFrame:
+    """Per customer with a tagged event: the campaign each rule set credits, under the set's name.
+
+    That is the first touch, or the name that sorts first when folded and then as written.
+    """
+
+    def candidate(rules: RuleSet) -> Column:
+        campaign = F.col(rules.name)
+        if rules.least_campaign is None:
+            return F.struct("happened_at", "id", campaign.alias("campaign"))
+        by_name = F.struct(rules.fold(campaign).alias("folded"), campaign.alias("campaign"))
+        return F.when(campaign.isNotNull(), by_name)
+
+    readings = {rules.name: rules.least_campaign or campaigns.first_value for rules in rule_sets}
     return (
-        campaigns.touches(events, reading)
-        .select("customer_id", fold(F.col("campaign")).alias("folded"), "campaign")
+        campaigns.tagged_events(events, **readings)
+        .select("customer_id", *(candidate(rules).alias(rules.name) for rules in rule_sets))
         .groupBy("customer_id")
-        .agg(F.min(F.struct("folded", "campaign")).getField("campaign").alias("campaign"))
+        .agg(*(F.min(name).getField("campaign").alias(name) for name in readings))
     )
 
 
@@ -163,8 +172,8 @@ def multi_touch(tables: Tables, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
         return skew.running_sum(F.expr(f"IF(kind = {_SALE} AND live > 0, {share}, 0)"), _SHARE)
 
     def credit(amount: str, earned: str) -> Column:
-        return F.expr(f"sum(CASE kind WHEN {_SALE} THEN {amount} "
-                      f"WHEN {_EXPIRY} THEN {earned} ELSE -{earned} END)").cast("double")
+        of_touch = f"IF(kind = {_EXPIRY}, {earned}, -{earned})"
+        return F.expr(f"CAST(sum(IF(kind = {_SALE}, {amount}, {of_touch})) AS double)")
 
     order = _timeline_order(tables)
     counted = order.scan(timeline, live=skew.running_sum(F.col("step")))

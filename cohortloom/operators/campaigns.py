@@ -64,10 +64,10 @@ def touches(events: DataFrame, reading: Reading = first_value) -> DataFrame:
     return events.where("campaign IS NOT NULL").drop("payload")
 
 
-def tagged_events(events: DataFrame) -> DataFrame:
+def tagged_events(events: DataFrame, **further: Reading) -> DataFrame:
     """Like ``touches``, but a campaign key with JSON null counts too and gives a null campaign."""
     candidates = events.where(_may_name_campaign())
-    read = with_readings(candidates, campaign=first_value, tagged=has_campaign_key)
+    read = with_readings(candidates, campaign=first_value, tagged=has_campaign_key, **further)
     return read.where("tagged").drop("payload", "tagged")
 
 
@@ -81,9 +81,9 @@ def uniform_payloads(events: DataFrame) -> DataFrame:
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: how many events and customers use it, and over what time."""
-    members = F.try_parse_json("payload").try_cast("map<string,variant>")
+    members = F.explode(F.try_parse_json("payload").try_cast("map<string,variant>"))
     return (
-        events.select("customer_id", "happened_at", F.explode(members).alias("payload_key", "value"))
+        events.select("customer_id", "happened_at", members.alias("payload_key", "value"))
         .groupBy("payload_key", json_text.value_type(F.col("value")).alias("value_type"))
         .agg(
             F.count("*").alias("event_count"),

@@ -93,6 +93,12 @@ def order_facts(orders: DataFrame, amounts: DataFrame, rules: RuleSet) -> DataFr
     )
 
 
+def facts_of(tables: Tables, rules: RuleSet) -> DataFrame:
+    """The ``order_facts`` of all stored orders."""
+    amounts = sales.order_revenue(tables.order_items, tables.products, rules)
+    return order_facts(tables.orders, amounts, rules)
+
+
 def summarise_facts(facts: DataFrame, *grain: Column | str) -> DataFrame:
     """Sum ``order_facts`` per customer, or per customer and further ``grain``."""
     return facts.groupBy("customer_id", *grain).agg(
@@ -107,26 +113,26 @@ def summarise_facts(facts: DataFrame, *grain: Column | str) -> DataFrame:
 
 def members(tables: Tables, rules: RuleSet) -> DataFrame:
     """One row per member with their cohort and lifetime sales; amounts are null without sales."""
-    return with_cohort(summarise_facts(_facts(tables, rules)))
+    return with_cohort(summarise_facts(facts_of(tables, rules)))
 
 
-def member_months(tables: Tables, rules: RuleSet) -> DataFrame:
+def member_months(facts: DataFrame) -> DataFrame:
     """Like ``members``, with one row per ``order_month`` in which the member ordered.
 
     The window here sees a customer's months, not their orders, so no customer can swamp it.
     """
-    months = summarise_facts(_facts(tables, rules), month_start("created_at").alias("order_month"))
+    months = summarise_facts(facts, month_start("created_at").alias("order_month"))
     first_order_at = F.min("first_order_at").over(Window.partitionBy("customer_id"))
     return with_cohort(months.withColumn("first_order_at", first_order_at))
 
 
-def members_with_retention(tables: Tables, rules: RuleSet) -> DataFrame:
+def members_with_retention(facts: DataFrame, rules: RuleSet) -> DataFrame:
     """``members`` with one column per ``RETENTION`` offset: 1 if they bought then, else 0.
 
     Within one calendar month the offset steps up at most once, so the month's first and last sale
     between them show every offset that its sales have.
     """
-    aged = member_months(tables, rules).withColumns(
+    aged = member_months(facts).withColumns(
         {
             "first_offset": rules.month_offset(F.col("first_order_at"), F.col("first_sale_at")),
             "last_offset": rules.month_offset(F.col("first_order_at"), F.col("last_sale_at")),
@@ -149,7 +155,7 @@ def cohort_totals(rows: DataFrame, *measures: str) -> DataFrame:
 
 def cohort_retention(tables: Tables, rules: RuleSet) -> DataFrame:
     """Per cohort with a sale: its distinct buyers at each ``RETENTION`` offset."""
-    totals = cohort_totals(members_with_retention(tables, rules), *RETENTION)
+    totals = cohort_totals(members_with_retention(facts_of(tables, rules), rules), *RETENTION)
     return totals.withColumns({name: F.col(name).cast("int") for name in RETENTION})
 
 
@@ -174,10 +180,5 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def _facts(tables: Tables, rules: RuleSet) -> DataFrame:
-    amounts = sales.order_revenue(tables.order_items, tables.products, rules)
-    return order_facts(tables.orders, amounts, rules)
-
-
 def _can_start_cohort(rules: RuleSet) -> Column:
     return rules.window.contains(F.col("created_at")) if rules.window else F.lit(True)

@@ -98,8 +98,8 @@ def value_fault(table: Table, columns: Iterable[str]) -> Column:
 
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Convert the table's columns to their declared types; what doesn't fit becomes null."""
-    present = [field for field in table.fields if field.name in rows.columns]
-    return rows.withColumns({field.name: F.col(field.name).try_cast(field.type) for field in present})
+    types = {field.name: field.type for field in table.fields if field.name in rows.columns}
+    return rows.withColumns({name: F.col(name).try_cast(types[name]) for name in types})
 
 
 def with_stored_flag(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
@@ -144,10 +144,10 @@ def violation_counts(
     keys = typed.select(*table.key)
     if taken is not None:
         keys = keys.unionByName(taken.select(*table.key).join(keys, list(table.key), "left_semi"))
-    surplus = F.expr("coalesce(sum(count - 1), 0)")
+    surplus = labelled(DUPLICATE, ", ".join(table.key), F.expr("coalesce(sum(count - 1), 0)"))
     reports = [
         counted(rows, *(labelled(*name, F.count_if(fails)) for name, fails in checks.items())),
-        counted(keys.groupBy(*table.key).count(), labelled(DUPLICATE, ", ".join(table.key), surplus)),
+        counted(keys.groupBy(*table.key).count(), surplus),
     ]
     for field in table.foreign_keys:
         ids = parents[TABLES[field.parent]].select(F.col("id").alias(field.name))
@@ -158,11 +158,13 @@ def violation_counts(
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: its type, the table's row count, its nulls and its longest text. One scan."""
-    summaries = ", ".join(
-        f"""struct('{table_name}' AS table_name, '{name}' AS column_name, '{type_name}' AS data_type,
-                   count(*) AS row_count, count(*) - count(`{name}`) AS null_count,
-                   CAST({f"max(char_length(`{name}`))" if type_name == "string" else "NULL"} AS int)
-                   AS max_length)"""
-        for name, type_name in rows.dtypes
-    )
+
+    def summary(column: str, data_type: str) -> str:
+        longest = f"max(char_length(`{column}`))" if data_type == "string" else "NULL"
+        return f"""struct(
+            '{table_name}' AS table_name, '{column}' AS column_name, '{data_type}' AS data_type,
+            count(*) AS row_count, count(*) - count(`{column}`) AS null_count,
+            CAST({longest} AS int) AS max_length)"""
+
+    summaries = ", ".join(summary(*column) for column in rows.dtypes)
     return rows.selectExpr(f"array({summaries}) AS summaries").select(F.inline_outer("summaries"))

@@ -54,7 +54,8 @@ def changed_periods(history: DataFrame, touches: DataFrame) -> DataFrame:
     first_new = touches.groupBy("customer_id").agg(F.min("id").alias("first_new_id"))
     lowest_id = touches.agg(F.min("id")).first()[0]
     # This filter reaches the scan, and skips all closed periods unless ids are out of order.
-    still_open = history.where(F.col("current") | (F.col("closed_by") > F.lit(lowest_id))).selectExpr(
+    may_change = F.col("current") | (F.col("closed_by") > F.lit(lowest_id))
+    still_open = history.where(may_change).selectExpr(
         "opened_by AS id", "customer_id", "valid_from AS happened_at", "campaign"
     )
     # Of the periods that open before a customer's first new touch, only the last one matters.

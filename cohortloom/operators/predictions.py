@@ -38,7 +38,7 @@ _FEATURES = {
     "log_tenure": "ln(1 + tenure_days)",
     "rarity": "1 / freq",
     "quietness": "1 / (1 + activity)",
-    "log_missed_sales": "ln(1 + least(recency_days * freq / (tenure_days - recency_days + 30), 99))",
+    "log_overdue": "ln(1 + least(recency_days * freq / (tenure_days - recency_days + 30), 99))",
 }
 
 
@@ -80,9 +80,9 @@ def repeat_purchase(sales: DataFrame, cutoff: date, horizon_end: date) -> DataFr
     """Each buyer's chance of a sale from ``cutoff`` until before ``horizon_end``."""
     training, scoring = _descriptions(sales, cutoff, horizon_end)
     training = training.withColumn("label", F.expr("CAST(next_sales > 0 AS double)"))
-    returned, stayed_away = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(returned, stayed_away) < _MIN_EXAMPLES:
-        probability = F.lit((returned + 1) / (returned + stayed_away + 2))
+    returned, lapsed = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if min(returned, lapsed) < _MIN_EXAMPLES:
+        probability = F.lit((returned + 1) / (returned + lapsed + 2))
     else:
         probability = 1 / (1 + F.exp(-_fit_linear_score(training, family="binomial")))
     return scoring.select(

@@ -29,7 +29,8 @@ def person_profile(persons: DataFrame) -> DataFrame:
 
 def skill_scores(skills: DataFrame) -> DataFrame:
     """Add a ``score`` in which one level is worth two years of use."""
-    return skills.withColumnRenamed("id", "skill_id").withColumn("score", F.expr("2 * level + years"))
+    scored = skills.withColumn("score", F.expr("2 * level + years"))
+    return scored.withColumnRenamed("id", "skill_id")
 
 
 def top_skills(skills: DataFrame, top: int = 5) -> DataFrame:
@@ -151,8 +152,13 @@ def skills_backed_by_projects(skills: DataFrame, projects: DataFrame, as_of: dat
             F.expr("sum(greatest(datediff(end_date, new_from), 0))").alias("days_used"),
         )
     )
-    claims = _tagged(skills).groupBy("person_id", "skill").agg(F.max("years").alias("claimed_years"))
-    return claims.join(evidence, ["person_id", "skill"], "left").fillna(0, ["projects", "days_used"])
+    return (
+        _tagged(skills)
+        .groupBy("person_id", "skill")
+        .agg(F.max("years").alias("claimed_years"))
+        .join(evidence, ["person_id", "skill"], "left")
+        .fillna(0, ["projects", "days_used"])
+    )
 
 
 def _tagged(skills: DataFrame) -> DataFrame:

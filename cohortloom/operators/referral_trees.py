@@ -52,7 +52,7 @@ def roots(customers: DataFrame) -> DataFrame:
 
 
 def cycles(customers: DataFrame) -> DataFrame:
-    """The customers whose chain of referrers returns to them, with the cycle's lowest id and size."""
+    """The customers whose referrers lead back to them, with their cycle's lowest id and length."""
     members = _cycle_members(customers)
     lengths = members.groupBy("cycle_id").agg(F.count("*").cast("int").alias("cycle_length"))
     return skew.join_lookup(members, lengths, ["cycle_id"], "id").selectExpr(
@@ -105,11 +105,12 @@ def _cycle_members(customers: DataFrame) -> DataFrame:
         known = _as_lookup(walks)
         walks = walks.join(walks.selectExpr("next AS id"), "id", "left_semi")
         for hop in range(1, _HOPS + 1):
+            steps_to_found_lowest = f"{hop * distance} + found_position"
             walks = walks.join(known, F.expr("next = found_id")).selectExpr(
                 "id",
                 "found_next AS next",
                 "least(lowest, found_lowest) AS lowest",
-                f"IF(found_lowest < lowest, found_position + {hop * distance}, position) AS position",
+                f"IF(found_lowest < lowest, {steps_to_found_lowest}, position) AS position",
             )
         walks = stage(walks)
         # A position past the old distance means that this pass still found a lower id.

@@ -42,6 +42,8 @@ def pass_upwards(level: DataFrame, customers: DataFrame, steps: int) -> DataFram
 
     Each step sums per referrer before it joins, so a referrer of millions is one row by then.
     """
+    if steps < 0:
+        raise ValueError("the depth must be at least 1")
     edges = customers.where("referrer_id IS NOT NULL").selectExpr("id AS root_id", "referrer_id")
     measures = [column for column in level.columns if column not in ("root_id", "depth")]
 
@@ -84,7 +86,7 @@ def referral_influence(customers: DataFrame, max_depth: int = MAX_DEPTH) -> Data
 def revenue_by_depth(
     customers: DataFrame, sales: DataFrame, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Per referrer and depth: the customers that far below, the buyers among them, their revenue."""
+    """Per referrer and depth: the customers that far below, their buyers and their revenue."""
     spent = sales.groupBy(F.col("customer_id").alias("id")).agg(F.sum("revenue").alias("revenue"))
     direct = (
         customers.where("referrer_id IS NOT NULL")

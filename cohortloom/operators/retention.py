@@ -52,7 +52,7 @@ def retention_matrix(orders: DataFrame) -> DataFrame:
 
 
 def retention_curve_fit(matrix: DataFrame, horizon: int = 24, min_points: int = 3) -> DataFrame:
-    """Fit ``rate = a * age ** b`` to each cohort of a retention matrix, by least squares on logs."""
+    """Fit ``rate = a * age ** b`` to each cohort of a retention matrix, as a line on logs."""
     logs = F.ln("rate"), F.ln("age")
     intercept, slope = F.regr_intercept(*logs), F.regr_slope(*logs)
     return (

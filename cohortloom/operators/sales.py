@@ -47,19 +47,26 @@ def line_amounts(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_revenue(items: DataFrame, products: DataFrame, rules: RuleSet = WINDOWED) -> DataFrame:
-    """``revenue``, ``cogs`` and ``margin`` per order; the sums are rounded, not the lines."""
+def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The exact ``revenue`` and ``cogs`` of every order with lines."""
     return (
         line_amounts(items, products)
         .groupBy("order_id")
-        .agg(
-            F.sum("line_revenue").cast(rules.order_amounts).alias("revenue"),
-            F.sum("line_cost").cast(rules.order_amounts).alias("cogs"),
-        )
-        .withColumn("margin", F.expr("revenue - cogs"))
+        .agg(F.sum("line_revenue").alias("revenue"), F.sum("line_cost").alias("cogs"))
     )
 
 
+def rounded_amounts(totals: DataFrame, rules: RuleSet) -> DataFrame:
+    """Round ``order_totals`` as the rules ask, and only then take the ``margin`` between them."""
+    rounded = {amount: F.col(amount).cast(rules.order_amounts) for amount in ("revenue", "cogs")}
+    return totals.withColumns(rounded).withColumn("margin", F.expr("revenue - cogs"))
+
+
+def order_revenue(items: DataFrame, products: DataFrame, rules: RuleSet = WINDOWED) -> DataFrame:
+    """``revenue``, ``cogs`` and ``margin`` per order; the sums are rounded, not the lines."""
+    return rounded_amounts(order_totals(items, products), rules)
+
+
 def sales(tables: Tables, rules: RuleSet = WINDOWED) -> DataFrame:
     """One row per sale: order_id, customer_id, created_at, revenue, cogs, margin."""
     amounts = order_revenue(tables.order_items, tables.products, rules)

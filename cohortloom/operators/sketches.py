@@ -23,7 +23,7 @@ _CAMPAIGNS_PER_TILE = 64
 
 
 def retention_estimate(orders: DataFrame) -> DataFrame:
-    """Paid orders and an estimate of their distinct buyers, by all-time cohort and age in months."""
+    """Paid orders and an estimate of their distinct buyers, by all-time cohort and age."""
     age = month_offset_calendar(F.col("cohort_month"), F.col("order_month"))
     return (
         cohorts.orders_with_age(orders, WINDOWED.all_time())
@@ -49,11 +49,11 @@ def reach_summaries(events: DataFrame) -> DataFrame:
 
 def reach_report(summaries: DataFrame) -> DataFrame:
     """Touches and estimated reach per campaign and month, per campaign, and in total."""
-    levels = F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'campaign' ELSE 'total' END")
+    level = F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'campaign' ELSE 'total' END")
     return (
         summaries.rollup("campaign", "month_start")
         .agg(
-            levels.alias("level"),
+            level.alias("level"),
             F.sum("touches").alias("touches"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("reach"),
         )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.jobs import events as event_jobs
+from cohortloom.jobs import ingest
+from cohortloom.jobs.campaigns import build_history, build_reach, build_spells
 from cohortloom.operators import attribution, campaigns, history, journeys, lift, sketches
 from cohortloom.operators.attribution import LOOKBACK_DAYS
 from cohortloom.sources.tables import open_tables
@@ -79,7 +80,7 @@ def campaign_history(
 ) -> DataFrame:
     """Store each customer's campaign periods, built from the whole event log."""
     events = open_tables(spark, data_dir).events
-    return event_jobs.build_history(open_warehouse(spark, output_dir), events)
+    return build_history(open_warehouse(spark, output_dir), events)
 
 
 def campaign_history_incremental(
@@ -87,7 +88,7 @@ def campaign_history_incremental(
 ) -> DataFrame:
     """Merge the inbox's events into the stored campaign history, one by one."""
     warehouse = open_warehouse(spark, output_dir)
-    return event_jobs.merge_into_history(warehouse, open_tables(spark, data_dir))
+    return ingest.merge_into_history(warehouse, open_tables(spark, data_dir))
 
 
 def campaign_history_by_batch(
@@ -95,7 +96,7 @@ def campaign_history_by_batch(
 ) -> DataFrame:
     """Keep a campaign history in which each batch of the inbox acts as one statement."""
     warehouse = open_warehouse(spark, output_dir)
-    return event_jobs.merge_into_history_by_batch(warehouse, open_tables(spark, data_dir))
+    return ingest.merge_into_history_by_batch(warehouse, open_tables(spark, data_dir))
 
 
 def campaign_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def campaign_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the campaign history in event time, with unchanged campaigns merged."""
     events = open_tables(spark, data_dir).events
-    return event_jobs.build_spells(open_warehouse(spark, output_dir), events)
+    return build_spells(open_warehouse(spark, output_dir), events)
 
 
 def campaign_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def campaign_reach_approx(
 ) -> DataFrame:
     """Store a sketch per campaign and month, and estimate reach at three levels from them."""
     events = open_tables(spark, data_dir).events
-    return sketches.reach_report(event_jobs.build_reach(open_warehouse(spark, output_dir), events))
+    return sketches.reach_report(build_reach(open_warehouse(spark, output_dir), events))
 
 
 def campaign_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:

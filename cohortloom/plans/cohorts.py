@@ -32,12 +32,12 @@ def ltv_by_cohort(
 
 
 def ltv_all_time_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort report over all time: elapsed months, least campaign, case and accents ignored."""
+    """The all-time cohort report: elapsed months, least campaign, case and accents ignored."""
     return report.cohort_report(open_tables(spark, data_dir), ELAPSED)
 
 
 def ltv_all_time_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort report over all time: calendar months, least campaign, case and padding ignored."""
+    """The all-time cohort report: calendar months, least campaign, case and padding ignored."""
     return report.cohort_report(open_tables(spark, data_dir), CALENDAR)
 
 
@@ -93,12 +93,21 @@ def cohort_member_detail(
     return report.member_detail(open_tables(spark, data_dir), WINDOWED.between(first_day, last_day))
 
 
+def cohort_revenue(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Each cohort's lifetime revenue and margin, with every sale counted once."""
+    members = cohorts.members(open_tables(spark, data_dir), WINDOWED.between(first_day, last_day))
+    return cohorts.cohort_totals(members, "revenue", "margin").selectExpr(
+        "cohort_month", f"CAST(revenue AS {MONEY}) AS revenue", f"CAST(margin AS {MONEY}) AS margin"
+    )
+
+
 def cohort_moving_average(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Each cohort's lifetime revenue and margin, with their means over three cohorts."""
-    members = cohorts.members(open_tables(spark, data_dir), WINDOWED.between(first_day, last_day))
-    return cohorts.with_moving_averages(cohorts.cohort_totals(members, "revenue", "margin"))
+    return cohorts.with_moving_averages(cohort_revenue(spark, data_dir, first_day, last_day))
 
 
 def cohort_retention(

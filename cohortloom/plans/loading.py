@@ -8,10 +8,11 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.jobs import clustering, events, loads, order_lines, partitioning
+from cohortloom.jobs import clustering, ingest, loads, order_lines, partitioning
 from cohortloom.jobs import full_run as whole_run
 from cohortloom.jobs.partitioning import PartitionScheme, TimeRange
-from cohortloom.model import PERSONS, PROJECTS, TABLES
+from cohortloom.model import CUSTOMERS, PERSONS, PROJECTS, TABLES
+from cohortloom.operators import admission, constraints
 from cohortloom.sources.tables import open_tables
 from cohortloom.sources.warehouse import open_warehouse
 
@@ -37,6 +38,22 @@ def full_run(
     return whole_run.run(open_warehouse(spark, output_dir), source, rule_set)
 
 
+def append_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = CUSTOMERS.name
+) -> DataFrame:
+    """Append one table's rows to the warehouse, all or none; list the violations per rule."""
+    warehouse, declared = open_warehouse(spark, output_dir), TABLES[table]
+    rows = open_tables(spark, data_dir)[declared].select(*declared.columns)
+    return loads.append_if_valid(warehouse, declared, rows)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that each waiting event request gets if it is accepted."""
+    tables = open_tables(spark, data_dir)
+    requests = admission.once_each(tables.inbox_events.select("request_id"))
+    return constraints.assign_ids(requests, tables.events, ["request_id"])
+
+
 def retail_model_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,15 +88,15 @@ def order_items_batch_append(
 def late_lines_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the inbox's acceptable lines into the stored margins, and list the changed sales."""
+    """Append the inbox's late lines, update the stored margins, and list the changed sales."""
     warehouse, source = open_warehouse(spark, output_dir), open_tables(spark, data_dir)
-    order_lines.store_margins(warehouse, source)
-    return order_lines.restate_margins(warehouse, source, order_lines.accepted_lines(source))
+    order_lines.append_line_batches(warehouse, source)
+    return order_lines.restate_margins(warehouse, source)
 
 
 def event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the inbox's events, append them to the log and update the campaign history."""
-    return events.ingest_events(open_warehouse(spark, output_dir), open_tables(spark, data_dir))
+    return ingest.ingest_events(open_warehouse(spark, output_dir), open_tables(spark, data_dir))
 
 
 def partition_by_range(

@@ -1,5 +1,6 @@
 -- uses: window_members, all_time_members, attributed, touches
-SELECT window_members.cohort_month AS window_cohort, all_time_members.cohort_month AS all_time_cohort,
+SELECT window_members.cohort_month AS window_cohort,
+       all_time_members.cohort_month AS all_time_cohort,
        count(*) AS customers,
        count(*) FILTER (campaign IS DISTINCT FROM least_campaign) AS campaign_differs
 FROM window_members

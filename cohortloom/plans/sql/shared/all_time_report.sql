@@ -35,8 +35,10 @@ totals AS (
 trend AS (
     -- Means are cut off at eight places in whole numbers, which can't change their cent.
     SELECT *,
-           CAST(sum(spent) OVER recent * 100000000 AS HUGEINT) // count(*) OVER recent AS spent_mean,
-           CAST(sum(earned) OVER recent * 100000000 AS HUGEINT) // count(*) OVER recent AS earned_mean
+           CAST(sum(spent) OVER recent * 100000000 AS HUGEINT) // count(*) OVER recent
+               AS spent_mean,
+           CAST(sum(earned) OVER recent * 100000000 AS HUGEINT) // count(*) OVER recent
+               AS earned_mean
     FROM totals
     WINDOW recent AS (PARTITION BY rules ORDER BY cohort_month ROWS 2 PRECEDING)
 ),

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the stages of a small input on several cores rather than merging them into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams keep a row of state per customer, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +26,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and streams run the same stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.jobs.events import HISTORY, history_update, read_history
+from cohortloom.jobs.campaigns import StoredHistory
 from cohortloom.model import INBOX_EVENTS
 from cohortloom.operators import admission, attribution, campaigns, history
 from cohortloom.operators.admission import IS_ACCEPTED, IS_REJECTED
@@ -21,6 +21,7 @@ from cohortloom.streaming.runner import StreamJob, keep_aggregate
 
 EVENT_LOG = "streamed_events"
 QUARANTINE = "streamed_events_quarantine"
+HISTORY = "streamed_campaign_history"
 FIRST_TOUCHES = "first_touches"
 DAILY_ACTIVITY = "campaign_daily_activity"
 DAILY_VISITORS = "campaign_daily_visitors"
@@ -60,13 +61,14 @@ def event_ingest(
 
 def campaign_history(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the campaign history. Files may arrive in any order of ids."""
+    stored = StoredHistory(warehouse, HISTORY)
     return StreamJob(
         name="campaign_history",
         warehouse=warehouse,
         rows=campaigns.touches(events),
         schemas={HISTORY: history.PERIOD_SCHEMA},
-        changes=lambda touches: [history_update(warehouse, touches)],
-        result=lambda: read_history(warehouse),
+        changes=lambda touches: [stored.updated_with(touches)],
+        result=stored.read,
     )
 
 

@@ -81,7 +81,7 @@ def order_payment_match(warehouse: Warehouse, orders: DataFrame, payments: DataF
     A stream-stream join without a time limit would hold every order and payment in Spark's state
     for ever. Here orders go to a table, and a payment waits only until it is matched.
     """
-    orders = orders.selectExpr("id AS order_id", "customer_id", "status", "created_at AS ordered_at")
+    orders = orders.withColumnsRenamed({"id": "order_id", "created_at": "ordered_at"})
     match_columns = ["order_id", "paid_at", "amount", "customer_id", "status", "ordered_at"]
 
     def matched(some_payments: DataFrame, some_orders: DataFrame) -> DataFrame:

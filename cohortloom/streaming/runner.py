@@ -38,7 +38,7 @@ class StreamJob:
     prepare: Callable[[DataFrame], DataFrame] | None = lambda batch: batch
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new input at an interval such as ``1 minute``, or take what is there and stop."""
+        """Look for input at an interval such as ``1 minute``, or take what is there and stop."""
         self.warehouse.create_missing(self.schemas)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -128,7 +128,8 @@ class _Shop:
 
     def customers(self) -> list[tuple]:
         referrers = {n: n - 1 for n in range(21, 45)}
-        referrers |= {50: 50, 51: 52, 52: 51, 20: None, HOT_ID: None, 60: 57, 61: 60, 62: 61, 63: 55}
+        referrers |= {50: 50, 51: 52, 52: 51, 20: None, HOT_ID: None}
+        referrers |= {60: 57, 61: 60, 62: 61, 63: 55}
         ring = [57, 54, 59, 53, 58, 55, 56]
         referrers |= dict(zip(ring, ring[1:] + ring[:1]))
         return [
@@ -198,11 +199,12 @@ class _Shop:
             start = self.moment().date()
             end = self.pick([None, start + timedelta(days=self.pick([-9, 0, 1, 45, 400]))])
             domain = self.pick([None, "", "Retail", "retail ", "Saúde"])
-            owner = self.owner(self.person_ids)
-            rows.append((n, owner, f"T{n % 7}", "Lead", domain, start, end, None, self.pick(stacks)))
+            owner, stack = self.owner(self.person_ids), self.pick(stacks)
+            rows.append((n, owner, f"T{n % 7}", "Lead", domain, start, end, None, stack))
         return rows
 
     def inbox_events(self) -> list[tuple]:
+        payloads = [*BROKEN_JSON, *[None] * 20, *(self.payload() for _ in range(360))]
         return [
             (
                 5 * n - 20,
@@ -211,9 +213,9 @@ class _Shop:
                 self.pick([None, *(self.owner(self.customer_ids) for _ in range(15))]),
                 self.pick([None, *(self.moment() for _ in range(9))]),
                 self.random.random() < 0.2,
-                BROKEN_JSON[n] if n < len(BROKEN_JSON) else self.pick([None, *[self.payload()] * 15]),
+                payload,
             )
-            for n in range(400)
+            for n, payload in enumerate(payloads)
         ]
 
     def inbox_order_items(self) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""Inserts done the slow, obvious way, one request after another, to check the Spark jobs against."""
+"""Inserts done the slow, obvious way, one request after another, to check the jobs against."""
 
 from __future__ import annotations
 
@@ -124,7 +124,7 @@ def append_line_batches(folder: str) -> tuple[list[tuple], list[tuple]]:
     for request in requests_of(folder, model.INBOX_ORDER_ITEMS):
         if request["discount_omitted"]:
             request["discount_pct"] = 0
-        sent = {c: None if request[c] is None else str(request[c]) for c in model.ORDER_ITEMS.columns}
+        sent = {column: None if value is None else str(value) for column, value in request.items()}
         batches[request["batch_id"]].append(examine(sent, model.ORDER_ITEMS))
 
     report, appended = [], []

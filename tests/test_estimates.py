@@ -68,9 +68,9 @@ def test_reach_at_all_three_levels(spark, data_dir):
 
 
 def test_overlap_lists_every_pair(spark, data_dir):
-    listed = exact(data_dir, "touches", "SELECT campaign, list(customer_id) FROM touches GROUP BY 1")
-    audiences = {campaign: set(reached) for campaign, reached in listed}
-    counted = [(a, b, len(audiences[a] & audiences[b])) for a, b in combinations(sorted(audiences), 2)]
+    sql = "SELECT campaign, list(customer_id) FROM touches GROUP BY 1"
+    reached = {campaign: set(ids) for campaign, ids in exact(data_dir, "touches", sql)}
+    counted = [(a, b, len(reached[a] & reached[b])) for a, b in combinations(sorted(reached), 2)]
     assert_close_counts(rows_of(campaigns.campaign_overlap_approx(spark, data_dir)), counted)
 
 
@@ -101,7 +101,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
                FROM buyers JOIN all_time_members USING (customer_id) GROUP BY 1""",
         )
     )
-    for cohort, buyers, *estimates in customers.customer_ltv_quantiles_approx(spark, data_dir).collect():
+    quantiles = customers.customer_ltv_quantiles_approx(spark, data_dir)
+    for cohort, buyers, *estimates in quantiles.collect():
         spent = values.pop(cohort)
         assert buyers == len(spent)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

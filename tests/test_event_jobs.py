@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from cohortloom import model
-from cohortloom.jobs import events
+from cohortloom.jobs import campaigns, ingest
 from cohortloom.plans import catalog
 from cohortloom.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -29,7 +29,7 @@ def in_days(history):
 
 
 def test_one_by_one_every_touch_closes_the_period_before_it(make_tables, warehouse):
-    history = events.merge_into_history(warehouse, story_tables(make_tables))
+    history = ingest.merge_into_history(warehouse, story_tables(make_tables))
     assert_same_rows(
         in_days(history),
         [("A", 1, 2, False), ("A", 2, 5, False), ("B", 5, 4, False), ("C", 4, None, True)],
@@ -37,7 +37,7 @@ def test_one_by_one_every_touch_closes_the_period_before_it(make_tables, warehou
 
 
 def test_by_batch_any_event_closes_and_every_touch_is_current(make_tables, warehouse):
-    history = events.merge_into_history_by_batch(warehouse, story_tables(make_tables))
+    history = ingest.merge_into_history_by_batch(warehouse, story_tables(make_tables))
     assert_same_rows(
         in_days(history),
         [("A", 1, 3, False), ("A", 2, 3, False), ("B", 5, None, True), ("C", 4, None, True)],
@@ -47,8 +47,8 @@ def test_by_batch_any_event_closes_and_every_touch_is_current(make_tables, wareh
 @pytest.mark.parametrize(
     ("job", "first_part", "query"),
     [
-        (events.merge_into_history, "request_id < 900", "campaign_history_incremental"),
-        (events.merge_into_history_by_batch, "batch_id < 30", "campaign_history_by_batch"),
+        (ingest.merge_into_history, "request_id < 900", "campaign_history_incremental"),
+        (ingest.merge_into_history_by_batch, "batch_id < 30", "campaign_history_by_batch"),
     ],
 )
 def test_split_and_replayed_merges_give_the_same_history(
@@ -63,21 +63,20 @@ def test_split_and_replayed_merges_give_the_same_history(
 
 def test_repeated_keys_are_reported_and_kept(make_tables, warehouse):
     log = [(n, 1, "2025-01-01", '{"campaign":"A"}') for n in (1, 2)]
-    history = events.build_history(warehouse, make_tables(shop_events=log).events)
+    history = campaigns.build_history(warehouse, make_tables(shop_events=log).events)
     assert history.count() == 2
-    assert rows_of(warehouse.read(events.REPEATED_KEYS)) == [(1, "A", datetime(2025, 1, 1), 2)]
+    assert rows_of(warehouse.read(campaigns.REPEATED_KEYS)) == [(1, "A", datetime(2025, 1, 1), 2)]
 
 
 def test_ingest_keeps_log_history_and_quarantine_in_step(spark, data_dir, warehouse):
     source = Tables.in_folder(spark, data_dir)
-    events.ingest_events(warehouse, source)
+    ingest.ingest_events(warehouse, source)
 
-    receipts = events.ingest_events(warehouse, source)
+    receipts = ingest.ingest_events(warehouse, source)
 
-    assert_matches_sql(receipts.drop("event_id"), data_dir, catalog.plain_sql("event_ingest_stream"))
-    assert_matches_sql(
-        events.read_history(warehouse), data_dir, catalog.plain_sql("campaign_history_incremental")
-    )
+    outcomes, history = receipts.drop("event_id"), campaigns.StoredHistory(warehouse).read()
+    assert_matches_sql(outcomes, data_dir, catalog.plain_sql("event_ingest_stream"))
+    assert_matches_sql(history, data_dir, catalog.plain_sql("campaign_history_incremental"))
     accepted = receipts.where("outcome = 'accepted'").orderBy("request_id")
     rejected = receipts.where("outcome != 'accepted'")
     last_stored_id = max(rows_of(source.events, "id"))[0]
@@ -92,6 +91,12 @@ def test_ingest_keeps_log_history_and_quarantine_in_step(spark, data_dir, wareho
         rows_of(accepted, "event_id", "customer_id", "happened_at", "campaign"),
     )
     assert_same_rows(
-        warehouse.read(events.EVENT_INTAKE.quarantine).select("request_id", "outcome"),
+        warehouse.read(ingest.INTO_LOG.quarantine).select("request_id", "outcome"),
         rows_of(rejected, "request_id", "outcome"),
     )
+
+
+def test_two_jobs_cannot_feed_one_history(make_tables, warehouse):
+    ingest.ingest_events(warehouse, story_tables(make_tables))
+    with pytest.raises(ValueError, match="apply every event twice"):
+        ingest.merge_into_history(warehouse, story_tables(make_tables))

@@ -13,14 +13,19 @@ from cohortloom.jobs import full_run
 from cohortloom.plans import catalog, loading, orders
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of, write_tables
 
+RESULTS = """
+    campaign_history ltv_by_cohort ltv_all_time_elapsed ltv_all_time_calendar materialize_overview
+    overview_subtotals events_for_customer session_scoped_events person_profile top_skills
+    ranked_skills project_durations projects_by_domain projects_by_stack
+""".split()
+
 
 def test_a_run_stores_every_table_and_result(spark, awkward_dir, warehouse):
     counts = loading.full_run(spark, awkward_dir, warehouse.folder.path)
 
-    results = [result.name for stage in full_run.STAGES.values() for result in stage]
     with duckdb_over(awkward_dir) as connection:
         expected = [(t.name, "table", len(connection.view(t.name))) for t in model.STORED_TABLES]
-        expected += [(n, "result", len(connection.sql(catalog.plain_sql(n)))) for n in results]
+        expected += [(n, "result", len(connection.sql(catalog.plain_sql(n)))) for n in RESULTS]
     assert len(expected) == 23
     assert_same_rows(counts, expected)
     from_warehouse = orders.order_margins(spark, warehouse.folder.path)
@@ -36,15 +41,16 @@ def test_a_stopped_run_names_its_stage_and_can_start_again(spark, tmp_path, ware
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(full_run.StageFailed, match="cohort reports"):
-        patch.setattr(full_run.report, "cohort_report", stop)
-        run()
+    with monkeypatch.context() as patch:
+        patch.setattr(full_run.report, "cohort_reports", stop)
+        with pytest.raises(full_run.StageFailed, match="cohort reports"):
+            run()
     assert warehouse.table_names() == sorted(table.name for table in model.STORED_TABLES)
 
     counts = dict(rows_of(run(), "output_name", "row_count"))
     assert len(counts) == 11
-    assert {name for name, count in counts.items() if count} == {"shop_orders", "ltv_all_time_calendar"}
-    assert counts["shop_orders"] == 1
+    filled = {name: count for name, count in counts.items() if count}
+    assert filled == {"shop_orders": 1, "ltv_all_time_calendar": 1}
 
 
 def test_a_table_with_the_wrong_schema_fails_the_load(spark, tmp_path):
@@ -73,4 +79,12 @@ def test_the_command_line_passes_typed_options_and_saves_the_result(spark, tmp_p
 
     cli.main(["run", "partition_by_range", folder, "--ranges", ranges, "--save", saved])
 
-    assert_same_rows(spark.read.parquet(saved).select("id", "partition_name"), [(1, "spring"), (2, None)])
+    routed = spark.read.parquet(saved).select("id", "partition_name")
+    assert_same_rows(routed, [(1, "spring"), (2, None)])
+
+
+def test_the_command_line_runs_sql_over_tables_and_queries(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, shop_orders=[(1, 7, "held", "2025-02-03")])
+    statement = "SELECT cohort_month, status FROM first_orders JOIN shop_orders USING (customer_id)"
+    cli.main(["sql", folder, statement, "--using", "first_orders", "shop_orders"])
+    assert "2025-02-01|  held" in capsys.readouterr().out

@@ -54,7 +54,8 @@ def test_elapsed_months_equal_the_age_of_standard_sql(spark):
 
 def test_a_window_includes_the_whole_of_its_last_day(spark):
     window = DateWindow(date(2025, 1, 1), date(2025, 1, 31))
-    moments = ["2024-12-31 23:59:59.999999", "2025-01-01", "2025-01-31 23:59:59.999999", "2025-02-01"]
+    last = "23:59:59.999999"
+    moments = [f"2024-12-31 {last}", "2025-01-01", f"2025-01-31 {last}", "2025-02-01"]
     inside = applied(spark, lambda moment: window.contains(moment.cast("timestamp_ntz")), moments)
     assert inside == [False, True, True, False]
 

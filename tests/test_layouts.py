@@ -8,7 +8,6 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import DateWindow
 from cohortloom.jobs import clustering, overview, partitioning
@@ -75,7 +74,8 @@ def test_a_read_limited_in_time_opens_only_its_partitions(spark, awkward_dir, wa
 
     read = partitioning.read_window(warehouse, scheme, quarter)
 
-    assert_same_rows(read.drop("partition_no"), rows_of(orders.where(quarter.contains(F.col("created_at")))))
+    expected = orders.where("year(created_at) = 2025 AND quarter(created_at) = 2")
+    assert_same_rows(read.drop("partition_no"), rows_of(expected))
     filters = physical_plan(read).split("PartitionFilters: ")[1].split("]")[0]
     assert filters.endswith("= 3)")
 
@@ -97,7 +97,8 @@ def test_event_store_lookups_reach_the_scan(make_tables, warehouse):
     log = [(n, n % 2, datetime(2025, 1, n), f'{{"campaign":"c{n % 3}"}}') for n in range(1, 9)]
     clustering.write_event_store(warehouse, make_tables(shop_events=log).events)
 
-    of_customer = clustering.events_of_customer(warehouse, 1, datetime(2025, 1, 3), datetime(2025, 1, 7))
+    start, end = datetime(2025, 1, 3), datetime(2025, 1, 7)
+    of_customer = clustering.events_of_customer(warehouse, 1, start, end)
     of_campaign = clustering.events_of_campaign(warehouse, "c0")
 
     assert_same_rows(of_customer.select("id"), [(3,), (5,)])

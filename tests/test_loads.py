@@ -32,7 +32,8 @@ def test_retail_load_equals_inserting_one_by_one(spark, data_dir, warehouse):
         [row for row in outcomes if row[2] != "accepted"],
     )
     for table in model.RETAIL_TABLES:
-        new = [tuple(row.values()) for name, _, row in expected.values() if row and name == table.name]
+        inserted = (row for name, _, row in expected.values() if row and name == table.name)
+        new = [tuple(row.values()) for row in inserted]
         assert new
         assert_same_rows(warehouse.read(table.name), stored_rows(data_dir, table) + new)
 
@@ -54,7 +55,7 @@ def test_profile_load_equals_inserting_one_by_one(spark, data_dir, warehouse):
         stored = stored_rows(data_dir, table)
         new = {key: row for key, (name, _, row) in expected.items() if row and name == table.name}
         if table.assigns_ids:
-            new = {request_id: row | {"id": new_ids.pop(request_id)} for request_id, row in new.items()}
+            new = {key: row | {"id": new_ids.pop(key)} for key, row in new.items()}
             ids = [max(row[0] for row in stored), *(row["id"] for row in new.values())]
             assert ids == sorted(set(ids))
         assert_same_rows(
@@ -85,8 +86,9 @@ def test_a_later_load_takes_only_the_new_requests(make_tables, warehouse):
 def test_line_batches_equal_appending_one_by_one(spark, data_dir, warehouse):
     report, appended = one_by_one.append_line_batches(data_dir)
 
-    assert_same_rows(loading.order_items_batch_append(spark, data_dir, warehouse.folder.path), report)
+    batches = loading.order_items_batch_append(spark, data_dir, warehouse.folder.path)
 
+    assert_same_rows(batches, report)
     lines = stored_rows(data_dir, model.ORDER_ITEMS) + appended
     assert_same_rows(warehouse.read("shop_order_items"), lines)
     rejected = sum(requests - added for _, requests, _, added in report)
@@ -129,8 +131,10 @@ def test_restated_margins_equal_margins_over_all_lines(spark, data_dir, warehous
         for order_id in {line[0] for line in appended} & after.keys()
     ]
 
-    assert_same_rows(loading.late_lines_restatement(spark, data_dir, warehouse.folder.path), expected)
-    assert_same_rows(order_lines.restate_margins(warehouse, grown, late_lines), expected)
+    restated = loading.late_lines_restatement(spark, data_dir, warehouse.folder.path)
+
+    assert_same_rows(restated, expected)
+    assert_same_rows(order_lines.restate_margins(warehouse, source), expected)
     assert_same_rows(warehouse.read(order_lines.MARGINS), after.values())
 
 
@@ -144,7 +148,8 @@ def test_appended_rows_are_matched_by_name_and_get_defaults(spark, warehouse):
 
     assert_same_rows(warehouse.read("shop_customers"), [(1, None, now), (2, 1, now)])
     assert_same_rows(
-        warehouse.read("shop_events"), [(1, 2, now, '{"campaign":"A"}', "A"), (2, 2, now, "{}", None)]
+        warehouse.read("shop_events"),
+        [(1, 2, now, '{"campaign":"A"}', "A"), (2, 2, now, "{}", None)],
     )
 
 

@@ -6,16 +6,16 @@ import re
 
 import pytest
 
-from cohortloom.operators import cohorts, report
+from cohortloom.jobs import full_run
+from cohortloom.operators import report
 from cohortloom.plans import campaigns, catalog, orders, profiles
-from cohortloom.rules import WINDOWED
 from cohortloom.sources.tables import Tables
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = catalog.named_queries()
 
-# These describe the tables or total them, and so have rows even when the tables have none.
-NEVER_EMPTY = {"overview_subtotals", "typed_scan", "constraint_audit", "full_run"}
+# These list columns, rules or totals, and so have rows even when the tables have none.
+NEVER_EMPTY = {"overview_subtotals", "typed_scan", "constraint_audit", "append_rows", "full_run"}
 
 
 def final_plan(result) -> str:
@@ -30,17 +30,27 @@ def test_query_has_no_cross_join_or_row_udf_and_copes_with_empty_tables(spark, e
     assert bool(result.collect()) == (name in NEVER_EMPTY)
 
 
-def test_the_report_reads_each_large_table_once_and_only_the_columns_it_needs(spark, sample_dir):
-    tables = Tables.in_folder(spark, sample_dir)
-    members = cohorts.members_with_retention(tables, WINDOWED)
-    plan = physical_plan(report.with_campaign_and_reach(members, tables, WINDOWED))
+def test_the_report_reads_each_large_table_once(spark, sample_dir, monkeypatch):
+    computed = []
+    monkeypatch.setattr(report, "checkpoint", lambda rows: computed.append(rows) or rows)
+    report.cohort_report(Tables.in_folder(spark, sample_dir))
+
+    (plan,) = map(physical_plan, computed)
     for table in ("shop_orders", "shop_order_items", "shop_events"):
         assert plan.count(f"{table}.parquet") == 1
     assert "referrer_id:bigint,created_at" not in plan
 
 
+def test_campaign_queries_on_a_warehouse_read_no_payloads(spark, awkward_dir, warehouse):
+    full_run.load_tables(warehouse, Tables.in_folder(spark, awkward_dir))
+    transitions = campaigns.campaign_transitions(spark, warehouse.folder.path)
+    assert "payload" not in physical_plan(transitions)
+    assert_matches_sql(transitions, awkward_dir, catalog.plain_sql("campaign_transitions"))
+
+
 def test_window_and_status_filters_reach_the_scan(spark, sample_dir):
-    pushed = physical_plan(orders.paid_orders_in_window(spark, sample_dir)).split("PushedFilters")[1]
+    plan = physical_plan(orders.paid_orders_in_window(spark, sample_dir))
+    pushed = plan.split("PushedFilters")[1]
     assert "GreaterThanOrEqual(created_at,2025-01-01T00:00)" in pushed
     assert "LessThan(created_at,2026-01-01T00:00)" in pushed
     assert "EqualTo(status,paid)" in pushed
@@ -50,6 +60,8 @@ def test_first_touches_are_computed_once_though_used_twice(spark, sample_dir):
     assert final_plan(campaigns.campaign_conversion(spark, sample_dir)).count("Generate") == 1
 
 
-@pytest.mark.parametrize("query", [profiles.top_skills, profiles.skill_leaders, orders.product_margin_leaders])
+@pytest.mark.parametrize(
+    "query", [profiles.top_skills, profiles.skill_leaders, orders.product_margin_leaders]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(query(spark, sample_dir)))

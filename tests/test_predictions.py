@@ -65,13 +65,17 @@ def test_forecast_beats_repeating_the_last_half_year(spark, sample_dir):
         naive = connection.sql(per_buyer(recent)).df()
     buyers = customers.customer_value_forecast(spark, sample_dir).toPandas().merge(naive)
     actual = buyers.actual_revenue.astype(float)
-    assert (buyers.predicted_revenue - actual).abs().mean() < (buyers.repeated - actual).abs().mean()
+    errors = buyers[["predicted_revenue", "repeated"]].sub(actual, axis=0).abs().mean()
+    assert errors.predicted_revenue < errors.repeated
     assert 0.6 < buyers.predicted_revenue.sum() / actual.sum() < 1.5
 
 
 @pytest.mark.parametrize(
     ("model", "prediction"),
-    [(predictions.repeat_purchase, "probability"), (predictions.value_forecast, "predicted_revenue")],
+    [
+        (predictions.repeat_purchase, "probability"),
+        (predictions.value_forecast, "predicted_revenue"),
+    ],
 )
 def test_sales_after_the_cutoff_change_no_prediction(spark, sample_dir, model, prediction):
     sold = sales.sales(Tables.in_folder(spark, sample_dir))
@@ -85,7 +89,8 @@ def test_sales_after_the_cutoff_change_no_prediction(spark, sample_dir, model, p
 def test_segments_are_compact_clusters(spark, sample_dir):
     result = customers.rfm_segments(spark, sample_dir)
     facts = """-- uses: buyers
-        SELECT customer_id, (max(recency_date::date) OVER () - recency_date::date)::int AS recency_days,
+        SELECT customer_id,
+               (max(recency_date::date) OVER () - recency_date::date)::int AS recency_days,
                freq, monetary FROM buyers"""
     assert_matches_sql(result.drop("segment"), sample_dir, catalog.with_shared_sql(facts))
 

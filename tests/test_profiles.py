@@ -67,4 +67,5 @@ def test_stack_search_takes_terms_literally_and_lists_by_title(spark, folder, te
 def test_the_profile_view_replaces_an_earlier_one(spark, folder, empty_dir):
     profiles.person_profile(spark, empty_dir)
     profiles.person_profile(spark, folder)
-    assert rows_of(spark.sql("FROM person_profile SELECT *")) == [(1, "Ana", "Baker", "Lisbon", "Own", 3)]
+    shown = spark.sql("SELECT * FROM person_profile")
+    assert rows_of(shown) == [(1, "Ana", "Baker", "Lisbon", "Own", 3)]

@@ -73,7 +73,8 @@ def test_downlines_count_each_customer_once(customers):
         for steps, above in enumerate(path[1:], start=1):
             below[above][customer] = steps
     expected = [
-        (n, len(below[n]), max(below[n].values(), default=0), sum(map(abs, below[n]))) for n in GRAPH
+        (n, len(below[n]), max(below[n].values(), default=0), sum(map(abs, below[n])))
+        for n in GRAPH
     ]
     assert_same_rows(referral_trees.downline_value(customers, sales), expected)
 

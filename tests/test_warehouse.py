@@ -23,7 +23,9 @@ def test_a_failed_write_shows_none_of_its_changes(spark, warehouse):
     failing = spark.range(1).where(F.assert_true(F.col("id") > 0).isNull())
 
     with pytest.raises(Exception, match="is not true"):
-        warehouse.publish(Append("kept", spark.range(5)), Replace("new", failing), progress={"job": 3})
+        warehouse.publish(
+            Append("kept", spark.range(5)), Replace("new", failing), progress={"job": 3}
+        )
 
     reopened = Warehouse(spark, warehouse.folder.path)
     assert reopened.table_names() == ["kept"]
@@ -40,7 +42,8 @@ def test_a_reader_keeps_the_contents_it_opened(spark, warehouse):
 
 def test_the_newest_upsert_of_a_key_wins_through_merges(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "PATCHES_PER_MERGE", 2)
-    batches = ["('a', 0), ('b', 0), (NULL, 0)", "('a', 1), ('c', 1)", "(NULL, 2)", "('a', 3)", "('c', 4)"]
+    first = "('a', 0), ('b', 0), (NULL, 0)"
+    batches = [first, "('a', 1), ('c', 1)", "(NULL, 2)", "('a', 3)", "('c', 4)"]
     expected = {}
     for batch in batches:
         warehouse.publish(Upsert("t", pairs(spark, batch), ["k"]))
