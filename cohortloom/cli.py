@@ -13,10 +13,9 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
-from cohortloom.model import TABLES
+from cohortloom import sql_interface
 from cohortloom.plans import catalog
 from cohortloom.session import build_session
-from cohortloom.sources.tables import open_tables
 from cohortloom.sources.warehouse import Warehouse
 
 
@@ -44,10 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument(
         "--using",
         nargs="+",
-        required=True,
-        choices=[*TABLES, *catalog.named_queries()],
-        metavar="NAME",
-        help="the tables and named queries that the statement reads",
+        default=[],
+        choices=catalog.named_queries(),
+        metavar="QUERY",
+        help="named queries that the statement reads as views",
     )
     sql.set_defaults(command=_sql)
 
@@ -74,11 +73,12 @@ def _add_query(parser: argparse.ArgumentParser, query: Callable) -> None:
     _add_input_and_output(parser)
     types = typing.get_type_hints(query)
     for name, parameter in _optional_parameters(query).items():
+        default = json.dumps(parameter.default, default=_as_json)
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             type=_option_reader(types[name]),
             default=parameter.default,
-            help="default: %(default)s",
+            help=f"default: {default}",
         )
     parser.set_defaults(command=_run, query=query)
 
@@ -87,6 +87,10 @@ def _optional_parameters(query: Callable) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(query).parameters.items())[2:])
 
 
+def _as_json(value: object) -> object:
+    return dict(value) if isinstance(value, Mapping) else str(value)
+
+
 def _option_reader(wanted: type) -> Callable[[str], object]:
     """Lists and mappings are given as JSON, dates and times in ISO format."""
 
@@ -122,10 +126,9 @@ def _run(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     spark, queries = build_session(), catalog.named_queries()
-    tables = open_tables(spark, options.data_dir)
+    sql_interface.register(spark, options.data_dir)
     for name in options.using:
-        rows = queries[name](spark, options.data_dir) if name in queries else tables[TABLES[name]]
-        rows.createOrReplaceTempView(name)
+        queries[name](spark, options.data_dir).createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options)
 
 

@@ -36,6 +36,12 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(moment, "month")
 
 
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds since 1970 began. ``unix_micros`` would bring in the session's zone."""
+    seconds = (moment - instant(date(1970, 1, 1))).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from ``start`` to ``end``."""
     return (end - start).cast("decimal(20,6)").cast("double") / 3600

@@ -155,7 +155,7 @@ def judge_records(requests: DataFrame, tables: Sequence[Table], stored: Tables)
         claims.append(
             rows.select(
                 "request_id",
-                F.concat_ws("/", F.lit(table.name), *key).alias("key"),
+                F.concat_ws("/", *key, F.lit(table.name)).alias("key"),
                 "is_stored",
                 "is_orphan",
             )

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from cohortloom.operators import campaigns, history, sales, skew
 from cohortloom.sources.scratch import checkpoint, stage
 
-# A chain of up to this many campaigns is collected and inverted; a larger one stays distributed.
-MAX_LOCAL_CAMPAIGNS = 1_500
+# A chain within both limits is collected and inverted; a larger one stays distributed.
+MAX_LOCAL_CAMPAIGNS = 4_000
+MAX_LOCAL_MOVES = 1_000_000
 
 # The distributed solver stops when no walk is more likely than this to be still under way.
 _TOLERANCE = 1e-12
@@ -50,7 +51,8 @@ def journey_steps(events: DataFrame, orders: DataFrame) -> DataFrame:
 def removal_effects(steps: DataFrame, max_local_campaigns: int = MAX_LOCAL_CAMPAIGNS) -> DataFrame:
     """Per campaign: the chance of converting with it and without it, and the relative fall."""
     steps = checkpoint(steps)
-    campaign_count, journey_count, conversion_count = steps.selectExpr(
+    move_count, campaign_count, journey_count, conversion_count = steps.selectExpr(
+        "count(target)",
         "count(DISTINCT source)",
         "coalesce(sum(steps) FILTER (WHERE target IS NULL), 0)",
         "coalesce(sum(conversions), 0)",
@@ -63,7 +65,8 @@ def removal_effects(steps: DataFrame, max_local_campaigns: int = MAX_LOCAL_CAMPA
         .join(states, "source")
         .selectExpr("source", "target", "steps / visits AS chance")
     )
-    solve = _solve_locally if campaign_count <= max_local_campaigns else _solve_by_squaring
+    is_small = campaign_count <= max_local_campaigns and move_count <= MAX_LOCAL_MOVES
+    solve = _solve_locally if is_small else _solve_by_squaring
     remaining = f"greatest({conversion_count} - visits * converts_for_good, 0)"
     return solve(states, moves).selectExpr(
         "source AS campaign",

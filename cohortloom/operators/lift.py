@@ -21,7 +21,8 @@ def campaign_lift(tables: Tables) -> DataFrame:
     """Per campaign: the extra lifetime revenue per reached customer, and its standard error.
 
     ``matched`` counts the reached customers whose stratum also has unreached ones; the estimates
-    speak for those, and are null if there are none.
+    speak for those, and are null if there are none. A bias from traits that the strata miss is
+    shared by all campaigns, so compare them by ``lift_over_average``, from which it cancels.
     """
     contacts = checkpoint(
         campaigns.with_campaign(tables.events).groupBy("customer_id", "campaign").count()
@@ -57,7 +58,7 @@ def campaign_lift(tables: Tables) -> DataFrame:
             "try_divide(sqrt(sum(variance * weight * (1 + try_divide(n, controls)))), sum(weight))"
         ).alias("std_error"),
     )
-    return estimates.selectExpr(
+    lifts = estimates.selectExpr(
         "campaign",
         "reached",
         "matched",
@@ -65,8 +66,10 @@ def campaign_lift(tables: Tables) -> DataFrame:
         "control_revenue",
         "mean_revenue - control_revenue AS lift",
         "std_error",
-        "(mean_revenue - control_revenue) * matched AS total_lift",
+        "lift * matched AS total_lift",
     )
+    average = lifts.agg(F.try_divide(F.sum("total_lift"), F.sum("matched"))).scalar()
+    return lifts.withColumn("lift_over_average", F.col("lift") - average)
 
 
 def _customers_with_traits(tables: Tables, contacts: DataFrame) -> DataFrame:

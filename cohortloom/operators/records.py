@@ -7,13 +7,13 @@ declarations from a constant, and one set of expressions tests a value against i
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions import json_text
+from cohortloom.functions import dates, json_text
 from cohortloom.model import RECORD_TABLES, TABLES, Default, Field, Table
 from cohortloom.operators import constraints, skew
 from cohortloom.operators.constraints import MALFORMED, NULL, RANGE, TYPE
@@ -126,27 +126,27 @@ def out_of_range(records: DataFrame) -> DataFrame:
 def contested_keys(records: DataFrame, stored: Tables) -> DataFrame:
     """One row per request whose key is stored already or is wanted by another request too."""
     tables = [table for table in RECORD_TABLES if not table.assigns_ids]
-    key = ["table_name", "key_1", "key_2"]
-    sent_keys = " ".join(
-        f"WHEN '{table.name}' THEN "
-        + _key_numbers(table, [_typed(f"sent['{c}']", table.field(c).type) for c in table.key])
+    key = ["key_1", "key_2", "table_name"]
+    sent_keys = (
+        F.when(F.col("table_name") == table.name, _key_numbers(table, value_to_store))
         for table in tables
     )
     claims = checkpoint(
         parse_bodies(records, tables)
-        .selectExpr("request_id", "table_name", f"inline(array(CASE table_name {sent_keys} END))")
+        .select("request_id", "table_name", F.inline(F.array(F.coalesce(*sent_keys))))
         .dropna()
         .distinct()
     )
-    stored_keys = reduce(
-        DataFrame.unionByName,
-        (
+
+    def keys_of(table: Table) -> DataFrame:
+        numbers = _key_numbers(table, lambda field: F.col(field.name))
+        return (
             stored[table]
-            .selectExpr(f"{_key_numbers(table, table.key)} AS key")
-            .selectExpr(f"'{table.name}' AS table_name", "key.*", "true AS is_stored")
-            for table in tables
-        ),
-    )
+            .select(numbers.alias("key"))
+            .selectExpr("key.*", f"'{table.name}' AS table_name", "true AS is_stored")
+        )
+
+    stored_keys = reduce(DataFrame.unionByName, map(keys_of, tables))
     contested = (
         claims.groupBy(*key)
         .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
@@ -180,7 +180,7 @@ def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
     )
     return (
         ids.where("column_name != 'id'")
-        .join(known, ["owner", "id"], "left_anti")
+        .join(known, ["id", "owner"], "left_anti")
         .selectExpr("request_id", "table_name", "column_name", "id AS missing_id")
         .distinct()
     )
@@ -260,13 +260,11 @@ def _out_of_range(value: str) -> str:
     return f"(field.minimum > {value} OR field.maximum < {value})"
 
 
-def _key_numbers(table: Table, parts: Sequence[str]) -> str:
-    """SQL for a key of one or two parts as two numbers, so that one join serves all tables."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    first, second, *_ = [
-        f"CAST(CAST({part} - {epoch} AS decimal(20,6)) * 1000000 AS bigint)"
-        if table.field(name).type == "timestamp_ntz"
-        else part
-        for name, part in zip(table.key, parts)
-    ] + ["0L"]
-    return f"struct({first} AS key_1, {second} AS key_2)"
+def _key_numbers(table: Table, value_of: Callable[[Field], Column]) -> Column:
+    """A key of one or two parts as two numbers, so that one join serves all tables."""
+    parts = [
+        dates.epoch_micros(value_of(field)) if field.type in _TIME_TYPES else value_of(field)
+        for field in map(table.field, table.key)
+    ]
+    second = parts[1] if len(parts) > 1 else F.lit(0).cast("bigint")
+    return F.struct(parts[0].alias("key_1"), second.alias("key_2"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.dates import epoch_micros
 from cohortloom.functions.money import MONEY, UNROUNDED
 from cohortloom.operators import attribution, campaigns, cohorts, skew
 from cohortloom.rules import WINDOWED, RuleSet
@@ -72,9 +73,11 @@ def scores(totals: DataFrame, bands: int = 5) -> DataFrame:
     those are found first, and each buyer is then compared with them.
     """
     totals = checkpoint(totals)
-    since_epoch = F.expr("recency_date - TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    measures = {"r_score": since_epoch, "f_score": F.col("freq"), "m_score": F.col("monetary")}
-    measures = {name: value.cast("decimal(26,6)") for name, value in measures.items()}
+    measures = {
+        "r_score": epoch_micros(F.col("recency_date")),
+        "f_score": F.col("freq"),
+        "m_score": F.expr("CAST(100 * monetary AS bigint)"),
+    }
     tops = _band_tops(totals, measures, bands)
     score_columns = [
         sum(((value > top).cast("int") for top in tops.get(name, ())), F.lit(1)).alias(name)

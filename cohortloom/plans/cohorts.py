@@ -23,7 +23,8 @@ def ltv_by_cohort(
 ) -> DataFrame:
     """Lifetime value of the cohorts acquired in a window, by first touch and referral reach.
 
-    SQL in the same session can read the report under the name ``view``.
+    SQL in the same session can read the report under the name ``view``. To choose the window from
+    SQL, see ``sql_interface``.
     """
     rules = WINDOWED.between(first_day, last_day)
     result = report.cohort_report(open_tables(spark, data_dir), rules)

@@ -183,3 +183,4 @@ def test_lift_finds_a_planted_effect_behind_a_confounder(make_tables):
         assert 0 < found[name].std_error < 2
         assert abs(found[name].lift - planted) < 3 * found[name].std_error
     assert (found["everyone"].matched, found["everyone"].lift) == (0, None)
+    assert found["works"].lift_over_average > 0 > found["idle"].lift_over_average

@@ -86,5 +86,5 @@ def test_the_command_line_passes_typed_options_and_saves_the_result(spark, tmp_p
 def test_the_command_line_runs_sql_over_tables_and_queries(spark, tmp_path, capsys):
     folder = write_tables(tmp_path, shop_orders=[(1, 7, "held", "2025-02-03")])
     statement = "SELECT cohort_month, status FROM first_orders JOIN shop_orders USING (customer_id)"
-    cli.main(["sql", folder, statement, "--using", "first_orders", "shop_orders"])
+    cli.main(["sql", folder, statement, "--using", "first_orders"])
     assert "2025-02-01|  held" in capsys.readouterr().out
