@@ -85,10 +85,15 @@ def judge_events(
 ) -> DataFrame:
     """Give distinct event requests a time, an ``outcome`` and, if accepted, a ``campaign``."""
     filled = with_event_defaults(requests)
-    outcome = F.coalesce(constraints.value_fault(EVENTS, filled.columns), _orphan_or_accepted())
-    judged = constraints.with_orphan_flag(filled, EVENTS, stored).withColumn("outcome", outcome)
-    read = campaigns.with_campaign(judged.drop("is_orphan"), reading)
-    return read.withColumn("campaign", F.expr(f"IF({IS_ACCEPTED}, campaign, NULL)"))
+    # Payloads are parsed while the requests are spread evenly, before they meet by customer.
+    checked = campaigns.with_campaign(filled, reading).withColumn(
+        "fault", constraints.value_fault(EVENTS, filled.columns)
+    )
+    return constraints.with_orphan_flag(checked, EVENTS, stored).select(
+        *filled.columns,
+        F.coalesce("fault", _orphan_or_accepted()).alias("outcome"),
+        F.expr("IF(fault IS NULL AND NOT is_orphan, campaign, NULL)").alias("campaign"),
+    )
 
 
 def judge_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:

@@ -22,13 +22,15 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._resolve(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in a subfolder, 0 if it is missing."""
-        return len(self._entries(name))
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last entry in alphabetical order that matches a glob pattern."""
+        matches = self._fs.globStatus(self._resolve(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def names(self, name: str) -> list[str]:
         """The names of the entries in a subfolder, none if it is missing."""
-        return [entry.getPath().getName() for entry in self._entries(name)]
+        entries = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -53,8 +55,5 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         return self._fs.rename(self._resolve(name), target)
 
-    def _entries(self, name: str):
-        return self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
-
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -86,23 +86,26 @@ class _Version:
 
 
 class Warehouse:
-    """The tables under ``path``. The folder is created by the first change."""
+    """The tables under ``path``, as of this object's first use plus the changes it has published.
+
+    All its reads thus fit together, and it can't publish over changes that it hasn't seen. Open a
+    new one to see what other jobs have published since. The first change creates the folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._known = _Version()
 
     def table_names(self) -> list[str]:
-        return sorted(self._latest().tables)
+        return sorted(self._version.tables)
 
     def has(self, table: str) -> bool:
-        return table in self._latest().tables
+        return table in self._version.tables
 
     def read(
         self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The table as last published.
+        """The rows of a table.
 
         ``narrow`` picks rows by their key. It runs before upserts are merged in, so that a lookup
         of a few keys shuffles only those.
@@ -128,14 +131,13 @@ class Warehouse:
 
     def progress(self, job: str) -> int:
         """The number that ``job`` last published along with its changes, -1 before the first."""
-        return self._latest().progress.get(job, -1)
+        return self._version.progress.get(job, -1)
 
     def create_missing(self, schemas: Mapping[str, str]) -> None:
         """Create an empty table for each name and schema, unless the name is taken."""
-        base = self._latest()
-        missing = {name: _Contents(ddl) for name, ddl in schemas.items() if name not in base.tables}
+        missing = {name: _Contents(ddl) for name, ddl in schemas.items() if not self.has(name)}
         if missing:
-            self._commit(base, missing, {})
+            self._commit(missing, {})
 
     def publish(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write changes to different tables side by side, then show all of them or none."""
@@ -143,7 +145,7 @@ class Warehouse:
             raise ValueError("a table can take only one change at a time")
         if not changes:
             return
-        base = self._latest()
+        base = self._version
         with ThreadPoolExecutor() as pool:
             writes = {
                 change.table: pool.submit(
@@ -151,7 +153,7 @@ class Warehouse:
                 )
                 for change in changes
             }
-        self._commit(base, {name: write.result() for name, write in writes.items()}, progress or {})
+        self._commit({name: write.result() for name, write in writes.items()}, progress or {})
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends or upserts have scattered over many folders."""
@@ -159,7 +161,7 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and stopped jobs. They can go once no job or reader is active."""
-        tables = self._latest().tables.values()
+        tables = self._version.tables.values()
         used = {name for contents in tables for name in (*contents.parts, *contents.patches)}
         written = {
             f"{_DATA}/{table}/{part}"
@@ -185,6 +187,7 @@ class Warehouse:
         return replace(old, parts=(*old.parts, name))
 
     def _write_patch(self, patch: DataFrame, name: str, old: _Contents) -> _Contents:
+        # The patches behave like the digits of the upsert count: each carry merges a digit's worth.
         kept, count = len(old.patches), old.upserts + 1
         while count % PATCHES_PER_MERGE == 0:
             kept, count = kept - (PATCHES_PER_MERGE - 1), count // PATCHES_PER_MERGE
@@ -195,7 +198,7 @@ class Warehouse:
         return replace(old, patches=(*old.patches[:kept], name), upserts=old.upserts + 1)
 
     def _contents(self, table: str) -> _Contents:
-        tables = self._latest().tables
+        tables = self._version.tables
         if table not in tables:
             raise LookupError(f"{self.folder.path} has no table {table}")
         return tables[table]
@@ -215,23 +218,23 @@ class Warehouse:
     def _scan(self, schema: str, names: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
 
-    def _latest(self) -> _Version:
-        number = self.folder.count(_VERSIONS)
-        if number > self._known.number:
-            stored = json.loads(self.folder.read_text(_version_file(number)))
-            tables = {name: _Contents(**contents) for name, contents in stored["tables"].items()}
-            self._known = _Version(number, tables, stored["progress"])
-        return self._known
-
-    def _commit(
-        self, base: _Version, tables: Mapping[str, _Contents], progress: Mapping[str, int]
-    ) -> None:
-        new = _Version(base.number + 1, {**base.tables, **tables}, {**base.progress, **progress})
+    @cached_property
+    def _version(self) -> _Version:
+        newest = self.folder.last_match(f"{_VERSIONS}/*.json")
+        if newest is None:
+            return _Version()
+        stored = json.loads(self.folder.read_text(f"{_VERSIONS}/{newest}"))
+        tables = {name: _Contents(**contents) for name, contents in stored["tables"].items()}
+        return _Version(stored["number"], tables, stored["progress"])
+
+    def _commit(self, tables: Mapping[str, _Contents], progress: Mapping[str, int]) -> None:
+        old = self._version
+        new = _Version(old.number + 1, {**old.tables, **tables}, {**old.progress, **progress})
         draft = f"{_DRAFTS}/{uuid.uuid4().hex}.json"
         self.folder.create_text(draft, json.dumps(asdict(new), indent=1))
-        if not self.folder.rename_if_free(draft, _version_file(new.number)):
+        if not self.folder.rename_if_free(draft, f"{_VERSIONS}/{new.number:08d}.json"):
             raise ConcurrentWrite(f"version {new.number} of {self.folder.path} is already taken")
-        self._known = new
+        self._version = new
 
 
 def open_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
@@ -239,10 +242,6 @@ def open_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
     return Warehouse(spark, path or scratch.new_folder(spark, "warehouse"))
 
 
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:08d}.json"
-
-
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {type_name}" for name, type_name in rows.dtypes)
 

@@ -15,6 +15,7 @@ from cohortloom.jobs.partitioning import PartitionScheme, TimeRange
 from cohortloom.operators import report
 from cohortloom.plans.loading import ORDER_BOUNDARIES
 from cohortloom.sources.tables import Tables
+from cohortloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, physical_plan, rows_of, spark_settings
 
 
@@ -30,7 +31,7 @@ def test_a_snapshot_changes_only_with_a_refresh_that_completes(make_tables, ware
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse.folder, "rename_if_free", stop)
         overview.refresh(warehouse, later)
-    assert overview.read(warehouse).isEmpty()
+    assert overview.read(Warehouse(warehouse.spark, warehouse.folder.path)).isEmpty()
 
     assert rows_of(overview.refresh(warehouse, later), "cohort_month") == [(date(2025, 3, 1),)]
     assert first.isEmpty()

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, rows_of, write_tables
 DEC, JAN, FEB, APR = date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1), date(2025, 4, 1)
 EVERY_RULE_SET = pytest.mark.parametrize("rules", RULE_SETS.values(), ids=RULE_SETS)
 
+# The smallest shop with a full report: one cohort, two buyers and two campaigns.
 TWO_BUYERS = {
     "shop_customers": [(n, None, "2025-01-01") for n in (1, 2, 3)],
     "shop_products": [(10, "3.50"), (11, "1.20")],

@@ -72,17 +72,14 @@ def test_creating_a_table_leaves_an_existing_one_alone(spark, warehouse):
     assert warehouse.read("new").isEmpty()
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse, monkeypatch):
-    rival, create_text = Warehouse(spark, warehouse.folder.path), warehouse.folder.create_text
+def test_a_writer_is_refused_if_another_published_since_it_read(spark, warehouse):
+    assert not warehouse.has("t")
+    Warehouse(spark, warehouse.folder.path).publish(Append("t", spark.range(1)))
 
-    def after_the_rival(name, text):
-        rival.publish(Replace("t", spark.range(1)))
-        create_text(name, text)
-
-    monkeypatch.setattr(warehouse.folder, "create_text", after_the_rival)
     with pytest.raises(ConcurrentWrite):
-        warehouse.publish(Replace("t", spark.range(9)))
-    assert warehouse.read("t").count() == 1
+        warehouse.publish(Append("t", spark.range(1)))
+
+    assert Warehouse(spark, warehouse.folder.path).read("t").count() == 1
 
 
 def test_a_missing_table_is_named(warehouse):
