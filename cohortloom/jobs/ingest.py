@@ -90,7 +90,7 @@ def _judged_requests(
     intake: Intake,
     reading: campaigns.Reading = campaigns.first_value,
 ) -> DataFrame:
-    requests = admission.once_each(intake.undecided(warehouse, source.inbox_events))
+    requests = intake.undecided(warehouse, source.inbox_events)
     stored = Tables.in_warehouse(warehouse, otherwise=source)
     return checkpoint(admission.judge_events(requests, stored, reading))
 

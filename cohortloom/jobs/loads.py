@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import instant
 from cohortloom.model import EVENTS, PROFILE_TABLES, RETAIL_TABLES, Table
-from cohortloom.operators import admission, campaigns, constraints
+from cohortloom.operators import admission, campaigns, constraints, records
 from cohortloom.operators.admission import IS_REJECTED
 from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
@@ -43,9 +43,9 @@ class Intake:
         return f"{self.name}_quarantine"
 
     def undecided(self, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-        """The requests that have no receipt yet."""
+        """The requests that have no receipt yet, once each."""
         if not warehouse.has(self.receipts):
-            return requests
+            return admission.once_each(requests)
         return admission.undecided(requests, warehouse.read(self.receipts))
 
     def record(self, receipts: DataFrame, judged: DataFrame) -> list[Append]:
@@ -77,11 +77,9 @@ def load_records(warehouse: Warehouse, source: Tables, intake: Intake) -> DataFr
     The receipt of an accepted request names the row's ``row_id`` and ``parent_id``, its first
     foreign key, where the table has them.
     """
-    decisions = admission.judge_records(
-        intake.undecided(warehouse, source.inbox_records),
-        _TABLES_OF[intake],
-        Tables.in_warehouse(warehouse, otherwise=source),
-    )
+    tables, stored = _TABLES_OF[intake], Tables.in_warehouse(warehouse, otherwise=source)
+    requests = intake.undecided(warehouse, records.requests_for(source.inbox_records, tables))
+    decisions = admission.judge_records(requests, tables, stored)
     ids = [_row_ids(table, rows) for table, rows in decisions.accepted.items()]
     receipts = decisions.requests.select("request_id", "table_name", "outcome").join(
         reduce(DataFrame.unionByName, ids), "request_id", "left"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.jobs.loads import Intake, append_to
 from cohortloom.model import ORDER_ITEMS
-from cohortloom.operators import admission, sales
+from cohortloom.operators import admission, sales, skew
 from cohortloom.operators.admission import IS_ACCEPTED
 from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
@@ -24,13 +24,7 @@ BATCH_CLOSED = "closed"
 
 def append_line_batches(warehouse: Warehouse, source: Tables) -> DataFrame:
     """Append the inbox's batches of lines, each whole or not at all; return one row per batch."""
-    requests = admission.once_each(LINES.undecided(warehouse, source.inbox_order_items))
-    stragglers = requests.limit(0)
-    if warehouse.has(LINES.receipts):
-        closed = warehouse.read(LINES.receipts).select("batch_id").distinct()
-        stragglers = requests.join(closed, "batch_id", "left_semi")
-        requests = requests.join(closed, "batch_id", "left_anti")
-
+    requests, stragglers = _new_and_straggling(warehouse, source.inbox_order_items)
     judged = admission.judge_line_batches(
         requests, Tables.in_warehouse(warehouse, otherwise=source)
     ).unionByName(stragglers.withColumn("outcome", F.lit(BATCH_CLOSED)))
@@ -82,3 +76,14 @@ def restate_margins(warehouse: Warehouse, source: Tables) -> DataFrame:
         Append(RESTATEMENTS, restatements),
     )
     return warehouse.read(RESTATEMENTS)
+
+
+def _new_and_straggling(warehouse: Warehouse, inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The undecided requests of new batches, and those of batches that are already decided."""
+    requests = LINES.undecided(warehouse, inbox)
+    if not warehouse.has(LINES.receipts):
+        return requests, requests.limit(0)
+    decided = warehouse.read(LINES.receipts).groupBy("batch_id").count()
+    marked = skew.join_lookup(requests, decided, ["batch_id"], "request_id", "left", inbox)
+    marked = checkpoint(marked)
+    return marked.where("count IS NULL").drop("count"), marked.where("count > 0").drop("count")

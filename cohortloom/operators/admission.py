@@ -26,11 +26,11 @@ def once_each(requests: DataFrame) -> DataFrame:
 
 
 def undecided(requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The requests whose ``request_id`` is not among ``receipts``."""
+    """The requests whose ``request_id`` is not among ``receipts``, once each."""
     # Request ids rise over time, so their range lets the scan skip most stored receipts.
     id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
     decided = receipts.where(F.col("request_id").between(*id_range))
-    return requests.join(decided, "request_id", "left_anti")
+    return once_each(requests).join(decided, "request_id", "left_anti")
 
 
 def with_event_defaults(requests: DataFrame) -> DataFrame:
@@ -141,12 +141,11 @@ class RecordDecisions:
 
 
 def judge_records(requests: DataFrame, tables: Sequence[Table], stored: Tables) -> RecordDecisions:
-    """Decide JSON requests as if they were inserted one by one, table after table.
+    """Decide distinct JSON requests as if they were inserted one by one, table after table.
 
     Parents must come before their children in ``tables``. Requests for other tables are ignored.
     """
-    wanted = requests.where(F.col("table_name").isin([table.name for table in tables]))
-    parsed = records.parse_bodies(once_each(wanted), tables)
+    parsed = records.parse_bodies(requests, tables)
     screened = stage(
         parsed.select(*requests.columns, "sent", records.body_fault(tables).alias("fault")),
         "table_name",

@@ -143,7 +143,7 @@ def violation_counts(
     typed = as_declared(rows, table)
     keys = typed.select(*table.key)
     if taken is not None:
-        keys = keys.unionByName(taken.select(*table.key).join(keys, list(table.key), "left_semi"))
+        keys = keys.unionByName(taken.select(*table.key).join(keys.distinct(), list(table.key)))
     surplus = labelled(DUPLICATE, ", ".join(table.key), F.expr("coalesce(sum(count - 1), 0)"))
     reports = [
         counted(rows, *(labelled(*name, F.count_if(fails)) for name, fails in checks.items())),
@@ -151,8 +151,9 @@ def violation_counts(
     ]
     for field in table.foreign_keys:
         ids = parents[TABLES[field.parent]].select(F.col("id").alias(field.name))
-        orphans = typed.where(F.isnotnull(field.name)).join(ids, field.name, "left_anti")
-        reports.append(counted(orphans, labelled(ORPHAN, field.name, F.count("*"))))
+        uses = typed.where(F.isnotnull(field.name)).groupBy(field.name).count()
+        orphans = labelled(ORPHAN, field.name, F.expr("coalesce(sum(count), 0)"))
+        reports.append(counted(uses.join(ids, field.name, "left_anti"), orphans))
     return reduce(DataFrame.unionByName, reports)
 
 

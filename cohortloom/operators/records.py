@@ -43,6 +43,11 @@ _MISSING = f"""
          WHEN NOT field.has_default THEN 'omitted' END"""
 
 
+def requests_for(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The requests whose ``table_name`` is exactly that of one of ``tables``."""
+    return records.where(F.col("table_name").isin([table.name for table in tables]))
+
+
 def parse_bodies(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Keep the requests for ``tables`` and open their bodies.
 
@@ -57,7 +62,7 @@ def parse_bodies(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
            array())"""
     fields = F.when(F.isnotnull("parsed"), _declarations(tables)[F.col("table_name")])
     return (
-        records.where(F.col("table_name").isin([table.name for table in tables]))
+        requests_for(records, tables)
         .withColumn("parsed", json_text.parse_object_as_written(F.col("body")))
         .withColumns(
             {
@@ -176,7 +181,7 @@ def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
     known = reduce(
         DataFrame.unionByName,
         (stored[TABLES[name]].select(F.lit(name).alias("owner"), "id") for name in parents),
-        ids.where("column_name = 'id'").select("owner", "id"),
+        ids.where("column_name = 'id'").select("owner", "id").distinct(),
     )
     return (
         ids.where("column_name != 'id'")

@@ -103,7 +103,7 @@ def _cycle_members(customers: DataFrame) -> DataFrame:
     distance, count = 1, None
     while True:
         known = _as_lookup(walks)
-        walks = walks.join(walks.selectExpr("next AS id"), "id", "left_semi")
+        walks = walks.join(walks.selectExpr("next AS id").distinct(), "id", "left_semi")
         for hop in range(1, _HOPS + 1):
             steps_to_found_lowest = f"{hop * distance} + found_position"
             walks = walks.join(known, F.expr("next = found_id")).selectExpr(

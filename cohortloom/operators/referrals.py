@@ -24,7 +24,8 @@ def referral_closure(customers: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
     if max_depth < 0:
         raise ValueError("max_depth can't be negative")
     above = customers.selectExpr("id AS reached", "referrer_id AS beyond")
-    walks = customers.selectExpr("id AS customer_id", "array(id) AS path", "referrer_id AS next")
+    starts = customers.selectExpr("id AS customer_id", "array(id) AS path", "referrer_id AS next")
+    walks = starts.where("next IS NOT NULL")
     for _ in range(max_depth):
         # A finished walk looks up its own customer, or all of them would meet under the null key.
         stepped = walks.join(above, F.expr("coalesce(next, customer_id) = reached"), "left")
@@ -33,8 +34,11 @@ def referral_closure(customers: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
             "IF(next = reached, array_append(path, reached), path) AS path",
             "IF(next = reached, beyond, NULL) AS next",
         )
-    pairs = walks.select("customer_id", F.posexplode_outer("path").alias("depth", "root_id"))
-    return pairs.select("root_id", "customer_id", "depth")
+    return (
+        walks.unionByName(starts.where("next IS NULL"))
+        .select("customer_id", F.posexplode_outer("path").alias("depth", "root_id"))
+        .select("root_id", "customer_id", "depth")
+    )
 
 
 def pass_upwards(level: DataFrame, customers: DataFrame, steps: int) -> DataFrame:

@@ -39,8 +39,7 @@ def event_ingest(
         return warehouse.read(EVENT_LOG).unionByName(warehouse.read(QUARANTINE))
 
     def judge_new(batch: DataFrame) -> DataFrame:
-        new = admission.undecided(batch, decided())
-        return admission.judge_events(admission.once_each(new), open_stored())
+        return admission.judge_events(admission.undecided(batch, decided()), open_stored())
 
     schema = f"{INBOX_EVENTS.schema}, outcome string, campaign string"
     return StreamJob(

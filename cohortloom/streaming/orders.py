@@ -93,7 +93,8 @@ def order_payment_match(warehouse: Warehouse, orders: DataFrame, payments: DataF
         new_payments = arrivals.where("NOT is_order").select(*PAYMENTS.columns)
         open_payments = new_payments.unionByName(warehouse.read(WAITING_PAYMENTS))
         # A waiting payment has already missed the stored orders, so only new ones look there.
-        earlier_orders = warehouse.read(SEEN_ORDERS).join(new_payments, "order_id", "left_semi")
+        paid_ids = new_payments.select("order_id").distinct()
+        earlier_orders = warehouse.read(SEEN_ORDERS).join(paid_ids, "order_id", "left_semi")
         candidates = new_orders.unionByName(earlier_orders)
         return [
             Append(SEEN_ORDERS, new_orders),
