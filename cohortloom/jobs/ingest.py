@@ -27,16 +27,14 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
     The first run starts both tables from the events of ``source``.
     """
     _refuse_if_used(warehouse, INTO_HISTORY)
-    stored, history = Tables.in_warehouse(warehouse, otherwise=source), StoredHistory(warehouse)
-    first_contents = []
     if not warehouse.has(EVENTS.name):
-        first_contents.append(Replace(EVENTS.name, as_stored(EVENTS, stored.events)))
+        warehouse.publish(Replace(EVENTS.name, as_stored(EVENTS, source.events)))
+    log, history = warehouse.read(EVENTS.name), StoredHistory(warehouse)
     if not history.exists():
-        first_contents.append(history.built_from(stored.events))
-    warehouse.publish(*first_contents)
+        warehouse.publish(history.built_from(log))
 
     judged = _judged_requests(warehouse, source, INTO_LOG)
-    numbered = constraints.assign_ids(judged, stored.events, ["request_id"])
+    numbered = constraints.assign_ids(judged, log, ["request_id"])
     accepted = numbered.where(IS_ACCEPTED)
     receipts = numbered.selectExpr(
         "request_id",
@@ -47,7 +45,7 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
         "campaign",
     )
     warehouse.publish(
-        Append(EVENTS.name, accepted.select(*EVENTS.columns, "campaign")),
+        Append(EVENTS.name, as_stored(EVENTS, accepted)),
         history.updated_with(accepted),
         *INTO_LOG.record(receipts, judged.drop("campaign")),
     )

@@ -59,9 +59,9 @@ _TABLES_OF = {RETAIL: RETAIL_TABLES, PROFILE: PROFILE_TABLES}
 
 
 def as_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The columns that a warehouse keeps: the declared ones, and for events their campaign."""
+    """The columns that a warehouse keeps: the declared ones, and for events their campaigns."""
     rows = constraints.as_declared(rows.select(*table.columns), table)
-    return campaigns.with_campaign(rows) if table == EVENTS else rows
+    return campaigns.with_all_readings(rows) if table == EVENTS else rows
 
 
 def append_to(warehouse: Warehouse, source: Tables, table: Table, rows: DataFrame) -> Append:
@@ -130,7 +130,11 @@ def append_if_valid(
 
 
 def stored_schema(table: Table) -> str:
-    return f"{table.schema}, campaign string" if table == EVENTS else table.schema
+    """The schema of ``as_stored``."""
+    if table != EVENTS:
+        return table.schema
+    flag, *names = campaigns.STORED_READINGS.values()
+    return ", ".join([table.schema, f"{flag} boolean", *(f"{name} string" for name in names)])
 
 
 def _row_ids(table: Table, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ they treat JSON null, arrays and objects.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,34 +41,49 @@ def has_campaign_key() -> Column:
     return F.when(first_value().isNull(), _holds_null(*CAMPAIGN_KEYS)).otherwise(True)
 
 
+# A warehouse keeps these columns with each event, so that no later query has to read a payload.
+STORED_READINGS = {
+    has_campaign_key: "has_campaign_key",
+    first_value: "campaign",
+    first_literal: "campaign_literal",
+    first_scalar: "campaign_scalar",
+}
+
+
 def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:
-    """Add one column per named reading, all from one pass over ``payload``.
+    """Give the events one column per named reading, in place of any stored ones.
 
-    ``json_tuple`` is a generator, so Catalyst can't copy the parse into later filters.
+    Readings that aren't stored come from one pass over ``payload``. ``json_tuple`` is a generator,
+    so Catalyst can't copy that parse into later filters.
     """
-    parsed = [_value_column(key) for key in CAMPAIGN_KEYS]
+    kept = [column for column in events.columns if column not in STORED_READINGS.values()]
+    if _are_stored(events, readings):
+        stored = (F.col(STORED_READINGS[reading]).alias(name) for name, reading in readings.items())
+        return events.select(*kept, *stored)
     values = F.json_tuple(F.when(_may_name_campaign(), F.col("payload")), *CAMPAIGN_KEYS)
-    columns = {name: reading() for name, reading in readings.items()}
-    return events.select("*", values.alias(*parsed)).withColumns(columns).drop(*parsed)
+    parsed = events.select(*kept, values.alias(*map(_value_column, CAMPAIGN_KEYS)))
+    return parsed.select(*kept, *(reading().alias(name) for name, reading in readings.items()))
+
+
+def with_all_readings(events: DataFrame) -> DataFrame:
+    """Add the columns of ``STORED_READINGS``."""
+    return with_readings(events, **{name: reading for reading, name in STORED_READINGS.items()})
 
 
 def with_campaign(events: DataFrame, reading: Reading = first_value) -> DataFrame:
     """Add ``campaign``, null for an event that names none."""
-    return events if _is_stored(reading, events) else with_readings(events, campaign=reading)
+    return with_readings(events, campaign=reading)
 
 
-def touches(events: DataFrame, reading: Reading = first_value) -> DataFrame:
+def touches(events: DataFrame) -> DataFrame:
     """The events that name a campaign, with ``campaign`` in place of ``payload``."""
-    if not _is_stored(reading, events):
-        events = with_readings(events.where(_may_name_campaign()), campaign=reading)
-    return events.where("campaign IS NOT NULL").drop("payload")
+    return _read_candidates(events, campaign=first_value).where("campaign IS NOT NULL")
 
 
 def tagged_events(events: DataFrame, **further: Reading) -> DataFrame:
     """Like ``touches``, but a campaign key with JSON null counts too and gives a null campaign."""
-    candidates = events.where(_may_name_campaign())
-    read = with_readings(candidates, campaign=first_value, tagged=has_campaign_key, **further)
-    return read.where("tagged").drop("payload", "tagged")
+    read = _read_candidates(events, campaign=first_value, tagged=has_campaign_key, **further)
+    return read.where("tagged").drop("tagged")
 
 
 def uniform_payloads(events: DataFrame) -> DataFrame:
@@ -94,9 +109,14 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def _is_stored(reading: Reading, events: DataFrame) -> bool:
-    """A warehouse stores the usual reading with each event, so its payloads needn't be read."""
-    return reading is first_value and "campaign" in events.columns
+def _read_candidates(events: DataFrame, **readings: Reading) -> DataFrame:
+    if not _are_stored(events, readings):
+        events = events.where(_may_name_campaign())
+    return with_readings(events, **readings).drop("payload")
+
+
+def _are_stored(events: DataFrame, readings: Mapping[str, Reading]) -> bool:
+    return all(STORED_READINGS.get(reading) in events.columns for reading in readings.values())
 
 
 def _may_name_campaign() -> Column:

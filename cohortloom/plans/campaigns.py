@@ -14,13 +14,8 @@ from cohortloom.sources.warehouse import open_warehouse
 
 def event_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's campaign under all three readings, and whether it has a campaign key."""
-    return campaigns.with_readings(
-        open_tables(spark, data_dir).events.select("id", "payload"),
-        has_campaign_key=campaigns.has_campaign_key,
-        campaign=campaigns.first_value,
-        campaign_literal=campaigns.first_literal,
-        campaign_scalar=campaigns.first_scalar,
-    ).drop("payload")
+    events = open_tables(spark, data_dir).events
+    return campaigns.with_all_readings(events).select("id", *campaigns.STORED_READINGS.values())
 
 
 def campaign_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ from cohortloom.sources.tables import open_tables
 def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every stored table's schema, and report what each column holds."""
     tables = open_tables(spark, data_dir, verify=True)
-    profiles = (constraints.column_profile(tables[table], table.name) for table in STORED_TABLES)
+    profiles = (
+        constraints.column_profile(tables[table].select(*table.columns), table.name)
+        for table in STORED_TABLES
+    )
     return reduce(DataFrame.unionByName, profiles)
 
 

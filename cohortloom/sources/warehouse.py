@@ -143,8 +143,6 @@ class Warehouse:
         """Write changes to different tables side by side, then show all of them or none."""
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a table can take only one change at a time")
-        if not changes:
-            return
         base = self._version
         with ThreadPoolExecutor() as pool:
             writes = {

@@ -84,7 +84,7 @@ def test_ingest_keeps_log_history_and_quarantine_in_step(spark, data_dir, wareho
     assert ids == sorted(set(ids))
     assert rejected.where("event_id IS NOT NULL").isEmpty()
 
-    log = warehouse.read("shop_events")
+    log = warehouse.read("shop_events").select(*model.EVENTS.columns, "campaign")
     assert_same_rows(log.where(log.id <= last_stored_id).drop("campaign"), rows_of(source.events))
     assert_same_rows(
         log.where(log.id > last_stored_id).drop("payload"),

@@ -149,7 +149,10 @@ def test_appended_rows_are_matched_by_name_and_get_defaults(spark, warehouse):
     assert_same_rows(warehouse.read("shop_customers"), [(1, None, now), (2, 1, now)])
     assert_same_rows(
         warehouse.read("shop_events"),
-        [(1, 2, now, '{"campaign":"A"}', "A"), (2, 2, now, "{}", None)],
+        [
+            (1, 2, now, '{"campaign":"A"}', True, "A", "A", "A"),
+            (2, 2, now, "{}", False, None, None, None),
+        ],
     )
 
 

@@ -43,9 +43,10 @@ def test_the_report_reads_each_large_table_once(spark, sample_dir, monkeypatch):
 
 def test_campaign_queries_on_a_warehouse_read_no_payloads(spark, awkward_dir, warehouse):
     full_run.load_tables(warehouse, Tables.in_folder(spark, awkward_dir))
-    transitions = campaigns.campaign_transitions(spark, warehouse.folder.path)
-    assert "payload" not in physical_plan(transitions)
-    assert_matches_sql(transitions, awkward_dir, catalog.plain_sql("campaign_transitions"))
+    for name in ("event_campaigns", "campaign_events", "first_touch", "campaign_transitions"):
+        result = QUERIES[name](spark, warehouse.folder.path)
+        assert "payload:" not in physical_plan(result)
+        assert_matches_sql(result, awkward_dir, catalog.plain_sql(name))
 
 
 def test_window_and_status_filters_reach_the_scan(spark, sample_dir):
