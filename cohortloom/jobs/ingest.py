@@ -33,8 +33,8 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
     if not history.exists():
         warehouse.publish(history.built_from(log))
 
-    judged = _judged_requests(warehouse, source, INTO_LOG)
-    numbered = constraints.assign_ids(judged, log, ["request_id"])
+    decided = _decided_requests(warehouse, source, INTO_LOG)
+    numbered = constraints.assign_ids(decided, log, ["request_id"])
     accepted = numbered.where(IS_ACCEPTED)
     receipts = numbered.selectExpr(
         "request_id",
@@ -47,7 +47,7 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
     warehouse.publish(
         Append(EVENTS.name, as_stored(EVENTS, accepted)),
         history.updated_with(accepted),
-        *INTO_LOG.record(receipts, judged.drop("campaign")),
+        *INTO_LOG.record(receipts, decided.drop("campaign")),
     )
     return warehouse.read(INTO_LOG.receipts)
 
@@ -61,28 +61,31 @@ def merge_into_history(warehouse: Warehouse, source: Tables) -> DataFrame:
     history = StoredHistory(warehouse)
     if not history.exists():
         warehouse.publish(history.built_from(source.events))
-    judged = _judged_requests(warehouse, source, INTO_HISTORY)
-    return _merge(history, history.updated_with, judged, INTO_HISTORY)
+    decided = _decided_requests(warehouse, source, INTO_HISTORY)
+    return _merge(history, history.updated_with, decided, INTO_HISTORY)
 
 
 def merge_into_history_by_batch(warehouse: Warehouse, source: Tables) -> DataFrame:
     """Apply the inbox's acceptable events batch by batch to a history that starts out empty."""
     history = StoredHistory(warehouse, BY_BATCH.name)
     warehouse.create_missing({history.table: PERIOD_SCHEMA})
-    judged = _judged_requests(warehouse, source, BY_BATCH, campaigns.first_scalar)
-    return _merge(history, history.updated_by_batch, judged, BY_BATCH)
+    decided = _decided_requests(warehouse, source, BY_BATCH, campaigns.first_scalar)
+    return _merge(history, history.updated_by_batch, decided, BY_BATCH)
 
 
 def _merge(
-    history: StoredHistory, update: Callable[[DataFrame], Upsert], judged: DataFrame, intake: Intake
+    history: StoredHistory,
+    update: Callable[[DataFrame], Upsert],
+    decided: DataFrame,
+    intake: Intake,
 ) -> DataFrame:
-    events = constraints.assign_ids(judged.where(IS_ACCEPTED), history.event_ids(), ["request_id"])
-    receipts = judged.select("request_id", "outcome")
-    history.warehouse.publish(update(events), *intake.record(receipts, judged.drop("campaign")))
+    events = constraints.assign_ids(decided.where(IS_ACCEPTED), history.event_ids(), ["request_id"])
+    receipts = decided.select("request_id", "outcome")
+    history.warehouse.publish(update(events), *intake.record(receipts, decided.drop("campaign")))
     return history.read()
 
 
-def _judged_requests(
+def _decided_requests(
     warehouse: Warehouse,
     source: Tables,
     intake: Intake,
@@ -90,7 +93,7 @@ def _judged_requests(
 ) -> DataFrame:
     requests = intake.undecided(warehouse, source.inbox_events)
     stored = Tables.in_warehouse(warehouse, otherwise=source)
-    return checkpoint(admission.judge_events(requests, stored, reading))
+    return checkpoint(admission.decide_events(requests, stored, reading))
 
 
 def _refuse_if_used(warehouse: Warehouse, other: Intake) -> None:

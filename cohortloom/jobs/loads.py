@@ -48,9 +48,10 @@ class Intake:
             return admission.once_each(requests)
         return admission.undecided(requests, warehouse.read(self.receipts))
 
-    def record(self, receipts: DataFrame, judged: DataFrame) -> list[Append]:
-        """The changes that store ``receipts`` and quarantine the rejected among ``judged``."""
-        return [Append(self.receipts, receipts), Append(self.quarantine, judged.where(IS_REJECTED))]
+    def record(self, receipts: DataFrame, decided: DataFrame) -> list[Append]:
+        """The changes that store ``receipts`` and quarantine the rejected among ``decided``."""
+        rejected = decided.where(IS_REJECTED)
+        return [Append(self.receipts, receipts), Append(self.quarantine, rejected)]
 
 
 RETAIL = Intake("retail")
@@ -79,7 +80,7 @@ def load_records(warehouse: Warehouse, source: Tables, intake: Intake) -> DataFr
     """
     tables, stored = _TABLES_OF[intake], Tables.in_warehouse(warehouse, otherwise=source)
     requests = intake.undecided(warehouse, records.requests_for(source.inbox_records, tables))
-    decisions = admission.judge_records(requests, tables, stored)
+    decisions = admission.decide_records(requests, tables, stored)
     ids = [_row_ids(table, rows) for table, rows in decisions.accepted.items()]
     receipts = decisions.requests.select("request_id", "table_name", "outcome").join(
         reduce(DataFrame.unionByName, ids), "request_id", "left"

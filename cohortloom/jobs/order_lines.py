@@ -25,13 +25,13 @@ BATCH_CLOSED = "closed"
 def append_line_batches(warehouse: Warehouse, source: Tables) -> DataFrame:
     """Append the inbox's batches of lines, each whole or not at all; return one row per batch."""
     requests, stragglers = _new_and_straggling(warehouse, source.inbox_order_items)
-    judged = admission.judge_line_batches(
+    decided = admission.decide_line_batches(
         requests, Tables.in_warehouse(warehouse, otherwise=source)
     ).unionByName(stragglers.withColumn("outcome", F.lit(BATCH_CLOSED)))
-    receipts = judged.select("request_id", "batch_id", "order_id", "outcome")
+    receipts = decided.select("request_id", "batch_id", "order_id", "outcome")
     warehouse.publish(
-        append_to(warehouse, source, ORDER_ITEMS, judged.where(IS_ACCEPTED)),
-        *LINES.record(receipts, judged),
+        append_to(warehouse, source, ORDER_ITEMS, decided.where(IS_ACCEPTED)),
+        *LINES.record(receipts, decided),
     )
     return (
         warehouse.read(LINES.receipts)

@@ -76,6 +76,7 @@ class PartitionScheme:
         return F.coalesce(*(F.when(part.contains(moment), part.name) for part in self.ranges))
 
     def overlapping(self, window: DateWindow) -> list[str | int]:
+        """The names of the partitions that can hold a time of the window."""
         return [part.name for part in self.ranges if part.overlaps(window)]
 
 

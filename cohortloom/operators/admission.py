@@ -34,11 +34,13 @@ def undecided(requests: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def with_event_defaults(requests: DataFrame) -> DataFrame:
+    """An event whose time was left out happened when it was received."""
     omitted = {"happened_at": "time_omitted"}
     return constraints.fill_defaults(requests, EVENTS, F.col("received_at"), omitted)
 
 
 def with_line_defaults(requests: DataFrame) -> DataFrame:
+    """A line whose discount was left out has a discount of zero."""
     omitted = {"discount_pct": "discount_omitted"}
     return constraints.fill_defaults(requests, ORDER_ITEMS, F.col("received_at"), omitted)
 
@@ -80,7 +82,7 @@ def malformed_payloads(requests: DataFrame) -> DataFrame:
     return malformed.select("request_id", "batch_id", "payload").distinct()
 
 
-def judge_events(
+def decide_events(
     requests: DataFrame, stored: Tables, reading: campaigns.Reading = campaigns.first_value
 ) -> DataFrame:
     """Give distinct event requests a time, an ``outcome`` and, if accepted, a ``campaign``."""
@@ -96,7 +98,7 @@ def judge_events(
     )
 
 
-def judge_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:
+def decide_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:
     """Fill in the discount of distinct order line requests, and add their batch's ``outcome``.
 
     Batches apply in ``batch_id`` order, each whole or not at all.
@@ -140,7 +142,7 @@ class RecordDecisions:
     accepted: dict[Table, DataFrame]
 
 
-def judge_records(requests: DataFrame, tables: Sequence[Table], stored: Tables) -> RecordDecisions:
+def decide_records(requests: DataFrame, tables: Sequence[Table], stored: Tables) -> RecordDecisions:
     """Decide distinct JSON requests as if they were inserted one by one, table after table.
 
     Parents must come before their children in ``tables``. Requests for other tables are ignored.
@@ -169,10 +171,10 @@ def judge_records(requests: DataFrame, tables: Sequence[Table], stored: Tables)
         stored = stored.with_table(table, grown)
 
     outcomes = checkpoint(_claim_outcomes(reduce(DataFrame.unionByName, claims)))
-    judged = screened.join(outcomes, "request_id", "left").select(
+    decided = screened.join(outcomes, "request_id", "left").select(
         *requests.columns, F.coalesce("fault", "outcome").alias("outcome")
     )
-    return RecordDecisions(judged, accepted)
+    return RecordDecisions(decided, accepted)
 
 
 def _with_key_and_parent_flags(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:

@@ -29,14 +29,14 @@ def beaten_batches(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     beaten = []
     while True:
-        verdicts = checkpoint(_judge_slices(claims, list(key)))
-        beaten.append(verdicts.where("beaten").select("batch_id"))
-        if verdicts.where("NOT beaten").isEmpty():
+        held_back = checkpoint(_decide_slices(claims, list(key)))
+        beaten.append(held_back.where("beaten").select("batch_id"))
+        if held_back.where("NOT beaten").isEmpty():
             return reduce(DataFrame.unionByName, beaten)
-        undecided = claims.join(verdicts.where("NOT beaten"), "batch_id", "left_semi")
+        undecided = claims.join(held_back.where("NOT beaten"), "batch_id", "left_semi")
         won = (
             claims.where("eligible")
-            .join(verdicts, "batch_id", "left_anti")
+            .join(held_back, "batch_id", "left_anti")
             .select(*key, F.col("batch_id").alias("winner"))
         )
         lost = undecided.join(won, list(key)).where("winner < batch_id")
@@ -79,25 +79,25 @@ def supported_requests(requests: DataFrame) -> DataFrame:
         requests = stage(sliced.groupBy(SLICE).applyInArrow(spread_support, sliced.schema))
 
 
-def _judge_slices(claims: DataFrame, key: list[str]) -> DataFrame:
+def _decide_slices(claims: DataFrame, key: list[str]) -> DataFrame:
     """The batches that don't win in this pass: ``beaten`` for sure, or else still undecided."""
 
-    def judge(rows: pa.Table) -> pa.Table:
-        won, in_doubt, verdicts = set(), set(), []
+    def decide(rows: pa.Table) -> pa.Table:
+        won, in_doubt, held_back = set(), set(), []
         by_batch = groupby(rows.sort_by("batch_id").to_pylist(), lambda row: row["batch_id"])
         for batch_id, group in by_batch:
             batch = list(group)
             wanted = {claim["shared_key"] for claim in batch} - {None}
             takes = wanted if batch[0]["eligible"] else set()
             if wanted & won:
-                verdicts.append({"batch_id": batch_id, "beaten": True})
+                held_back.append({"batch_id": batch_id, "beaten": True})
             elif wanted & in_doubt or any(claim["wanted_earlier"] for claim in batch):
-                verdicts.append({"batch_id": batch_id, "beaten": False})
+                held_back.append({"batch_id": batch_id, "beaten": False})
                 in_doubt |= takes
             else:
                 won |= takes
         schema = pa.schema({"batch_id": pa.int64(), "beaten": pa.bool_()})
-        return pa.Table.from_pylist(verdicts, schema)
+        return pa.Table.from_pylist(held_back, schema)
 
     sliced = skew.with_consecutive_slices(claims, "batch_id")
     first_slice = F.min(F.when(F.col("any_eligible"), F.col(SLICE))).over(Window.partitionBy(*key))
@@ -114,5 +114,5 @@ def _judge_slices(claims: DataFrame, key: list[str]) -> DataFrame:
         .select(SLICE, "batch_id", "eligible", "wanted_earlier", shared_key)
         .distinct()
         .groupBy(SLICE)
-        .applyInArrow(judge, "batch_id bigint, beaten boolean")
+        .applyInArrow(decide, "batch_id bigint, beaten boolean")
     )

@@ -76,6 +76,7 @@ def parse_bodies(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def is_omitted(field: Field) -> Column:
+    """Whether the body lacks the field's key, which differs from sending null."""
     return ~F.map_contains_key("sent", field.name)
 
 
@@ -205,6 +206,7 @@ def _findings(records: DataFrame, tables: Sequence[Table], finding: str, name: s
 
 
 def _declarations(tables: Sequence[Table]) -> Column:
+    """A constant map from table names to their fields, of type ``_DECLARATIONS_TYPE``."""
     by_table = {
         table.name: [
             {
@@ -230,12 +232,14 @@ def _has_form(text: str, type_name: str) -> str:
 
 
 def _typed(text: str, type_name: str) -> str:
+    """SQL for ``text`` as a value of the type, null if it has the wrong form or doesn't fit."""
     if type_name == "string":
         return text
     return f"IF({_has_form(text, type_name)}, try_cast({text} AS {type_name}), NULL)"
 
 
 def _misfit(tables: Sequence[Table]) -> str:
+    """SQL for why the value sent for ``field`` doesn't fit it, null if it does."""
     types = sorted({field.type for table in tables for field in table.fields} - {"string"})
     by_type = " ".join(
         f"""WHEN field.type = '{name}' THEN
@@ -256,6 +260,7 @@ def _is_bounded(field: Field) -> bool:
 
 
 def _bounded_value(tables: Sequence[Table]) -> str:
+    """SQL for the number that ``field`` would store, for the types that have ranges."""
     types = sorted({field.type for table in tables for field in filter(_is_bounded, table.fields)})
     by_type = " ".join(f"WHEN '{name}' THEN {_typed(_TEXT, name)}" for name in types)
     return f"CASE field.type {by_type} END" if types else "NULL"

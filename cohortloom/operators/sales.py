@@ -19,6 +19,7 @@ PAID = "paid"
 
 
 def is_paid(rules: RuleSet = WINDOWED) -> Column:
+    """Whether an order's status reads ``paid`` once it is folded as the rules ask."""
     return rules.fold(F.col("status")) == PAID
 
 
@@ -28,6 +29,7 @@ def paid_orders(orders: DataFrame, rules: RuleSet = WINDOWED) -> DataFrame:
 
 
 def orders_in_window(orders: DataFrame, window: DateWindow) -> DataFrame:
+    """The orders of any status that were created on the days of the window."""
     return orders.where(window.contains(F.col("created_at")))
 
 

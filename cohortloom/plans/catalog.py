@@ -28,6 +28,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``MODULES`` by name."""
     return {
         name: function
         for module in MODULES

@@ -1,2 +1,2 @@
--- uses: judged_events
-SELECT request_id, outcome, customer_id, happened_at, campaign FROM judged_events
+-- uses: decided_events
+SELECT request_id, outcome, customer_id, happened_at, campaign FROM decided_events

@@ -1,7 +1,7 @@
 """The three rule sets of the cohort report.
 
 Shops count months, pick campaigns and compare text in different ways, and the report changes with
-those choices. A ``RuleSet`` holds them all, so that one pipeline serves every convention.
+those choices. A ``RuleSet`` holds them all, so that the same code serves every convention.
 """
 
 from __future__ import annotations

@@ -63,6 +63,7 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, verify: bool = False) -> Tables:
+        """The tables of a plain folder, read with ``read_table``."""
         return cls(lambda table: read_table(spark, folder, table, verify))
 
     @classmethod

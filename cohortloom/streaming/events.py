@@ -35,11 +35,11 @@ def event_ingest(
     The customers are opened anew for each batch, so one who signs up meanwhile is known.
     """
 
-    def decided() -> DataFrame:
+    def written() -> DataFrame:
         return warehouse.read(EVENT_LOG).unionByName(warehouse.read(QUARANTINE))
 
-    def judge_new(batch: DataFrame) -> DataFrame:
-        return admission.judge_events(admission.undecided(batch, decided()), open_stored())
+    def decide_new(batch: DataFrame) -> DataFrame:
+        return admission.decide_events(admission.undecided(batch, written()), open_stored())
 
     schema = f"{INBOX_EVENTS.schema}, outcome string, campaign string"
     return StreamJob(
@@ -47,12 +47,12 @@ def event_ingest(
         warehouse=warehouse,
         rows=requests,
         schemas={EVENT_LOG: schema, QUARANTINE: schema},
-        prepare=judge_new,
-        changes=lambda judged: [
-            Append(EVENT_LOG, judged.where(IS_ACCEPTED)),
-            Append(QUARANTINE, judged.where(IS_REJECTED)),
+        prepare=decide_new,
+        changes=lambda decided: [
+            Append(EVENT_LOG, decided.where(IS_ACCEPTED)),
+            Append(QUARANTINE, decided.where(IS_REJECTED)),
         ],
-        result=lambda: decided().select(
+        result=lambda: written().select(
             "request_id", "outcome", "customer_id", "happened_at", "campaign"
         ),
     )

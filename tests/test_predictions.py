@@ -1,4 +1,4 @@
-"""The learned models, judged on sales that they never saw."""
+"""The learned models, measured on sales that they never saw."""
 
 from __future__ import annotations
 
