@@ -24,16 +24,14 @@ def campaign_lift(tables: Tables) -> DataFrame:
     speak for those, and are null if there are none. A bias from traits that the strata miss is
     shared by all campaigns, so compare them by ``lift_over_average``, from which it cancels.
     """
-    contacts = checkpoint(
-        campaigns.with_campaign(tables.events).groupBy("customer_id", "campaign").count()
-    )
-    customers = checkpoint(_customers_with_traits(tables, contacts))
+    customers = checkpoint(_customers_with_traits(tables))
     moments = ["count(*)", "sum(revenue)", "sum(revenue * revenue)"]
 
     def summarised(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.expr(m).alias(n) for m, n in zip(moments, names)))
 
-    reached = contacts.where("campaign IS NOT NULL").join(customers, "customer_id")
+    contacts = campaigns.touches(tables.events).select("customer_id", "campaign").distinct()
+    reached = contacts.join(customers, "customer_id")
     # A stratum's controls are its total less those reached, so customers are never paired.
     strata = (
         summarised(reached, ["campaign", *_TRAITS], ["n", "total", "squares"])
@@ -58,7 +56,7 @@ def campaign_lift(tables: Tables) -> DataFrame:
             "try_divide(sqrt(sum(variance * weight * (1 + try_divide(n, controls)))), sum(weight))"
         ).alias("std_error"),
     )
-    lifts = estimates.selectExpr(
+    lifts = checkpoint(estimates).selectExpr(
         "campaign",
         "reached",
         "matched",
@@ -72,9 +70,14 @@ def campaign_lift(tables: Tables) -> DataFrame:
     return lifts.withColumn("lift_over_average", F.col("lift") - average)
 
 
-def _customers_with_traits(tables: Tables, contacts: DataFrame) -> DataFrame:
-    """Activity is the number of events without a campaign, in bands that grow by about 40%."""
-    activity = contacts.where("campaign IS NULL").selectExpr("customer_id", "count AS own_events")
+def _customers_with_traits(tables: Tables) -> DataFrame:
+    """Activity is the number of days with any event, in bands that grow by about a fifth.
+
+    Days with a touch count too. Otherwise merely having visited once more would look like lift.
+    """
+    activity = tables.events.groupBy("customer_id").agg(
+        F.count_distinct(F.col("happened_at").cast("date")).alias("active_days")
+    )
     spent = sales.sales(tables).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
     return (
         tables.customers.withColumnRenamed("id", "customer_id")
@@ -84,7 +87,7 @@ def _customers_with_traits(tables: Tables, contacts: DataFrame) -> DataFrame:
             "customer_id",
             "trunc(created_at, 'quarter') AS signup_quarter",
             "referrer_id IS NOT NULL AS referred",
-            "floor(2 * log2(1 + coalesce(own_events, 0))) AS activity_band",
+            "floor(4 * log2(1 + coalesce(active_days, 0))) AS activity_band",
             "CAST(coalesce(revenue, 0) AS double) AS revenue",
         )
     )

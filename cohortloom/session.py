@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep the stages of a small input on several cores rather than merging them into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Let a cached micro-batch be merged into few partitions, and so be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams keep a row of state per customer, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

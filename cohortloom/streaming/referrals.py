@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators import referrals
+from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.warehouse import Append, Change, Upsert, Warehouse
 from cohortloom.streaming.runner import StreamJob
 
@@ -38,7 +39,7 @@ def referral_influence(
             .where("root_id IS NOT NULL AND referred > 0")
         )
         graph = arrivals.unionByName(warehouse.read(SIGN_UPS))
-        gains = (
+        gains = checkpoint(
             referrals.pass_upwards(handed, graph, max_depth - 1)
             .where(F.col("depth") <= max_depth)
             .selectExpr(

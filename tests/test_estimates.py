@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from cohortloom import model
 from cohortloom.operators import journeys, lift, sketches
 from cohortloom.plans import campaigns, catalog, cohorts, customers
 from cohortloom.sources.tables import Tables
@@ -165,8 +166,9 @@ def test_lift_finds_a_planted_effect_behind_a_confounder(make_tables):
     for customer in range(2000):
         busy = customer % 2
         met = [name for name in ("works", "idle") if random.random() < (0.7 if busy else 0.2)]
-        payloads = [f'{{"campaign":"{name}"}}' for name in [*met, "everyone"]] + ["{}"] * 6 * busy
-        contacts += [(customer, payload) for payload in payloads]
+        payloads = [f'{{"campaign":"{name}"}}' for name in [*met, "everyone"]]
+        contacts += [(customer, "2025-02-01", payload) for payload in payloads]
+        contacts += [(customer, f"2025-03-1{day}", "{}") for day in range(6 * busy)]
         spent = 100 + 200 * busy + 30 * ("works" in met) + random.randint(-20, 20)
         lines.append((customer, 1, 1, spent, None))
     tables = make_tables(
@@ -174,7 +176,7 @@ def test_lift_finds_a_planted_effect_behind_a_confounder(make_tables):
         shop_products=[(1, "1")],
         shop_orders=[(n, n, "paid", "2025-06-01") for n in range(2000)],
         shop_order_items=lines,
-        shop_events=[(n, who, "2025-02-01", payload) for n, (who, payload) in enumerate(contacts)],
+        shop_events=[(n, *contact) for n, contact in enumerate(contacts)],
     )
 
     found = {row.campaign: row for row in lift.campaign_lift(tables).collect()}
@@ -184,3 +186,11 @@ def test_lift_finds_a_planted_effect_behind_a_confounder(make_tables):
         assert abs(found[name].lift - planted) < 3 * found[name].std_error
     assert (found["everyone"].matched, found["everyone"].lift) == (0, None)
     assert found["works"].lift_over_average > 0 > found["idle"].lift_over_average
+
+
+def test_campaigns_dealt_out_at_random_show_no_lift(spark, sample_dir):
+    tables = Tables.in_folder(spark, sample_dir)
+    placebo = "IF(pmod(hash(id), 400) < 20, to_json(struct(pmod(hash(id), 20) AS campaign)), '{}')"
+    events = tables.events.selectExpr("id", "customer_id", "happened_at", f"{placebo} AS payload")
+    found = lift.campaign_lift(tables.with_table(model.EVENTS, events)).collect()
+    assert abs(np.mean([row.lift / row.std_error for row in found])) < 3 / len(found) ** 0.5
