@@ -12,14 +12,14 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cohortloom.sources.scratch import checkpoint
 
-# A key with more rows than a slice is hot. A slice has this many rows, or more where the table
-# would otherwise fill over MAX_SLICES of them. That bounds the hot keys and cuts to be collected.
+# A slice has this many rows, or more where the table would otherwise fill over MAX_SLICES of them.
+# A hot key fills more than one slice, so this also bounds the keys and cuts to be collected.
 SLICE_ROWS_SETTING = "spark.cohortloom.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 10_000
@@ -32,7 +32,11 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def hot_keys(rows: DataFrame, key: Column) -> tuple[dict[object, float], float]:
-    """The values of ``key`` that overflow a slice with their estimated rows, and a slice's rows."""
+    """The hot values of ``key`` with their estimated rows, and the rows that a slice should have.
+
+    A value is hot if it has more rows than a slice and than an average shuffle partition. Cutting
+    up a smaller one costs more than waiting for its task.
+    """
     least = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     rate = min(1.0, _SAMPLES_PER_SLICE / least)
     largest = (
@@ -44,8 +48,10 @@ def hot_keys(rows: DataFrame, key: Column) -> tuple[dict[object, float], float]:
         .orderBy(F.desc("size"))
         .take(MAX_SLICES + 1)
     )
-    slice_rows = max([least, *(row.size / MAX_SLICES for row in largest if row.is_total)])
-    hot = {row.key: row.size for row in largest if row.size > slice_rows and not row.is_total}
+    total = max((row.size for row in largest), default=0)
+    slice_rows = max(least, total / MAX_SLICES)
+    limit = max(slice_rows, total / _shuffle_width(rows.sparkSession))
+    hot = {row.key: row.size for row in largest if row.size > limit and not row.is_total}
     return hot, slice_rows
 
 
@@ -235,6 +241,13 @@ def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFr
     return numbered.drop("_all")
 
 
+def _shuffle_width(spark: SparkSession) -> int:
+    """How many ways a shuffle spreads. Never under eight, so that a dominant key is always cut."""
+    settings = "shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"
+    values = (spark.conf.get(f"spark.sql.{name}") or "" for name in settings)
+    return max(8, spark.sparkContext.defaultParallelism, *map(int, filter(str.isdigit, values)))
+
+
 def _through_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

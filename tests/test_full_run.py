@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortloom import cli, model
-from cohortloom.jobs import full_run
+from cohortloom.jobs import full_run, overview
 from cohortloom.plans import catalog, loading, orders
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of, write_tables
 
@@ -66,6 +66,28 @@ def test_an_unknown_rule_set_is_refused_before_anything_is_written(spark, empty_
     assert warehouse.table_names() == []
 
 
+def test_loads_build_on_each_other_in_one_warehouse(spark, tmp_path, warehouse):
+    at = "2025-05-05"
+    order = '{"id":9,"customer_id":1,"status":"paid","created_at":"2025-05-05"}'
+    folder = write_tables(
+        tmp_path / "tables",
+        inbox_records=[
+            (1, at, "shop_orders", order),
+            (2, at, "shop_customers", '{"id":1}'),
+            (3, at, "shop_products", '{"id":4,"cost":"2"}'),
+        ],
+        inbox_order_items=[(1, 1, at, 9, 4, 3, "5", None, True)],
+        inbox_events=[(1, 1, at, 1, None, True, '{"campaign":"May"}')],
+    )
+    stored_in = warehouse.folder.path
+
+    for load in ("retail_model_load", "order_items_batch_append", "event_ingest"):
+        cli.main(["run", load, folder, "--output-dir", stored_in])
+    cli.main(["run", "refresh_overview", stored_in, "--output-dir", stored_in])
+
+    assert rows_of(overview.read(warehouse), "campaign", "revenue", "margin") == [("May", 15, 9)]
+
+
 def test_the_command_line_lists_every_query(capsys):
     cli.main(["list"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

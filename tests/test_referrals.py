@@ -66,7 +66,7 @@ def test_cycles_of_any_length(customers):
     assert_same_rows(referral_trees.cycles(customers), expected)
 
 
-def test_downlines_count_each_customer_once(customers):
+def test_downlines_count_each_customer_once(customers, as_if_huge):
     sales = customers.selectExpr("id AS customer_id", "CAST(abs(id) AS decimal(14,2)) AS revenue")
     below = defaultdict(dict)
     for customer, path in WALKS.items():

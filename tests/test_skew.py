@@ -14,7 +14,8 @@ SLICE_ROWS = 200
 @pytest.fixture
 def rows(spark):
     """Key 0 has a third of the rows, most of them at one instant, and one far out in time."""
-    with spark_settings(spark, {skew.SLICE_ROWS_SETTING: SLICE_ROWS}):
+    settings = {skew.SLICE_ROWS_SETTING: SLICE_ROWS, "spark.sql.shuffle.partitions": 64}
+    with spark_settings(spark, settings):
         yield spark.range(9000).selectExpr(
             "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 = 1 THEN -7 ELSE id % 499 + 1 END AS key",
             "CASE WHEN id = 0 THEN 9000000000000 WHEN id % 4 > 0 THEN 5 ELSE id % 11 END AS at",
@@ -29,6 +30,11 @@ def test_only_keys_that_overflow_a_slice_are_hot(rows):
     assert (hot.keys(), slice_rows) == ({0, -7}, SLICE_ROWS)
 
 
+def test_a_key_that_fits_an_average_partition_is_left_whole(rows, monkeypatch):
+    monkeypatch.setattr(skew, "_shuffle_width", lambda spark: 8)
+    assert skew.hot_keys(rows, F.col("key"))[0].keys() == {0}
+
+
 def test_slices_grow_rather_than_exceed_their_greatest_number(rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 5)
     hot, slice_rows = skew.hot_keys(rows, F.col("key"))
