@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame
 from cohortloom import sql_interface
 from cohortloom.plans import catalog
 from cohortloom.session import build_session
-from cohortloom.sources.warehouse import Warehouse
+from cohortloom.sources.warehouse import ConcurrentWrite, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A refused request ends with its reason and exit status 1."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortloom").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
-    options.command(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.command(options)
+    except (ValueError, ConcurrentWrite) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

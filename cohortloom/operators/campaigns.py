@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions import json_text
+from cohortloom.functions import json_text, text
+from cohortloom.sources.scratch import checkpoint
 
 CAMPAIGN_KEYS = ("utm_campaign", "campaign")
 
@@ -86,6 +87,23 @@ def tagged_events(events: DataFrame, **further: Reading) -> DataFrame:
     return read.where("tagged").drop("tagged")
 
 
+def spellings(events: DataFrame) -> DataFrame:
+    """The campaign names that differ from another only in case, accents or padding.
+
+    Exact comparison splits such a campaign over several report rows. Each name comes with its
+    touches and with the most used spelling of its group, so the result can serve to merge them.
+    """
+    names = checkpoint(
+        touches(events)
+        .groupBy("campaign")
+        .agg(F.count("*").alias("touches"))
+        .withColumn("folded", F.trim(text.fold_case_and_accents(F.col("campaign"))))
+    )
+    usual = F.min_by("campaign", F.struct(-F.col("touches"), "campaign")).alias("usual_spelling")
+    groups = names.groupBy("folded").agg(usual, F.count("*").alias("names")).where("names > 1")
+    return names.join(groups, "folded").select("usual_spelling", "campaign", "touches")
+
+
 def uniform_payloads(events: DataFrame) -> DataFrame:
     """Rebuild every payload as an object of just ``customer_id`` and ``utm_campaign``."""
     payload = json_text.build_object(

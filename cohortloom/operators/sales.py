@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions import money
 from cohortloom.functions.dates import DateWindow
 from cohortloom.functions.money import MONEY, MONEY_TOTAL, UNROUNDED, amount_or_zero
+from cohortloom.operators import skew
 from cohortloom.rules import WINDOWED, RuleSet
 from cohortloom.sources.tables import Tables
 
@@ -87,6 +88,27 @@ def order_margins(tables: Tables) -> DataFrame:
     )
 
 
+def repeated_orders(tables: Tables) -> DataFrame:
+    """The orders that share customer, status and instant with one of a lower id.
+
+    They were probably entered twice. ``revenue`` is what each adds to the reports, if it is a sale.
+    """
+    header = ["customer_id", "status", "created_at"]
+    orders = tables.orders.withColumnRenamed("id", "order_id")
+    repeats = (
+        orders.groupBy(*header)
+        .agg(F.min("order_id").alias("first_order_id"), F.count("*").alias("entries"))
+        .where("entries > 1")
+    )
+    revenue = F.when(is_paid(), F.col("revenue")).alias("revenue")
+    return (
+        skew.join_lookup(orders, repeats, header, "order_id")
+        .where("order_id > first_order_id")
+        .join(order_revenue(tables.order_items, tables.products), "order_id", "left")
+        .select("order_id", "first_order_id", *header, revenue)
+    )
+
+
 def payment_reconciliation(tables: Tables) -> DataFrame:
     """What is due against what was received, for every order that is a sale or has a payment."""
     payments = tables.payments.groupBy("order_id").agg(

@@ -23,6 +23,11 @@ def campaign_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.tagged_events(open_tables(spark, data_dir).events)
 
 
+def campaign_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaigns that are spelled in several ways, each name with the usual spelling."""
+    return campaigns.spellings(open_tables(spark, data_dir).events)
+
+
 def build_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform JSON payload for every event, from its customer and campaign."""
     return campaigns.uniform_payloads(open_tables(spark, data_dir).events)

@@ -50,6 +50,11 @@ def order_month_offsets(
     return cohorts.order_month_offsets(open_tables(spark, data_dir).orders, rules)
 
 
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that look entered twice, with the revenue they add to the reports."""
+    return sales.repeated_orders(open_tables(spark, data_dir))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's revenue against the payments received for it."""
     return sales.payment_reconciliation(open_tables(spark, data_dir))

@@ -9,6 +9,7 @@ the contents it was opened on. One job writes to a warehouse at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -237,7 +238,10 @@ class Warehouse:
 
 def open_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
     """The warehouse at ``path``, or without a path a new one in the cluster's shared folder."""
-    return Warehouse(spark, path or scratch.new_folder(spark, "warehouse"))
+    if not path:
+        path = scratch.new_folder(spark, "warehouse")
+        logging.getLogger(__name__).info("no output folder was given; storing tables in %s", path)
+    return Warehouse(spark, path)
 
 
 def _ddl(rows: DataFrame) -> str:

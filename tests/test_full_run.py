@@ -110,3 +110,9 @@ def test_the_command_line_runs_sql_over_tables_and_queries(spark, tmp_path, caps
     statement = "SELECT cohort_month, status FROM first_orders JOIN shop_orders USING (customer_id)"
     cli.main(["sql", folder, statement, "--using", "first_orders"])
     assert "2025-02-01|  held" in capsys.readouterr().out
+
+
+def test_the_command_line_says_why_it_refuses(spark, empty_dir, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "events_for_customer", empty_dir, "--scope", "guest"])
+    assert "the scope must be a customer id" in capsys.readouterr().err
