@@ -134,8 +134,7 @@ def stored_schema(table: Table) -> str:
     """The schema of ``as_stored``."""
     if table != EVENTS:
         return table.schema
-    flag, *names = campaigns.STORED_READINGS.values()
-    return ", ".join([table.schema, f"{flag} boolean", *(f"{name} string" for name in names)])
+    return f"{table.schema}, {campaigns.STORED_READINGS_SCHEMA}"
 
 
 def _row_ids(table: Table, rows: DataFrame) -> DataFrame:

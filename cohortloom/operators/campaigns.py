@@ -49,6 +49,9 @@ STORED_READINGS = {
     first_literal: "campaign_literal",
     first_scalar: "campaign_scalar",
 }
+STORED_READINGS_SCHEMA = (
+    "has_campaign_key boolean, campaign string, campaign_literal string, campaign_scalar string"
+)
 
 
 def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:

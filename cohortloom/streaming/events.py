@@ -1,7 +1,7 @@
 """Streams of events. None has a watermark, because an event counts however late it arrives.
 
-State of one small row per customer lives in Spark's state store. State that grows with the events
-themselves lives in warehouse tables, which a batch looks things up in but never rewrites.
+First touches are one small row per customer and live in Spark's state store. State that grows with
+the events lives in warehouse tables, which a batch looks things up in but never rewrites.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cohortloom.operators import admission, attribution, campaigns, history
 from cohortloom.operators.admission import IS_ACCEPTED, IS_REJECTED
 from cohortloom.sources.tables import Tables
 from cohortloom.sources.warehouse import Append, Change, Upsert, Warehouse
-from cohortloom.streaming.runner import StreamJob, keep_aggregate
+from cohortloom.streaming.runner import StreamJob
 
 EVENT_LOG = "streamed_events"
 QUARANTINE = "streamed_events_quarantine"
@@ -74,7 +74,16 @@ def campaign_history(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 def first_touch(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep each customer's first touch, replacing it when an earlier event arrives late."""
     touches = attribution.first_touches(events)
-    return keep_aggregate(warehouse, FIRST_TOUCHES, touches, ["customer_id"])
+    return StreamJob(
+        name="first_touch",
+        warehouse=warehouse,
+        rows=touches,
+        output_mode="update",
+        schemas={FIRST_TOUCHES: touches.schema.toDDL()},
+        prepare=None,
+        changes=lambda changed: [Upsert(FIRST_TOUCHES, changed, ["customer_id"])],
+        result=lambda: warehouse.read(FIRST_TOUCHES),
+    )
 
 
 def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -83,10 +92,13 @@ def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJo
 
     def changes(visits: DataFrame) -> list[Change]:
         batch_days = F.col("event_day").isin(visits.agg(F.collect_set("event_day")).first()[0])
-        known = warehouse.read(DAILY_VISITORS).where(batch_days)
-        newcomers = visits.drop("count").subtract(
-            known.join(visits, ["event_day", "customer_id"], "left_semi").select(*known.columns)
+        known = (
+            warehouse.read(DAILY_VISITORS)
+            .where(batch_days)
+            .join(visits, ["event_day", "customer_id"], "left_semi")
         )
+        same_visit = [F.expr(f"new.{column} <=> known.{column}") for column in known.columns]
+        newcomers = visits.alias("new").join(known.alias("known"), same_visit, "left_anti")
         additions = visits.selectExpr(*group, "count AS event_count", "0L AS customers").union(
             newcomers.selectExpr(*group, "0L", "1L")
         )
@@ -97,7 +109,7 @@ def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJo
             .agg(F.sum("event_count").alias("event_count"), F.sum("customers").alias("customers"))
         )
         return [
-            Append(DAILY_VISITORS, newcomers.sortWithinPartitions("event_day")),
+            Append(DAILY_VISITORS, newcomers.drop("count").sortWithinPartitions("event_day")),
             Upsert(DAILY_ACTIVITY, totals, group),
         ]
 

@@ -5,71 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.money import MONEY, amount_or_zero
+from cohortloom.functions.money import MONEY, MONEY_TOTAL, amount_or_zero
 from cohortloom.model import PAYMENTS
-from cohortloom.operators import cohorts, rfm, sales
-from cohortloom.rules import WINDOWED, RuleSet
+from cohortloom.operators import cohorts, sales
+from cohortloom.rules import WINDOWED
 from cohortloom.sources.tables import Tables
 from cohortloom.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
-from cohortloom.streaming.runner import StreamJob, keep_aggregate
+from cohortloom.streaming.runner import StreamJob
 
-ORDER_AMOUNTS = "order_amounts"
-BUYERS = "customer_rfm"
-MEMBERS = "cohort_members"
+BUYER_TOTALS = "buyer_totals"
+CUSTOMER_TOTALS = "cohort_customer_totals"
 COHORT_REVENUE = "cohort_revenue"
 SEEN_ORDERS = "seen_orders"
 WAITING_PAYMENTS = "waiting_payments"
 MATCHES = "order_payments"
 
+_TOTALS_SCHEMA = f"""
+    customer_id bigint, first_order_at timestamp_ntz, first_sale_at timestamp_ntz,
+    last_sale_at timestamp_ntz, orders bigint, revenue {MONEY_TOTAL}, margin {MONEY_TOTAL}"""
+_OVERVIEW_SCHEMA = f"""
+    cohort_month date, members bigint, buyers bigint, orders bigint,
+    revenue {MONEY}, margin {MONEY}"""
+
 
 def customer_rfm(warehouse: Warehouse, orders: DataFrame, fixed: Tables) -> StreamJob:
     """Keep each buyer's number of sales, latest sale and revenue."""
-    sold = sales.paid_orders(orders).join(_order_amounts(warehouse, fixed), "order_id")
-    return keep_aggregate(warehouse, BUYERS, rfm.buyer_totals(sold), ["customer_id"])
 
+    def changes(gains: DataFrame) -> list[Change]:
+        _, new = _totals_before_and_after(warehouse, BUYER_TOTALS, gains)
+        return [Upsert(BUYER_TOTALS, new, ["customer_id"])]
 
-def cohort_revenue(
-    warehouse: Warehouse, orders: DataFrame, fixed: Tables, rules: RuleSet = WINDOWED
-) -> StreamJob:
+    return StreamJob(
+        name="customer_rfm",
+        warehouse=warehouse,
+        rows=orders.where(sales.is_paid()),
+        schemas={BUYER_TOTALS: _TOTALS_SCHEMA},
+        prepare=lambda batch: _gains(batch, fixed).where("orders > 0"),
+        changes=changes,
+        result=lambda: warehouse.read(BUYER_TOTALS).selectExpr(
+            "customer_id",
+            "orders AS freq",
+            "last_sale_at AS recency_date",
+            f"CAST(revenue AS {MONEY}) AS monetary",
+        ),
+    )
+
+
+def cohort_revenue(warehouse: Warehouse, orders: DataFrame, fixed: Tables) -> StreamJob:
     """Keep each cohort's members, buyers, sales and amounts.
 
-    Spark's state holds every customer's totals, member or not. For each customer that a batch
-    changes, the overview gives up their old row and takes their new one, which also moves a
-    customer with all their sales when a late order changes their cohort.
+    Every customer's totals are stored, member or not. For each customer that a batch changes, the
+    overview gives up their old totals and takes the new ones. That also moves a customer with all
+    their sales when a late order changes their cohort.
     """
-    counts, amounts = ["members", "buyers", "orders"], ["revenue", "margin"]
-    facts = cohorts.order_facts(orders, _order_amounts(warehouse, fixed), rules)
-    members = cohorts.with_cohort(cohorts.summarise_facts(facts)).select(
-        "customer_id",
-        "cohort_month",
-        F.lit(1).cast("bigint").alias("members"),
-        F.least("orders", F.lit(1)).alias("buyers"),
-        "orders",
-        *(amount_or_zero(amount).alias(amount) for amount in amounts),
-    )
 
-    def changes(changed: DataFrame) -> list[Change]:
-        old = warehouse.read(MEMBERS, lambda rows: rows.join(changed, "customer_id", "left_semi"))
-        withdrawn = old.withColumns({measure: -F.col(measure) for measure in counts + amounts})
+    def share_of_cohort(totals: DataFrame, sign: int) -> DataFrame:
+        return cohorts.with_cohort(totals).selectExpr(
+            "cohort_month",
+            f"{sign} AS members",
+            f"IF(orders > 0, {sign}, 0) AS buyers",
+            *(f"{sign} * {measure} AS {measure}" for measure in ("orders", "revenue", "margin")),
+        )
+
+    def changes(gains: DataFrame) -> list[Change]:
+        old, new = _totals_before_and_after(warehouse, CUSTOMER_TOTALS, gains)
         overview = (
-            withdrawn.unionByName(changed)
-            .drop("customer_id")
-            .unionByName(warehouse.read(COHORT_REVENUE))
+            warehouse.read(COHORT_REVENUE)
+            .unionByName(share_of_cohort(old, -1))
+            .unionByName(share_of_cohort(new, 1))
             .groupBy("cohort_month")
-            .agg(*cohorts.sums(*counts), *(F.sum(a).cast(MONEY).alias(a) for a in amounts))
+            .agg(
+                *cohorts.sums("members", "buyers", "orders"),
+                amount_or_zero(F.sum("revenue")).alias("revenue"),
+                amount_or_zero(F.sum("margin")).alias("margin"),
+            )
             .where("members > 0")
         )
-        return [Upsert(MEMBERS, changed, ["customer_id"]), Replace(COHORT_REVENUE, overview)]
+        return [Upsert(CUSTOMER_TOTALS, new, ["customer_id"]), Replace(COHORT_REVENUE, overview)]
 
     return StreamJob(
         name="cohort_revenue",
         warehouse=warehouse,
-        rows=members,
-        output_mode="update",
-        schemas={
-            MEMBERS: members.schema.toDDL(),
-            COHORT_REVENUE: members.drop("customer_id").schema.toDDL(),
-        },
+        rows=orders,
+        schemas={CUSTOMER_TOTALS: _TOTALS_SCHEMA, COHORT_REVENUE: _OVERVIEW_SCHEMA},
+        prepare=lambda batch: _gains(batch, fixed),
         changes=changes,
         result=lambda: warehouse.read(COHORT_REVENUE),
     )
@@ -118,8 +137,33 @@ def order_payment_match(warehouse: Warehouse, orders: DataFrame, payments: DataF
     )
 
 
-def _order_amounts(warehouse: Warehouse, fixed: Tables) -> DataFrame:
-    """The lines summed per order, stored at each start so that no micro-batch sums them again."""
-    amounts = sales.order_revenue(fixed.order_items, fixed.products)
-    warehouse.publish(Replace(ORDER_AMOUNTS, amounts))
-    return warehouse.read(ORDER_AMOUNTS)
+def _gains(batch: DataFrame, fixed: Tables) -> DataFrame:
+    """What a batch of orders adds to the totals of its customers.
+
+    A stream-static join would sum and shuffle all lines for every batch. Here the batch's range of
+    ids reaches the scan of the lines, and only its own lines are summed.
+    """
+    id_range = batch.agg(F.min("id"), F.max("id")).first()
+    lines = fixed.order_items.where(F.col("order_id").between(*id_range)).join(
+        batch.selectExpr("id AS order_id"), "order_id", "left_semi"
+    )
+    amounts = sales.order_revenue(lines, fixed.products)
+    return cohorts.summarise_facts(cohorts.order_facts(batch, amounts, WINDOWED))
+
+
+def _totals_before_and_after(
+    warehouse: Warehouse, table: str, gains: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The totals of the customers in ``gains``, as stored and with the gains added."""
+    old = warehouse.read(table, lambda rows: rows.join(gains, "customer_id", "left_semi"))
+    new = (
+        old.unionByName(gains)
+        .groupBy("customer_id")
+        .agg(
+            F.min("first_order_at").alias("first_order_at"),
+            F.min("first_sale_at").alias("first_sale_at"),
+            F.max("last_sale_at").alias("last_sale_at"),
+            *cohorts.sums("orders", "revenue", "margin"),
+        )
+    )
+    return old, new
