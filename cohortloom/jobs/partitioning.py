@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +77,19 @@ class PartitionScheme:
         """The name of the partition that holds a time, null if none does."""
         return F.coalesce(*(F.when(part.contains(moment), part.name) for part in self.ranges))
 
+    def rejects(self, moment: Column) -> Column:
+        """Whether a time lies in a gap between the partitions, as a test that reaches the scan."""
+        gaps = [
+            (moment >= instant(earlier.end)) & (moment < instant(later.start))
+            for earlier, later in pairwise(self.ranges)
+            if earlier.end < later.start
+        ]
+        if self.ranges[0].start:
+            gaps.append(moment < instant(self.ranges[0].start))
+        if self.ranges[-1].end:
+            gaps.append(moment >= instant(self.ranges[-1].end))
+        return reduce(or_, gaps, F.lit(False))
+
     def overlapping(self, window: DateWindow) -> list[str | int]:
         """The names of the partitions that can hold a time of the window."""
         return [part.name for part in self.ranges if part.overlaps(window)]
@@ -83,9 +98,10 @@ class PartitionScheme:
 def write_orders(warehouse: Warehouse, orders: DataFrame, scheme: PartitionScheme) -> None:
     """Store the orders by partition, and those that no partition covers in a quarantine table."""
     routed = orders.withColumn(scheme.column, scheme.partition_of(F.col("created_at")))
+    rejected = scheme.rejects(F.col("created_at"))
     warehouse.publish(
-        Replace(PARTITIONED, routed.where(F.isnotnull(scheme.column)), [scheme.column]),
-        Replace(REJECTED, routed.where(F.isnull(scheme.column))),
+        Replace(PARTITIONED, routed.where(~rejected), [scheme.column]),
+        Replace(REJECTED, routed.where(rejected)),
     )
 
 

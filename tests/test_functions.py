@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from itertools import product
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions import dates, json_text, text
 from cohortloom.functions.dates import DateWindow
 from cohortloom.operators import campaigns
+from tests import one_by_one
 from tests.awkward_shop import BROKEN_JSON, ODD_PAYLOADS
 from tests.support import assert_same_rows, rows_of
 
@@ -78,6 +80,34 @@ def test_strict_json_is_exactly_one_value_without_repeated_keys(spark):
     assert all(applied(spark, is_strict, [*ODD_PAYLOADS, " true\n", '"}"', "-0.0e-7", '{"a":"}"}']))
 
 
+def test_damaged_objects_are_read_exactly_as_a_strict_parser_reads_them(spark):
+    """The documents are made up for the test and damaged at random."""
+    random = Random(11)
+    sound = [
+        '{"a":1.50,"b":"x\\":2.0","c":-0,"d":null}',
+        ' { "a" : 1e3 , "b" : true , "c" : "\\u00e9\\\\" } ',
+        '{"a":12345678901234567890123456789012345678901,"b":"}"}',
+        '{"a":7,"b":"plain"}',
+    ]
+    noise, documents = "{}[]\",:\\ \t\n\x0c\x00\xa0-+.eE019abu/'", []
+    for _ in range(20_000):
+        characters = list(random.choice(sound))
+        for _ in range(random.randint(0, 2)):
+            at = random.randrange(len(characters) + 1)
+            inserted = random.choices(noise, k=random.randint(0, 1))
+            characters[at : at + random.randint(0, 1)] = inserted
+        documents.append("".join(characters))
+
+    def members(document):
+        return json_text.parse_object_as_written(document).cast("map<string,string>")
+
+    for document, read in zip(documents, applied(spark, members, documents)):
+        expected = one_by_one.json_object(document)
+        if expected is not None:
+            expected = {key: "true" if value is True else value for key, value in expected.items()}
+        assert read == expected, document
+
+
 def test_campaign_readings(spark):
     cases = {
         '{"campaign":"B","utm_campaign":"A"}': (True, "A", "A", "A"),

@@ -67,6 +67,16 @@ def test_an_order_goes_below_the_first_year_bound_that_exceeds_it(make_tables, w
     )
 
 
+def test_orders_between_two_ranges_are_rejected(make_tables, warehouse):
+    placed = [(year, 1, "paid", datetime(year, 1, 1)) for year in range(2020, 2025)]
+    ranges = [TimeRange(str(y), datetime(y, 1, 1), datetime(y + 1, 1, 1)) for y in (2023, 2021)]
+    orders = make_tables(shop_orders=placed).orders
+    partitioning.write_orders(warehouse, orders, PartitionScheme(ranges))
+    stored = partitioning.read_with_rejects(warehouse).orderBy("id")
+    assert [row.partition_name for row in stored.collect()] == [None, "2021", None, "2023", None]
+    assert stored.where("accepted").count() == 2
+
+
 def test_a_read_limited_in_time_opens_only_its_partitions(spark, awkward_dir, warehouse):
     orders = Tables.in_folder(spark, awkward_dir).orders
     scheme = PartitionScheme.split_at(ORDER_BOUNDARIES)
