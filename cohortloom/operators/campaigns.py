@@ -17,6 +17,9 @@ from cohortloom.sources.scratch import checkpoint
 
 CAMPAIGN_KEYS = ("utm_campaign", "campaign")
 
+# A number, array or object whose text has an exponent or an escaped surrogate.
+_RESPELLED = r"\A[-\d\[{].*?(?:\dE-?\d|\\uD[89AB])"
+
 Reading = Callable[[], Column]
 
 
@@ -66,6 +69,7 @@ def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:
         return events.select(*kept, *stored)
     values = F.json_tuple(F.when(_may_name_campaign(), F.col("payload")), *CAMPAIGN_KEYS)
     parsed = events.select(*kept, values.alias(*map(_value_column, CAMPAIGN_KEYS)))
+    parsed = parsed.withColumns({_value_column(key): _plain_text(key) for key in CAMPAIGN_KEYS})
     return parsed.select(*kept, *(reading().alias(name) for name, reading in readings.items()))
 
 
@@ -153,6 +157,13 @@ def _value(key: str) -> Column:
     return F.col(_value_column(key))
 
 
+def _plain_text(key: str) -> Column:
+    """``json_tuple`` respells 0.0001 as 1.0E-4 and escapes nested emoji; a variant does neither."""
+    respelled = _value(key).rlike(_RESPELLED)
+    exact = F.try_variant_get(F.try_parse_json("payload"), f"$.{key}", "string")
+    return F.coalesce(F.when(respelled, exact), _value(key))
+
+
 def _holds_null(*keys: str) -> Column:
     """For keys that gave no value: whether one of them is there all the same."""
     present = F.arrays_overlap(F.json_object_keys("payload"), F.lit(list(keys)))

@@ -33,6 +33,7 @@ STATUSES = ["paid"] * 12 + ["PAID", "páid", "páid", "paid ", " paid", "", "ca
 CAMPAIGNS = [
     "Zest", "zest", "ZEST ", " zest", "Été", "Été", "ete", "", "null", "[1]", "{a}",
     'say "hi" \\ there', "凧🪁", "～", "x" * 300, 7, "7", True, None, ["a", 1], {"code": 31},
+    1.5, 0.0001, -12345678.9, "1.0E7", ["🪁", 0.0001], {"z": "é", "a": [None]},
 ]
 ODD_PAYLOADS = [
     '"campaign"',
