@@ -9,28 +9,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These have to be known when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream that runs for weeks must not keep the checkpoints of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same stages again and again; keep and share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every Column costs more than building the Column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or spark-submit says nothing else.
+DEFAULT_SETTINGS = {
     # Split a skewed join even where the step after it then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep the stages of a small input on several cores rather than merging them into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let a cached micro-batch be merged into few partitions, and so be written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streams keep a row of state per customer, which belongs on disk rather than on the heap.
+    # A row of stream state per customer belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A stream that runs for weeks must not keep the checkpoints of every batch.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Loops and streams run the same stages again and again; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every Column costs more than building the Column.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -38,7 +40,16 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
+    settings = settings or {}
     builder = SparkSession.builder.appName("cohortloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **settings}).getOrCreate()
+
+    # Adaptive execution merges partitions but never adds any, so shuffles have to start out wide.
+    width = {"spark.sql.shuffle.partitions": max(200, 3 * spark.sparkContext.defaultParallelism)}
+    given = spark.sparkContext.getConf()
+    for key, value in {**DEFAULT_SETTINGS, **width}.items():
+        if key not in settings and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
