@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -115,3 +115,26 @@ def test_models_cope_with_a_handful_of_like_buyers(make_tables, prices):
     assert len(set(rows_of(predictions.segments(sold), "monetary", "segment"))) == len(set(prices))
     assert predictions.repeat_purchase(sold, CUTOFF, horizon_end).dropna().count() == len(prices)
     assert predictions.value_forecast(sold, CUTOFF, horizon_end).dropna().count() == len(prices)
+
+
+@pytest.mark.parametrize("returners_began", ["2025-05-01", "2025-10-02"])
+def test_models_learn_the_rate_of_each_group_of_identical_buyers(make_tables, returners_began):
+    """Half of 80 buyers return. Their past is either like the others' or tells them apart fully."""
+    sold_on = [(n, returners_began if n % 2 else "2025-05-01") for n in range(80)]
+    sold_on += [(n, "2025-11-01") for n in range(1, 80, 2)]
+    # The newcomer looks at the cutoff as the returners looked one horizon before it.
+    sold_on.append((99, str(date.fromisoformat(returners_began) + timedelta(days=90))))
+    tables = make_tables(
+        shop_products=[(1, "1")],
+        shop_orders=[(n, buyer, "paid", day) for n, (buyer, day) in enumerate(sold_on)],
+        shop_order_items=[(n, 1, 1, "10", None) for n in range(len(sold_on))],
+    )
+    rate = 0.5 if returners_began == "2025-05-01" else 1.0
+
+    def of_newcomer(model):
+        predicted = model(sales.sales(tables), CUTOFF, date(2026, 4, 1)).collect()
+        assert all(np.isfinite(row[-1]) for row in predicted)
+        return max(predicted)[-1]
+
+    assert of_newcomer(predictions.repeat_purchase) == pytest.approx(rate, abs=0.05)
+    assert of_newcomer(predictions.value_forecast) == pytest.approx(10 * rate, abs=0.5)
