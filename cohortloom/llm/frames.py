@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.sources.scratch import new_folder
@@ -74,6 +74,19 @@ def attach(
     return joined.withColumns(dict(derive(found))).drop(name, *keys)
 
 
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``ROW_KEY`` in ``wanted``, in a single shuffle of the texts."""
+    number, *keys = (unused_name(docs, f"_{part}") for part in ["number", *ROW_KEY])
+    repeats = Window.partitionBy(*keys).orderBy(*keys)
+    return (
+        docs.withColumns(dict(zip(keys, row_key())))
+        .join(wanted.select(*ROW_KEY).toDF(*keys), keys, "left_semi")
+        .withColumn(number, F.count("*").over(repeats.rowsBetween(-1, 0)))
+        .where(F.col(number) == 1)
+        .drop(number, *keys)
+    )
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,11 +9,15 @@ from cohortloom.llm import (
     decontamination,
     language_id,
     line_dedup,
+    lm_scoring,
     packing,
     sharding,
+    simhash,
+    substring_dedup,
     url_filter,
 )
 from cohortloom.llm.frames import text_or_empty
+from cohortloom.llm.neighbours import PermutationIndex
 from cohortloom.llm.subwords import Subwords
 from cohortloom.llm.url_filter import ALLOW, BLOCK, Rule
 from cohortloom.sources.scratch import new_folder
@@ -48,6 +52,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability under two models learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(7))
+    scored = lm_scoring.score_documents(docs, ~F.col("held_out"), Subwords(tokenizer))
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -69,6 +83,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
 def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list where each one went."""
     docs = read_table(spark, data_dir, "documents")
@@ -83,6 +103,20 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses in runs of 50 that earlier ones have, and a digest."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that links of up to three bits reach from it."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    digits = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", digits, "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, and which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
