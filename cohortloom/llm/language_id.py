@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import bucket_of, text_or_empty, with_fields
-from cohortloom.llm.tasks import byte_view, share, slice_bounds
+from cohortloom.llm.tasks import byte_view, in_small_batches, share, slice_bounds
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -29,7 +29,7 @@ _RESULT = "lang_pred string, score double, bits_per_byte double"
 _OPENER, _PARTING = 0xFF, 0xFE
 _BLANK = ord(" ")
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else _BLANK for code in range(256))
-_LANE, _RUN_UP = 1000, 80
+_LANE, _RUN_UP = 500, 80
 
 
 @dataclass(frozen=True)
@@ -158,7 +158,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) -
             for start, stop in slice_bounds(texts):
                 yield _identify(texts[start:stop], shared.value)
 
-    return with_fields(docs, identify(text_or_empty()))
+    return with_fields(in_small_batches(docs), identify(text_or_empty()))
 
 
 def _identify(texts: pa.Array, languages: dict[str, SuffixAutomaton]) -> pa.StructArray:

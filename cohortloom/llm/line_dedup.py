@@ -24,7 +24,7 @@ from cohortloom.llm.frames import (
     materialize,
     text_or_empty,
 )
-from cohortloom.llm.tasks import slices
+from cohortloom.llm.tasks import in_small_batches, slices
 from cohortloom.sources.files import Folder
 from cohortloom.sources.scratch import new_folder
 
@@ -171,7 +171,7 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             yield pa.record_batch([*keys, lines, high, low], [*ROW_KEY, "line", *_HASH])
 
     schema = f"{ROW_KEY_SCHEMA}, line int, high long, low long"
-    return keyed_texts(docs).mapInArrow(hash_lines, schema)
+    return in_small_batches(keyed_texts(docs)).mapInArrow(hash_lines, schema)
 
 
 def _id_ranges(lines: DataFrame, count: int) -> list[Column]:

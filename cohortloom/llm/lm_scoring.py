@@ -25,7 +25,7 @@ from cohortloom.llm.frames import (
     materialize,
 )
 from cohortloom.llm.subwords import Subwords
-from cohortloom.llm.tasks import binary_array, byte_view, share, slices
+from cohortloom.llm.tasks import binary_array, byte_view, in_small_batches, share, slices
 from cohortloom.llm.word_scores import unigram_scores
 
 # The pass that each sixteenth of the training documents belongs to, and each pass's learning rate.
@@ -72,7 +72,7 @@ class TokenizedCorpus:
 
         its_pass = F.lit(_PASS_OF_SHARE)[bucket_of(len(_PASS_OF_SHARE), *ROW_KEY)]
         tokenized = (
-            texts.select(*ROW_KEY, "training", "text")
+            in_small_batches(texts.select(*ROW_KEY, "training", "text"))
             .mapInArrow(tokenize, f"{ROW_KEY_SCHEMA}, training boolean, ids binary")
             .withColumn("pass", F.when(F.col("training"), its_pass).otherwise(_NO_PASS))
         )

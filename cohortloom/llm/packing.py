@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import bucket_of, materialize, text_or_empty, unused_name
 from cohortloom.llm.subwords import Subwords
-from cohortloom.llm.tasks import binary_array, offsets_of, share, slices
+from cohortloom.llm.tasks import binary_array, in_small_batches, offsets_of, share, slices
 
 CAPACITY = 2048
 
@@ -64,7 +64,8 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return in_small_batches(texts).mapInArrow(cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 4096) -> DataFrame:

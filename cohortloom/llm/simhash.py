@@ -33,6 +33,7 @@ from cohortloom.llm.frames import (
     row_key,
     text_or_empty,
 )
+from cohortloom.llm.tasks import in_small_batches
 from cohortloom.operators.skew import join_lookup
 
 SEED = 42
@@ -66,7 +67,7 @@ def near_duplicate_groups(
         return pa.array(np.fromiter(found, np.uint64).view(np.int64))
 
     printed = fingerprints(text_or_empty()).alias("fingerprint")
-    rows = materialize(docs.select(*row_key(), "doc_id", printed))
+    rows = materialize(in_small_batches(docs).select(*row_key(), "doc_id", printed))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     stars = connected_components(spanning_links(distinct, max_distance))
     members = materialize(

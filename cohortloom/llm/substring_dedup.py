@@ -35,7 +35,15 @@ from cohortloom.llm.frames import (
     unused_name,
     with_fields,
 )
-from cohortloom.llm.tasks import offsets_of, ranges, run_starts, slice_bounds, slices, split_words
+from cohortloom.llm.tasks import (
+    in_small_batches,
+    offsets_of,
+    ranges,
+    run_starts,
+    slice_bounds,
+    slices,
+    split_words,
+)
 from cohortloom.operators.skew import join_lookup
 
 # An automaton takes about fifty times the bytes of its passages.
@@ -64,7 +72,7 @@ def drop_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    stretches = materialize(_shared_stretches(keyed_texts(docs), window))
+    stretches = materialize(_shared_stretches(in_small_batches(keyed_texts(docs)), window))
     passages = materialize(_recurring_passages(stretches, window))
     occurrences = _locate(passages, stretches, automaton_bytes)
     spans = occurrences.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))

@@ -10,12 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_SHARED_BYTES = 512 << 20
 
 # A task works on about this much text at a time, which bounds its arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _Pickled:
@@ -36,6 +39,18 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(pickled)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Lower the session's Arrow batch size to ``BATCH_BYTES``, unless it has been set.
+
+    By default a batch of texts grows to 64 MiB, and mapping fresh buffers of that size for every
+    batch can cost an executor more than the work on the texts.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def slice_bounds(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges with about ``size`` bytes of never-null ``values`` each. No value is cut."""
     weights = pc.binary_length(values).to_numpy().astype(np.int64) + 1

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, materialize
-from cohortloom.llm.tasks import offsets_of, share, slices, split_words
+from cohortloom.llm.tasks import (
+    BATCH_BYTES,
+    in_small_batches,
+    offsets_of,
+    share,
+    slices,
+    split_words,
+)
 
 COMMON_WORDS = 250_000
 
@@ -29,7 +36,7 @@ def unigram_scores(texts: DataFrame, common_words: int = COMMON_WORDS) -> DataFr
     ``base_score``. The ``common_words`` are looked up in a broadcast, and all others by a join,
     which therefore has no hot key. Where that line is drawn doesn't change the result.
     """
-    counts = materialize(_word_counts(texts))
+    counts = materialize(_word_counts(in_small_batches(texts)))
     tokens, distinct, ends = (
         number or 0
         for number in counts.agg(
@@ -71,7 +78,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word is ``seen`` in all texts and ``trained`` on, summed in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             words, rows = split_words(pc.ascii_lower(batch["text"]))
             training = batch["training"].to_numpy(zero_copy_only=False)
             words = words.dictionary_encode()
@@ -96,7 +103,7 @@ def _score_common_words(texts: DataFrame, common: pa.Table) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, log_counts = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             words, rows = split_words(pc.ascii_lower(batch["text"]))
             places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
             logs, is_rare, size = log_counts[places], places < 0, len(batch)
