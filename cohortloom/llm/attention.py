@@ -11,24 +11,22 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from cohortloom.llm.tasks import offsets_of, ranges
+from cohortloom.llm.tasks import offsets_of, ranges, run_starts
 
-STRIDE, WIDTH, CLASSES = 8, 16, 64
+STRIDE, WIDTH, CLASSES = 8, 8, 32
 
 _WINDOWS_PER_STEP = 512
 _LARGEST_LOGIT = 30
 # How far each key of a window lies behind each query. A negative distance is the future.
 _DISTANCES = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
 _VISIBLE = _DISTANCES >= 0
-# With one head, queries and keys need only the product of their projections, and so do values
-# and outputs.
+# With one head, queries and keys need only the product of their two projections.
 _SHAPES = {
     "query_key": (WIDTH, WIDTH),
     "by_distance": (2 * STRIDE,),
-    "direct_output": (WIDTH, CLASSES),
-    "value_output": (WIDTH, CLASSES),
+    "value": (WIDTH, WIDTH),
+    "output": (WIDTH, CLASSES),
     "class_bias": (CLASSES,),
 }
 _DENSE_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES.values()])
@@ -66,6 +64,7 @@ class _Activations(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
+    hidden: np.ndarray
     odds: np.ndarray
     total_odds: np.ndarray
 
@@ -115,7 +114,8 @@ class AttentionModel:
         d_logits *= (step.is_real / seen.total_odds)[:, None]
         d_logits.ravel()[self._true_cells(step.targets)] -= step.is_real
 
-        d_context = _in_blocks(d_logits @ parts["value_output"].T)
+        d_hidden = d_logits @ parts["output"].T.copy()
+        d_context = _in_blocks(d_hidden @ parts["value"].T.copy())
         d_scores = d_context @ seen.windows.mT
         d_scores -= _row_sums(d_context * _in_blocks(seen.context))
         d_scores *= seen.attention
@@ -126,26 +126,31 @@ class AttentionModel:
         d_inputs = np.zeros((len(d_windows) + 1, STRIDE, WIDTH), d_windows.dtype)
         d_inputs[:-1] = d_windows[:, :STRIDE]
         d_inputs[1:] += d_windows[:, STRIDE:]
-        d_inputs[1:] += _in_blocks(d_logits @ parts["direct_output"].T)
-        d_inputs[1:] += _in_blocks(d_queries @ parts["query_key"].T)
-        present, rows = np.unique(step.inputs, return_inverse=True)
+        d_inputs[1:] += _in_blocks(d_hidden + d_queries @ parts["query_key"].T.copy())
+        ordered = np.sort(step.inputs)
+        present = ordered[run_starts(ordered)].astype(np.int64)
+        row_of = np.empty(self.end_id + 1, np.int64)
+        row_of[present] = np.arange(len(present))
+        rows = row_of.take(step.inputs)
 
         gradients = [
             seen.own.T @ d_queries,
             np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE]),
-            seen.own.T @ d_logits,
-            seen.context.T @ d_logits,
+            seen.context.T @ d_hidden,
+            seen.hidden.T @ d_logits,
             np.ones(len(d_logits), d_logits.dtype) @ d_logits,
-            np.bincount(_cells_of_rows(rows), d_inputs.ravel()),
+            np.stack([np.bincount(rows, axis) for axis in d_inputs.reshape(-1, WIDTH).T], axis=1),
         ]
         dense = _DENSE_ENDS[-1]
-        places = np.concatenate([np.arange(dense), dense + _cells_of_rows(present)])
+        sparse = dense + present[:, None] * WIDTH + np.arange(WIDTH)
+        places = np.concatenate([np.arange(dense), sparse], axis=None)
         return places, np.concatenate(gradients, axis=None, dtype=self.weights.dtype)
 
     def _forward(self, parts: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:
         embedded = parts["embeddings"].take(inputs, axis=0)
         own = embedded[STRIDE:]
-        windows = sliding_window_view(embedded, 2 * STRIDE, axis=0)[::STRIDE].mT
+        shape = len(own) // STRIDE, 2 * STRIDE, WIDTH
+        windows = np.ndarray(shape, embedded.dtype, embedded, strides=_in_blocks(embedded).strides)
         queries = _in_blocks(own @ parts["query_key"])
 
         attention = _exponentiate(queries @ windows.mT)
@@ -153,11 +158,12 @@ class AttentionModel:
         attention *= 1 / _row_sums(attention)
         context = (attention @ windows).reshape(-1, WIDTH)
 
-        logits = own @ parts["direct_output"]
-        logits += context @ parts["value_output"]
+        hidden = own + context @ parts["value"]
+        logits = hidden @ parts["output"]
         logits += parts["class_bias"]
         odds = _exponentiate(logits)
-        return _Activations(own, windows, queries, attention, context, odds, _row_sums(odds)[:, 0])
+        totals = _row_sums(odds)[:, 0]
+        return _Activations(own, windows, queries, attention, context, hidden, odds, totals)
 
     def _parts(self) -> dict[str, np.ndarray]:
         shapes = {**_SHAPES, "embeddings": (-1, WIDTH)}
@@ -172,10 +178,6 @@ def _in_blocks(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, STRIDE, rows.shape[-1])
 
 
-def _cells_of_rows(rows: np.ndarray) -> np.ndarray:
-    return (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-
-
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
