@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from cohortloom.llm.tasks import offsets_of
+from cohortloom.llm.tasks import byte_view, offsets_of, ranges, run_starts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -28,6 +28,14 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNUSUAL = [r"\S{500}", r"[\s\pZ]{500}", r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"]
 
 
+_SPACE = 0x20
+# The first bytes that no white space has, be it ASCII or not.
+_OPENS_WORD = np.array([code > _SPACE and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
+_SLOT_BITS, _KEY_BYTES, _KEPT_IDS = 20, 15, 7
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 2, 16, -1)).astype(np.uint8).view(np.uint64)
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
 class Subwords:
     """Gives the ids that ``tokenizers`` gives with ``add_special_tokens=False``.
 
@@ -48,16 +56,18 @@ class Subwords:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of never-null texts, each closed by ``end_id``, and the offsets between them."""
-        unusual = pc.match_substring_regex(texts, self._unusual).to_pylist()
-        encoded = list(map(self._encode_one, texts.to_pylist(), unusual))
-        offsets = offsets_of(np.array([len(ids) for ids in encoded], np.int64))
-        ids = np.concatenate([np.empty(0, np.uint32), *encoded])
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _encode_one(self, text: str, unusual: bool) -> np.ndarray:
-        if unusual or not self._ranks:
-            return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._byte_level.encode_to_numpy(text, disallowed_special=())
+        is_unusual = pc.match_substring_regex(texts, self._unusual).to_numpy(False) | (not self._ranks)
+        pools, lengths = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
+        for start, stop in pairwise([*run_starts(is_unusual), len(texts)]):
+            encode = self._encode_unusual if is_unusual[start] else self._byte_level.encode
+            ids, lengths[start:stop] = encode(texts[start:stop])
+            pools.append(ids)
+        return np.insert(np.concatenate(pools), np.cumsum(lengths), end_id), offsets_of(lengths + 1)
+
+    def _encode_unusual(self, texts: pa.Array) -> tuple[np.ndarray, list[int]]:
+        encodings = (self._general.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        encoded = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate(encoded), list(map(len, encoded))
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -67,10 +77,75 @@ class Subwords:
         return tokenizer
 
     @cached_property
-    def _byte_level(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "subwords", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+    def _byte_level(self) -> _ByteLevelEncoder:
+        return _ByteLevelEncoder(self._ranks)
+
+
+class _ByteLevelEncoder:
+    """tiktoken behind a cache of short words, which numpy looks up for a whole batch at once.
+
+    No merge crosses the space in front of a word, so a word has the same ids wherever it stands.
+    A slot's key is the word's bytes and length, and its value the word's ids and their count.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encoding = tiktoken.Encoding(
+            "subwords", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._widths = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+        self._keys = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
+        self._values = np.zeros((1 << _SLOT_BITS, _KEPT_IDS + 1), np.min_scalar_type(len(self._widths)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each has."""
+        data, text_offsets = byte_view(texts)
+        data = np.append(data, np.zeros(16, np.uint8))
+        spaces = np.flatnonzero(data == _SPACE)
+        is_cut = np.zeros(len(data), bool)
+        is_cut[spaces] = _OPENS_WORD.take(data.take(spaces + 1))
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        starts, sizes, first_words = cuts[:-1], np.diff(cuts), np.searchsorted(cuts, text_offsets)
+
+        # A longer word gets a length that no stored key has.
+        key_sizes = np.minimum(sizes, _KEY_BYTES + 1)
+        heads = np.ndarray(len(data) - 15, "V16", data, strides=1)[starts]
+        keys = heads.view(np.uint64).reshape(-1, 2) & _KEY_MASKS.take(key_sizes, axis=0)
+        keys.view(np.uint8)[:, _KEY_BYTES] = key_sizes
+        mixed = keys[:, 0] * _MIXERS[0] + keys[:, 1] * _MIXERS[1]
+        slots = (mixed >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        stored, values = self._keys.take(slots, axis=0), self._values.take(slots, axis=0)
+        missed = np.flatnonzero((stored[:, 0] != keys[:, 0]) | (stored[:, 1] != keys[:, 1]))
+
+        stands_apart = np.isin(missed, first_words)
+        fresh, offsets = self._merge(data, starts[missed], sizes[missed], stands_apart)
+        pool = np.concatenate([values, fresh, np.zeros(_KEPT_IDS, np.uint32)], axis=None, dtype=values.dtype)
+        places, counts = np.arange(0, values.size, _KEPT_IDS + 1), values[:, -1].astype(np.int64)
+        places[missed], counts[missed] = values.size + offsets[:-1], np.diff(offsets)
+
+        new = missed[(sizes[missed] <= _KEY_BYTES) & (counts[missed] <= _KEPT_IDS)]
+        new = new[np.unique(slots[new], return_index=True)[1]]
+        self._keys[slots[new]] = keys[new]
+        new_ids = pool.take(places[new, None] + np.arange(_KEPT_IDS))
+        self._values[slots[new]] = np.column_stack([new_ids, counts[new]])
+        return pool.take(ranges(places, counts)), np.diff(offsets_of(counts)[first_words])
+
+    def _merge(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, stands_apart: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in a row, and tell their ids apart by the bytes they cover.
+
+        A text's first word has no space in front to part it from another, so it starts a new row.
+        """
+        words, offsets = data.take(ranges(starts, sizes)).tobytes(), offsets_of(sizes)
+        rows = pairwise([0, *offsets[:-1][stands_apart].tolist(), len(words)])
+        ids = np.concatenate(
+            [
+                self._encoding.encode_to_numpy(words[start:stop].decode(), disallowed_special=())
+                for start, stop in rows
+            ]
         )
+        return ids, np.searchsorted(offsets_of(self._widths.take(ids)), offsets)
 
 
 def _byte_ranks(parts: dict) -> dict[bytes, int] | None:
