@@ -30,6 +30,11 @@ class DateWindow:
         """Compares the bare column with constants, so the test reaches the Parquet scan."""
         return (moment >= instant(self.first_day)) & (moment < instant(self.last_day) + days(1))
 
+    def overlaps(self, start: datetime, end: datetime) -> bool:
+        """Whether the window has a moment from ``start`` until before ``end``."""
+        first_moment = datetime.combine(self.first_day, datetime.min.time())
+        return start.date() <= self.last_day and first_moment < end
+
 
 def month_start(moment: Column | str) -> Column:
     """The first day of the month, as a date."""

@@ -7,15 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.jobs.intake import INTO_HISTORY
 from cohortloom.model import CAMPAIGN_HISTORY
 from cohortloom.operators import campaigns, history, sketches
 from cohortloom.operators.history import PERIOD_KEY
-from cohortloom.sources.warehouse import Replace, Upsert, Warehouse
+from cohortloom.sources.warehouse import Layout, Replace, Upsert, Warehouse, id_ranges
 
 REPEATED_KEYS = "campaign_history_repeated_keys"
 SPELLS = "campaign_spells"
 REACH = "campaign_reach_summaries"
 
+# Current periods lie apart, by customer, so that new events neither read nor rewrite closed ones.
+_CURRENT_PARTITION = f"concat('current-', {id_ranges('customer_id')})"
+HISTORY_LAYOUT = Layout(
+    partition=f"IF(current, {_CURRENT_PARTITION}, concat('closed-', {id_ranges('closed_by')}))",
+    sequence="opened_by",
+)
+
 
 @dataclass(frozen=True)
 class StoredHistory:
@@ -31,30 +39,45 @@ class StoredHistory:
         """The periods without their bookkeeping columns."""
         return self.warehouse.read(self.table).select(*CAMPAIGN_HISTORY.columns)
 
-    def event_ids(self) -> DataFrame:
-        """For each period, the ``id`` of the last event that has changed it."""
-        periods = self.warehouse.read_unmerged(self.table)
-        return periods.select(F.greatest("opened_by", "closed_by").alias("id"))
+    def highest_id(self) -> int:
+        """The highest id of an event that has opened a period."""
+        return self.warehouse.highest(self.table)
 
     def built_from(self, events: DataFrame) -> Replace:
         """The history of a whole event log."""
-        return Replace(self.table, history.campaign_history(events))
+        return Replace(self.table, history.campaign_history(events), HISTORY_LAYOUT)
 
     def updated_with(self, events: DataFrame) -> Upsert:
         """New events applied one by one. Closed and opened periods become visible together."""
-        stored, touches = self.warehouse.read_unmerged(self.table), campaigns.touches(events)
-        return Upsert(self.table, history.changed_periods(stored, touches), PERIOD_KEY)
-
-    def updated_by_batch(self, events: DataFrame) -> Upsert:
-        """New events applied batch by batch."""
-        changed = history.changed_periods_by_batch(self.warehouse.read(self.table), events)
-        return Upsert(self.table, changed, PERIOD_KEY)
+        touches = campaigns.touches(events)
+        within, lowest_id = self._partitions_in_reach(touches)
+        stored = self.warehouse.read(self.table, within)
+        changed = history.changed_periods(stored.where(history.open_at(lowest_id)), touches)
+        return Upsert(self.table, changed, PERIOD_KEY, within)
+
+    def _partitions_in_reach(self, touches: DataFrame) -> tuple[list[str], int | None]:
+        """Where the periods lie that ``touches`` can change, and the lowest id among the touches.
+
+        While ids arrive in order, those are the current periods of the touches' customer ranges.
+        """
+        if not self.warehouse.partitions(self.table):
+            return [], None
+        current = F.collect_set(F.expr(_CURRENT_PARTITION))
+        within, lowest_id = touches.agg(current, F.min("id")).first()
+        if lowest_id is not None and lowest_id < self.highest_id():
+            spanning = self.warehouse.read(self.table).where(F.col("closed_by") > lowest_id)
+            within += self.warehouse.partitions_of(self.table, spanning)
+        return within, lowest_id
 
 
 def build_history(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Store the history of a whole log, and list its repeated keys in ``REPEATED_KEYS``."""
+    """Store the history of a whole log, and list its repeated keys in ``REPEATED_KEYS``.
+
+    Events that were merged into the old history alone lose their receipts in the same step, so the
+    next merge applies them again.
+    """
     stored = StoredHistory(warehouse)
-    warehouse.publish(stored.built_from(events))
+    warehouse.publish(stored.built_from(events), *INTO_HISTORY.reset())
     warehouse.publish(Replace(REPEATED_KEYS, history.repeated_keys(stored.read())))
     return stored.read()
 

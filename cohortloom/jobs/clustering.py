@@ -6,7 +6,7 @@ When files hold separate, sorted ranges of a key, a lookup by that key skips nea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,24 +14,29 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import instant
 from cohortloom.operators import campaigns
-from cohortloom.sources.warehouse import Replace, Warehouse
+from cohortloom.sources.warehouse import Layout, Replace, Warehouse
 
 EVENT_STORE = "event_store"
 
 # The id comes last so that even one customer's events of one instant can span several files.
-_EVENT_ORDER = ("customer_id", "happened_at", "id")
+EVENT_ORDER = ("customer_id", "happened_at", "id")
 
 
 def clustered_write(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in files that are sorted by ``keys`` and don't overlap in them."""
-    warehouse.publish(Replace(table, rows.repartitionByRange(*keys).sortWithinPartitions(*keys)))
+    warehouse.publish(Replace(table, rows, Layout(order=list(keys))))
+
+
+def clustered_events(events: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The events in sorted ranges of customer and time, with what ``parse`` reads from payloads."""
+    # Payloads are parsed after the shuffle, or sampling for its ranges would parse them too.
+    return parse(events.repartitionByRange(*EVENT_ORDER)).sortWithinPartitions(*EVENT_ORDER)
 
 
 def write_event_store(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Store the events with their campaign, clustered by customer and time; return the store."""
-    # Payloads are parsed after the shuffle, or sampling for its ranges would parse them too.
-    ranged = campaigns.with_campaign(events.repartitionByRange(*_EVENT_ORDER))
-    warehouse.publish(Replace(EVENT_STORE, ranged.sortWithinPartitions(*_EVENT_ORDER)))
+    rows = clustered_events(events, campaigns.with_campaign)
+    warehouse.publish(Replace(EVENT_STORE, rows, Layout(order=EVENT_ORDER), arranged=True))
     return warehouse.read(EVENT_STORE)
 
 

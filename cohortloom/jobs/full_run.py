@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.jobs import campaigns, loads, overview
-from cohortloom.model import STORED_TABLES
+from cohortloom.jobs.intake import INTO_HISTORY
+from cohortloom.model import EVENTS, STORED_TABLES, Table
 from cohortloom.operators import access, profiles, report
 from cohortloom.rules import CALENDAR, ELAPSED, LAST_DAY, RULE_SETS, WINDOWED
+from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.warehouse import Append, Replace, Warehouse
+from cohortloom.sources.warehouse import Change, Replace, Warehouse
 
 ALL_RULE_SETS = "all"
 REPORT_NAMES = {
@@ -63,7 +65,8 @@ def run(warehouse: Warehouse, source: Tables, rule_set: str = ALL_RULE_SETS) ->
             store(events_for_customer=access.events_for_customer(tables.events, access.GUEST_SCOPE))
     if CALENDAR in chosen:
         with _stage("session-scoped reads"):
-            store(session_scoped_events=access.reads_by_scope(tables.events))
+            log = warehouse.file_pattern(EVENTS.name)
+            store(session_scoped_events=access.reads_by_scope(warehouse.spark, log))
     if WINDOWED in chosen:
         with _stage("profiles"):
             store(
@@ -79,13 +82,33 @@ def run(warehouse: Warehouse, source: Tables, rule_set: str = ALL_RULE_SETS) ->
 
 
 def load_tables(warehouse: Warehouse, source: Tables) -> None:
-    """Create the model's tables if need be, and add the rows of ``source`` whose keys are new."""
-    warehouse.create_missing({table.name: loads.stored_schema(table) for table in STORED_TABLES})
-    additions = []
-    for table in STORED_TABLES:
-        new_rows = source[table].join(warehouse.read(table.name), list(table.key), "left_anti")
-        additions.append(Append(table.name, loads.as_stored(table, new_rows)))
-    warehouse.publish(*additions)
+    """Add the rows of ``source`` whose keys are new, and create missing tables, all in one step.
+
+    A row whose key is stored with other contents stops the load, since one of the two would be
+    lost. That happens if the source has grown into ids that the warehouse has given out meanwhile.
+    """
+    new = {table: _new_rows(warehouse, table, source[table]) for table in STORED_TABLES}
+    changes: list[Change] = [loads.insertion(table, rows) for table, rows in new.items()]
+    history = campaigns.StoredHistory(warehouse)
+    if history.exists() and not new[EVENTS].isEmpty():
+        log = new[EVENTS]
+        if warehouse.has(EVENTS.name):
+            log = log.unionByName(warehouse.read(EVENTS.name).select(*EVENTS.columns))
+        changes += [history.built_from(log), *INTO_HISTORY.reset()]
+    warehouse.publish(*changes)
+
+
+def _new_rows(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFrame:
+    offered = offered.select(*table.columns)
+    if not warehouse.has(table.name):
+        return offered
+    row = F.struct(*table.columns)
+    stored = warehouse.read(table.name).select(*table.key, row.alias("stored"))
+    unlike = offered.join(stored, list(table.key), "left").where(~row.eqNullSafe(F.col("stored")))
+    unlike = checkpoint(unlike)
+    if clash := unlike.where("stored IS NOT NULL").select(*table.key).first():
+        raise loads.ConstraintViolation(f"{table.name} holds another row under {clash.asDict()}")
+    return unlike.select(*table.columns)
 
 
 @contextmanager

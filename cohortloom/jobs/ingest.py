@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
+from cohortloom.jobs import loads
 from cohortloom.jobs.campaigns import StoredHistory
-from cohortloom.jobs.loads import Intake, as_stored
+from cohortloom.jobs.intake import INTO_HISTORY, INTO_LOG, Intake, refuse_if_used
 from cohortloom.model import EVENTS
-from cohortloom.operators import admission, campaigns, constraints
+from cohortloom.operators import admission, campaigns, constraints, skew
 from cohortloom.operators.admission import IS_ACCEPTED
-from cohortloom.operators.history import PERIOD_SCHEMA
+from cohortloom.operators.history import PERIOD_KEY, periods_by_batch
 from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.warehouse import Append, Replace, Upsert, Warehouse
+from cohortloom.sources.warehouse import Layout, Upsert, Warehouse, id_ranges
 
-INTO_LOG = Intake("event")
-INTO_HISTORY = Intake("campaign_history")
 BY_BATCH = Intake("campaign_history_by_batch")
 
 
@@ -26,15 +23,11 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
 
     The first run starts both tables from the events of ``source``.
     """
-    _refuse_if_used(warehouse, INTO_HISTORY)
-    if not warehouse.has(EVENTS.name):
-        warehouse.publish(Replace(EVENTS.name, as_stored(EVENTS, source.events)))
-    log, history = warehouse.read(EVENTS.name), StoredHistory(warehouse)
-    if not history.exists():
-        warehouse.publish(history.built_from(log))
+    refuse_if_used(warehouse, INTO_HISTORY)
+    loads.start_tables(warehouse, source, [EVENTS])
+    history = start_history(warehouse, warehouse.read(EVENTS.name))
 
-    decided = _decided_requests(warehouse, source, INTO_LOG)
-    numbered = constraints.assign_ids(decided, log, ["request_id"])
+    numbered = _numbered_requests(warehouse, source, INTO_LOG, warehouse.highest(EVENTS.name))
     accepted = numbered.where(IS_ACCEPTED)
     receipts = numbered.selectExpr(
         "request_id",
@@ -45,9 +38,9 @@ def ingest_events(warehouse: Warehouse, source: Tables) -> DataFrame:
         "campaign",
     )
     warehouse.publish(
-        Append(EVENTS.name, as_stored(EVENTS, accepted)),
+        loads.insertion(EVENTS, accepted),
         history.updated_with(accepted),
-        *INTO_LOG.record(receipts, decided.drop("campaign")),
+        *INTO_LOG.record(receipts, numbered.drop("id", "campaign")),
     )
     return warehouse.read(INTO_LOG.receipts)
 
@@ -57,48 +50,61 @@ def merge_into_history(warehouse: Warehouse, source: Tables) -> DataFrame:
 
     The first run starts the history from the events of ``source``. Later runs don't read them.
     """
-    _refuse_if_used(warehouse, INTO_LOG)
+    refuse_if_used(warehouse, INTO_LOG)
+    history = start_history(warehouse, source.events)
+    numbered = _numbered_requests(warehouse, source, INTO_HISTORY, history.highest_id())
+    receipts = numbered.select("request_id", "outcome")
+    warehouse.publish(
+        history.updated_with(numbered.where(IS_ACCEPTED)),
+        *INTO_HISTORY.record(receipts, numbered.drop("id", "campaign")),
+    )
+    return history.read()
+
+
+def merge_into_history_by_batch(warehouse: Warehouse, source: Tables) -> DataFrame:
+    """Apply the inbox's acceptable events batch by batch to a history that starts out empty.
+
+    The receipts keep what the rule needs of each event, and a customer with new events is worked
+    out again from all of theirs. A request that comes a run late thus joins its batch, as if it
+    had come in time, and no batch is applied twice.
+    """
+    decided = checkpoint(_decided_requests(warehouse, source, BY_BATCH, campaigns.first_scalar))
+    receipts = decided.select(
+        "request_id", "outcome", "batch_id", "customer_id", "happened_at", "campaign"
+    )
+    events = receipts.where(IS_ACCEPTED)
+    if warehouse.has(BY_BATCH.receipts):
+        earlier = warehouse.read(BY_BATCH.receipts).where(IS_ACCEPTED)
+        customers = events.select("customer_id").distinct()
+        theirs = skew.join_lookup(earlier, customers, ["customer_id"], "request_id")
+        events = checkpoint(events.unionByName(theirs))
+    periods = periods_by_batch(events.withColumnRenamed("request_id", "id"))
+    warehouse.publish(
+        Upsert(BY_BATCH.name, periods, PERIOD_KEY, layout=Layout(id_ranges("customer_id"))),
+        *BY_BATCH.record(receipts, decided.drop("campaign")),
+    )
+    return StoredHistory(warehouse, BY_BATCH.name).read()
+
+
+def start_history(warehouse: Warehouse, events: DataFrame) -> StoredHistory:
+    """The warehouse's campaign history, built from ``events`` if there is none yet."""
     history = StoredHistory(warehouse)
     if not history.exists():
-        warehouse.publish(history.built_from(source.events))
-    decided = _decided_requests(warehouse, source, INTO_HISTORY)
-    return _merge(history, history.updated_with, decided, INTO_HISTORY)
+        warehouse.publish(history.built_from(events))
+    return history
 
 
-def merge_into_history_by_batch(warehouse: Warehouse, source: Tables) -> DataFrame:
-    """Apply the inbox's acceptable events batch by batch to a history that starts out empty."""
-    history = StoredHistory(warehouse, BY_BATCH.name)
-    warehouse.create_missing({history.table: PERIOD_SCHEMA})
-    decided = _decided_requests(warehouse, source, BY_BATCH, campaigns.first_scalar)
-    return _merge(history, history.updated_by_batch, decided, BY_BATCH)
-
-
-def _merge(
-    history: StoredHistory,
-    update: Callable[[DataFrame], Upsert],
-    decided: DataFrame,
-    intake: Intake,
+def _numbered_requests(
+    warehouse: Warehouse, source: Tables, intake: Intake, highest_id: int
 ) -> DataFrame:
-    events = constraints.assign_ids(decided.where(IS_ACCEPTED), history.event_ids(), ["request_id"])
-    receipts = decided.select("request_id", "outcome")
-    history.warehouse.publish(update(events), *intake.record(receipts, decided.drop("campaign")))
-    return history.read()
+    decided = _decided_requests(warehouse, source, intake, campaigns.first_value)
+    return checkpoint(
+        constraints.assign_ids(decided, highest_id, ["request_id"], population=source.inbox_events)
+    )
 
 
 def _decided_requests(
-    warehouse: Warehouse,
-    source: Tables,
-    intake: Intake,
-    reading: campaigns.Reading = campaigns.first_value,
+    warehouse: Warehouse, source: Tables, intake: Intake, reading: campaigns.Reading
 ) -> DataFrame:
     requests = intake.undecided(warehouse, source.inbox_events)
-    stored = Tables.in_warehouse(warehouse, otherwise=source)
-    return checkpoint(admission.decide_events(requests, stored, reading))
-
-
-def _refuse_if_used(warehouse: Warehouse, other: Intake) -> None:
-    if warehouse.has(other.receipts):
-        raise ValueError(
-            f"another job feeds the history of {warehouse.folder.path} (see {other.receipts}); "
-            "running both would apply every event twice"
-        )
+    return admission.decide_events(requests, Tables.in_warehouse(warehouse, source), reading)

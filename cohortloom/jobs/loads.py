@@ -6,7 +6,7 @@ request together. A rerun passes over the requests that have a receipt, so it ad
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -14,62 +14,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import instant
-from cohortloom.model import EVENTS, PROFILE_TABLES, RETAIL_TABLES, Table
+from cohortloom.jobs import clustering
+from cohortloom.jobs.campaigns import StoredHistory
+from cohortloom.jobs.intake import INTO_HISTORY, Intake, refuse_if_used
+from cohortloom.jobs.partitioning import ORDER_BOUNDARIES, PartitionScheme
+from cohortloom.model import EVENTS, ORDERS, PROFILE_TABLES, RETAIL_TABLES, Table
 from cohortloom.operators import admission, campaigns, constraints, records
-from cohortloom.operators.admission import IS_REJECTED
 from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.warehouse import Append, Warehouse
+from cohortloom.sources.warehouse import PLAIN, Append, Change, Layout, Warehouse, empty_table
 
 
 class ConstraintViolation(ValueError):
     """A batch of rows breaks a rule of its table, and none of it was stored."""
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The two bookkeeping tables of a load from the inbox."""
-
-    name: str
-
-    @property
-    def receipts(self) -> str:
-        """One row per request that was decided, with its outcome."""
-        return f"{self.name}_receipts"
-
-    @property
-    def quarantine(self) -> str:
-        """The rejected requests with everything they carried, and the reason."""
-        return f"{self.name}_quarantine"
-
-    def undecided(self, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-        """The requests that have no receipt yet, once each."""
-        if not warehouse.has(self.receipts):
-            return admission.once_each(requests)
-        return admission.undecided(requests, warehouse.read(self.receipts))
-
-    def record(self, receipts: DataFrame, decided: DataFrame) -> list[Append]:
-        """The changes that store ``receipts`` and quarantine the rejected among ``decided``."""
-        rejected = decided.where(IS_REJECTED)
-        return [Append(self.receipts, receipts), Append(self.quarantine, rejected)]
-
-
 RETAIL = Intake("retail")
 PROFILE = Intake("profile")
 _TABLES_OF = {RETAIL: RETAIL_TABLES, PROFILE: PROFILE_TABLES}
+_LAYOUTS = {
+    ORDERS: PartitionScheme.split_at(ORDER_BOUNDARIES).layout("created_at"),
+    EVENTS: Layout(order=clustering.EVENT_ORDER, sequence="id"),
+}
+
 
+def insertion(table: Table, rows: DataFrame) -> Append:
+    """The change that adds ``rows`` to a live table, under its declared types and in its layout.
 
-def as_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The columns that a warehouse keeps: the declared ones, and for events their campaigns."""
+    Orders are partitioned by quarter. Events are clustered by customer and time, and are stored
+    with their campaigns.
+    """
     rows = constraints.as_declared(rows.select(*table.columns), table)
-    return campaigns.with_all_readings(rows) if table == EVENTS else rows
+    if table == EVENTS:
+        rows = clustering.clustered_events(rows, campaigns.with_all_readings)
+    return Append(table.name, rows, _LAYOUTS.get(table, PLAIN), arranged=True)
 
 
 def append_to(warehouse: Warehouse, source: Tables, table: Table, rows: DataFrame) -> Append:
-    """The change that adds ``rows``. A table new to the warehouse starts from ``source``."""
+    """The ``insertion`` of ``rows``. A table new to the warehouse starts from ``source``."""
     if not warehouse.has(table.name):
-        rows = source[table].unionByName(rows.select(*table.columns))
-    return Append(table.name, as_stored(table, rows))
+        rows = source[table].select(*table.columns).unionByName(rows.select(*table.columns))
+    return insertion(table, rows)
+
+
+def start_tables(warehouse: Warehouse, source: Tables, tables: Sequence[Table]) -> None:
+    """Copy those of ``tables`` that the warehouse lacks from ``source``, all in one step."""
+    missing = [insertion(table, source[table]) for table in tables if not warehouse.has(table.name)]
+    if missing:
+        warehouse.publish(*missing)
 
 
 def load_records(warehouse: Warehouse, source: Tables, intake: Intake) -> DataFrame:
@@ -93,48 +85,58 @@ def load_records(warehouse: Warehouse, source: Tables, intake: Intake) -> DataFr
 
 
 def append_rows(
-    warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    now: datetime | None = None,
+    source: Tables | None = None,
 ) -> None:
     """Like ``append_if_valid``, but a refusal raises ``ConstraintViolation``."""
-    broken = append_if_valid(warehouse, table, rows, now).where("violations > 0").collect()
+    broken = append_if_valid(warehouse, table, rows, now, source).where("violations > 0").collect()
     if broken:
         details = "; ".join(f"{row.violations} {row.rule} in {row.column_name}" for row in broken)
         raise ConstraintViolation(f"rows refused by {table.name}: {details}")
 
 
 def append_if_valid(
-    warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    now: datetime | None = None,
+    source: Tables | None = None,
 ) -> DataFrame:
     """Insert a DataFrame like one statement: matched by column name, and all of it or nothing.
 
     Columns that ``rows`` lacks get their default, with ``now`` as the time of the insert, or new
-    ids. The tables that it points to must be in the warehouse. Returns one row per rule with its
-    ``violations``, and whether the rows were ``appended``.
+    ids. Events update the campaign history in the same step. A table that the warehouse lacks has
+    the rows of ``source``, or none. A refusal leaves the warehouse untouched. Returns one row per
+    rule with its ``violations``, and whether the rows were ``appended``.
     """
     unknown = sorted(set(rows.columns) - set(table.columns))
     if unknown:
         raise ConstraintViolation(f"{table.name} has no column {', '.join(unknown)}")
-    warehouse.create_missing({table.name: stored_schema(table)})
-    stored = Tables.in_warehouse(warehouse)
+    source = source or Tables(lambda absent: empty_table(warehouse.spark, absent.schema))
+    stored = Tables.in_warehouse(warehouse, otherwise=source)
+    taken = stored[table].select(*table.columns)
 
     rows = constraints.fill_defaults(rows, table, instant(now) if now else F.localtimestamp())
     rows = checkpoint(rows)
     if table.assigns_ids and "id" not in rows.columns:
-        rows = checkpoint(constraints.assign_ids(rows, stored[table], rows.columns))
-    new_rows = as_stored(table, rows)
-    grown = stored.with_table(table, stored[table].unionByName(new_rows))
-    counts = checkpoint(constraints.violation_counts(rows, table, grown, taken=stored[table]))
+        rows = checkpoint(constraints.assign_ids(rows, constraints.highest_id(taken), rows.columns))
+    new_rows = constraints.as_declared(rows, table)
+    grown = stored.with_table(table, taken.unionByName(new_rows))
+    counts = checkpoint(constraints.violation_counts(rows, table, grown, taken))
     is_valid = counts.where("violations > 0").isEmpty()
     if is_valid:
-        warehouse.publish(Append(table.name, new_rows))
+        upkeep = [_history_change(warehouse, new_rows, grown.events)] if table == EVENTS else []
+        warehouse.publish(append_to(warehouse, source, table, new_rows), *upkeep)
     return counts.withColumn("appended", F.lit(is_valid))
 
 
-def stored_schema(table: Table) -> str:
-    """The schema of ``as_stored``."""
-    if table != EVENTS:
-        return table.schema
-    return f"{table.schema}, {campaigns.STORED_READINGS_SCHEMA}"
+def _history_change(warehouse: Warehouse, new_events: DataFrame, all_events: DataFrame) -> Change:
+    refuse_if_used(warehouse, INTO_HISTORY)
+    history = StoredHistory(warehouse)
+    return history.updated_with(new_events) if history.exists() else history.built_from(all_events)
 
 
 def _row_ids(table: Table, rows: DataFrame) -> DataFrame:

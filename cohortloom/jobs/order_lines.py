@@ -5,25 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.jobs.loads import Intake, append_to
+from cohortloom.jobs.intake import Intake
+from cohortloom.jobs.loads import append_to
 from cohortloom.model import ORDER_ITEMS
 from cohortloom.operators import admission, sales, skew
 from cohortloom.operators.admission import IS_ACCEPTED
 from cohortloom.sources.scratch import checkpoint
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.warehouse import Append, Replace, Upsert, Warehouse
+from cohortloom.sources.warehouse import Append, Layout, Replace, Upsert, Warehouse, id_ranges
 
 LINES = Intake("order_line")
 MARGINS = "order_margins"
 RESTATED_BATCHES = "order_margin_batches"
 RESTATEMENTS = "order_margin_restatements"
 
-# The outcome of a request that turns up after an earlier run has decided its batch.
+# Why a request is quarantined that turns up after an earlier run has decided its batch.
 BATCH_CLOSED = "closed"
 
+_BY_ORDER = Layout(id_ranges("order_id"))
+
 
 def append_line_batches(warehouse: Warehouse, source: Tables) -> DataFrame:
-    """Append the inbox's batches of lines, each whole or not at all; return one row per batch."""
+    """Append the inbox's batches of lines, each whole or not at all; return one row per batch.
+
+    A batch is decided once. A request that comes later is no part of it and is only quarantined.
+    """
     requests, stragglers = _new_and_straggling(warehouse, source.inbox_order_items)
     decided = admission.decide_line_batches(
         requests, Tables.in_warehouse(warehouse, otherwise=source)
@@ -35,6 +41,7 @@ def append_line_batches(warehouse: Warehouse, source: Tables) -> DataFrame:
     )
     return (
         warehouse.read(LINES.receipts)
+        .where(F.col("outcome") != BATCH_CLOSED)
         .groupBy("batch_id", "outcome")
         .agg(F.count("*").alias("requests"), F.count_if(F.expr(IS_ACCEPTED)).alias("appended"))
         .select("batch_id", "requests", "outcome", "appended")
@@ -45,10 +52,10 @@ def restate_margins(warehouse: Warehouse, source: Tables) -> DataFrame:
     """Recompute the margins of the orders that appended batches changed; return all restatements.
 
     The first run stores the margins of ``source``. Each batch is restated once, so a rerun changes
-    nothing.
+    nothing. An order that several runs restate keeps one row, with its first old values.
     """
     if not warehouse.has(MARGINS):
-        warehouse.publish(Replace(MARGINS, sales.order_margins(source)))
+        warehouse.publish(Replace(MARGINS, sales.order_margins(source), _BY_ORDER))
     warehouse.create_missing({RESTATED_BATCHES: "batch_id bigint"})
     late_lines = (
         warehouse.read(LINES.receipts)
@@ -59,9 +66,12 @@ def restate_margins(warehouse: Warehouse, source: Tables) -> DataFrame:
     lines = stored.order_items.join(late_lines, "order_id", "left_semi")
     margins = checkpoint(sales.order_margins(stored.with_table(ORDER_ITEMS, lines)))
 
-    old = warehouse.read(MARGINS).selectExpr(
+    old = warehouse.read_near(MARGINS, margins).selectExpr(
         "order_id", "gross_revenue AS old_revenue", "gross_margin AS old_margin"
     )
+    if warehouse.has(RESTATEMENTS):
+        first = warehouse.read_near(RESTATEMENTS, margins).select(*old.columns)
+        old = old.join(first, "order_id", "left_anti").unionByName(first)
     restatements = margins.join(old, "order_id", "left").selectExpr(
         "order_id",
         "IF(old_revenue IS NULL, 'insert', 'update') AS action",
@@ -73,7 +83,7 @@ def restate_margins(warehouse: Warehouse, source: Tables) -> DataFrame:
     warehouse.publish(
         Upsert(MARGINS, margins, ["order_id"]),
         Append(RESTATED_BATCHES, late_lines.select("batch_id").distinct()),
-        Append(RESTATEMENTS, restatements),
+        Upsert(RESTATEMENTS, restatements, ["order_id"], layout=_BY_ORDER),
     )
     return warehouse.read(RESTATEMENTS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, time
+from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -12,13 +12,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.dates import DateWindow, instant
-from cohortloom.operators import sales
-from cohortloom.sources.warehouse import Replace, Warehouse
+from cohortloom.functions.dates import instant
+from cohortloom.sources.warehouse import Layout, Replace, Warehouse
 
 PARTITIONED = "partitioned_orders"
 REJECTED = "partitioned_orders_quarantine"
 
+ORDER_BOUNDARIES = (
+    datetime(2025, 1, 1),
+    datetime(2025, 4, 1),
+    datetime(2025, 7, 1),
+    datetime(2025, 10, 1),
+    datetime(2026, 1, 1),
+)
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -32,11 +39,6 @@ class TimeRange:
     def limits(self) -> tuple[datetime, datetime]:
         return self.start or datetime.min, self.end or datetime.max
 
-    def overlaps(self, window: DateWindow) -> bool:
-        start, end = self.limits
-        first_moment = datetime.combine(window.first_day, time.min)
-        return start.date() <= window.last_day and first_moment < end
-
     def contains(self, moment: Column) -> Column:
         after_start = moment >= instant(self.start) if self.start else F.lit(True)
         return after_start & (moment < instant(self.end)) if self.end else after_start
@@ -90,9 +92,15 @@ class PartitionScheme:
             gaps.append(moment >= instant(self.ranges[-1].end))
         return reduce(or_, gaps, F.lit(False))
 
-    def overlapping(self, window: DateWindow) -> list[str | int]:
-        """The names of the partitions that can hold a time of the window."""
-        return [part.name for part in self.ranges if part.overlaps(window)]
+    def layout(self, moment: str) -> Layout:
+        """The layout of a table that is partitioned by the time in the column ``moment``."""
+        ranges = [(str(part.name), *map(datetime.isoformat, part.limits)) for part in self.ranges]
+        *earlier, last = (f"CAST(X'{name.encode().hex()}' AS string)" for name, _, _ in ranges)
+        choices = (
+            f"IF({moment} < TIMESTAMP_NTZ '{end}', {name}, NULL)"
+            for name, (_, _, end) in zip(earlier, ranges)
+        )
+        return Layout(partition=f"coalesce({', '.join([*choices, last])})", ranges=ranges)
 
 
 def write_orders(warehouse: Warehouse, orders: DataFrame, scheme: PartitionScheme) -> None:
@@ -100,18 +108,11 @@ def write_orders(warehouse: Warehouse, orders: DataFrame, scheme: PartitionSchem
     routed = orders.withColumn(scheme.column, scheme.partition_of(F.col("created_at")))
     rejected = scheme.rejects(F.col("created_at"))
     warehouse.publish(
-        Replace(PARTITIONED, routed.where(~rejected), [scheme.column]),
+        Replace(PARTITIONED, routed.where(~rejected), scheme.layout("created_at"), arranged=True),
         Replace(REJECTED, routed.where(rejected)),
     )
 
 
-def read_window(warehouse: Warehouse, scheme: PartitionScheme, window: DateWindow) -> DataFrame:
-    """The stored orders of a window, read from only the partitions that overlap it."""
-    orders = warehouse.read(PARTITIONED)
-    candidates = orders.where(F.col(scheme.column).isin(scheme.overlapping(window)))
-    return sales.orders_in_window(candidates, window)
-
-
 def read_with_rejects(warehouse: Warehouse) -> DataFrame:
     """Every order that was written, and whether a partition ``accepted`` it."""
     accepted = warehouse.read(PARTITIONED).withColumn("accepted", F.lit(True))

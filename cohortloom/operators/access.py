@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +40,23 @@ def events_for_customer(events: DataFrame, scope: str | None) -> DataFrame:
     return events.where(F.col("customer_id") == parse_scope(scope)).select(*VISIBLE_COLUMNS)
 
 
-def create_scoped_view(events: DataFrame, name: str = SCOPED_VIEW) -> None:
+def create_scoped_view(spark: SparkSession, event_files: str, name: str = SCOPED_VIEW) -> None:
     """Define a view that shows the events of whichever customer ``set_scope`` last named.
 
-    The scope is a SQL variable, which belongs to one session and starts out unset. A DataFrame
-    keeps the scope it was opened under, so look the view up again after changing it.
+    The view reads the Parquet ``event_files`` itself, so it adds no name for the whole log. The
+    scope is a SQL variable, which belongs to one session and starts out unset. A DataFrame keeps
+    the scope it was opened under, so look the view up again after changing it.
     """
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a plain view name")
-    spark = events.sparkSession
-    spark.sql(f"DECLARE OR REPLACE VARIABLE {_SCOPE_VARIABLE} BIGINT")
-    events.createOrReplaceTempView(f"{name}_source")
+    try:
+        spark.sql(f"DECLARE VARIABLE {_SCOPE_VARIABLE} BIGINT")
+    except AnalysisException as error:
+        if error.getCondition() != "VARIABLE_ALREADY_EXISTS":
+            raise
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
-            SELECT {", ".join(VISIBLE_COLUMNS)} FROM {name}_source
+            SELECT {", ".join(VISIBLE_COLUMNS)} FROM parquet.`{event_files.replace("`", "``")}`
             WHERE customer_id = session.{_SCOPE_VARIABLE}"""
     )
 
@@ -63,10 +67,11 @@ def set_scope(spark: SparkSession, scope: str | None) -> None:
     spark.sql(f"SET VARIABLE {_SCOPE_VARIABLE} = {customer_id}")
 
 
-def reads_by_scope(events: DataFrame, scopes: Sequence[str | None] = CHECKED_SCOPES) -> DataFrame:
+def reads_by_scope(
+    spark: SparkSession, event_files: str, scopes: Sequence[str | None] = CHECKED_SCOPES
+) -> DataFrame:
     """Read the scoped view under each scope in turn; ``read_no`` counts the reads from 1."""
-    spark = events.sparkSession
-    create_scoped_view(events)
+    create_scoped_view(spark, event_files)
     reads = None
     for read_no, scope in enumerate(scopes, start=1):
         set_scope(spark, scope)

@@ -91,7 +91,7 @@ def decide_events(
     checked = campaigns.with_campaign(filled, reading).withColumn(
         "fault", constraints.value_fault(EVENTS, filled.columns)
     )
-    return constraints.with_orphan_flag(checked, EVENTS, stored).select(
+    return constraints.with_orphan_flag(checked, EVENTS, stored, requests).select(
         *filled.columns,
         F.coalesce("fault", _orphan_or_accepted()).alias("outcome"),
         F.expr("IF(fault IS NULL AND NOT is_orphan, campaign, NULL)").alias("campaign"),
@@ -112,7 +112,7 @@ def decide_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:
         _orphan_or_accepted(),
     )
     lines = checkpoint(
-        constraints.with_orphan_flag(flagged, ORDER_ITEMS, stored).select(
+        constraints.with_orphan_flag(flagged, ORDER_ITEMS, stored, requests).select(
             *requests.columns, _rank(fault).alias("rank")
         )
     )
@@ -179,10 +179,10 @@ def decide_records(requests: DataFrame, tables: Sequence[Table], stored: Tables)
 
 def _with_key_and_parent_flags(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
     if table.assigns_ids:
-        rows = rows.withColumn("is_stored", F.lit(False))
+        flagged = rows.withColumn("is_stored", F.lit(False))
     else:
-        rows = constraints.with_stored_flag(rows, table, stored[table])
-    rows = checkpoint(constraints.with_orphan_flag(rows, table, stored))
+        flagged = constraints.with_stored_flag(rows, table, stored[table])
+    rows = checkpoint(constraints.with_orphan_flag(flagged, table, stored, rows))
     for field in table.foreign_keys:
         if field.parent == table.name:
             rows = checkpoint(_adopt_orphans(rows, field))
@@ -204,7 +204,8 @@ def _adopt_orphans(rows: DataFrame, own_table_key: Field) -> DataFrame:
 def _first_eligible(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
     eligible = rows.where("NOT is_stored AND NOT is_orphan").drop("is_stored", "is_orphan")
     if table.assigns_ids:
-        return constraints.assign_ids(eligible, stored[table], ["request_id"])
+        highest = constraints.highest_id(stored[table])
+        return constraints.assign_ids(eligible, highest, ["request_id"])
     first = F.min_by(F.struct(*eligible.columns), "request_id").alias("first")
     return eligible.groupBy(*table.key).agg(first).select("first.*")
 

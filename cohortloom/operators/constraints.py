@@ -31,8 +31,6 @@ ACCEPTED = "accepted"
 # When several outcomes apply, the first of these is reported.
 PRECEDENCE = (MALFORMED, TYPE, NULL, JSON, RANGE, DUPLICATE, ORPHAN, ACCEPTED)
 
-_LARGEST_ID = 2**63 - 1
-
 
 def default_value(field: Field, now: Column) -> Column:
     """What an insert at time ``now`` stores if it leaves the column out; ids come later."""
@@ -59,17 +57,20 @@ def fill_defaults(
     return rows.withColumns(filled)
 
 
-def assign_ids(rows: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add an ``id`` above every id in ``existing`` that rises with ``order_by``. Gaps can occur.
+def highest_id(rows: DataFrame) -> int:
+    """The number above which new ids start: the highest ``id``, and at least 0."""
+    return max(rows.agg(F.max("id")).first()[0] or 0, 0)
+
+
+def assign_ids(
+    rows: DataFrame, highest: int, order_by: Sequence[str], population: DataFrame | None = None
+) -> DataFrame:
+    """Add an ``id`` that counts on from ``highest`` in the order of ``order_by``, without gaps.
 
-    Requests are already numbered, so their numbers are merely shifted, which needs no shuffle.
+    ``population`` is a cheaper stand-in for ``rows`` in the choice of the ranges that are counted.
     """
-    highest = max(existing.agg(F.max("id")).first()[0] or 0, 0)
-    if list(order_by) == ["request_id"]:
-        first, last = rows.agg(F.min("request_id"), F.max("request_id")).fillna(0).first()
-        if highest + 1 + last - first <= _LARGEST_ID:
-            return rows.withColumn("id", F.col("request_id") - first + (highest + 1))
-    return skew.with_row_numbers(rows, "id", order_by).withColumn("id", F.col("id") + highest)
+    numbered = skew.with_row_numbers(rows, "id", order_by, population)
+    return numbered.withColumn("id", F.col("id") + highest)
 
 
 def value_checks(table: Table, columns: Iterable[str]) -> dict[tuple[str, str], Column]:
@@ -102,22 +103,28 @@ def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: F.col(name).try_cast(types[name]) for name in types})
 
 
-def with_stored_flag(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """Add ``is_stored``: whether the row's key is already taken."""
+def with_stored_flag(requests: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """Add ``is_stored``: whether the request's key is already taken."""
     keys = stored.select(*table.key, F.lit(True).alias("is_stored"))
-    return rows.join(keys, list(table.key), "left").fillna(False, ["is_stored"])
+    flagged = skew.join_lookup(requests, keys, table.key, "request_id", "left")
+    return flagged.fillna(False, ["is_stored"])
 
 
-def with_orphan_flag(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Add ``is_orphan``: whether a foreign key that isn't null has no row in ``parents``."""
-    kept = [*rows.columns, "is_orphan"]
+def with_orphan_flag(
+    requests: DataFrame, table: Table, parents: Tables, population: DataFrame
+) -> DataFrame:
+    """Add ``is_orphan``: whether a foreign key that isn't null has no row in ``parents``.
+
+    ``population`` is a cheap stand-in for ``requests`` in the search for hot parents.
+    """
+    kept = [*requests.columns, "is_orphan"]
     unmatched = []
     for field in table.foreign_keys:
         found = f"_parent_{field.name}"
-        ids = parents[TABLES[field.parent]].select(F.col("id").alias(found))
-        rows = rows.join(ids, F.col(field.name) == F.col(found), "left")
+        ids = parents[TABLES[field.parent]].selectExpr(f"id AS {field.name}", f"true AS {found}")
+        requests = skew.join_lookup(requests, ids, [field.name], "request_id", "left", population)
         unmatched.append(F.isnotnull(field.name) & F.isnull(found))
-    return rows.withColumn("is_orphan", reduce(or_, unmatched, F.lit(False))).select(*kept)
+    return requests.withColumn("is_orphan", reduce(or_, unmatched, F.lit(False))).select(*kept)
 
 
 def violation_counts(

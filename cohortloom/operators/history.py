@@ -7,7 +7,7 @@ a customer with billions of events is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.model import CAMPAIGN_HISTORY
@@ -43,19 +43,21 @@ def campaign_history(events: DataFrame) -> DataFrame:
     return periods(campaigns.touches(events), population=events)
 
 
+def open_at(event_id: int | None) -> Column:
+    """Whether a period is current, or was closed only after the event with this id."""
+    return F.col("current") | (F.col("closed_by") > F.lit(event_id))
+
+
 def changed_periods(history: DataFrame, touches: DataFrame) -> DataFrame:
     """The periods that new touches open or alter, to be upserted on ``PERIOD_KEY``.
 
     When ids arrive in order, only each customer's current period is affected. A touch that arrives
     out of order also cuts short the period it falls into, so any order gives the same history.
-    ``history`` may include superseded versions of its periods, which makes it cheaper to read.
+    ``history`` needs only the periods that are ``open_at`` the lowest id among the touches.
     """
     touches = touches.select("id", "customer_id", "happened_at", "campaign")
     first_new = touches.groupBy("customer_id").agg(F.min("id").alias("first_new_id"))
-    lowest_id = touches.agg(F.min("id")).first()[0]
-    # This filter reaches the scan, and skips all closed periods unless ids are out of order.
-    may_change = F.col("current") | (F.col("closed_by") > F.lit(lowest_id))
-    still_open = history.where(may_change).selectExpr(
+    still_open = history.selectExpr(
         "opened_by AS id", "customer_id", "valid_from AS happened_at", "campaign"
     )
     # Of the periods that open before a customer's first new touch, only the last one matters.
@@ -68,8 +70,8 @@ def changed_periods(history: DataFrame, touches: DataFrame) -> DataFrame:
     return periods(touches.unionByName(affected), population=touches.unionByName(still_open))
 
 
-def changed_periods_by_batch(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Like ``changed_periods``, when each batch of events acts as one statement.
+def periods_by_batch(events: DataFrame) -> DataFrame:
+    """Like ``periods``, when each batch of events acts as one statement.
 
     ``events`` has id, batch_id, customer_id, happened_at and campaign. Any event of a customer,
     even one without a campaign, closes all their current periods at the time of their first event
@@ -82,18 +84,13 @@ def changed_periods_by_batch(history: DataFrame, events: DataFrame) -> DataFrame
         statements, closer=skew.next_value("first")
     )
     touches = events.where("campaign IS NOT NULL")
-    opened = skew.join_lookup(touches, closers, ["customer_id", "batch_id"], "id").selectExpr(
-        "customer_id", "campaign", "happened_at AS valid_from", "id AS opened_by", "closer"
-    )
-    earliest = statements.groupBy("customer_id").agg(F.min_by("first", "batch_id").alias("closer"))
-    closed = skew.join_lookup(history.where("current"), earliest, ["customer_id"], "opened_by")
-    return opened.unionByName(closed.select(*opened.columns)).selectExpr(
+    return skew.join_lookup(touches, closers, ["customer_id", "batch_id"], "id").selectExpr(
         "customer_id",
         "campaign",
-        "valid_from",
+        "happened_at AS valid_from",
         "closer.at AS valid_to",
         "closer IS NULL AS current",
-        "opened_by",
+        "id AS opened_by",
         "closer.id AS closed_by",
     )
 

@@ -184,9 +184,10 @@ def missing_parents(records: DataFrame, stored: Tables) -> DataFrame:
         (stored[TABLES[name]].select(F.lit(name).alias("owner"), "id") for name in parents),
         ids.where("column_name = 'id'").select("owner", "id").distinct(),
     )
+    references, key = ids.where("column_name != 'id'"), ["id", "owner"]
+    missing = references.select(*key).distinct().join(known, key, "left_anti")
     return (
-        ids.where("column_name != 'id'")
-        .join(known, ["id", "owner"], "left_anti")
+        skew.join_lookup(references, missing, key, "request_id")
         .selectExpr("request_id", "table_name", "column_name", "id AS missing_id")
         .distinct()
     )

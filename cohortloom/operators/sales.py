@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions import money
-from cohortloom.functions.dates import DateWindow
 from cohortloom.functions.money import MONEY, MONEY_TOTAL, UNROUNDED, amount_or_zero
 from cohortloom.operators import skew
 from cohortloom.rules import WINDOWED, RuleSet
@@ -29,11 +28,6 @@ def paid_orders(orders: DataFrame, rules: RuleSet = WINDOWED) -> DataFrame:
     return orders.where(is_paid(rules)).selectExpr("id AS order_id", "customer_id", "created_at")
 
 
-def orders_in_window(orders: DataFrame, window: DateWindow) -> DataFrame:
-    """The orders of any status that were created on the days of the window."""
-    return orders.where(window.contains(F.col("created_at")))
-
-
 def with_unit_cost(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``cost`` of each row's product; rows of unknown products drop out.
 

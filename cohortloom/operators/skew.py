@@ -50,11 +50,35 @@ def hot_keys(rows: DataFrame, key: Column) -> tuple[dict[object, float], float]:
     )
     total = max((row.size for row in largest), default=0)
     slice_rows = max(least, total / MAX_SLICES)
-    limit = max(slice_rows, total / _shuffle_width(rows.sparkSession))
+    limit = max(slice_rows, total / shuffle_width(rows.sparkSession))
     hot = {row.key: row.size for row in largest if row.size > limit and not row.is_total}
     return hot, slice_rows
 
 
+class Salting:
+    """The hot values of some ``keys`` in a ``population``, found once for any number of joins."""
+
+    def __init__(self, population: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        hot, slice_rows = hot_keys(population, F.xxhash64(*keys))
+        self._hot, self._ways = list(hot), math.ceil(max(hot.values(), default=0) / slice_rows)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Inner or left join to a ``lookup`` with at most one row per key.
+
+        ``spread_by`` names a column that varies within a key, such as the row's id; hashing it
+        gives a retried task the same salt. Null is a key like any other here, and matches nothing.
+        """
+        if not self._hot:
+            return rows.join(lookup, self._keys, how)
+        salts = F.when(F.xxhash64(*self._keys).isin(self._hot), self._ways).otherwise(1)
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [*self._keys, _SALT], how).drop(_SALT)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -63,22 +87,13 @@ def join_lookup(
     how: str = "inner",
     population: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join to a ``lookup`` with at most one row per key, salting the hot keys.
+    """One ``Salting.join``. ``population`` is a cheaper stand-in for ``rows`` in the search.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Use
-    this where ``lookup`` was just aggregated by ``keys``. ``spread_by`` names a column that varies
-    within a key, such as the row's id; hashing it gives a retried task the same salt.
-    ``population`` is a cheaper stand-in for ``rows`` in the search for hot keys.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after it needs the keys together. This works in any plan and any session.
     """
-    key = F.xxhash64(*keys)
-    hot, slice_rows = hot_keys(rows if population is None else population, key)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    ways = math.ceil(max(hot.values()) / slice_rows)
-    salts = F.when(key.isin(list(hot)), ways).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salting = Salting(rows if population is None else population, keys)
+    return salting.join(rows, lookup, spread_by, how)
 
 
 @dataclass(frozen=True)
@@ -187,10 +202,14 @@ class KeyedOrder:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan. The order columns must tell a key's rows apart."""
+        window = Window.partitionBy(self._key).orderBy(*self._order)
+        whole = {name: scan.inside(window) for name, scan in scans.items()}
         if not self._cut_count:
-            window = Window.partitionBy(self._key).orderBy(*self._order)
-            return rows.withColumns({name: scan.inside(window) for name, scan in scans.items()})
+            return rows.withColumns(whole)
+        cold = rows.where(~self._is_hot.eqNullSafe(True)).withColumns(whole)
+        return cold.unionByName(self._scan_slices(rows.where(self._is_hot), scans))
 
+    def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         sliced = checkpoint(self.with_slices(rows))
         window = Window.partitionBy(self._key, SLICE).orderBy(*self._order)
         inside = sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
@@ -234,14 +253,17 @@ def with_consecutive_slices(rows: DataFrame, order: str) -> DataFrame:
     return KeyedOrder(keyed, "_all", [order]).with_slices(keyed).drop("_all")
 
 
-def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+def with_row_numbers(
+    rows: DataFrame, name: str, order: Sequence[str], population: DataFrame | None = None
+) -> DataFrame:
     """Number all rows from 1 in ``order``, without sorting them in one task."""
     keyed = rows.withColumn("_all", F.lit(0))
-    numbered = KeyedOrder(keyed, "_all", order).scan(keyed, **{name: running_sum(F.lit(1))})
+    like = keyed if population is None else population.withColumn("_all", F.lit(0))
+    numbered = KeyedOrder(like, "_all", order).scan(keyed, **{name: running_sum(F.lit(1))})
     return numbered.drop("_all")
 
 
-def _shuffle_width(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
     """How many ways a shuffle spreads. Never under eight, so that a dominant key is always cut."""
     settings = "shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"
     values = (spark.conf.get(f"spark.sql.{name}") or "" for name in settings)

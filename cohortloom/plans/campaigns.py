@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.jobs import ingest
 from cohortloom.jobs.campaigns import build_history, build_reach, build_spells
 from cohortloom.operators import attribution, campaigns, history, journeys, lift, sketches
 from cohortloom.operators.attribution import LOOKBACK_DAYS
+from cohortloom.operators.payload_search import matching_events
 from cohortloom.sources.tables import open_tables
 from cohortloom.sources.warehouse import open_warehouse
 
+PAYLOAD_PATTERNS = (
+    '{"utm_campaign":"Coração Violeta"}',
+    '{"device":"phone","type":"checkout"}',
+    '{"context":{"campaign":"brisa_search"}}',
+    '{"utm_campaign":["flash"]}',
+    '{"utm_campaign":null}',
+    '{"utm_campaign":4417.0}',
+)
+
 
 def event_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's campaign under all three readings, and whether it has a campaign key."""
@@ -38,6 +50,13 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.payload_key_profile(open_tables(spark, data_dir).events)
 
 
+def payload_search(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = PAYLOAD_PATTERNS
+) -> DataFrame:
+    """The events whose payloads contain each of some JSON patterns."""
+    return matching_events(open_tables(spark, data_dir).events, patterns)
+
+
 def first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with the campaign of their earliest tagged event."""
     tables = open_tables(spark, data_dir)

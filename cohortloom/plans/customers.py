@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators import access, cohorts, predictions, rfm, sales, sketches
+from cohortloom.model import EVENTS
+from cohortloom.operators import access, cohorts, predictions, rfm, sales, sketches, visits
 from cohortloom.rules import FIRST_DAY, LAST_DAY, WINDOWED
-from cohortloom.sources.tables import open_tables
+from cohortloom.sources.tables import file_pattern, open_tables
 
 CUTOFF = date(2026, 1, 1)
 
@@ -65,13 +66,24 @@ def heavy_event_customers_approx(
     return sketches.heavy_customers(open_tables(spark, data_dir).events, share)
 
 
-def events_for_customer(
-    spark: SparkSession, data_dir: str, scope: str | None = access.GUEST_SCOPE
-) -> DataFrame:
-    """The events that a reader limited to one customer may see."""
+def customer_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's visits, with the campaign that they began with and the sales they led to."""
+    tables = open_tables(spark, data_dir)
+    return visits.with_sales(
+        visits.visits(tables.events, gap_minutes), sales.sales(tables), gap_minutes
+    )
+
+
+def events_for_customer(spark: SparkSession, data_dir: str, scope: str | None = None) -> DataFrame:
+    """The events that a reader limited to one customer may see. A missing scope is an error."""
     return access.events_for_customer(open_tables(spark, data_dir).events, scope)
 
 
+def guest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the shared guest account, as a reader limited to it sees them."""
+    return events_for_customer(spark, data_dir, access.GUEST_SCOPE)
+
+
 def session_scoped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the session-scoped view shows as its customer is set, changed and cleared."""
-    return access.reads_by_scope(open_tables(spark, data_dir).events)
+    return access.reads_by_scope(spark, file_pattern(spark, data_dir, EVENTS))

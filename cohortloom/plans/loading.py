@@ -8,9 +8,9 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.jobs import clustering, ingest, loads, order_lines, partitioning
+from cohortloom.jobs import clustering, daily_update, ingest, loads, order_lines, partitioning
 from cohortloom.jobs import full_run as whole_run
-from cohortloom.jobs.partitioning import PartitionScheme, TimeRange
+from cohortloom.jobs.partitioning import ORDER_BOUNDARIES, PartitionScheme, TimeRange
 from cohortloom.model import CUSTOMERS, PERSONS, PROJECTS, TABLES
 from cohortloom.operators import admission, constraints
 from cohortloom.sources.tables import open_tables
@@ -18,13 +18,6 @@ from cohortloom.sources.warehouse import open_warehouse
 
 ORDER_RANGES = MappingProxyType({"2025q1": (datetime(2025, 1, 1), datetime(2025, 4, 1))})
 ORDER_YEAR_BOUNDS = MappingProxyType({"p2025": 2026})
-ORDER_BOUNDARIES = (
-    datetime(2025, 1, 1),
-    datetime(2025, 4, 1),
-    datetime(2025, 7, 1),
-    datetime(2025, 10, 1),
-    datetime(2026, 1, 1),
-)
 
 
 def full_run(
@@ -38,6 +31,13 @@ def full_run(
     return whole_run.run(open_warehouse(spark, output_dir), source, rule_set)
 
 
+def warehouse_daily_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply all three inboxes to one warehouse, refresh its snapshot and sum up each customer."""
+    return daily_update.run(open_warehouse(spark, output_dir), open_tables(spark, data_dir))
+
+
 def append_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = CUSTOMERS.name
 ) -> DataFrame:
@@ -51,7 +51,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each waiting event request gets if it is accepted."""
     tables = open_tables(spark, data_dir)
     requests = admission.once_each(tables.inbox_events.select("request_id"))
-    return constraints.assign_ids(requests, tables.events, ["request_id"])
+    return constraints.assign_ids(requests, constraints.highest_id(tables.events), ["request_id"])
 
 
 def retail_model_load(

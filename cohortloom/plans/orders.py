@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.dates import DateWindow, month_start
-from cohortloom.operators import cohorts, sales
+from cohortloom.operators import baskets, cohorts, sales
 from cohortloom.rules import FIRST_DAY, LAST_DAY, WINDOWED
-from cohortloom.sources.tables import open_tables
+from cohortloom.sources.tables import open_orders_of, open_tables
 
 
 def paid_orders_in_window(
@@ -18,7 +18,7 @@ def paid_orders_in_window(
     """The paid orders from the first day through the whole of the last."""
     window = DateWindow(first_day, last_day)
     return (
-        sales.paid_orders(sales.orders_in_window(open_tables(spark, data_dir).orders, window))
+        sales.paid_orders(open_orders_of(spark, data_dir, window))
         .withColumnRenamed("order_id", "id")
         .withColumn("order_month", month_start("created_at"))
     )
@@ -63,3 +63,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_margin_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The products that earn the most margin in each quarter."""
     return sales.product_margin_leaders(open_tables(spark, data_dir), top)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Each product's most frequent partners in paid orders, and how far they exceed chance."""
+    return baskets.top_partners(baskets.baskets(open_tables(spark, data_dir)), count)

@@ -1,4 +1,4 @@
 SELECT DISTINCT request_id,
-       request_id - min(request_id) OVER () + 1
+       dense_rank() OVER (ORDER BY request_id)
            + (SELECT greatest(max(id), 0) FROM shop_events) AS id
 FROM inbox_events

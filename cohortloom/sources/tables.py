@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom import model
+from cohortloom.functions.dates import DateWindow
 from cohortloom.model import Table
 from cohortloom.sources.files import Folder
 from cohortloom.sources.warehouse import Warehouse
@@ -103,3 +106,29 @@ class Tables:
 def open_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
     """The tables in a folder, be it a warehouse or a plain folder of ``<table>.parquet``."""
     return Tables.in_warehouse(Warehouse(spark, folder), Tables.in_folder(spark, folder, verify))
+
+
+def read_window(warehouse: Warehouse, table: str, window: DateWindow) -> DataFrame:
+    """The stored orders of a window, from only the partitions whose stored range overlaps it."""
+    ranges = warehouse.layout(table).ranges
+    overlapping = [
+        name for name, *limits in ranges if window.overlaps(*map(datetime.fromisoformat, limits))
+    ]
+    candidates = warehouse.read(table, overlapping if ranges else None)
+    return candidates.where(window.contains(F.col("created_at")))
+
+
+def open_orders_of(spark: SparkSession, folder: str, window: DateWindow) -> DataFrame:
+    """The orders of a window in a warehouse or a plain folder, reading no more than need be."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.has(model.ORDERS.name):
+        return read_window(warehouse, model.ORDERS.name, window)
+    return read_table(spark, folder, model.ORDERS).where(window.contains(F.col("created_at")))
+
+
+def file_pattern(spark: SparkSession, folder: str, table: Table) -> str:
+    """Where the files of a table are, in a warehouse or a plain folder."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.has(table.name):
+        return warehouse.file_pattern(table.name)
+    return f"{folder}/{table.name}.parquet"

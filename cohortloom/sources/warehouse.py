@@ -1,82 +1,141 @@
 """A folder of Parquet tables whose changes become visible all at once.
 
 Spark writes every change to a new subfolder. A small numbered JSON file then lists the subfolders
-that make up each table, and readers follow the newest such file. Nothing is overwritten or
-deleted, so a job that stops half way leaves no trace in any table, and a DataFrame keeps showing
-the contents it was opened on. One job writes to a warehouse at a time.
+that make up each partition of each table, and readers follow the newest such file. Nothing is
+overwritten or deleted, so a job that stops half way leaves no trace in any table, and a DataFrame
+keeps showing the contents it was opened on. One job writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.sources import scratch
 from cohortloom.sources.files import Folder
 
-# Every this many upserts are merged into one folder, every this many of those again, and so on.
-# A table thus has few folders, and a row is rewritten only a few times.
-PATCHES_PER_MERGE = 8
+# A partition that appends have spread over more folders than this is written anew.
+MAX_FOLDERS = 24
 
 _VERSIONS = "_versions"
 _DRAFTS = "_drafts"
 _DATA = "tables"
-_PATCH_VERSION = "_patch_version"
+_WRITE, _PARTITION = "_write", "_partition"
 
 
 class ConcurrentWrite(RuntimeError):
     """Another job published to the warehouse first; nothing of this one became visible."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is laid out. It is stored with the table and holds for all later changes.
+
+    Attributes:
+        partition: SQL for the name of a row's partition.
+        order: Columns by which the files of each write are sorted, without overlapping.
+        sequence: SQL for a number whose highest value is kept, so that nobody scans for it.
+        ranges: What each partition covers, for readers that choose among them.
+    """
+
+    partition: str = ""
+    order: Sequence[str] = ()
+    sequence: str = ""
+    ranges: Sequence[Sequence[str]] = ()
+
+    @property
+    def partition_name(self) -> Column:
+        return F.expr(f"coalesce(nullif(CAST({self.partition} AS string), ''), 'none')")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows``, which have their partition if there are any, out to the writing tasks."""
+        keys = [*[_PARTITION] * bool(self.partition), *self.order]
+        if self.order:
+            return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return rows.hint("rebalance", *keys) if keys else rows
+
+
+PLAIN = Layout()
+
+
+def id_ranges(column: str) -> str:
+    """SQL for partitions of about four million consecutive ids, which wrap around after 1,024."""
+    return f"pmod(shiftright({column}, 22), 1024)"
+
+
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole contents of a table."""
+    """Make ``rows`` the whole contents of a table. If ``arranged``, they need no shuffle."""
 
     table: str
     rows: DataFrame
-    partition_by: Sequence[str] = ()
+    layout: Layout = PLAIN
+    arranged: bool = False
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows``, whose keys the table doesn't hold yet."""
+    """Add ``rows``, whose keys the table doesn't hold yet. A new table gets ``layout``."""
 
     table: str
     rows: DataFrame
+    layout: Layout = PLAIN
+    arranged: bool = False
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add ``rows``, one per ``key``, in place of the stored rows with the same key."""
+    """Add ``rows``, one per ``key``, in place of the stored rows with the same key.
+
+    Only the partitions ``within`` are searched for those and written anew. By default they are the
+    partitions of ``rows``, which is right wherever the key decides the partition.
+    """
 
     table: str
     rows: DataFrame
     key: Sequence[str]
+    within: Collection[str] | None = None
+    layout: Layout = PLAIN
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Drop:
+    """Forget a table if there is one. Its files stay."""
+
+    table: str
+
+
+Change = Replace | Append | Upsert | Drop
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """The folders of one table. Rows in ``patches`` supersede those in ``parts`` by ``key``."""
+    """The folders of one table by partition. A table without partitions has one named ''."""
 
     schema: str
-    parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    upserts: int = 0
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    layout: Layout = PLAIN
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    highest: int = 0
+
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        chosen = self.folders if partitions is None else set(partitions)
+        return sorted(folder for name in chosen for folder in self.folders.get(name, ()))
+
+    def without(self, partitions: Collection[str]) -> _Contents:
+        kept = {name: self.folders[name] for name in self.folders.keys() - partitions}
+        return replace(self, folders=kept)
 
 
 @dataclass(frozen=True)
@@ -103,40 +162,47 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self._version.tables
 
-    def read(
-        self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The rows of a table.
-
-        ``narrow`` picks rows by their key. It runs before upserts are merged in, so that a lookup
-        of a few keys shuffles only those.
-        """
-        contents = self._contents(table)
-        rows = narrow(self._parts(contents))
-        if not contents.patches:
-            return rows
-        patches = narrow(self._patches(contents))
-        same_key = [rows[column].eqNullSafe(patches[column]) for column in contents.key]
-        kept = rows.join(patches, same_key, "left_anti")
-        if len(contents.patches) > 1:
-            patches = _newest_per_key(patches, contents.key)
-        return kept.unionByName(patches.drop(_PATCH_VERSION))
-
-    def read_unmerged(self, table: str) -> DataFrame:
-        """The table's rows and, among them, some that upserts have superseded. A plain scan."""
-        contents = self._contents(table)
-        rows = self._parts(contents)
-        if not contents.patches:
-            return rows
-        return rows.unionByName(self._patches(contents).drop(_PATCH_VERSION))
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of only some of its partitions. Always a plain scan."""
+        return self._scan(table, self._contents(table), partitions)
+
+    def partitions(self, table: str) -> list[str]:
+        """The names of the partitions that have rows."""
+        return sorted(self._contents(table).folders)
+
+    def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
+        """The stored partitions that ``rows`` belong in. They need the columns that decide it."""
+        return _partitions_of(self._contents(table), rows)
+
+    def read_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """The ``partitions_of`` some rows: all that a lookup of their keys has to read."""
+        return self.read(table, self.partitions_of(table, rows))
+
+    def layout(self, table: str) -> Layout:
+        return self._contents(table).layout
+
+    def highest(self, table: str) -> int:
+        """The highest value that the ``sequence`` of the table's layout has had, at least 0."""
+        return self._contents(table).highest
+
+    def file_pattern(self, table: str) -> str:
+        """A glob pattern for the table's present folders."""
+        names = (re.sub(r"[,}]", r"\\\g<0>", name) for name in self._contents(table).folders_of())
+        return self.folder.child(f"{_DATA}/{table}/{{{','.join(names)}}}")
 
     def progress(self, job: str) -> int:
         """The number that ``job`` last published along with its changes, -1 before the first."""
         return self._version.progress.get(job, -1)
 
-    def create_missing(self, schemas: Mapping[str, str]) -> None:
+    def create_missing(
+        self, schemas: Mapping[str, str], layouts: Mapping[str, Layout] | None = None
+    ) -> None:
         """Create an empty table for each name and schema, unless the name is taken."""
-        missing = {name: _Contents(ddl) for name, ddl in schemas.items() if not self.has(name)}
+        missing = {
+            name: _Contents(schema, (layouts or {}).get(name, PLAIN))
+            for name, schema in schemas.items()
+            if not self.has(name)
+        }
         if missing:
             self._commit(missing, {})
 
@@ -155,46 +221,64 @@ class Warehouse:
         self._commit({name: write.result() for name, write in writes.items()}, progress or {})
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many appends or upserts have scattered over many folders."""
-        self.publish(Replace(table, self.read(table), self._contents(table).partition_by))
+        """Write anew the partitions that appends have spread over several folders."""
+        self._commit({table: self._gathered(table, self._contents(table), most_folders=1)}, {})
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and stopped jobs. They can go once no job or reader is active."""
-        tables = self._version.tables.values()
-        used = {name for contents in tables for name in (*contents.parts, *contents.patches)}
-        written = {
-            f"{_DATA}/{table}/{part}"
-            for table in self.folder.names(_DATA)
-            for part in self.folder.names(f"{_DATA}/{table}")
-        }
-        return [self.folder.child(name) for name in sorted(written - used)]
-
-    def _write(self, change: Change, base: _Version) -> _Contents:
-        number = base.number + 1
-        name = f"{_DATA}/{change.table}/{number:08d}-{uuid.uuid4().hex}"
-        old = base.tables.get(change.table)
-        if isinstance(change, Replace):
-            old = _Contents(_ddl(change.rows), partition_by=change.partition_by)
-        elif old is None:
-            old = _Contents(_ddl(change.rows))
+        unused = []
+        for table in self.folder.names(_DATA):
+            root = f"{_DATA}/{table}"
+            used = set(self._contents(table).folders_of() if self.has(table) else ())
+            for write in set(self.folder.names(root)) - used:
+                inside = {f"{write}/{name}" for name in self._partition_folders(f"{root}/{write}")}
+                spare = inside - used if inside & used else [write]
+                unused += [f"{root}/{name}" for name in spare]
+        return sorted(map(self.folder.child, unused))
+
+    def _write(self, change: Change, base: _Version) -> _Contents | None:
+        if isinstance(change, Drop):
+            return None
+        table, old = change.table, base.tables.get(change.table)
+        if old is None or isinstance(change, Replace):
+            old = _Contents(_ddl(change.rows), change.layout)
         rows = change.rows.selectExpr(*_casts(old.schema, "`{}`"))
-
-        if isinstance(change, Upsert) and old.parts:
-            patch = rows.withColumn(_PATCH_VERSION, F.lit(number))
-            return self._write_patch(patch, name, replace(old, key=change.key))
-        rows.write.partitionBy(*old.partition_by).parquet(self.folder.child(name))
-        return replace(old, parts=(*old.parts, name))
-
-    def _write_patch(self, patch: DataFrame, name: str, old: _Contents) -> _Contents:
-        # The patches behave like the digits of the upsert count: each carry merges a digit's worth.
-        kept, count = len(old.patches), old.upserts + 1
-        while count % PATCHES_PER_MERGE == 0:
-            kept, count = kept - (PATCHES_PER_MERGE - 1), count // PATCHES_PER_MERGE
-        if old.patches[kept:]:
-            recent = self._patches(replace(old, patches=old.patches[kept:]))
-            patch = _newest_per_key(recent.unionByName(patch), old.key)
-        patch.write.parquet(self.folder.child(name))
-        return replace(old, patches=(*old.patches[:kept], name), upserts=old.upserts + 1)
+        arranged = not isinstance(change, Upsert) and change.arranged
+        if isinstance(change, Upsert) and old.folders_of(change.within):
+            rows = scratch.checkpoint(rows)
+            within = _partitions_of(old, rows) if change.within is None else change.within
+            stored = self._scan(table, old, within)
+            same_key = [stored[column].eqNullSafe(rows[column]) for column in change.key]
+            rows, old = stored.join(rows, same_key, "left_anti").union(rows), old.without(within)
+        return self._gathered(table, self._added(table, old, rows, arranged), MAX_FOLDERS)
+
+    def _added(
+        self, table: str, old: _Contents, rows: DataFrame, arranged: bool = False
+    ) -> _Contents:
+        layout, write = old.layout, f"{_WRITE}={uuid.uuid4().hex}"
+        name = f"{_DATA}/{table}/{write}"
+        by = {_PARTITION: layout.partition_name} if layout.partition else {}
+        rows = rows.withColumns(by) if arranged else layout.arrange(rows.withColumns(by))
+        rows.write.partitionBy(*by).parquet(self.folder.child(name))
+
+        new = {} if by else {"": [write]}
+        for folder in self._partition_folders(name) if by else ():
+            new[unquote(folder.partition("=")[2])] = [f"{write}/{folder}"]
+        highest = old.highest
+        if layout.sequence and new:
+            written = self._scan(table, replace(old, folders=new))
+            highest = max(highest, written.agg(F.expr(f"max({layout.sequence})")).first()[0] or 0)
+        grown = {part: [*old.folders.get(part, ()), *folders] for part, folders in new.items()}
+        return replace(old, folders={**old.folders, **grown}, highest=highest)
+
+    def _gathered(self, table: str, contents: _Contents, most_folders: int) -> _Contents:
+        spread = [name for name, folders in contents.folders.items() if len(folders) > most_folders]
+        if not spread:
+            return contents
+        return self._added(table, contents.without(spread), self._scan(table, contents, spread))
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [name for name in self.folder.names(write) if name.startswith(f"{_PARTITION}=")]
 
     def _contents(self, table: str) -> _Contents:
         tables = self._version.tables
@@ -202,20 +286,20 @@ class Warehouse:
             raise LookupError(f"{self.folder.path} has no table {table}")
         return tables[table]
 
-    def _parts(self, contents: _Contents) -> DataFrame:
-        if not contents.parts:
-            return self.spark.range(1).selectExpr(*_casts(contents.schema, "NULL")).limit(0)
-        if not contents.partition_by:
-            return self._scan(contents.schema, contents.parts)
-        # Spark discovers partitions under one root at a time, and lists their columns last.
-        scans = (self._scan(contents.schema, [part]) for part in contents.parts)
-        return reduce(DataFrame.union, scans).select(*StructType.fromDDL(contents.schema).names)
-
-    def _patches(self, contents: _Contents) -> DataFrame:
-        return self._scan(f"{contents.schema}, {_PATCH_VERSION} int", contents.patches)
-
-    def _scan(self, schema: str, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
+    def _scan(
+        self, table: str, contents: _Contents, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        root = self.folder.child(f"{_DATA}/{table}")
+        paths = [f"{root}/{folder}" for folder in contents.folders_of(partitions)]
+        if not paths:
+            return empty_table(self.spark, contents.schema)
+        if not contents.layout.partition:
+            return self.spark.read.schema(contents.schema).parquet(*paths)
+        reader = self.spark.read.schema(f"{contents.schema}, {_WRITE} string, {_PARTITION} string")
+        rows = reader.option("basePath", root).parquet(*paths)
+        if partitions is not None:
+            rows = rows.where(F.col(_PARTITION).isin(list(partitions)))
+        return rows.drop(_WRITE, _PARTITION)
 
     @cached_property
     def _version(self) -> _Version:
@@ -223,12 +307,18 @@ class Warehouse:
         if newest is None:
             return _Version()
         stored = json.loads(self.folder.read_text(f"{_VERSIONS}/{newest}"))
-        tables = {name: _Contents(**contents) for name, contents in stored["tables"].items()}
+        tables = {
+            name: _Contents(**{**contents, "layout": Layout(**contents["layout"])})
+            for name, contents in stored["tables"].items()
+        }
         return _Version(stored["number"], tables, stored["progress"])
 
-    def _commit(self, tables: Mapping[str, _Contents], progress: Mapping[str, int]) -> None:
+    def _commit(self, changed: Mapping[str, _Contents | None], progress: Mapping[str, int]) -> None:
         old = self._version
-        new = _Version(old.number + 1, {**old.tables, **tables}, {**old.progress, **progress})
+        tables = {
+            name: contents for name, contents in {**old.tables, **changed}.items() if contents
+        }
+        new = _Version(old.number + 1, tables, {**old.progress, **progress})
         draft = f"{_DRAFTS}/{uuid.uuid4().hex}.json"
         self.folder.create_text(draft, json.dumps(asdict(new), indent=1))
         if not self.folder.rename_if_free(draft, f"{_VERSIONS}/{new.number:08d}.json"):
@@ -244,6 +334,11 @@ def open_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
     return Warehouse(spark, path)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
+    return spark.range(1).selectExpr(*_casts(schema, "NULL")).limit(0)
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {type_name}" for name, type_name in rows.dtypes)
 
@@ -256,7 +351,8 @@ def _casts(schema: str, source: str) -> list[str]:
     ]
 
 
-def _newest_per_key(patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = F.struct(*(column for column in patches.columns if column not in key))
-    newest = patches.groupBy(*key).agg(F.max_by(values, _PATCH_VERSION).alias("newest"))
-    return newest.select(*key, "newest.*")
+def _partitions_of(contents: _Contents, rows: DataFrame) -> list[str]:
+    if len(contents.folders) <= 1:
+        return list(contents.folders)
+    names = rows.select(contents.layout.partition_name).distinct().collect()
+    return [name for (name,) in names if name in contents.folders]

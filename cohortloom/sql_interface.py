@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from cohortloom.model import CUSTOMERS, EVENTS, ORDER_ITEMS, ORDERS, PERSONS, PRODUCTS, TABLES
 from cohortloom.operators import access, attribution, cohorts, profiles, referrals
 from cohortloom.rules import WINDOWED
-from cohortloom.sources.tables import Tables, open_tables
+from cohortloom.sources.tables import Tables, file_pattern, open_tables
 from cohortloom.sources.warehouse import Warehouse
 
 _REPORT_TABLES = {table.name for table in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, EVENTS)}
@@ -94,7 +94,7 @@ def register(spark: SparkSession, data_dir: str) -> None:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     if EVENTS.name in views:
-        access.create_scoped_view(tables.events)
+        access.create_scoped_view(spark, file_pattern(spark, data_dir, EVENTS))
     if _REPORT_TABLES <= views.keys():
         create_report_function(tables)
 

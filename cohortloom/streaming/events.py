@@ -1,7 +1,7 @@
 """Streams of events. None has a watermark, because an event counts however late it arrives.
 
 First touches are one small row per customer and live in Spark's state store. State that grows with
-the events lives in warehouse tables, which a batch looks things up in but never rewrites.
+the events lives in warehouse tables, of which a batch reads and writes only its own partitions.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.jobs.campaigns import StoredHistory
+from cohortloom.jobs.campaigns import HISTORY_LAYOUT, StoredHistory
 from cohortloom.model import INBOX_EVENTS
 from cohortloom.operators import admission, attribution, campaigns, history
 from cohortloom.operators.admission import IS_ACCEPTED, IS_REJECTED
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.warehouse import Append, Change, Upsert, Warehouse
+from cohortloom.sources.warehouse import Append, Change, Layout, Upsert, Warehouse, id_ranges
 from cohortloom.streaming.runner import StreamJob
 
 EVENT_LOG = "streamed_events"
@@ -39,7 +39,10 @@ def event_ingest(
         return warehouse.read(EVENT_LOG).unionByName(warehouse.read(QUARANTINE))
 
     def decide_new(batch: DataFrame) -> DataFrame:
-        return admission.decide_events(admission.undecided(batch, written()), open_stored())
+        # A redelivered request is equal in every column, so it lies under the same day.
+        accepted, rejected = (warehouse.read_near(name, batch) for name in (EVENT_LOG, QUARANTINE))
+        new = admission.undecided(batch, accepted.unionByName(rejected))
+        return admission.decide_events(new, open_stored())
 
     schema = f"{INBOX_EVENTS.schema}, outcome string, campaign string"
     return StreamJob(
@@ -47,6 +50,7 @@ def event_ingest(
         warehouse=warehouse,
         rows=requests,
         schemas={EVENT_LOG: schema, QUARANTINE: schema},
+        layouts=dict.fromkeys([EVENT_LOG, QUARANTINE], Layout("CAST(received_at AS date)")),
         prepare=decide_new,
         changes=lambda decided: [
             Append(EVENT_LOG, decided.where(IS_ACCEPTED)),
@@ -66,6 +70,7 @@ def campaign_history(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         warehouse=warehouse,
         rows=campaigns.touches(events),
         schemas={HISTORY: history.PERIOD_SCHEMA},
+        layouts={HISTORY: HISTORY_LAYOUT},
         changes=lambda touches: [stored.updated_with(touches)],
         result=stored.read,
     )
@@ -80,6 +85,7 @@ def first_touch(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         rows=touches,
         output_mode="update",
         schemas={FIRST_TOUCHES: touches.schema.toDDL()},
+        layouts={FIRST_TOUCHES: Layout(id_ranges("customer_id"))},
         prepare=None,
         changes=lambda changed: [Upsert(FIRST_TOUCHES, changed, ["customer_id"])],
         result=lambda: warehouse.read(FIRST_TOUCHES),
@@ -89,11 +95,15 @@ def first_touch(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the events and exact distinct customers of each day and campaign."""
     group = ["event_day", "campaign"]
+    by_month = Layout("trunc(event_day, 'month')")
 
     def changes(visits: DataFrame) -> list[Change]:
-        batch_days = F.col("event_day").isin(visits.agg(F.collect_set("event_day")).first()[0])
+        days, months = visits.agg(
+            F.collect_set("event_day"), F.collect_set(by_month.partition_name)
+        ).first()
+        batch_days = F.expr(f"event_day IN ({', '.join(f"DATE '{day}'" for day in days)})")
         known = (
-            warehouse.read(DAILY_VISITORS)
+            warehouse.read(DAILY_VISITORS, months)
             .where(batch_days)
             .join(visits, ["event_day", "customer_id"], "left_semi")
         )
@@ -103,14 +113,15 @@ def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJo
             newcomers.selectExpr(*group, "0L", "1L")
         )
         totals = (
-            warehouse.read(DAILY_ACTIVITY, lambda counts: counts.where(batch_days))
+            warehouse.read(DAILY_ACTIVITY, months)
+            .where(batch_days)
             .unionByName(additions)
             .groupBy(*group)
             .agg(F.sum("event_count").alias("event_count"), F.sum("customers").alias("customers"))
         )
         return [
-            Append(DAILY_VISITORS, newcomers.drop("count").sortWithinPartitions("event_day")),
-            Upsert(DAILY_ACTIVITY, totals, group),
+            Append(DAILY_VISITORS, newcomers.drop("count")),
+            Upsert(DAILY_ACTIVITY, totals, group, within=months),
         ]
 
     return StreamJob(
@@ -123,6 +134,7 @@ def campaign_daily_activity(warehouse: Warehouse, events: DataFrame) -> StreamJo
             DAILY_VISITORS: "event_day date, campaign string, customer_id bigint",
             DAILY_ACTIVITY: "event_day date, campaign string, event_count bigint, customers bigint",
         },
+        layouts=dict.fromkeys([DAILY_VISITORS, DAILY_ACTIVITY], by_month),
         prepare=lambda batch: batch.groupBy(*group, "customer_id").count(),
         changes=changes,
         result=lambda: warehouse.read(DAILY_ACTIVITY),

@@ -10,7 +10,15 @@ from cohortloom.model import PAYMENTS
 from cohortloom.operators import cohorts, sales
 from cohortloom.rules import WINDOWED
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from cohortloom.sources.warehouse import (
+    Append,
+    Change,
+    Layout,
+    Replace,
+    Upsert,
+    Warehouse,
+    id_ranges,
+)
 from cohortloom.streaming.runner import StreamJob
 
 BUYER_TOTALS = "buyer_totals"
@@ -20,6 +28,7 @@ SEEN_ORDERS = "seen_orders"
 WAITING_PAYMENTS = "waiting_payments"
 MATCHES = "order_payments"
 
+_BY_CUSTOMER, _BY_ORDER = Layout(id_ranges("customer_id")), Layout(id_ranges("order_id"))
 _TOTALS_SCHEMA = f"""
     customer_id bigint, first_order_at timestamp_ntz, first_sale_at timestamp_ntz,
     last_sale_at timestamp_ntz, orders bigint, revenue {MONEY_TOTAL}, margin {MONEY_TOTAL}"""
@@ -40,6 +49,7 @@ def customer_rfm(warehouse: Warehouse, orders: DataFrame, fixed: Tables) -> Stre
         warehouse=warehouse,
         rows=orders.where(sales.is_paid()),
         schemas={BUYER_TOTALS: _TOTALS_SCHEMA},
+        layouts={BUYER_TOTALS: _BY_CUSTOMER},
         prepare=lambda batch: _gains(batch, fixed).where("orders > 0"),
         changes=changes,
         result=lambda: warehouse.read(BUYER_TOTALS).selectExpr(
@@ -88,6 +98,7 @@ def cohort_revenue(warehouse: Warehouse, orders: DataFrame, fixed: Tables) -> St
         warehouse=warehouse,
         rows=orders,
         schemas={CUSTOMER_TOTALS: _TOTALS_SCHEMA, COHORT_REVENUE: _OVERVIEW_SCHEMA},
+        layouts={CUSTOMER_TOTALS: _BY_CUSTOMER},
         prepare=lambda batch: _gains(batch, fixed),
         changes=changes,
         result=lambda: warehouse.read(COHORT_REVENUE),
@@ -113,8 +124,8 @@ def order_payment_match(warehouse: Warehouse, orders: DataFrame, payments: DataF
         open_payments = new_payments.unionByName(warehouse.read(WAITING_PAYMENTS))
         # A waiting payment has already missed the stored orders, so only new ones look there.
         paid_ids = new_payments.select("order_id").distinct()
-        earlier_orders = warehouse.read(SEEN_ORDERS).join(paid_ids, "order_id", "left_semi")
-        candidates = new_orders.unionByName(earlier_orders)
+        nearby = warehouse.read_near(SEEN_ORDERS, new_payments)
+        candidates = new_orders.unionByName(nearby.join(paid_ids, "order_id", "left_semi"))
         return [
             Append(SEEN_ORDERS, new_orders),
             Append(MATCHES, matched(open_payments, candidates)),
@@ -132,6 +143,7 @@ def order_payment_match(warehouse: Warehouse, orders: DataFrame, payments: DataF
             WAITING_PAYMENTS: PAYMENTS.schema,
             MATCHES: matched(payments, orders).schema.toDDL(),
         },
+        layouts=dict.fromkeys([SEEN_ORDERS, MATCHES], _BY_ORDER),
         changes=changes,
         result=lambda: warehouse.read(MATCHES),
     )
@@ -155,7 +167,7 @@ def _totals_before_and_after(
     warehouse: Warehouse, table: str, gains: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The totals of the customers in ``gains``, as stored and with the gains added."""
-    old = warehouse.read(table, lambda rows: rows.join(gains, "customer_id", "left_semi"))
+    old = warehouse.read_near(table, gains).join(gains, "customer_id", "left_semi")
     new = (
         old.unionByName(gains)
         .groupBy("customer_id")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators import referrals
 from cohortloom.sources.scratch import checkpoint
-from cohortloom.sources.warehouse import Append, Change, Upsert, Warehouse
+from cohortloom.sources.warehouse import Append, Change, Layout, Upsert, Warehouse, id_ranges
 from cohortloom.streaming.runner import StreamJob
 
 SIGN_UPS = "referral_sign_ups"
@@ -26,22 +29,32 @@ def referral_influence(
     depths = [f"depth_{depth}" for depth in range(1, max_depth + 1)]
 
     def stored_counts(roots: DataFrame) -> DataFrame:
-        return warehouse.read(COUNTS, lambda counts: counts.join(roots, "root_id", "left_semi"))
+        return warehouse.read_near(COUNTS, roots).join(roots, "root_id", "left_semi")
+
+    def passed_upwards(level: DataFrame, arrivals: DataFrame) -> Iterator[DataFrame]:
+        """The sums at each step up, each from only the stored sign-ups near the step before."""
+        for step in range(max_depth):
+            if step:
+                nearby = warehouse.read_near(SIGN_UPS, level.withColumnRenamed("root_id", "id"))
+                level = level.join(nearby.unionByName(arrivals), F.expr("root_id = id")).selectExpr(
+                    "referrer_id AS root_id", "depth + 1 AS depth", "referred"
+                )
+            level = checkpoint(
+                level.where(f"root_id IS NOT NULL AND referred > 0 AND depth <= {max_depth}")
+                .groupBy("root_id", "depth")
+                .agg(F.sum("referred").alias("referred"))
+            )
+            yield level
 
     def changes(arrivals: DataFrame) -> list[Change]:
         new_roots = arrivals.withColumnRenamed("id", "root_id")
         waiting = new_roots.join(stored_counts(new_roots), "root_id").select(
             "referrer_id", F.posexplode(F.array(*depths)).alias("position", "referred")
         )
-        handed = (
-            arrivals.selectExpr("referrer_id AS root_id", "1 AS depth", "1L AS referred")
-            .union(waiting.selectExpr("referrer_id", "position + 2", "referred"))
-            .where("root_id IS NOT NULL AND referred > 0")
-        )
-        graph = arrivals.unionByName(warehouse.read(SIGN_UPS))
-        gains = checkpoint(
-            referrals.pass_upwards(handed, graph, max_depth - 1)
-            .where(F.col("depth") <= max_depth)
+        themselves = arrivals.selectExpr("referrer_id AS root_id", "1 AS depth", "1L AS referred")
+        handed = themselves.union(waiting.selectExpr("referrer_id", "position + 2", "referred"))
+        gains = (
+            reduce(DataFrame.unionByName, passed_upwards(handed, arrivals))
             .selectExpr(
                 "root_id",
                 "false AS arrived",
@@ -76,6 +89,7 @@ def referral_influence(
             SIGN_UPS: "id bigint, referrer_id bigint",
             COUNTS: f"root_id bigint, arrived boolean, {depth_columns}",
         },
+        layouts={SIGN_UPS: Layout(id_ranges("id")), COUNTS: Layout(id_ranges("root_id"))},
         changes=changes,
         result=result,
     )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortloom.sources.warehouse import Change, Warehouse
+from cohortloom.sources.warehouse import Change, Layout, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class StreamJob:
         schemas: The tables to create if they are missing.
         changes: Given a micro-batch, the changes to publish.
         result: Reads the job's result from the warehouse.
+        layouts: The partitions of those tables, so that a batch touches only its own.
         output_mode: ``update`` if ``rows`` is a streaming aggregate.
         prepare: Reduces a micro-batch to what ``changes`` needs, which is then cached. None hands
             the batch over as it is, for ``changes`` that read it only once.
@@ -34,12 +35,13 @@ class StreamJob:
     schemas: Mapping[str, str]
     changes: Callable[[DataFrame], Sequence[Change]]
     result: Callable[[], DataFrame]
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
     output_mode: str = "append"
     prepare: Callable[[DataFrame], DataFrame] | None = lambda batch: batch
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as ``1 minute``, or take what is there and stop."""
-        self.warehouse.create_missing(self.schemas)
+        self.warehouse.create_missing(self.schemas, self.layouts)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode(self.output_mode)

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortloom.operators.skew import SLICE_ROWS_SETTING
 from cohortloom.session import build_session
@@ -37,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -78,3 +81,22 @@ def make_tables(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def computed(spark, monkeypatch) -> list:
+    """Every DataFrame that is checkpointed or written during the test: the work behind a result."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def checkpointing(rows, *args, **options):
+        seen.append(rows)
+        return checkpoint(rows, *args, **options)
+
+    def writing(writer, *args, **options):
+        seen.append(writer._df)
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpointing)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    return seen

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from cohortloom import cli
 from cohortloom.operators import access
-from cohortloom.sources.tables import Tables
+from cohortloom.plans import customers
 from tests.support import physical_plan, rows_of, write_tables
 
 LOG = [(1, 7, "2025-01-01", "{}"), (2, 2**40, "2025-01-01", "{}")]
@@ -29,7 +30,7 @@ def test_the_view_follows_the_scope_of_its_own_session(spark, tmp_path):
     folder = write_tables(tmp_path, shop_events=LOG)
     one, other = spark.newSession(), spark.newSession()
     for session in (one, other):
-        access.create_scoped_view(Tables.in_folder(session, folder).events)
+        access.create_scoped_view(session, f"{folder}/shop_events.parquet")
 
     def visible():
         return [rows_of(session.sql("SELECT id FROM scoped_events")) for session in (one, other)]
@@ -41,3 +42,22 @@ def test_the_view_follows_the_scope_of_its_own_session(spark, tmp_path):
     access.set_scope(other, str(2**40))
     access.set_scope(one, None)
     assert visible() == [[], [(2,)]]
+
+
+def test_defining_the_view_adds_no_other_name_and_keeps_the_scope(spark, tmp_path):
+    session, log = spark.newSession(
+        
+    ), f"{write_tables(tmp_path, shop_events=LOG)}/shop_events.parquet"
+    access.create_scoped_view(session, log)
+    access.set_scope(session, "7")
+    access.create_scoped_view(session, log)
+
+    assert [table.name for table in session.catalog.listTables()] == [access.SCOPED_VIEW]
+    assert rows_of(session.table(access.SCOPED_VIEW), "id") == [(1,)]
+
+
+def test_neither_the_query_nor_the_command_line_has_a_default_scope(spark, empty_dir):
+    with pytest.raises(access.InvalidScope):
+        customers.events_for_customer(spark, empty_dir)
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "events_for_customer", empty_dir])

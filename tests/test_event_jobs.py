@@ -49,6 +49,7 @@ def test_by_batch_any_event_closes_and_every_touch_is_current(make_tables, wareh
     [
         (ingest.merge_into_history, "request_id < 900", "campaign_history_incremental"),
         (ingest.merge_into_history_by_batch, "batch_id < 30", "campaign_history_by_batch"),
+        (ingest.merge_into_history_by_batch, "hash(request_id) > 0", "campaign_history_by_batch"),
     ],
 )
 def test_split_and_replayed_merges_give_the_same_history(

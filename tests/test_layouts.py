@@ -14,7 +14,7 @@ from cohortloom.jobs import clustering, overview, partitioning
 from cohortloom.jobs.partitioning import PartitionScheme, TimeRange
 from cohortloom.operators import report
 from cohortloom.plans.loading import ORDER_BOUNDARIES
-from cohortloom.sources.tables import Tables
+from cohortloom.sources.tables import Tables, read_window
 from cohortloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, physical_plan, rows_of, spark_settings
 
@@ -83,7 +83,7 @@ def test_a_read_limited_in_time_opens_only_its_partitions(spark, awkward_dir, wa
     partitioning.write_orders(warehouse, orders, scheme)
     quarter = DateWindow(date(2025, 4, 1), date(2025, 6, 30))
 
-    read = partitioning.read_window(warehouse, scheme, quarter)
+    read = read_window(Warehouse(spark, warehouse.folder.path), partitioning.PARTITIONED, quarter)
 
     expected = orders.where("year(created_at) = 2025 AND quarter(created_at) = 2")
     assert_same_rows(read.drop("partition_no"), rows_of(expected))

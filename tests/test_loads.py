@@ -110,10 +110,9 @@ def test_a_rerun_appends_no_batch_twice_and_reopens_none(make_tables, warehouse)
         source = make_tables(inbox_order_items=inbox, **stored)
         report = order_lines.append_line_batches(warehouse, source)
 
-    assert_same_rows(
-        report,
-        [(1, 1, "accepted", 1), (1, 1, "closed", 0), (2, 1, "duplicate", 0), (3, 1, "accepted", 1)],
-    )
+    assert_same_rows(report, [(1, 1, "accepted", 1), (2, 1, "duplicate", 0), (3, 1, "accepted", 1)])
+    quarantined = warehouse.read(order_lines.LINES.quarantine).select("request_id", "outcome")
+    assert_same_rows(quarantined, [(2, "closed"), (3, "duplicate")])
     assert_same_rows(warehouse.read("shop_order_items"), [(1, 1, 1, 2, 0), (1, 3, 1, 2, 0)])
 
 
@@ -138,6 +137,24 @@ def test_restated_margins_equal_margins_over_all_lines(spark, data_dir, warehous
     assert_same_rows(warehouse.read(order_lines.MARGINS), after.values())
 
 
+def test_an_order_restated_by_two_runs_keeps_one_row(make_tables, warehouse):
+    stored = {
+        "shop_orders": [(1, 1, "paid", "2025-01-01"), (2, 1, "paid", "2025-01-01")],
+        "shop_products": [(1, "1"), (2, "1"), (3, "1")],
+        "shop_order_items": [(1, 1, 1, "10", None)],
+    }
+    for product in (2, 3):
+        inbox = [
+            (10 * product + n, product, "2026-07-01", n, product, 1, "5", None, True)
+            for n in (1, 2)
+        ]
+        source = make_tables(inbox_order_items=inbox, **stored)
+        order_lines.append_line_batches(warehouse, source)
+        restated = order_lines.restate_margins(warehouse, source)
+
+    assert_same_rows(restated, [(1, "update", 10, 9, 20, 17), (2, "insert", None, None, 10, 8)])
+
+
 def test_appended_rows_are_matched_by_name_and_get_defaults(spark, warehouse):
     now = datetime(2026, 7, 1, 8)
     customers = spark.sql("VALUES (NULL, 1), (1, 2) AS t(referrer_id, id)")
@@ -176,5 +193,5 @@ def test_one_violation_rejects_all_appended_rows(spark, warehouse, rows, complai
 
 def test_ids_stay_in_order_when_request_ids_span_all_64_bits(spark, as_if_huge):
     requests = spark.range(-100, 100).selectExpr("id * 90000000000000000 AS request_id")
-    numbered = constraints.assign_ids(requests, spark.range(41, 42), ["request_id"])
+    numbered = constraints.assign_ids(requests, 41, ["request_id"])
     assert [row.id for row in numbered.orderBy("request_id").collect()] == list(range(42, 242))

@@ -13,6 +13,7 @@ from cohortloom.sources.tables import Tables
 from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = catalog.named_queries()
+REQUIRED_OPTIONS = {"events_for_customer": {"scope": "1"}}
 
 # These list columns, rules or totals, and so have rows even when the tables have none.
 NEVER_EMPTY = {"overview_subtotals", "typed_scan", "constraint_audit", "append_rows", "full_run"}
@@ -24,9 +25,12 @@ def final_plan(result) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_has_no_cross_join_or_row_udf_and_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+def test_query_has_no_cross_join_or_row_udf_and_copes_with_empty_tables(
+    spark, empty_dir, computed, name
+):
+    result = QUERIES[name](spark, empty_dir, **REQUIRED_OPTIONS.get(name, {}))
+    for step in [*computed, result]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(step))
     assert bool(result.collect()) == (name in NEVER_EMPTY)
 
 

@@ -31,7 +31,7 @@ def test_only_keys_that_overflow_a_slice_are_hot(rows):
 
 
 def test_a_key_that_fits_an_average_partition_is_left_whole(rows, monkeypatch):
-    monkeypatch.setattr(skew, "_shuffle_width", lambda spark: 8)
+    monkeypatch.setattr(skew, "shuffle_width", lambda spark: 8)
     assert skew.hot_keys(rows, F.col("key"))[0].keys() == {0}
 
 

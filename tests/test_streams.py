@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cohortloom import model
 from cohortloom.plans import catalog
 from cohortloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, write_tables
 
 PARTS = 3
 STREAMED_TABLES = {
@@ -72,3 +72,46 @@ def test_a_stream_survives_stops_before_and_after_it_publishes(
     feed.deliver(2)
 
     assert_matches_sql(run(), awkward_dir, catalog.plain_sql(name))
+
+
+FAR = 1 << 22
+TOUCH = '{"campaign":"A"}'
+
+
+@pytest.mark.parametrize(
+    ("name", "stored", "new", "partitions"),
+    [
+        (
+            "campaign_history_stream",
+            [(n, n % 5 * FAR, "2025-01-01", TOUCH) for n in range(500)],
+            (500, 3 * FAR, "2025-01-02", TOUCH),
+            {"current-3"},
+        ),
+        (
+            "cohort_revenue_stream",
+            [(n, n % 5 * FAR, "paid", "2025-01-01") for n in range(500)],
+            (500, 3 * FAR, "paid", "2025-01-02"),
+            {"3"},
+        ),
+        (
+            "referral_influence_stream",
+            [(n * FAR, FAR if n == 2 else None, "2025-01-01") for n in range(5)],
+            (3 * FAR + 1, 2 * FAR, "2025-01-02"),
+            {"1", "2", "3"},
+        ),
+    ],
+    ids=["history", "totals", "referrals"],
+)
+def test_a_small_batch_reads_only_its_own_partitions_of_the_state(
+    spark, tmp_path, computed, name, stored, new, partitions
+):
+    (table,) = STREAMED_TABLES[name]
+    feed = Feed(write_tables(tmp_path / "empty"), tmp_path / "tables", [table])
+    (folder := feed.folder / f"{table.name}.parquet").mkdir()
+    for number, rows in enumerate([stored, [new]]):
+        computed.clear()
+        pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
+        catalog.named_queries()[name](spark, str(feed.folder), str(tmp_path / "warehouse"))
+
+    read = {Path(file).parent.name for step in computed for file in step.inputFiles()}
+    assert {name.split("=")[1] for name in read if name.startswith("_partition")} == partitions

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.sources import scratch
 from cohortloom.sources import warehouse as warehouse_module
-from cohortloom.sources.warehouse import Append, ConcurrentWrite, Replace, Upsert, Warehouse
+from cohortloom.sources.warehouse import Append, ConcurrentWrite, Layout, Replace, Upsert, Warehouse
 from tests.support import assert_same_rows, rows_of
 
 
@@ -40,27 +40,42 @@ def test_a_reader_keeps_the_contents_it_opened(spark, warehouse):
     assert (rows_of(opened), rows_of(warehouse.read("t"))) == ([(0,)], [(5,)])
 
 
-def test_the_newest_upsert_of_a_key_wins_through_merges(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "PATCHES_PER_MERGE", 2)
-    first = "('a', 0), ('b', 0), (NULL, 0)"
-    batches = [first, "('a', 1), ('c', 1)", "(NULL, 2)", "('a', 3)", "('c', 4)"]
+@pytest.mark.parametrize("layout", [Layout(), Layout("k"), Layout(order=["k"], sequence="v")])
+def test_the_newest_upsert_of_a_key_wins(spark, warehouse, layout):
+    first = "('a/%=', 0), ('b', 0), (NULL, 0), ('', 0)"
+    batches = [first, "('a/%=', 1), ('c', 1)", "(NULL, 4)", "('c', 3)"]
     expected = {}
     for batch in batches:
-        warehouse.publish(Upsert("t", pairs(spark, batch), ["k"]))
+        warehouse.publish(Upsert("t", pairs(spark, batch), ["k"], layout=layout))
         expected |= dict(rows_of(pairs(spark, batch)))
         assert_same_rows(warehouse.read("t"), expected.items())
-    assert rows_of(warehouse.read("t", lambda rows: rows.where("k = 'a'"))) == [("a", 3)]
-    assert len(warehouse.unused_folders()) == 3
+    assert Warehouse(spark, warehouse.folder.path).highest("t") == (4 if layout.sequence else 0)
+
+
+def test_an_upsert_rewrites_only_its_own_partitions(spark, warehouse):
+    warehouse.publish(Replace("t", pairs(spark, "('a', 1), ('b', 2)"), Layout("k")))
+    warehouse.publish(Upsert("t", pairs(spark, "('b', 3)"), ["k"]))
+
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["_partition=b"]
+    assert rows_of(warehouse.read_near("t", pairs(spark, "('b', 0), ('z', 0)"))) == [("b", 3)]
+
+
+def test_many_appends_leave_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+    for number in range(8):
+        warehouse.publish(Append("t", spark.range(number, number + 1, 1, 1)))
+        assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) <= 3
+    assert_same_rows(warehouse.read("t"), [(number,) for number in range(8)])
 
 
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
-    warehouse.publish(Replace("t", pairs(spark, "('a', 1), ('b', 2)"), partition_by=["k"]))
-    warehouse.publish(Append("t", pairs(spark, "('c', 3)").select("v", "k")))
+    warehouse.publish(Replace("t", pairs(spark, "('a', 1), ('b', 2)"), Layout("k")))
+    warehouse.publish(Append("t", pairs(spark, "('b', 3)").select("v", "k")))
     assert warehouse.unused_folders() == []
 
     warehouse.compact("t")
 
-    assert_same_rows(warehouse.read("t"), [("a", 1), ("b", 2), ("c", 3)])
+    assert_same_rows(warehouse.read("t"), [("a", 1), ("b", 2), ("b", 3)])
     assert [Path(folder).is_dir() for folder in warehouse.unused_folders()] == [True, True]
 
 
