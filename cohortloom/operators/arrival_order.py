@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from cohortloom.operators import skew
 from cohortloom.operators.skew import SLICE
 from cohortloom.sources.scratch import checkpoint, stage
 
+# How firmly the earlier batches of a slice hold a key.
+_FREE, _IN_DOUBT, _WON = range(3)
+
 
 def beaten_batches(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``batch_id`` of each batch that wants a key which an earlier batch has won.
@@ -52,12 +56,18 @@ def supported_requests(requests: DataFrame) -> DataFrame:
     """
 
     def spread_support(rows: pa.Table) -> pa.Table:
-        present, decided = set(), rows.sort_by("request_id").to_pylist()
-        for request in decided:
-            if request["supported"] or request["parent_id"] in present:
-                request["supported"] = True
-                present.add(request["id"])
-        return pa.Table.from_pylist(decided, rows.schema)
+        rows = rows.sort_by("request_id")
+        ids = rows["id"].unique()
+        own, parents = (
+            pc.index_in(rows[name], ids).fill_null(len(ids)).to_numpy() for name in (
+                "id", "parent_id"
+            )
+        )
+        supported, present = rows["supported"].to_numpy().copy(), bytearray(len(ids) + 1)
+        for at, (number, parent) in enumerate(zip(own, parents)):
+            if supported[at] or present[parent]:
+                supported[at] = present[number] = True
+        return rows.drop_columns("supported").append_column("supported", pa.array(supported))
 
     columns = ["request_id", "id", "parent_id"]
     supported = []
@@ -83,21 +93,21 @@ def _decide_slices(claims: DataFrame, key: list[str]) -> DataFrame:
     """The batches that don't win in this pass: ``beaten`` for sure, or else still undecided."""
 
     def decide(rows: pa.Table) -> pa.Table:
-        won, in_doubt, held_back = set(), set(), []
-        by_batch = groupby(rows.sort_by("batch_id").to_pylist(), lambda row: row["batch_id"])
-        for batch_id, group in by_batch:
-            batch = list(group)
-            wanted = {claim["shared_key"] for claim in batch} - {None}
-            takes = wanted if batch[0]["eligible"] else set()
-            if wanted & won:
-                held_back.append({"batch_id": batch_id, "beaten": True})
-            elif wanted & in_doubt or any(claim["wanted_earlier"] for claim in batch):
-                held_back.append({"batch_id": batch_id, "beaten": False})
-                in_doubt |= takes
-            else:
-                won |= takes
-        schema = pa.schema({"batch_id": pa.int64(), "beaten": pa.bool_()})
-        return pa.Table.from_pylist(held_back, schema)
+        rows = rows.sort_by("batch_id")
+        shared = rows["shared_key"].drop_null().unique()
+        batch_ids, starts = np.unique(rows["batch_id"].to_numpy(), return_index=True)
+        numbers = pc.index_in(rows["shared_key"], shared).fill_null(len(shared))
+        wanted = np.split(numbers.to_numpy(), starts[1:])
+        eligible = rows["eligible"].to_numpy()[starts]
+        wanted_earlier = rows["wanted_earlier"].fill_null(False).to_numpy()
+        obstacles = np.maximum.reduceat(np.where(wanted_earlier, _IN_DOUBT, _FREE), starts)
+        holds = np.full(len(shared) + 1, _FREE)
+        for batch, keys in enumerate(wanted):
+            obstacles[batch] = max(obstacles[batch], holds[keys].max())
+            if eligible[batch] and obstacles[batch] != _WON:
+                holds[keys[keys < len(shared)]] = _WON if obstacles[batch] == _FREE else _IN_DOUBT
+        decided = pa.table({"batch_id": batch_ids, "beaten": obstacles == _WON})
+        return decided.filter(obstacles != _FREE)
 
     sliced = skew.with_consecutive_slices(claims, "batch_id")
     first_slice = F.min(F.when(F.col("any_eligible"), F.col(SLICE))).over(Window.partitionBy(*key))

@@ -16,27 +16,20 @@ from cohortloom.functions.money import MONEY_TOTAL, amount_or_zero
 from cohortloom.operators import skew
 from cohortloom.sources.scratch import checkpoint, stage
 
-# Pointers followed per pass. Three joins that share one lookup table quadruple the distance.
+# Pointers followed per pass. Three joins on the same key quadruple the distance.
 _HOPS = 3
 
-# A finished walk looks up its own customer, or all of them would meet under the null key.
-_FOLLOW_POINTER = "coalesce(next, id) = found_id"
-
 
 def roots(customers: DataFrame) -> DataFrame:
     """Each customer's original referrer and the steps to them; ``in_loop`` if there is no end."""
     start = customers.selectExpr("id", "id AS reached", "0L AS steps", "referrer_id AS next")
     finished, going = start.where("next IS NULL"), start.where("next IS NOT NULL")
     while True:
-        known = _as_lookup(finished.unionByName(going))
-        for _ in range(_HOPS):
-            going = going.join(known, F.expr(_FOLLOW_POINTER), "left").selectExpr(
-                "id",
-                "IF(next = found_id, found_reached, reached) AS reached",
-                "IF(next = found_id, steps + 1 + found_steps, steps) AS steps",
-                "IF(next = found_id, found_next, NULL) AS next",
-            )
-        walks = stage(going)
+        onward = [
+            "coalesce(found_reached, reached) AS reached",
+            "coalesce(steps + 1 + found_steps, steps) AS steps",
+        ]
+        walks = stage(_jump(going, onward, "left", finished))
         finished = finished.unionByName(walks.where("next IS NULL"))
         going = walks.where("next IS NOT NULL")
         # Depths have no gaps, so once a pass ends no walk, the remaining ones never end.
@@ -102,17 +95,12 @@ def _cycle_members(customers: DataFrame) -> DataFrame:
     )
     distance, count = 1, None
     while True:
-        known = _as_lookup(walks)
-        walks = walks.join(walks.selectExpr("next AS id").distinct(), "id", "left_semi")
-        for hop in range(1, _HOPS + 1):
-            steps_to_found_lowest = f"{hop * distance} + found_position"
-            walks = walks.join(known, F.expr("next = found_id")).selectExpr(
-                "id",
-                "found_next AS next",
-                "least(lowest, found_lowest) AS lowest",
-                f"IF(found_lowest < lowest, {steps_to_found_lowest}, position) AS position",
-            )
-        walks = stage(walks)
+        onward = [
+            "least(lowest, found_lowest) AS lowest",
+            f"IF(found_lowest < lowest, {distance} + found_position, position) AS position",
+        ]
+        pointed_at = walks.selectExpr("next AS id").distinct()
+        walks = stage(_jump(walks, onward, "inner").join(pointed_at, "id", "left_semi"))
         # A position past the old distance means that this pass still found a lower id.
         left, lowered = walks.agg(F.count("*"), F.count_if(F.col("position") >= distance)).first()
         if left in (0, count) and lowered == 0:
@@ -138,17 +126,8 @@ def _subtree_totals(forest: DataFrame) -> DataFrame:
         going = rows.where("next IS NOT NULL")
         if going.isEmpty():
             return reduce(DataFrame.unionByName, settled).groupBy("id").agg(*totals)
-        known = _as_lookup(going.select("id", "next"))
-        going = going.withColumn("path", F.array("id"))
-        for _ in range(_HOPS):
-            going = going.join(known, F.expr(_FOLLOW_POINTER), "left").selectExpr(
-                "id",
-                "size",
-                "height",
-                "revenue",
-                "array_append(path, next) AS path",
-                "IF(next = found_id, found_next, NULL) AS next",
-            )
+        onward = ["size", "height", "revenue", "array(id) || nvl(found_path, array(next)) AS path"]
+        going = _jump(going.withColumn("path", F.array("id")), onward, "left")
         handed = going.select("*", F.posexplode_outer("path").alias("hop", "receiver")).selectExpr(
             "receiver AS id",
             "IF(hop = 0, next, NULL) AS next",
@@ -186,5 +165,19 @@ def _around_cycles(trees: DataFrame) -> DataFrame:
     )
 
 
-def _as_lookup(walks: DataFrame) -> DataFrame:
-    return walks.toDF(*(f"found_{column}" for column in walks.columns))
+def _jump(
+    going: DataFrame, onward: list[str], how: str, finished: DataFrame | None = None
+) -> DataFrame:
+    """Extend each walk by ``_HOPS`` more like it, given as SQL over the ``found_`` one ahead.
+
+    Every hop puts the original walk in front of the longer one from its ``next``, so the pointers
+    of all joins are the same, and one search finds the nodes that too many of them share.
+    """
+    pointers = going.withColumn("found_id", F.col("next"))
+    salting, walks = skew.Salting(pointers, ["found_id"]), going
+    for _ in range(_HOPS):
+        known = walks if finished is None else walks.unionByName(finished)
+        ahead = known.toDF(*(f"found_{column}" for column in known.columns))
+        joined = salting.join(pointers, ahead, "id", how)
+        walks = joined.selectExpr("id", "found_next AS next", *onward)
+    return walks

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.money import MONEY_TOTAL, amount_or_zero
+from cohortloom.operators import skew
 
 MAX_DEPTH = 4
 
@@ -19,25 +20,20 @@ MAX_DEPTH = 4
 def referral_closure(customers: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Pair every customer with themselves and with each referrer up to ``max_depth`` steps above.
 
-    Walking up keeps one row per customer in every join, where walking down would fan out.
+    A customer's path is they themselves and then their referrer's, so every step joins one row per
+    customer on the same salted key.
     """
     if max_depth < 0:
         raise ValueError("max_depth can't be negative")
-    above = customers.selectExpr("id AS reached", "referrer_id AS beyond")
-    starts = customers.selectExpr("id AS customer_id", "array(id) AS path", "referrer_id AS next")
-    walks = starts.where("next IS NOT NULL")
+    edges = customers.where("referrer_id IS NOT NULL").select("id", "referrer_id")
+    unreferred = customers.where("referrer_id IS NULL").selectExpr("id", "array(id) AS path")
+    salting = skew.Salting(edges, ["referrer_id"])
+    paths = customers.selectExpr("id", "array(id) AS path")
     for _ in range(max_depth):
-        # A finished walk looks up its own customer, or all of them would meet under the null key.
-        stepped = walks.join(above, F.expr("coalesce(next, customer_id) = reached"), "left")
-        walks = stepped.selectExpr(
-            "customer_id",
-            "IF(next = reached, array_append(path, reached), path) AS path",
-            "IF(next = reached, beyond, NULL) AS next",
-        )
-    return (
-        walks.unionByName(starts.where("next IS NULL"))
-        .select("customer_id", F.posexplode_outer("path").alias("depth", "root_id"))
-        .select("root_id", "customer_id", "depth")
+        stepped = salting.join(edges, paths.toDF("referrer_id", "above"), "id", "left")
+        paths = unreferred.union(stepped.selectExpr("id", "array(id) || coalesce(above, array())"))
+    return paths.select("id", F.posexplode_outer("path").alias("depth", "root_id")).selectExpr(
+        "root_id", "id AS customer_id", "depth"
     )
 
 
@@ -65,17 +61,17 @@ def pass_upwards(level: DataFrame, customers: DataFrame, steps: int) -> DataFram
 
 def referral_influence(customers: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Per customer, as ``root_id``: referrals one step below, and two to ``max_depth`` below."""
-    direct = customers.where("referrer_id IS NOT NULL").selectExpr(
-        "referrer_id AS root_id", "1 AS depth", "1 AS referred"
-    )
-    counts = (
-        pass_upwards(direct, customers, max_depth - 1)
-        .groupBy("root_id")
-        .agg(
-            F.expr("sum(IF(depth = 1, referred, 0))").alias("direct_refs"),
-            F.expr("sum(IF(depth > 1, referred, 0))").alias("indirect_refs"),
+    if max_depth < 1:
+        raise ValueError("the depth must be at least 1")
+    edges = customers.where("referrer_id IS NOT NULL").select("id", "referrer_id")
+    # Each step hands everybody's counts to their referrer, and so reaches one level deeper.
+    handed = edges.withColumn("below", F.lit(0))
+    for _ in range(max_depth):
+        counts = handed.groupBy(F.col("referrer_id").alias("root_id")).agg(
+            F.count("*").alias("direct_refs"), F.zeroifnull(F.sum("below")).alias("indirect_refs")
         )
-    )
+        totals = counts.selectExpr("root_id AS id", "direct_refs + indirect_refs AS below")
+        handed = edges.join(totals, "id", "left")
     return (
         customers.selectExpr("id AS root_id")
         .join(counts, "root_id", "left")
