@@ -38,6 +38,21 @@ def parse_object_as_written(text: Column) -> Column:
     return F.when(is_one_object, F.try_parse_json(lossless))
 
 
+def member_as_written(text: Column, key: str) -> Column:
+    """The compact JSON of a top-level member that is no string, with numbers and keys as written.
+
+    Numbers pass the parser inside strings, marked with a hash that the text can't contain. The
+    parser escapes characters beyond 16 bits, so those escapes alone are read back.
+    """
+    mark = F.md5(text)
+    marked = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"#'), mark, F.lit('$2"')))
+    number = F.concat(F.lit('"?#'), mark, F.lit('([^"]*)"?'))
+    compact = F.regexp_replace(F.get_json_object(marked, f"$.{key}"), number, "$1")
+    unpaired = F.replace(compact, F.lit("\\\\"), F.lit(r"\u005c\u005c"))
+    escaped = F.regexp_replace(unpaired, r'"|\\(?!u005c|uD[89A-F])', r"\\$0")
+    return F.try_parse_json(F.concat(F.lit('"'), escaped, F.lit('"'))).cast("string")
+
+
 def value_type(value: Column) -> Column:
     """The JSON type of a variant that isn't SQL null, from how its Spark type's name begins."""
     names = F.expr(

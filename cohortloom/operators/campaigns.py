@@ -1,8 +1,8 @@
 """Reading campaigns out of event payloads.
 
 A payload names its campaign under the top-level key ``utm_campaign``, or else ``campaign``. A
-string gives its text and any other value its compact JSON. The readings below differ only in how
-they treat JSON null, arrays and objects.
+string gives its text and any other value its compact JSON, with numbers as they were written. The
+readings below differ only in how they treat JSON null, arrays and objects.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from cohortloom.sources.scratch import checkpoint
 
 CAMPAIGN_KEYS = ("utm_campaign", "campaign")
 
-# A number, array or object whose text has an exponent or an escaped surrogate.
-_RESPELLED = r"\A[-\d\[{].*?(?:\dE-?\d|\\uD[89AB])"
+# How a parser's text for a number, array or object can begin. A number too large gets quotes.
+_MAYBE_NO_STRING = list('-0123456789[{"')
 
 Reading = Callable[[], Column]
 
@@ -158,10 +158,15 @@ def _value(key: str) -> Column:
 
 
 def _plain_text(key: str) -> Column:
-    """``json_tuple`` respells 0.0001 as 1.0E-4 and escapes nested emoji; a variant does neither."""
-    respelled = _value(key).rlike(_RESPELLED)
-    exact = F.try_variant_get(F.try_parse_json("payload"), f"$.{key}", "string")
-    return F.coalesce(F.when(respelled, exact), _value(key))
+    """A parser respells numbers, so whatever can hold one is taken from the payload as written."""
+    may_hold_number = F.substring(_value(key), 1, 1).isin(_MAYBE_NO_STRING) & _is_no_string(key)
+    as_written = json_text.member_as_written(F.col("payload"), key)
+    return F.when(may_hold_number, as_written).otherwise(_value(key))
+
+
+def _is_no_string(key: str) -> Column:
+    typed = F.try_variant_get(F.try_parse_json("payload"), f"$.{key}", "variant")
+    return F.schema_of_variant(typed) != "STRING"
 
 
 def _holds_null(*keys: str) -> Column:
@@ -173,6 +178,5 @@ def _holds_null(*keys: str) -> Column:
 
 def _holds_container(key: str) -> Column:
     """Only text that starts with a bracket needs a typed parse to tell it from a string."""
-    typed = F.try_variant_get(F.try_parse_json("payload"), f"$.{key}", "variant")
     bracketed = F.substring(_value(key), 1, 1).isin("[", "{")
-    return F.when(bracketed, json_text.value_type(typed) != "string").otherwise(False)
+    return F.when(bracketed, _is_no_string(key)).otherwise(False)

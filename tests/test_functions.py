@@ -119,6 +119,10 @@ def test_campaign_readings(spark):
         '{"Campaign":"A","inner":{"campaign":null}}': (False, None, None, None),
         '["campaign", null]': (False, None, None, None),
     }
+    for number in ("1e999", "0.12345678901234567891", "0.12345678901234567892", "-0.0", "1.50"):
+        cases[f'{{"a":1,"campaign": {number} }}'] = (True, number, number, number)
+    for nested in ("[1.0]", "[1.0,0.0001]", '{"b":1,"a":0.0001}', r'["🪁","\\uD83D\" 1",1e2]'):
+        cases[f'{{"campaign":{nested.replace(",", " , ")}}}'] = (True, nested, nested, None)
     read = campaigns.with_readings(
         spark.createDataFrame(pa.table({"payload": list(cases)})),
         tagged=campaigns.has_campaign_key,
