@@ -1,19 +1,22 @@
-"""Models of buyers, trained with Spark ML: segments, repeat purchases and future revenue.
+"""Models of buyers: segments, repeat purchases and future revenue.
 
 The two predictions share one design. Every buyer is described twice from the sales alone: as of
-the cutoff, and as of one horizon earlier. The earlier description has an outcome that is complete
-at the cutoff, so a model learns from it and is then applied to the later one. Sales from the cutoff
+the cutoff, and as of one horizon earlier, or of a half, quarter or eighth of it for a newer buyer.
+The earlier description has an outcome that is complete at the cutoff. A model learns from it,
+allowing for how long it was watched, and is then applied to the later one. Sales from the cutoff
 on only fill the columns that show what really happened.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +27,11 @@ from cohortloom.sources.scratch import checkpoint
 # A sale's weight in a buyer's recent activity fades by a factor of e in this many days.
 _FADE_DAYS = 180
 
-# With fewer examples of either outcome than this, the overall rate stands in for a model.
-_MIN_EXAMPLES = 10
+# The shares of the horizon over which a buyer's outcome can be watched.
+_WATCHED = (1, 1 / 2, 1 / 4, 1 / 8)
 
-# Segments that leave at most this share of the variance are good enough to try no further start.
-_GOOD_FIT = 0.35
 _SEGMENT_SEEDS = (1, 2, 3)
+_MAX_ITERATIONS = 300
 
 # Every feature is bounded or logarithmic, so one enormous account can't distort the fit.
 _FEATURES = {
@@ -41,6 +43,27 @@ _FEATURES = {
     "log_overdue": "ln(1 + least(recency_days * freq / (tenure_days - recency_days + 30), 99))",
 }
 
+# How firmly each weight is held to its prior. A few dozen buyers outweigh this.
+_PRIOR_PRECISION = 0.5
+
+
+class _Family(NamedTuple):
+    """A generalised linear model as SQL over its ``score``, and its weights before any data."""
+
+    cumulant: str
+    mean: str
+    variance: str
+    prior: Mapping[str, float]
+
+
+_CHANCE = _Family(
+    cumulant="greatest(score, 0) + log1p(exp(-abs(score)))",
+    mean="1 / (1 + exp(-score))",
+    variance="mean * (1 - mean)",
+    prior={"intercept": 1.5, "log_recency": -0.5},
+)
+_COUNT = _Family(cumulant="exp(score)", mean="exp(score)", variance="mean", prior={})
+
 
 def segments(sales: DataFrame, count: int = 5) -> DataFrame:
     """Cluster buyers with k-means on the standardised logarithms of their three values."""
@@ -65,26 +88,21 @@ def segments(sales: DataFrame, count: int = 5) -> DataFrame:
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
 
-    points = _with_feature_vector(buyers, scaled)
-    models = []
-    for seed in _SEGMENT_SEEDS:
-        k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-        models.append(k_means.fit(points))
-        if models[-1].summary.trainingCost <= _GOOD_FIT * buyer_count * len(scaled):
-            break
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
+    points = assembler.transform(buyers.withColumns(scaled))
+    k_means = KMeans(k=count, maxIter=_MAX_ITERATIONS, tol=0.01, predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(points) for seed in _SEGMENT_SEEDS]
+    settled = [model for model in models if model.summary.numIter < _MAX_ITERATIONS]
+    if not settled:
+        raise ArithmeticError(f"the segments still move after {_MAX_ITERATIONS} iterations")
+    best = min(settled, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*buyers.columns, "segment")
 
 
 def repeat_purchase(sales: DataFrame, cutoff: date, horizon_end: date) -> DataFrame:
     """Each buyer's chance of a sale from ``cutoff`` until before ``horizon_end``."""
     training, scoring = _descriptions(sales, cutoff, horizon_end)
-    training = training.withColumn("label", F.expr("CAST(next_sales > 0 AS double)"))
-    returned, lapsed = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(returned, lapsed) < _MIN_EXAMPLES:
-        probability = F.lit((returned + 1) / (returned + lapsed + 2))
-    else:
-        probability = 1 / (1 + F.exp(-_fit_linear_score(training, family="binomial")))
+    probability = _fitted_mean(training, _CHANCE, label="int(next_sales > 0)", exposure="watched")
     return scoring.select(
         "customer_id",
         "freq",
@@ -101,34 +119,29 @@ def value_forecast(sales: DataFrame, cutoff: date, horizon_end: date) -> DataFra
     valued at the buyer's mean sale, pulled towards the overall mean while they have few.
     """
     training, scoring = _descriptions(sales, cutoff, horizon_end)
-    exposure = F.expr("activity + 0.1")
-    training = training.withColumns({"label": F.col("next_sales"), "offset": F.ln(exposure)})
-    returned, sales_per_exposure = training.agg(
-        F.expr("count_if(next_sales > 0)"), F.sum("next_sales") / F.sum(exposure)
-    ).first()
-    if returned < _MIN_EXAMPLES:
-        carry_over = F.lit(1.0 if sales_per_exposure is None else sales_per_exposure)
-    else:
-        carry_over = F.exp(_fit_linear_score(training, family="poisson", offsetCol="offset"))
+    exposure = f"watched * (activity + 0.1) * {(horizon_end - cutoff).days / _FADE_DAYS}D"
+    sale_count = _fitted_mean(training, _COUNT, label="next_sales", exposure=exposure)
     usual_sale = scoring.agg(F.expr("CAST(sum(revenue) AS double) / sum(freq)")).scalar()
     sale_value = (F.col("revenue").cast("double") + usual_sale) / (F.col("freq") + 1)
     return scoring.select(
         "customer_id",
         F.col("revenue").cast(MONEY).alias("past_revenue"),
         F.col("next_revenue").cast(MONEY).alias("actual_revenue"),
-        F.greatest(exposure * carry_over * sale_value, F.lit(0.0)).alias("predicted_revenue"),
+        F.greatest(sale_count * sale_value, F.lit(0.0)).alias("predicted_revenue"),
     )
 
 
 def _descriptions(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[DataFrame, DataFrame]:
-    """The buyers as of one horizon before the cutoff, and as of the cutoff, from one pass."""
+    """The buyers as of the earliest day that they can be watched from, and as of the cutoff."""
     if horizon_end <= cutoff:
         raise ValueError("the horizon must end after the cutoff")
     horizon = horizon_end - cutoff
+    starts = {cutoff - timedelta(math.ceil(share * horizon.days)) for share in _WATCHED}
     aged = (
-        sales.withColumn("as_of", F.explode(F.array(F.lit(cutoff - horizon), F.lit(cutoff))))
+        sales.withColumn("as_of", F.explode(F.lit([*sorted(starts), cutoff])))
         .withColumn("age", F.datediff("as_of", "created_at"))
-        .where(F.col("age") > -horizon.days)
+        .withColumn("days", F.datediff(F.lit(cutoff), "as_of"))
+        .where(f"-age < IF(days = 0, {horizon.days}, days)")
     )
     measures = {
         "freq": "count_if(age > 0)",
@@ -142,23 +155,52 @@ def _descriptions(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[Da
         "next_revenue": "sum(IF(age <= 0, revenue, 0))",
     }
     buyers = checkpoint(
-        aged.groupBy("customer_id", "as_of")
+        aged.groupBy("customer_id", (F.col("days") / horizon.days).alias("watched"))
         .agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
         .where("freq > 0")
+        .withColumn("longest", F.expr("max(watched) OVER (PARTITION BY customer_id)"))
+        .where("watched IN (0, longest)")
     )
-    return buyers.where(F.col("as_of") < cutoff), buyers.where(F.col("as_of") == cutoff)
+    return buyers.where("watched > 0"), buyers.where("watched = 0").withColumn("watched", F.lit(1))
 
 
-def _fit_linear_score(training: DataFrame, **settings: str) -> Column:
-    """Fit a generalised linear model of ``label``; return its score as a plain expression."""
-    features = {name: F.expr(sql) for name, sql in _FEATURES.items()}
-    regression = GeneralizedLinearRegression(regParam=1e-3, tol=1e-4, **settings)
-    model = regression.fit(_with_feature_vector(training, features))
-    weights = model.coefficients.toArray().tolist()
-    terms = (feature * weight for feature, weight in zip(features.values(), weights))
-    return sum(terms, F.lit(model.intercept))
+def _fitted_mean(training: DataFrame, family: _Family, label: str, exposure: str) -> Column:
+    """The most probable model of ``label`` as a plain expression, by Newton's method.
 
-
-def _with_feature_vector(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(rows.withColumns(dict(features)))
+    Each step is one aggregation over the buyers. Spark ML can only shrink weights towards 0; a
+    prior that already knows that quiet buyers lapse lets one model serve any number of examples.
+    """
+    terms = {"intercept": "1D", **_FEATURES}
+    prior = np.array([family.prior.get(name, 0.0) for name in terms])
+    upper = np.triu_indices(len(terms))
+    names = np.array(list(terms))
+    sums = [
+        f"sum(label * score - ({family.cumulant}))",
+        *(f"sum((label - mean) * {name})" for name in names),
+        *(f"sum({family.variance} * {a} * {b})" for a, b in zip(names[upper[0]], names[upper[1]])),
+    ]
+
+    def score(weights: np.ndarray) -> str:
+        products = (
+            f"{weight!r}D * ({term})" for weight, term in zip(weights.tolist(), terms.values())
+        )
+        return f"(ln({exposure}) + {' + '.join(products)})"
+
+    columns = [f"{label} AS label", *(f"{term} AS {name}" for name, term in terms.items())]
+    weights, step, best = prior, np.zeros(len(terms)), -math.inf
+    for _ in range(_MAX_ITERATIONS):
+        tried = weights + step
+        scored = training.selectExpr(*columns, f"{score(tried)} AS score", f"{family.mean} AS mean")
+        likelihood, *slopes = (value or 0.0 for value in scored.selectExpr(*sums).first())
+        fit = likelihood - _PRIOR_PRECISION * ((tried - prior) ** 2).sum() / 2
+        if not fit >= best - 1e-9 * abs(fit) or math.isinf(fit):
+            step /= 2
+            continue
+        curvature = np.zeros((len(terms), len(terms)))
+        curvature[upper] = curvature.T[upper] = slopes[len(terms) :]
+        gradient = slopes[: len(terms)] - _PRIOR_PRECISION * (tried - prior)
+        step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(len(terms)), gradient)
+        weights, best = tried, fit
+        if np.abs(step).max() < 1e-3:
+            return F.expr(family.mean.replace("score", score(weights + step)))
+    raise ArithmeticError(f"the model still moves after {_MAX_ITERATIONS} iterations")

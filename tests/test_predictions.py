@@ -138,3 +138,25 @@ def test_models_learn_the_rate_of_each_group_of_identical_buyers(make_tables, re
 
     assert of_newcomer(predictions.repeat_purchase) == pytest.approx(rate, abs=0.05)
     assert of_newcomer(predictions.value_forecast) == pytest.approx(10 * rate, abs=0.5)
+
+
+def test_a_shop_younger_than_the_horizon_is_learned_from_too(make_tables):
+    """2,000 buyers began in the last 85 days. Half come back about weekly, the others never."""
+    random, sold_on = np.random.default_rng(4), []
+    for buyer in range(2000):
+        gaps = random.exponential(7, 40 * (buyer % 2))
+        days = np.cumsum([-random.integers(1, 86), *gaps]) // 1
+        sold_on += [(buyer, str(CUTOFF + timedelta(day))) for day in days[days < 90].tolist()]
+    tables = make_tables(
+        shop_products=[(1, "1")],
+        shop_orders=[(n, buyer, "paid", day) for n, (buyer, day) in enumerate(sold_on)],
+        shop_order_items=[(n, 1, 1, "10", None) for n in range(len(sold_on))],
+    )
+    sold, horizon_end = sales.sales(tables), date(2026, 4, 1)
+
+    buyers = predictions.repeat_purchase(sold, CUTOFF, horizon_end).toPandas()
+    by_recency = area_under_curve(-buyers.recency_days, buyers.bought)
+    assert area_under_curve(buyers.probability, buyers.bought) >= by_recency > 0.8
+    assert ((buyers.probability - buyers.bought) ** 2).mean() <= 0.85 * buyers.bought.var(ddof=0)
+    values = predictions.value_forecast(sold, CUTOFF, horizon_end).toPandas()
+    assert 0.6 < values.predicted_revenue.sum() / float(values.actual_revenue.sum()) < 1.5
