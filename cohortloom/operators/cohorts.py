@@ -155,7 +155,11 @@ def cohort_totals(rows: DataFrame, *measures: str) -> DataFrame:
 
 def cohort_retention(tables: Tables, rules: RuleSet) -> DataFrame:
     """Per cohort with a sale: its distinct buyers at each ``RETENTION`` offset."""
-    totals = cohort_totals(members_with_retention(facts_of(tables, rules), rules), *RETENTION)
+    # Only whether an order has a line matters here, so no amount is read.
+    with_lines = sales.with_unit_cost(tables.order_items, tables.products).select("order_id")
+    amounts = with_lines.distinct().selectExpr("order_id", "0 AS revenue", "0 AS margin")
+    facts = order_facts(tables.orders, amounts, rules)
+    totals = cohort_totals(members_with_retention(facts, rules), *RETENTION)
     return totals.withColumns({name: F.col(name).cast("int") for name in RETENTION})
 
 

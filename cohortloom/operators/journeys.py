@@ -12,21 +12,20 @@ back, and all of those chances come from one matrix of expected visits.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators import campaigns, history, sales, skew
 from cohortloom.sources.scratch import checkpoint, stage
 
-# A chain within both limits is collected and inverted; a larger one stays distributed.
-MAX_LOCAL_CAMPAIGNS = 4_000
-MAX_LOCAL_MOVES = 1_000_000
+# The chain's matrix is cut into square tiles with at most this many rows, which is 8 MB.
+TILE_ROWS = 1024
 
-# The distributed solver stops when no walk is more likely than this to be still under way.
-_TOLERANCE = 1e-12
+_TILE = "i int, j int, cells array<double>"
 
 
 def journey_steps(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -48,27 +47,30 @@ def journey_steps(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, max_local_campaigns: int = MAX_LOCAL_CAMPAIGNS) -> DataFrame:
+def removal_effects(steps: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per campaign: the chance of converting with it and without it, and the relative fall."""
     steps = checkpoint(steps)
-    move_count, campaign_count, journey_count, conversion_count = steps.selectExpr(
-        "count(target)",
+    campaign_count, journey_count, conversion_count = steps.selectExpr(
         "count(DISTINCT source)",
         "coalesce(sum(steps) FILTER (WHERE target IS NULL), 0)",
         "coalesce(sum(conversions), 0)",
     ).first()
-    states = steps.groupBy("source").agg(
-        F.sum("steps").alias("visits"), F.expr("sum(conversions) / sum(steps)").alias("converts")
-    )
+    # State 0 is the conversion. It is visited once or never, so its visits are its chance.
+    visits = steps.groupBy("source").agg(F.sum("steps").alias("visits"))
+    states = checkpoint(skew.with_row_numbers(visits, "state", ["source"]))
+    targets = states.selectExpr("source AS target", "state AS next")
     moves = (
-        steps.where("target IS NOT NULL")
-        .join(states, "source")
-        .selectExpr("source", "target", "steps / visits AS chance")
+        steps.join(states, "source")
+        .join(targets, "target", "left")
+        .selectExpr(
+            "state",
+            "coalesce(next, 0) AS next",
+            "IF(next IS NULL, conversions, steps) / visits AS chance",
+        )
     )
-    is_small = campaign_count <= max_local_campaigns and move_count <= MAX_LOCAL_MOVES
-    solve = _solve_locally if is_small else _solve_by_squaring
-    remaining = f"greatest({conversion_count} - visits * converts_for_good, 0)"
-    return solve(states, moves).selectExpr(
+    expected = _expected_visits(moves, campaign_count + 1, tile_rows)
+    remaining = f"greatest({conversion_count} - visits * to_conversion / to_itself, 0)"
+    return states.join(expected, "state").selectExpr(
         "source AS campaign",
         f"try_divide({conversion_count}, {journey_count}) AS base_probability",
         f"try_divide({remaining}, {journey_count}) AS probability_without",
@@ -76,40 +78,54 @@ def removal_effects(steps: DataFrame, max_local_campaigns: int = MAX_LOCAL_CAMPA
     )
 
 
-def _solve_locally(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add ``converts_for_good``: the chance of converting from a state without returning to it."""
-    table, edges = states.toArrow(), moves.toArrow()
-    rows, columns = (pc.index_in(edges[end], table["source"]) for end in ("source", "target"))
-    chances = np.zeros((len(table), len(table)))
-    chances[rows.to_numpy(), columns.to_numpy()] = edges["chance"].to_numpy()
-    expected_visits = np.linalg.inv(np.eye(len(table)) - chances)
-    for_good = expected_visits @ table["converts"].to_numpy() / expected_visits.diagonal()
-    solved = table.append_column("converts_for_good", pa.array(for_good))
-    return states.sparkSession.createDataFrame(solved)
-
-
-def _solve_by_squaring(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same as ``_solve_locally`` with joins, doubling the length of the walks in each pass."""
-
-    def summed(matrix: DataFrame) -> DataFrame:
-        return stage(matrix.groupBy("source", "target").agg(F.sum("chance").alias("chance")))
-
-    def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-        onward = second.selectExpr("source AS target", "target AS end", "chance AS onward")
-        return first.join(onward, "target").selectExpr(
-            "source", "end AS target", "chance * onward AS chance"
-        )
-
-    expected_visits = states.selectExpr("source", "source AS target", "1D AS chance")
-    under_way = summed(moves)
-    while not under_way.where(F.col("chance") > _TOLERANCE).isEmpty():
-        later_visits = followed_by(under_way, expected_visits)
-        expected_visits = summed(expected_visits.unionByName(later_visits))
-        under_way = summed(followed_by(under_way, under_way))
-    for_good = F.expr("sum(chance * converts) / sum(chance) FILTER (WHERE source = target)")
+def _expected_visits(moves: DataFrame, state_count: int, tile_rows: int) -> DataFrame:
+    """How often a walk from each ``state`` comes ``to_conversion``, and ``to_itself``.
+
+    Those are cells of the inverse of the identity less the chances. Gauss-Jordan elimination finds
+    it on the executors, in one shuffle per row of tiles. Every walk ends, so no pivot is singular.
+    """
+    count = math.ceil(state_count / tile_rows)
+    size = math.ceil(state_count / count)
+
+    def as_tile(key: tuple, matrix: np.ndarray) -> pa.Table:
+        return pa.table({"i": [key[0]], "j": [key[1]], "cells": [matrix.ravel()]})
+
+    def assemble(key: tuple, entries: pa.Table) -> pa.Table:
+        matrix = np.eye(size) * (key[0] == key[1])
+        places = tuple(entries[end].to_numpy() % size for end in ("state", "next"))
+        np.subtract.at(matrix, places, entries["chance"].to_numpy())
+        return as_tile(key, matrix)
+
+    def eliminated(tiles: DataFrame, k: int) -> DataFrame:
+        def update(key: tuple, sent: pa.Table) -> pa.Table:
+            i, j = (number.as_py() for number in key)
+            tile = dict.fromkeys([(i, j), (i, k), (k, j)], np.zeros((size, size)))
+            for row, column, cells in zip(sent["i"], sent["j"], sent["cells"]):
+                tile[row.as_py(), column.as_py()] = cells.values.to_numpy().reshape(size, size)
+            pivot_row = np.linalg.solve(tile[k, k], np.eye(size) if j == k else tile[k, j])
+            if i == k:
+                return as_tile(key, pivot_row)
+            return as_tile(key, tile[i, j] * (j != k) - tile[i, k] @ pivot_row)
+
+        for axis in "ij":
+            needed_by = f"explode(IF({axis} = {k}, sequence(0, {count - 1}), array({axis})))"
+            tiles = tiles.withColumn(f"to_{axis}", F.expr(needed_by))
+        return stage(tiles.groupBy("to_i", "to_j").applyInArrow(update, _TILE))
+
+    tiles = (
+        moves.union(moves.sparkSession.range(state_count).selectExpr("id", "id", "0D"))
+        .selectExpr("*", f"int(state DIV {size}) AS i", f"int(next DIV {size}) AS j")
+        .groupBy("i", "j")
+        .applyInArrow(assemble, _TILE)
+    )
+    for pivot in range(count):
+        tiles = eliminated(tiles, pivot)
     return (
-        expected_visits.join(states.selectExpr("source AS target", "converts"), "target")
-        .groupBy("source")
-        .agg(for_good.alias("converts_for_good"))
-        .join(states, "source")
+        tiles.where("j = 0 OR j = i")
+        .selectExpr("*", f"explode(sequence(0, {size - 1})) AS row")
+        .groupBy(F.expr(f"i * {size}L + row AS state"))
+        .agg(
+            F.expr(f"max(cells[row * {size}]) FILTER (WHERE j = 0) AS to_conversion"),
+            F.expr(f"max(cells[row * {size} + row]) FILTER (WHERE j = i) AS to_itself"),
+        )
     )

@@ -1,63 +1,80 @@
-"""Campaign lift by exact matching on coarse traits.
+"""Campaign lift by exact matching on what was known before the campaign came.
 
-Active and long-standing customers both spend more and meet more campaigns, so comparing reached
-with unreached customers outright overstates every campaign. Here they are compared only within
-strata of like customers. This is no experiment: traits that the data lacks can still bias it.
+Active and free-spending customers both buy more and meet more campaigns, so comparing reached with
+unreached customers outright overstates every campaign. Here each customer has an index day, that
+of their first touch by the campaign. Their traits come from before it, and their revenue counts
+from it on. This is no experiment: traits that the data lacks can still bias it, and controls whom
+the campaign reaches at another time make it err on the low side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators import campaigns, sales
-from cohortloom.sources.scratch import checkpoint
+from cohortloom.sources.scratch import checkpoint, stage
 from cohortloom.sources.tables import Tables
 
-_TRAITS = ["signup_quarter", "referred", "activity_band"]
+_TRAITS = ["spend_band", "activity_band"]
+_MOMENTS = ["n", "total", "squares"]
 
 
 def campaign_lift(tables: Tables) -> DataFrame:
-    """Per campaign: the extra lifetime revenue per reached customer, and its standard error.
+    """Per campaign: the extra revenue per reached customer from then on, and its standard error.
 
-    ``matched`` counts the reached customers whose stratum also has unreached ones; the estimates
-    speak for those, and are null if there are none. A bias from traits that the strata miss is
-    shared by all campaigns, so compare them by ``lift_over_average``, from which it cancels.
+    Merely visiting foretells sales, so the ``controls`` are the ``visits`` of like customers in the
+    same week. A campaign that leaves no such visit untouched is compared with all like
+    ``customers`` of the index day. ``matched`` counts the reached customers who have controls; the
+    estimates speak for those, and are null if there are none. A bias from traits that the strata
+    miss is shared by all campaigns, so compare them by ``lift_over_average``, where it cancels.
     """
-    customers = checkpoint(_customers_with_traits(tables))
-    moments = ["count(*)", "sum(revenue)", "sum(revenue * revenue)"]
-
-    def summarised(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.expr(m).alias(n) for m, n in zip(moments, names)))
-
-    contacts = campaigns.touches(tables.events).select("customer_id", "campaign").distinct()
-    reached = contacts.join(customers, "customer_id")
+    days = stage(_customer_days(tables))
+    week = F.trunc("day", "week").alias("week")
+    visitors = days.where("visited").groupBy(week, *_TRAITS).agg(*_moments("1", "visitor_"))
+    index_days = (
+        campaigns.touches(tables.events)
+        .groupBy("customer_id", "campaign")
+        .agg(F.min("happened_at").cast("date").alias("day"))
+    )
+    reached = index_days.join(days, ["customer_id", "day"])
     # A stratum's controls are its total less those reached, so customers are never paired.
     strata = (
-        summarised(reached, ["campaign", *_TRAITS], ["n", "total", "squares"])
-        .join(summarised(customers, _TRAITS, ["all_n", "all_total", "all_squares"]), _TRAITS)
+        reached.groupBy("campaign", "day", *_TRAITS)
+        .agg(*_moments("1"))
+        .join(_everyone_by_day(days), ["day", *_TRAITS])
+        .groupBy("campaign", week, *_TRAITS)
+        .agg(
+            *(F.sum(name).alias(name) for name in _MOMENTS),
+            *(F.expr(f"sum(n * (all_{m} - {m})) / sum(n) AS spare_{m}") for m in _MOMENTS),
+        )
+        .join(visitors, ["week", *_TRAITS])
+        .withColumn("by_visit", F.expr("bool_or(visitor_n > n) OVER (PARTITION BY campaign)"))
         .selectExpr(
             "campaign",
             "n",
-            "all_n - n AS controls",
-            "IF(controls > 0, n, 0) AS weight",
+            "IF(by_visit, 'visits', 'customers') AS controls",
+            *(f"IF(by_visit, visitor_{m} - {m}, spare_{m}) AS control_{m}" for m in _MOMENTS),
+            "IF(control_n > 0, n, 0) AS weight",
             "total / n AS mean",
-            "try_divide(all_total - total, controls) AS control_mean",
-            "greatest(all_squares - n * mean * mean - controls * control_mean * control_mean, 0)"
-            " / greatest(all_n - 2, 1) AS variance",
+            "try_divide(control_total, control_n) AS control_mean",
+            # Taken around the whole stratum's mean, or a lone reached customer would add none.
+            "greatest(squares + control_squares - pow(total + control_total, 2) / (n + control_n),"
+            " 0) / greatest(n + control_n - 1, 1) AS variance",
         )
     )
-    estimates = strata.groupBy("campaign").agg(
-        F.sum("n").alias("reached"),
-        F.sum("weight").alias("matched"),
+    estimates = strata.groupBy("campaign", "controls").agg(
+        F.sum("n").cast("bigint").alias("reached"),
+        F.sum("weight").cast("bigint").alias("matched"),
         F.expr("try_divide(sum(weight * mean), sum(weight))").alias("mean_revenue"),
         F.expr("try_divide(sum(weight * control_mean), sum(weight))").alias("control_revenue"),
         F.expr(
-            "try_divide(sqrt(sum(variance * weight * (1 + try_divide(n, controls)))), sum(weight))"
+            "try_divide(sqrt(sum(variance * weight * (1 + try_divide(n, control_n)))), sum(weight))"
         ).alias("std_error"),
     )
     lifts = checkpoint(estimates).selectExpr(
         "campaign",
+        "controls",
         "reached",
         "matched",
         "mean_revenue",
@@ -70,24 +87,56 @@ def campaign_lift(tables: Tables) -> DataFrame:
     return lifts.withColumn("lift_over_average", F.col("lift") - average)
 
 
-def _customers_with_traits(tables: Tables) -> DataFrame:
-    """Activity is the number of days with any event, in bands that grow by about a fifth.
+def _customer_days(tables: Tables) -> DataFrame:
+    """Each day with a customer's sign-up, event or sale: their traits and the revenue ``ahead``.
 
-    Days with a touch count too. Otherwise merely having visited once more would look like lift.
+    Both describe the start of the day; ``evening`` has them for its end. The windows see a
+    customer's days, not their events.
     """
-    activity = tables.events.groupBy("customer_id").agg(
-        F.count_distinct(F.col("happened_at").cast("date")).alias("active_days")
+    facts = (
+        sales.sales(tables)
+        .selectExpr("customer_id", "created_at AS moment", "false AS visited", "revenue")
+        .union(tables.events.selectExpr("customer_id", "happened_at", "true", "0"))
+        .union(tables.customers.selectExpr("id", "created_at", "false", "0"))
+        .groupBy("customer_id", F.col("moment").cast("date").alias("day"))
+        .agg(F.max("visited").alias("visited"), F.sum("revenue").alias("revenue"))
     )
-    spent = sales.sales(tables).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
-    return (
-        tables.customers.withColumnRenamed("id", "customer_id")
-        .join(activity, "customer_id", "left")
-        .join(spent, "customer_id", "left")
-        .selectExpr(
-            "customer_id",
-            "trunc(created_at, 'quarter') AS signup_quarter",
-            "referrer_id IS NOT NULL AS referred",
-            "floor(4 * log2(1 + coalesce(active_days, 0))) AS activity_band",
-            "CAST(coalesce(revenue, 0) AS double) AS revenue",
-        )
+    lifetime = Window.partitionBy("customer_id")
+
+    def standing(last_day: int) -> list[Column]:
+        past = lifetime.orderBy("day").rowsBetween(Window.unboundedPreceding, last_day)
+        spent = F.zeroifnull(F.sum("revenue").over(past))
+        active_days = F.count_if("visited").over(past)
+        return [
+            F.floor(F.log2(1 + F.greatest(spent, F.lit(0)))).alias("spend_band"),
+            F.floor(2 * F.log2(1 + active_days)).alias("activity_band"),
+            (F.sum("revenue").over(lifetime) - spent).cast("double").alias("ahead"),
+        ]
+
+    known = (F.row_number().over(lifetime.orderBy("day")) > 1).alias("known")
+    evening = F.struct(*standing(0)).alias("evening")
+    return facts.select("customer_id", "day", "visited", known, *standing(-1), evening)
+
+
+def _everyone_by_day(days: DataFrame) -> DataFrame:
+    """The moments of all customers with the same traits on a day, whether they came or not.
+
+    Customers aren't repeated for their quiet days. They leave one stratum and enter another, and
+    a running sum over each stratum's days does the rest.
+    """
+    state = [*_TRAITS, "ahead"]
+    moves = (
+        days.selectExpr("day", *state, "IF(known, 0, 1) AS sign")
+        .union(days.selectExpr("day + 1", *state, "-1"))
+        .union(days.selectExpr("day + 1", "evening.*", "1"))
     )
+    so_far = Window.partitionBy(*_TRAITS).orderBy("day")
+    totals = (F.sum(name).over(so_far).alias(f"all_{name}") for name in _MOMENTS)
+    return moves.groupBy("day", *_TRAITS).agg(*_moments("sign")).select("day", *_TRAITS, *totals)
+
+
+def _moments(weight: str, prefix: str = "") -> list[Column]:
+    return [
+        F.expr(f"sum({weight} * pow(ahead, {power})) AS {prefix}{name}")
+        for power, name in enumerate(_MOMENTS)
+    ]

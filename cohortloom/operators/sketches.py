@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import month_offset_calendar, month_start
-from cohortloom.operators import campaigns, cohorts
-from cohortloom.rules import WINDOWED
+from cohortloom.operators import campaigns, sales, skew
 from cohortloom.sources.scratch import checkpoint
 
 # Base-2 logarithms of the sketch sizes. Each gives a standard error of about 1%.
@@ -23,15 +22,19 @@ _CAMPAIGNS_PER_TILE = 64
 
 
 def retention_estimate(orders: DataFrame) -> DataFrame:
-    """Paid orders and an estimate of their distinct buyers, by all-time cohort and age."""
+    """Paid orders and their distinct buyers, by all-time cohort and age, from one scan.
+
+    Finding the cohorts already leaves one row per customer and month. Counting those is exact, and
+    cheaper than a sketch would be.
+    """
     age = month_offset_calendar(F.col("cohort_month"), F.col("order_month"))
     return (
-        cohorts.orders_with_age(orders, WINDOWED.all_time())
+        orders.groupBy("customer_id", month_start("created_at").alias("order_month"))
+        .agg(F.count_if(sales.is_paid()).alias("paid_orders"))
+        .withColumn("cohort_month", F.expr("min(order_month) OVER (PARTITION BY customer_id)"))
+        .where("paid_orders > 0")
         .groupBy("cohort_month", age.alias("age"))
-        .agg(
-            F.count("*").alias("paid_orders"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_SIZE)).alias("buyers"),
-        )
+        .agg(F.sum("paid_orders").alias("paid_orders"), F.count("*").alias("buyers"))
     )
 
 
@@ -73,6 +76,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("customer_id", THETA_SIZE).alias("audience"))
     )
     tiles = max(1, math.ceil(audiences.count() / _CAMPAIGNS_PER_TILE))
+    partitions = min(tiles * tiles, skew.shuffle_width(events.sparkSession))
 
     def side(own: str, other: str) -> DataFrame:
         return audiences.selectExpr(
@@ -80,7 +84,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
             f"audience AS audience_{own}",
             f"pmod(hash(campaign), {tiles}) AS tile_{own}",
             f"explode(sequence(0, {tiles - 1})) AS tile_{other}",
-        ).repartition(tiles * tiles, "tile_a", "tile_b")
+        ).repartition(partitions, "tile_a", "tile_b")
 
     shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (
@@ -105,17 +109,8 @@ def lifetime_value_quantiles(members: DataFrame) -> DataFrame:
 def heavy_customers(events: DataFrame, share: float = 0.001) -> DataFrame:
     """The customers who have at least ``share`` of all events, with their event counts.
 
-    A frequent-items summary, which can't miss such a customer, names at most ``2 / share``
-    candidates. Counting only those means that no shuffle grows with the number of customers.
+    Each task sums its own events per customer first, which costs less than a frequent-items sketch.
     """
-    customers = events.select("customer_id")
-    # The summaries are merged in one task, so make one per core rather than one per file.
-    per_core = customers.coalesce(events.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(["customer_id"], share / 2).first()[0] or []
-    is_candidate = f"customer_id IN ({', '.join(map(str, candidates)) or 'NULL'})"
-    counts = customers.groupBy(
-        F.expr(f"IF({is_candidate}, customer_id, NULL)").alias("customer_id")
-    ).agg(F.count("*").alias("event_count"))
-    total = counts.agg(F.sum("event_count")).scalar()
-    is_heavy = F.col("event_count") >= total * F.lit(share).cast("decimal(9,8)")
-    return counts.where(is_heavy).dropna()
+    total = events.agg(F.count("*")).scalar()
+    counts = events.groupBy("customer_id").agg(F.count("*").alias("event_count"))
+    return counts.where(F.col("event_count") >= total * F.lit(share).cast("decimal(9,8)"))

@@ -145,11 +145,11 @@ def test_removal_effects(spark, data_dir):
     )
 
 
-def test_removal_effects_of_a_chain_too_large_to_collect(spark, awkward_dir):
+def test_removal_effects_of_a_chain_of_several_tiles(spark, awkward_dir):
     tables = Tables.in_folder(spark, awkward_dir)
     steps = journeys.journey_steps(tables.events, tables.orders)
     assert_same_rows(
-        journeys.removal_effects(steps, max_local_campaigns=0),
+        journeys.removal_effects(steps, tile_rows=9),
         removal_effects_by_solving_each_chain(awkward_dir),
     )
 
@@ -168,7 +168,7 @@ def test_lift_finds_a_planted_effect_behind_a_confounder(make_tables):
         met = [name for name in ("works", "idle") if random.random() < (0.7 if busy else 0.2)]
         payloads = [f'{{"campaign":"{name}"}}' for name in [*met, "everyone"]]
         contacts += [(customer, "2025-02-01", payload) for payload in payloads]
-        contacts += [(customer, f"2025-03-1{day}", "{}") for day in range(6 * busy)]
+        contacts += [(customer, f"2025-01-1{day}", "{}") for day in range(6 * busy)]
         spent = 100 + 200 * busy + 30 * ("works" in met) + random.randint(-20, 20)
         lines.append((customer, 1, 1, spent, None))
     tables = make_tables(
@@ -188,6 +188,21 @@ def test_lift_finds_a_planted_effect_behind_a_confounder(make_tables):
     assert found["works"].lift_over_average > 0 > found["idle"].lift_over_average
 
 
+@pytest.mark.parametrize(("sent_on", "effect"), [("2026-06-01", 0), ("2025-05-30", 30)])
+def test_lift_counts_only_sales_after_the_touch(make_tables, sent_on, effect):
+    """Half of the big spenders get the campaign, and spend 30 more in June 2025 than the others."""
+    prices = [(n, "2025-02-01", 500 if n % 2 else 100) for n in range(40)]
+    prices += [(n, "2025-06-01", 20 + 40 * (n % 2) + 30 * (n % 4 == 1)) for n in range(40)]
+    tables = make_tables(
+        shop_customers=[(n, None, "2025-01-01") for n in range(40)],
+        shop_products=[(1, "1")],
+        shop_orders=[(n, buyer, "paid", day) for n, (buyer, day, _) in enumerate(prices)],
+        shop_order_items=[(n, 1, 1, price, None) for n, (_, _, price) in enumerate(prices)],
+        shop_events=[(n, n, sent_on, '{"campaign":"A"}') for n in range(1, 40, 4)],
+    )
+    assert_same_rows(lift.campaign_lift(tables).select("matched", "lift"), [(10, effect)])
+
+
 def test_campaigns_dealt_out_at_random_show_no_lift(spark, sample_dir):
     tables = Tables.in_folder(spark, sample_dir)
     placebo = "IF(pmod(hash(id), 400) < 20, to_json(struct(pmod(hash(id), 20) AS campaign)), '{}')"
