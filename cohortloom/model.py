@@ -222,6 +222,22 @@ PROFILE_TABLES = (PERSONS, SKILLS, PROJECTS)
 RECORD_TABLES = (*RETAIL_TABLES, *PROFILE_TABLES)
 STORED_TABLES = (*RETAIL_TABLES, EVENTS, *PROFILE_TABLES)
 
+# The stored tables of an installation that enforced no rule, exported together. A row uses only
+# the columns of its own table.
+LEGACY_ROWS = Table(
+    "legacy_rows",
+    ("row_id",),
+    (
+        Field("row_id", "bigint"),
+        Field("table_name", "string"),
+        *dict.fromkeys(
+            Field(field.name, field.type, nullable=True)
+            for table in STORED_TABLES
+            for field in table.fields
+        ),
+    ),
+)
+
 TABLES = {
     table.name: table
     for table in (*STORED_TABLES, CAMPAIGN_HISTORY, INBOX_EVENTS, INBOX_ORDER_ITEMS, INBOX_RECORDS)

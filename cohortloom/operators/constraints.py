@@ -148,7 +148,7 @@ def violation_counts(
 
     checks = value_checks(table, rows.columns)
     typed = as_declared(rows, table)
-    keys = typed.select(*table.key)
+    keys = typed.select(*table.key).dropna()
     if taken is not None:
         keys = keys.unionByName(taken.select(*table.key).join(keys.distinct(), list(table.key)))
     surplus = labelled(DUPLICATE, ", ".join(table.key), F.expr("coalesce(sum(count - 1), 0)"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.functions.money import MONEY
+from cohortloom.functions.money import MONEY, MONEY_TOTAL
 from cohortloom.jobs import overview
 from cohortloom.operators import attribution, cohorts, report, retention, sketches
 from cohortloom.rules import CALENDAR, ELAPSED, FIRST_DAY, LAST_DAY, WINDOWED
@@ -100,7 +100,9 @@ def cohort_revenue(
     """Each cohort's lifetime revenue and margin, with every sale counted once."""
     members = cohorts.members(open_tables(spark, data_dir), WINDOWED.between(first_day, last_day))
     return cohorts.cohort_totals(members, "revenue", "margin").selectExpr(
-        "cohort_month", f"CAST(revenue AS {MONEY}) AS revenue", f"CAST(margin AS {MONEY}) AS margin"
+        "cohort_month",
+        f"CAST(revenue AS {MONEY_TOTAL}) AS revenue",
+        f"CAST(margin AS {MONEY_TOTAL}) AS margin",
     )
 
 

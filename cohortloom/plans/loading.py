@@ -13,7 +13,7 @@ from cohortloom.jobs import full_run as whole_run
 from cohortloom.jobs.partitioning import ORDER_BOUNDARIES, PartitionScheme, TimeRange
 from cohortloom.model import CUSTOMERS, PERSONS, PROJECTS, TABLES
 from cohortloom.operators import admission, constraints
-from cohortloom.sources.tables import open_tables
+from cohortloom.sources.tables import open_origin, open_tables
 from cohortloom.sources.warehouse import open_warehouse
 
 ORDER_RANGES = MappingProxyType({"2025q1": (datetime(2025, 1, 1), datetime(2025, 4, 1))})
@@ -39,11 +39,15 @@ def warehouse_daily_update(
 
 
 def append_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = CUSTOMERS.name
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = CUSTOMERS.name,
+    origin: str = "legacy",
 ) -> DataFrame:
-    """Append one table's rows to the warehouse, all or none; list the violations per rule."""
+    """Append a table's legacy or stored rows to the warehouse, all or none; list the violations."""
     warehouse, declared = open_warehouse(spark, output_dir), TABLES[table]
-    rows = open_tables(spark, data_dir)[declared].select(*declared.columns)
+    rows = open_origin(spark, data_dir, origin)[declared].select(*declared.columns)
     return loads.append_if_valid(warehouse, declared, rows)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.model import STORED_TABLES
 from cohortloom.operators import admission, constraints, records
-from cohortloom.sources.tables import open_tables
+from cohortloom.sources.tables import open_origin, open_tables
 
 
 def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,9 @@ def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
-def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every rule of the model, the number of stored rows that break it."""
-    tables = open_tables(spark, data_dir)
+def constraint_audit(spark: SparkSession, data_dir: str, origin: str = "stored") -> DataFrame:
+    """For every rule of the model, the number of stored or of legacy rows that break it."""
+    tables = open_origin(spark, data_dir, origin)
     counts = (constraints.violation_counts(tables[t], t, tables) for t in STORED_TABLES)
     return reduce(DataFrame.unionByName, counts)
 

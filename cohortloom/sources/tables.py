@@ -69,6 +69,17 @@ class Tables:
         """The tables of a plain folder, read with ``read_table``."""
         return cls(lambda table: read_table(spark, folder, table, verify))
 
+    @classmethod
+    def in_legacy_export(cls, spark: SparkSession, folder: str) -> Tables:
+        """The tables inside a folder's ``legacy_rows``, where shop_orders is legacy_orders."""
+        export = read_table(spark, folder, model.LEGACY_ROWS)
+
+        def open_table(table: Table) -> DataFrame:
+            name = f"legacy_{table.name.removeprefix('shop_').removeprefix('person_')}"
+            return export.where(F.col("table_name") == name).select(*table.columns)
+
+        return cls(open_table)
+
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse, otherwise: Tables | None = None) -> Tables:
         """The warehouse's tables; those it doesn't have come from ``otherwise``."""
@@ -108,6 +119,14 @@ def open_tables(spark: SparkSession, folder: str, verify: bool = False) -> Table
     return Tables.in_warehouse(Warehouse(spark, folder), Tables.in_folder(spark, folder, verify))
 
 
+def open_origin(spark: SparkSession, folder: str, origin: str) -> Tables:
+    """The ``stored`` tables of a folder, or those of its ``legacy`` export."""
+    openers = {"stored": open_tables, "legacy": Tables.in_legacy_export}
+    if origin not in openers:
+        raise ValueError(f"unknown origin {origin!r}; choose one of {', '.join(openers)}")
+    return openers[origin](spark, folder)
+
+
 def read_window(warehouse: Warehouse, table: str, window: DateWindow) -> DataFrame:
     """The stored orders of a window, from only the partitions whose stored range overlaps it."""
     ranges = warehouse.layout(table).ranges

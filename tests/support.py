@@ -23,6 +23,7 @@ INPUT_TABLES = (
     model.INBOX_EVENTS,
     model.INBOX_ORDER_ITEMS,
     model.INBOX_RECORDS,
+    model.LEGACY_ROWS,
 )
 
 _ARROW_TYPES = {

@@ -25,7 +25,9 @@ def test_a_run_stores_every_table_and_result(spark, awkward_dir, warehouse):
 
     with duckdb_over(awkward_dir) as connection:
         expected = [(t.name, "table", len(connection.view(t.name))) for t in model.STORED_TABLES]
-        expected += [(n, "result", len(connection.sql(catalog.plain_sql(n)))) for n in RESULTS]
+        for name in RESULTS:
+            sql = catalog.plain_sql("guest_events" if name == "events_for_customer" else name)
+            expected.append((name, "result", len(connection.sql(sql))))
     assert len(expected) == 23
     assert_same_rows(counts, expected)
     from_warehouse = orders.order_margins(spark, warehouse.folder.path)

@@ -50,7 +50,8 @@ def test_a_refused_append_or_a_stopped_load_hides_no_source_table(
 
 
 def test_an_append_without_its_parents_reports_orphans(spark, tmp_path):
-    report = loading.append_rows(spark, write_tables(tmp_path, **SHOP), table="shop_orders")
+    folder = write_tables(tmp_path, **SHOP)
+    report = loading.append_rows(spark, folder, table="shop_orders", origin="stored")
     assert rows_of(
         report.where("violations > 0"), "rule", "violations", "appended"
     ) == [("orphan", 2, False)]
