@@ -5,7 +5,7 @@ Unless an operator says otherwise, it takes a DataFrame with an integer ``doc_id
 
 * A null text reads as the empty text. Texts of any length are processed whole.
 * Where the smallest id wins, a null id loses to every other. Rows that share an id, or that all
-  lack one, count as one document when they are compared with others; each still gets its own result.
+  lack one, count as one document in comparisons with others; each still gets its own result.
 * Other columns pass through untouched, except that a result column replaces one of the same name.
 * An empty table gives an empty result with the usual columns.
 """

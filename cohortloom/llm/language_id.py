@@ -168,7 +168,9 @@ def _identify(texts: pa.Array, languages: dict[str, SuffixAutomaton]) -> pa.Stru
     if decided.any():
         letters = _letters(texts.filter(decided))
         openers, stream = np.flatnonzero(letters == _OPENER), letters.tobytes()
-        phrases = [np.add.reduceat(one.phrase_starts(stream), openers) for one in languages.values()]
+        phrases = [
+            np.add.reduceat(one.phrase_starts(stream), openers) for one in languages.values()
+        ]
         phrase_bits = np.array([[one.phrase_bits] for one in languages.values()])
         bits = (np.array(phrases) - 1) * phrase_bits
         least = bits.min(axis=0)

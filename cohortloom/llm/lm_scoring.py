@@ -86,13 +86,15 @@ class TokenizedCorpus:
         return model
 
     def score(self, model: AttentionModel) -> DataFrame:
-        """The ``n_subwords`` and ``score`` of each ``ROW_KEY``, under any model of these subwords."""
+        """The ``n_subwords`` and ``score`` of each ``ROW_KEY``, under a model of these ids."""
         shared, end_id = share(self._spark, model), self._end_id
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, ids, offsets in _unpacked(batches, end_id):
                 scores = shared.value.log10_probabilities(ids, offsets)
-                counted = batch.select(ROW_KEY).append_column("n_subwords", pa.array(np.diff(offsets)))
+                counted = batch.select(ROW_KEY).append_column(
+                    "n_subwords", pa.array(np.diff(offsets))
+                )
                 yield counted.append_column("score", pa.array(scores))
 
         schema = f"{ROW_KEY_SCHEMA}, n_subwords long, score double"
@@ -133,7 +135,9 @@ class TokenizedCorpus:
             places = np.flatnonzero(vector)
             yield pa.record_batch({"place": places, "value": vector[places]})
 
-        partial = self._rows.where(chosen).select("ids").mapInArrow(entries, "place long, value double")
+        partial = self._rows.where(chosen).select("ids").mapInArrow(
+            entries, "place long, value double"
+        )
         sums = partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
         total = np.zeros(size)
         total[sums["place"].to_numpy()] = sums["value"].to_numpy()

@@ -59,7 +59,7 @@ class InvertedFile(NamedTuple):
         return cls(ids, vectors.ravel(), offsets, rows.astype(np.int32), ranks.astype(np.int16))
 
     def footrules(self, ranking: np.ndarray) -> np.ndarray:
-        """Each row's footrule distance to ``ranking``; an unranked pivot comes just past the end."""
+        """Each row's footrule distance to ``ranking``; an unranked pivot comes past the end."""
         prefix, starts = len(ranking), self.list_offsets[ranking]
         lengths = self.list_offsets[ranking + 1] - starts
         postings = ranges(starts, lengths)
@@ -112,7 +112,8 @@ class PermutationIndex:
 
         shard_count = max(1, math.ceil(count / shard_rows))
         dealt = vectors.withColumn("shard", bucket_of(shard_count, "vec_id")).groupBy("shard")
-        return cls(materialize(dealt.applyInArrow(invert, _SHARD_SCHEMA)), shard_count, dimensions, shared)
+        shards = materialize(dealt.applyInArrow(invert, _SHARD_SCHEMA))
+        return cls(shards, shard_count, dimensions, shared)
 
     def search(
         self, queries: DataFrame, k: int = 10, depth: float | None = None, block_rows: int = 4096
@@ -148,7 +149,9 @@ class PermutationIndex:
         return _usable(queries).where(F.size("vector") == self.dimensions)
 
     def _scan(
-        self, queries: DataFrame, k: int, choose: Callable[[np.ndarray], np.ndarray], block_rows: int
+        self, queries: DataFrame, k: int, choose: Callable[
+            [np.ndarray], np.ndarray
+        ], block_rows: int
     ) -> DataFrame:
         """Take each block of queries to each shard, and keep the best ``k`` over all shards."""
         pivots = self.pivots

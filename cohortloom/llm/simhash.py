@@ -108,7 +108,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.uint64)[0])
 
 
-def spanning_links(distinct: DataFrame, max_distance: int, cell_points: int = CELL_POINTS) -> DataFrame:
+def spanning_links(
+    distinct: DataFrame, max_distance: int, cell_points: int = CELL_POINTS
+) -> DataFrame:
     """Links that connect the ``distinct`` fingerprints just as all close pairs would.
 
     A cell with more than ``cell_points`` is cut into parts, and each pair of parts is a tile of its

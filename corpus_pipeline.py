@@ -60,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces placed in sequences. A null text is the end id alone."""
+    """The token ids of every row, in pieces placed in sequences. A null text is one end id."""
     pieces = packing.pack_documents(docs, Subwords(), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

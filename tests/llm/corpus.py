@@ -22,7 +22,9 @@ CLASHING += ["seed", "slot", "path_", "others", "row", "training", "a.b"]
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Random words of a made-up language."""
     rng = random.Random(f"{lang}{seed}")
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(words)
+    )
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
@@ -46,7 +48,9 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "") -> DataFrame:
     """Rows of an id, a text and the columns of ``schema``, with a 7 under each clashing name."""
-    docs = spark.createDataFrame(rows, ", ".join(filter(None, ["doc_id long, text string", schema])))
+    docs = spark.createDataFrame(
+        rows, ", ".join(filter(None, ["doc_id long, text string", schema]))
+    )
     return docs.coalesce(2).withColumns(dict.fromkeys(CLASHING, F.lit(7)))
 
 

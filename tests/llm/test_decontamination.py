@@ -21,7 +21,11 @@ def matched_words(doc: list[str], item: list[str]) -> int:
     """The item's words in any 13 aligned places of which 11 agree, over all alignments."""
     matched = set()
     for shift in range(-len(item), len(doc)):
-        equal = [at for at in range(len(item)) if 0 <= at + shift < len(doc) and item[at] == doc[at + shift]]
+        equal = [
+            at
+            for at in range(len(item))
+            if 0 <= at + shift < len(doc) and item[at] == doc[at + shift]
+        ]
         for first in range(len(equal) - 10):
             if equal[first + 10] - equal[first] < 13:
                 matched.update(equal[first : first + 11])
@@ -44,8 +48,12 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
 def test_chance_overlaps_match_brute_force_over_several_passes(spark):
     rng = random.Random(2)
     docs, items = ([rng.choices("abc", k=rng.randint(11, 40)) for _ in range(n)] for n in (40, 12))
-    frames = ([(number, " ".join(words)) for number, words in enumerate(side)] for side in (docs, items))
-    found = find_overlaps(documents(spark, next(frames)), benchmark_of(spark, next(frames)), seeds_per_pass=300)
+    frames = (
+        [(number, " ".join(words)) for number, words in enumerate(side)] for side in (docs, items)
+    )
+    found = find_overlaps(
+        documents(spark, next(frames)), benchmark_of(spark, next(frames)), seeds_per_pass=300
+    )
     expected = {
         (doc_id, item_id): count
         for doc_id, doc in enumerate(docs)
@@ -62,7 +70,9 @@ def test_odd_rows_and_short_items(spark):
     items += [(5, prose(5, 8)), (5, prose(5, 8)), (6, prose(6, 7))]
     docs = documents(spark, [*odd_rows(), (5, prose(5, 30)), (6, prose(6, 30)), (7, prose(5, 7))])
     flagged = flag_contaminated(docs, benchmark_of(spark, items)).where("contaminated")
-    found = sorted(((row.doc_id, row.item_ids, row.matched_words) for row in flagged.collect()), key=str)
+    found = sorted(
+        ((row.doc_id, row.item_ids, row.matched_words) for row in flagged.collect()), key=str
+    )
     expected = [(doc_id, [1], 20) for doc_id in (9005, 9005, None, 2**62)]
     assert found == sorted([*expected, (9004, [None], 20), (5, [5], 8)], key=str)
     kept = rows_of(drop_contaminated(docs, benchmark_of(spark, items)), "doc_id")
@@ -82,7 +92,13 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_the_sample_is_flagged_where_it_quotes_the_benchmark(spark, sample_dir):
-    docs, items = (queries.read_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
+    docs, items = (
+        queries.read_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark")
+    )
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, sample_dir).collect() if row.contaminated}
+    flagged = {
+        row.doc_id
+        for row in queries.benchmark_contamination(spark, sample_dir).collect()
+        if row.contaminated
+    }
     assert quoting and quoting <= flagged and len(flagged) <= len(quoting) + 3

@@ -54,7 +54,9 @@ def test_later_jobs_go_on_from_the_stored_runs(spark, tmp_path):
     assert job(20) <= found
 
     stored = reopened._read(reopened.runs[0])
-    merged = stored.join(reopened._read(reopened.runs[1]).hint("merge"), ["high", "low"], "left_anti")
+    merged = stored.join(
+        reopened._read(reopened.runs[1]).hint("merge"), ["high", "low"], "left_anti"
+    )
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 

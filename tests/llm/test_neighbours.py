@@ -26,7 +26,9 @@ def brute_force(vectors: dict[int, list[float]], asked: list[int]) -> list[tuple
 
 
 def recall(found: list, exact: list[tuple]) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    return len(
+        {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}
+    ) / len(exact)
 
 
 def test_posting_lists_give_the_footrule_distance():

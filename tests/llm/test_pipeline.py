@@ -21,7 +21,8 @@ def write_tables(spark, folder, rows) -> str:
     docs = documents(spark, [(*row, None if row[0] == 2 else "aa") for row in rows], "lang string")
     extras = {"n_chars": F.length("text"), "score": F.lit("mine"), "n_dropped": F.lit("mine")}
     docs.withColumns(extras).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, QUESTION)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, QUESTION)], ["item_id", "text"])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -32,10 +33,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, subwords
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         docs = kept
-        left.append(sorted(doc_id for (doc_id,) in rows_of(docs.where("doc_id BETWEEN 1 AND 6"), "doc_id")))
+        left.append(
+            sorted(doc_id for (doc_id,) in rows_of(docs.where("doc_id BETWEEN 1 AND 6"), "doc_id"))
+        )
     assert left == [[1, 2, 4, 5, 6], [1, 2, 4, 5, 6], [1, 2, 4, 6], [1, 2, 4]]
     text = prose(2, 90)
-    assert rows_of(docs.where("doc_id = 2"), "text", "n_chars", "score") == {(text, len(text), "mine"): 1}
+    assert rows_of(
+        docs.where("doc_id = 2"), "text", "n_chars", "score"
+    ) == {(text, len(text), "mine"): 1}
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in docs.collect()}

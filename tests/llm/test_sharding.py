@@ -43,4 +43,5 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_sample_is_listed_with_true_sizes(spark, sample_dir):
     listed = queries.document_shards(spark, sample_dir)
     assert listed.count() == queries.read_table(spark, sample_dir, "documents").count()
-    assert all(said == real for _, said, real in listed.groupBy("shard", "shard_bytes").sum("n_bytes").collect())
+    sizes = listed.groupBy("shard", "shard_bytes").sum("n_bytes").collect()
+    assert all(said == real for _, said, real in sizes)

@@ -53,7 +53,8 @@ def test_one_row_of_each_group_stays(spark):
     rows = edited_copies()
     firsts = {(doc_id, value) for doc_id, value, first in brute_force(rows) if doc_id == first}
     kept = rows_of(simhash.drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
-    assert Counter((doc_id, plain_fingerprint(text)) for doc_id, text in kept.elements()) == Counter(firsts)
+    found = Counter((doc_id, plain_fingerprint(text)) for doc_id, text in kept.elements())
+    assert found == Counter(firsts)
 
 
 @pytest.mark.parametrize("distance", [1, 3])
@@ -65,7 +66,9 @@ def test_crowded_cells_lose_no_link(spark, as_if_huge, distance):
             prints.add((centre ^ flips + 2**63) % 2**64 - 2**63)
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     stars = connected_components(simhash.spanning_links(distinct, distance, cell_points=10))
-    expected = {node: least for node, least in least_reachable(prints, distance).items() if node != least}
+    expected = {
+        node: least for node, least in least_reachable(prints, distance).items() if node != least
+    }
     assert dict(stars.collect()) == expected
 
 
@@ -79,7 +82,9 @@ def test_some_grid_leaves_out_any_three_axes(points):
 
 def test_components_that_span_many_groups(spark, as_if_huge):
     chain = random.Random(6).sample(range(40), 40)
-    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, n) for n in range(100, 300)]
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [
+        (999, n) for n in range(100, 300)
+    ]
     stars = connected_components(spark.createDataFrame(links, ["high", "low"]), links_per_group=20)
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 300), 999], 100)
     assert sorted(stars.collect()) == sorted(expected.items())
