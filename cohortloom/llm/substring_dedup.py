@@ -3,24 +3,27 @@
 1. Every window of words gets an *anchor*: the least hash of the short phrases inside it. Equal
    windows have equal anchors, and neighbouring windows mostly share one. Together they form a
    *stretch*. A stretch whose anchor no other document has can't hold a repeat.
-2. The windows of the other stretches are compared, which confirms the recurring *passages*.
-3. The passages are compiled into automata, sharded by anchor. Each document's stretches stream
-   through the shards of their anchors, which locate every occurrence letter for letter.
+2. The other stretches are sharded by anchor. Comparing their windows confirms the recurring
+   *passages*: within the shard's task, or in a shuffle where an anchor is too hot for one task.
+3. Each shard's passages are compiled into an automaton, and the stretches of all documents stream
+   through it. It reads one symbol per word, and each of its finds is checked letter for letter.
+
+A passage spans the windows that exactly the same stretches hold, so whoever has one of them has
+the whole passage. Its text is taken from its *owner*, the smallest id.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import (
@@ -36,28 +39,33 @@ from cohortloom.llm.frames import (
     with_fields,
 )
 from cohortloom.llm.tasks import (
+    binary_array,
     in_small_batches,
     offsets_of,
     ranges,
     run_starts,
     slice_bounds,
     slices,
-    split_words,
 )
+from cohortloom.llm.words import mixed, split_words, word_hashes
 from cohortloom.operators.skew import join_lookup
 
-# An automaton takes about fifty times the bytes of its passages.
-AUTOMATON_BYTES = 1 << 20
+# A task compiles about this many passages, and streams about this many stretches, at a time.
+SHARD_ROWS = 5000
 
-_STREAMED_PER_COMPILED = 16
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# An anchor is hot if its documents alone would fill this share of a shard.
+_HOT_SHARE = 0.2
+_SYMBOLS = 64
+_SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start long, stop long"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-_RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start:long,stop:long>>"
+_RESULT = (
+    "text string, n_words long, n_removed long, removed_spans array<struct<start:long,stop:long>>"
+)
 
 
 def drop_repeated_passages(
-    docs: DataFrame, window: int = 50, automaton_bytes: int = AUTOMATON_BYTES
+    docs: DataFrame, window: int = 50, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """Cut from ``text`` each run of ``window`` words that a document with a smaller id also has.
 
@@ -72,10 +80,21 @@ def drop_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    stretches = materialize(_shared_stretches(in_small_batches(keyed_texts(docs)), window))
-    passages = materialize(_recurring_passages(stretches, window))
-    occurrences = _locate(passages, stretches, automaton_bytes)
-    spans = occurrences.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))
+    texts = in_small_batches(keyed_texts(docs))
+    stretches = materialize(_shared_stretches(texts, window, _HOT_SHARE * shard_rows), "hot")
+    cold, hot = stretches.where("NOT hot"), stretches.where("hot")
+
+    def search_shard(shard: pa.Table) -> pa.Table:
+        return _match(_passages_of_shard(shard, window), shard)
+
+    shards = cold.groupBy(bucket_of(cold.count() // shard_rows + 1, "anchor"))
+    occurrences = shards.applyInArrow(search_shard, _SPAN_SCHEMA)
+    if not hot.isEmpty():
+        passages = materialize(_passages_by_shuffle(hot, window))
+        occurrences = occurrences.union(_match_in_tiles(passages, hot, shard_rows))
+    spans = occurrences.groupBy(*ROW_KEY).agg(
+        F.collect_set(F.array("start", "stop")).alias("spans")
+    )
 
     @F.arrow_udf(_RESULT)
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -89,9 +108,9 @@ def drop_repeated_passages(
 
 
 class Stretches(NamedTuple):
-    """The stretches of a batch of texts. ``first`` and ``centre`` index all their ``words``."""
+    """The stretches of a batch of texts. ``first`` and ``centre`` index its words' ``hashes``."""
 
-    words: pa.Array
+    hashes: np.ndarray
     row: np.ndarray
     anchor: np.ndarray
     first: np.ndarray
@@ -101,27 +120,26 @@ class Stretches(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, window: int) -> Stretches:
-        words, rows = split_words(texts)
-        firsts = np.flatnonzero(rows[window - 1 :] == rows[: max(len(rows) - window + 1, 0)])
-        phrases, phrase_words = _phrase_hashes(words, max(window // 3, 1))
-        centres = _leftmost_least(phrases, window - phrase_words + 1)[firsts]
+        hashes, lengths = word_hashes(texts)
+        offsets, phrase_words = offsets_of(lengths), max(window // 3, 1)
+        firsts = ranges(offsets[:-1], np.maximum(lengths - window + 1, 0))
+        phrases = _phrase_hashes(hashes, phrase_words)
+        centres = _leftmost_least(phrases, window - phrase_words + 1).take(firsts)
         runs = run_starts(centres)
         length = np.diff(runs, append=len(centres)) + window - 1
         first, centre = firsts[runs], centres[runs]
-        row = rows[first]
-        start = first - np.searchsorted(rows, row)
-        return cls(words, row, phrases[centre].view(np.int64), first, centre, length, start)
+        row = np.searchsorted(offsets, first, side="right") - 1
+        anchor = phrases[centre].view(np.int64)
+        return cls(hashes, row, anchor, first, centre, length, first - offsets[row])
 
 
-def _phrase_hashes(words: pa.Array, longest: int) -> tuple[np.ndarray, int]:
-    """The hash of the phrase at each word, and its length: a power of two up to ``longest``."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-    hashes, length = np.fromiter(distinct, np.uint64).take(coded.indices.to_numpy()), 1
-    while 2 * length <= longest:
-        left = hashes[:-length] * _MIXER
-        hashes, length = (left ^ (left >> np.uint64(29))) + hashes[length:], 2 * length
-    return hashes, length
+def _phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """From the hashes of words, those of every ``length`` words in a row."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = mixed(hashes[:-step] + np.uint64(covered)) + hashes[step:], covered + step
+    return hashes
 
 
 def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -134,64 +152,108 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & low_half).view(np.int64)
 
 
-def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, window: int, hot_documents: float) -> DataFrame:
     """Each distinct stretch of each document whose anchor another document has too.
 
-    ``lead`` counts its words before the anchor, and ``starts`` lists where the document has it.
+    It has its ``text`` and ``symbols``, the ``lead`` of words before its anchor, the ``starts`` at
+    which the document has it, and whether its anchor is ``hot``.
     """
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Stretches.of(batch["text"], window)
-            pairs = batch.select(ROW_KEY).take(found.row).append_column("anchor", pa.array(found.anchor))
-            yield from _grouped(pairs, pairs.column_names, [])
+            keys = batch.select(ROW_KEY).take(found.row)
+            pairs = keys.append_column("anchor", pa.array(found.anchor))
+            yield from _grouped(pairs, pairs.column_names).to_batches()
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Stretches.of(batch["text"], window)
             wanted = np.flatnonzero(np.isin(found.anchor, batch["anchors"].flatten().to_numpy()))
+            is_hot = np.isin(found.anchor, batch["hot_anchors"].flatten().to_numpy())
+            words = split_words(batch["text"])
+            symbols = found.hashes.astype(np.uint8) % _SYMBOLS + ord("0")
             # A text that repeats one word has a stretch per word, so they are spelled out in parts.
             for some in np.array_split(wanted, len(wanted) * window // 500_000 + 1):
-                words = found.words.take(ranges(found.first[some], found.length[some]))
-                lists = pa.LargeListArray.from_arrays(offsets_of(found.length[some]), words)
+                places = ranges(found.first[some], found.length[some])
+                offsets = offsets_of(found.length[some])
+                lists = pa.LargeListArray.from_arrays(offsets, words.take(places))
                 columns = {
                     **{name: batch[name].take(found.row[some]) for name in ROW_KEY},
                     "anchor": found.anchor[some],
                     "lead": found.centre[some] - found.first[some],
                     "text": pc.binary_join(lists, " "),
+                    "symbols": binary_array(symbols.take(places), offsets).cast(pa.string()),
+                    "hot": is_hot[some],
                 }
                 placed = pa.record_batch({**columns, "start": found.start_in_text[some]})
-                for grouped in _grouped(placed, list(columns), [("start", "list")]):
+                for grouped in _grouped(placed, list(columns), ("start", "list")).to_batches():
                     yield grouped.rename_columns({"start_list": "starts"})
 
     anchors = materialize(texts.mapInArrow(list_anchors, f"{ROW_KEY_SCHEMA}, anchor long"))
-    shared = anchors.groupBy("anchor").agg(F.expr("min(id) < max(id) AS shared")).where("shared")
+    shared = (
+        anchors.groupBy("anchor")
+        .agg(F.expr("min(id) < max(id) AS shared"), (F.count("*") > hot_documents).alias("hot"))
+        .where("shared")
+    )
     per_document = (
         join_lookup(anchors, shared, ["anchor"], spread_by="id")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(
+            F.collect_set("anchor").alias("anchors"),
+            F.expr("collect_set(anchor) FILTER (WHERE hot) AS hot_anchors"),
+        )
+    )
+    schema = (
+        f"{ROW_KEY_SCHEMA}, anchor long, lead long, text string, symbols string, hot boolean, "
+        "starts array<long>"
     )
-    schema = f"{ROW_KEY_SCHEMA}, anchor long, lead long, text string, starts array<long>"
     return texts.join(materialize(per_document), ROW_KEY).mapInArrow(cut_stretches, schema)
 
 
-def _grouped(batch: pa.RecordBatch, keys: list[str], aggregates: list) -> list[pa.RecordBatch]:
-    return pa.table(batch).group_by(keys, use_threads=False).aggregate(aggregates).to_batches()
-
-
-def _recurring_passages(stretches: DataFrame, window: int) -> DataFrame:
-    """The ``text`` of each passage that several documents have, its ``anchor`` and its ``owner``.
-
-    A passage spans the windows that exactly the same stretches hold, so whoever has one of them
-    has the whole passage. Its text is taken from its owner, the smallest id.
-    """
+def _grouped(rows: pa.RecordBatch | pa.Table, keys: list[str], *aggregates: tuple) -> pa.Table:
+    return pa.table(rows).group_by(keys, use_threads=False).aggregate(list(aggregates))
+
+
+def _passages_of_shard(stretches: pa.Table, window: int) -> pa.Table:
+    """The ``owner``, ``text`` and ``symbols`` of the passages that several documents have."""
+    distinct = _grouped(stretches, ["text", "symbols"], ("id", "min"), ("id", "max"))
+    distinct = distinct.sort_by("id_min")
+    first_ids, last_ids = distinct["id_min"].to_numpy(), distinct["id_max"].to_numpy()
+    hashes, lengths = word_hashes(distinct["text"].combine_chunks())
+    offsets, counts = offsets_of(lengths), lengths - window + 1
+    places = ranges(offsets[:-1], counts)
+    windows = _phrase_hashes(hashes, window).take(places)
+    order = np.argsort(windows)
+    runs, holders = run_starts(windows[order]), np.repeat(np.arange(len(distinct)), counts)[order]
+
+    # The stretches are in the order of their first ids, so a window's first place is its owner's.
+    owned = np.minimum.reduceat(holders, runs)
+    recurring = pa.table(
+        {
+            "stretch": owned,
+            "holders": np.add.reduceat(mixed(holders.view(np.uint64) + np.uint64(1)), runs),
+            "at": np.minimum.reduceat(places[order], runs) - offsets[owned],
+        }
+    ).filter(first_ids[owned] < np.maximum.reduceat(last_ids[holders], runs))
+    extents = _grouped(recurring, ["stretch", "holders"], ("at", "min"), ("at", "max"))
+    sources = distinct.take(extents["stretch"])
+    cuts = list(map(slice, extents["at_min"].to_numpy(), extents["at_max"].to_numpy() + window))
+    texts = [" ".join(text.split(" ")[cut]) for text, cut in zip(sources["text"].to_numpy(), cuts)]
+    symbols = [whole[cut] for whole, cut in zip(sources["symbols"].to_numpy(), cuts)]
+    return pa.table({"owner": sources["id_min"], "text": texts, "symbols": symbols})
+
+
+def _passages_by_shuffle(stretches: DataFrame, window: int) -> DataFrame:
+    """Like ``_passages_of_shard``, with each ``anchor``, for any number of stretches per anchor."""
     distinct = materialize(
-        stretches.groupBy("anchor", "lead", "text")
+        stretches.groupBy("anchor", "lead", "text", "symbols")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .withColumn("stretch", F.xxhash64("text"))
-    ).withColumn("words", F.split("text", " "))
+    )
     extents = (
-        distinct.withColumn("at", each_below(F.size("words") - window + 1))
+        distinct.withColumn("words", F.split("text", " "))
+        .withColumn("at", each_below(F.size("words") - window + 1))
         .groupBy("anchor", F.xxhash64(F.slice("words", F.col("at") + 1, window)))
         .agg(
             F.min("first_id").alias("owner"),
@@ -202,64 +264,81 @@ def _recurring_passages(stretches: DataFrame, window: int) -> DataFrame:
         )
         .where("owner < last_id")
         .groupBy("anchor", "holders", "owner")
-        .agg(F.min("stretch").alias("stretch"), F.min("shift").alias("low"), F.max("shift").alias("high"))
+        .agg(
+            F.min("stretch").alias("stretch"),
+            F.min("shift").alias("low"),
+            F.max("shift").alias("high"),
+        )
     )
-    words = F.expr(f"slice(words, int(lead + low + 1), int(high - low + {window}))")
-    return extents.join(distinct, ["anchor", "stretch"]).select(
-        "anchor", "owner", F.array_join(words, " ").alias("text")
+    extent = f"int(lead + low + 1), int(high - low + {window})"
+    return extents.join(distinct, ["anchor", "stretch"]).selectExpr(
+        "anchor",
+        "owner",
+        f"array_join(slice(split(text, ' '), {extent}), ' ') AS text",
+        f"substr(symbols, {extent}) AS symbols",
     )
 
 
-def _locate(passages: DataFrame, stretches: DataFrame, automaton_bytes: int) -> DataFrame:
-    """The ``start`` and ``stop`` of the words that documents have from passages of smaller ids.
+def _match_in_tiles(passages: DataFrame, stretches: DataFrame, shard_rows: int) -> DataFrame:
+    """``_match`` for hot anchors, in groups of bounded size.
 
     A shard with too many passages is compiled in several parts, and one with too many stretches
-    streams them in several lanes, so a hot anchor still makes groups of bounded size.
+    streams them in several lanes.
     """
-    size = F.sum(F.octet_length("text"))
-    total = passages.agg(size).first()[0] or 0
-    shard = bucket_of(max(1, math.ceil(2 * total / automaton_bytes)), "anchor").alias("shard")
+    shard = bucket_of(2 * passages.count() // shard_rows + 1, "anchor").alias("shard")
     passages, stretches = passages.select("*", shard), stretches.select("*", shard)
 
-    def ways(rows: DataFrame, limit: int, name: str) -> DataFrame:
-        return rows.groupBy("shard").agg(F.ceil(size / limit).alias(name))
+    def ways(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias(name))
 
-    lanes = ways(stretches, _STREAMED_PER_COMPILED * automaton_bytes, "lanes")
-    layout = broadcast_if_few(materialize(ways(passages, automaton_bytes, "parts").join(lanes, "shard")))
+    layout = ways(passages, "parts").join(ways(stretches, "lanes"), "shard")
+    layout = broadcast_if_few(materialize(layout))
 
-    def tiles(rows: DataFrame, part: Column, lane: Column, *columns: str):
+    def tiles(rows: DataFrame, part: Column, lane: Column) -> GroupedData:
         dealt = rows.join(layout, "shard").withColumn("part", part).withColumn("lane", lane)
-        return dealt.select("shard", "part", "lane", *columns).groupBy("shard", "part", "lane")
+        return dealt.drop("parts", "lanes").groupBy("shard", "part", "lane")
 
     parts, lanes = F.col("parts"), F.col("lanes")
-    compiled = tiles(passages, bucket_of(parts, "text"), each_below(lanes), "owner", "text")
-    streamed = tiles(stretches, each_below(parts), bucket_of(lanes, *ROW_KEY), *ROW_KEY, "text", "starts")
-    return compiled.cogroup(streamed).applyInArrow(_match, f"{ROW_KEY_SCHEMA}, start long, stop long")
+    compiled = tiles(passages, bucket_of(parts, "text"), each_below(lanes))
+    streamed = tiles(stretches, each_below(parts), bucket_of(lanes, *ROW_KEY, "anchor"))
+    return compiled.cogroup(streamed).applyInArrow(_match, _SPAN_SCHEMA)
 
 
 def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
+    """The ``start`` and ``stop`` of the words that documents have from passages of smaller ids."""
     automaton = ahocorasick.Automaton()
-    for owner, text in zip(passages["owner"].to_pylist(), passages["text"].to_pylist()):
-        automaton.add_word(f" {text} ", (owner, text.count(" ") + 1))
+    for owner, text, symbols in _rows(passages, "owner", "text", "symbols"):
+        automaton.add_word(
+            symbols, (*automaton.get(symbols, ()), (owner, f" {text} ", len(symbols)))
+        )
     automaton.make_automaton()
 
-    spans, matches_of = [], {}
-    columns = (stretches[name].to_pylist() for name in ("id", "text", "starts"))
-    for row, (doc_id, text, starts) in enumerate(zip(*columns) if len(passages) else ()):
-        if text not in matches_of:
-            padded = f" {text} "
-            found = automaton.iter(padded)
-            matches_of[text] = [(padded.count(" ", 0, end), *passage) for end, passage in found]
-        taken = [(stop - words, stop) for stop, owner, words in matches_of[text] if owner < doc_id]
+    @cache
+    def passages_in(text: str, symbols: str) -> list[tuple[int, int, int]]:
+        padded = f" {text} "
+        return [
+            (owner, padded.count(" ", 0, at), words)
+            for _, alike in (automaton.iter(symbols) if len(passages) else ())
+            for owner, passage, words in alike
+            if (at := padded.find(passage)) >= 0
+        ]
+
+    spans, streamed = [], _rows(stretches, "id", "starts", "text", "symbols")
+    for row, (doc_id, starts, *stretch) in enumerate(streamed):
+        taken = [(at, at + words) for owner, at, words in passages_in(*stretch) if owner < doc_id]
         if taken:
             # All passages of a stretch cover its anchor, so together they are one span.
             first, last = min(span[0] for span in taken), max(span[1] for span in taken)
-            spans += [(row, start + first, start + last) for start in starts]
+            spans += [(row, start + first, start + last) for start in starts.tolist()]
     rows, starts, stops = np.array(spans, np.int64).reshape(-1, 3).T
     keys = stretches.select(ROW_KEY).take(rows).columns
     return pa.table([*keys, starts, stops], [*ROW_KEY, "start", "stop"])
 
 
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in columns))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     kept, n_words, n_removed, all_merged = [], [], [], []
     for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):

@@ -25,11 +25,11 @@ def results(spark, rows: list[tuple], **options) -> Counter:
     return Counter((doc_id, tuple(words_of(text)), *counts) for doc_id, text, *counts in found)
 
 
-@pytest.mark.parametrize("window", [1, 7, 13])
-def test_chance_repeats_match_brute_force_in_tiny_automata(spark, as_if_huge, window):
+@pytest.mark.parametrize(("window", "shard_rows"), [(1, 1000), (7, 4), (13, 1000), (13, 60)])
+def test_chance_repeats_match_brute_force_hot_or_not(spark, as_if_huge, window, shard_rows):
     rng = random.Random(window)
     rows = [(n, " ".join(rng.choices(["a", "ab"], k=rng.randint(0, 90)))) for n in range(80)]
-    assert results(spark, rows, window=window, automaton_bytes=100) == brute_force(rows, window)
+    assert results(spark, rows, window=window, shard_rows=shard_rows) == brute_force(rows, window)
 
 
 def test_overlapping_excerpts_and_odd_rows(spark):
@@ -37,7 +37,9 @@ def test_overlapping_excerpts_and_odd_rows(spark):
     rows = odd_rows() + [(50, "ha " * 500), (51, "ha " * 49), (52, "x " + "ha " * 3000)]
     for number in range(30):
         excerpt = source[rng.randrange(350) :][: rng.choice([49, 50, 51, 120])]
-        rows.append((number, "\t".join([prose(100 + number, 30), *excerpt, prose(number, 3, "cc")])))
+        rows.append(
+            (number, "\t".join([prose(100 + number, 30), *excerpt, prose(number, 3, "cc")]))
+        )
     assert results(spark, rows) == brute_force(rows, 50)
 
 
