@@ -16,6 +16,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from cohortloom.llm.tasks import byte_view, offsets_of, ranges, run_starts
+from cohortloom.llm.words import KEY_BYTES, KEY_PADDING, key_hashes, word_keys
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -31,9 +32,7 @@ _UNUSUAL = [r"\S{500}", r"[\s\pZ]{500}", r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co
 _SPACE = 0x20
 # The first bytes that no white space has, be it ASCII or not.
 _OPENS_WORD = np.array([code > _SPACE and code not in b"\xc2\xe1\xe2\xe3" for code in range(256)])
-_SLOT_BITS, _KEY_BYTES, _KEPT_IDS = 20, 15, 7
-_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 2, 16, -1)).astype(np.uint8).view(np.uint64)
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_SLOT_BITS, _KEPT_IDS = 20, 7
 
 
 class Subwords:
@@ -56,7 +55,8 @@ class Subwords:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of never-null texts, each closed by ``end_id``, and the offsets between them."""
-        is_unusual = pc.match_substring_regex(texts, self._unusual).to_numpy(False) | (not self._ranks)
+        is_unusual = pc.match_substring_regex(texts, self._unusual).to_numpy(False)
+        is_unusual |= not self._ranks
         pools, lengths = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
         for start, stop in pairwise([*run_starts(is_unusual), len(texts)]):
             encode = self._encode_unusual if is_unusual[start] else self._byte_level.encode
@@ -94,36 +94,34 @@ class _ByteLevelEncoder:
         )
         self._widths = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
         self._keys = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
-        self._values = np.zeros((1 << _SLOT_BITS, _KEPT_IDS + 1), np.min_scalar_type(len(self._widths)))
+        id_type = np.min_scalar_type(len(self._widths))
+        self._values = np.zeros((1 << _SLOT_BITS, _KEPT_IDS + 1), id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         data, text_offsets = byte_view(texts)
-        data = np.append(data, np.zeros(16, np.uint8))
-        spaces = np.flatnonzero(data == _SPACE)
+        data = np.append(data, KEY_PADDING)
+        spaces = np.flatnonzero(data[:-1] == _SPACE)
         is_cut = np.zeros(len(data), bool)
         is_cut[spaces] = _OPENS_WORD.take(data.take(spaces + 1))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         starts, sizes, first_words = cuts[:-1], np.diff(cuts), np.searchsorted(cuts, text_offsets)
 
-        # A longer word gets a length that no stored key has.
-        key_sizes = np.minimum(sizes, _KEY_BYTES + 1)
-        heads = np.ndarray(len(data) - 15, "V16", data, strides=1)[starts]
-        keys = heads.view(np.uint64).reshape(-1, 2) & _KEY_MASKS.take(key_sizes, axis=0)
-        keys.view(np.uint8)[:, _KEY_BYTES] = key_sizes
-        mixed = keys[:, 0] * _MIXERS[0] + keys[:, 1] * _MIXERS[1]
-        slots = (mixed >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        keys = word_keys(data, starts, sizes)
+        slots = (key_hashes(keys) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         stored, values = self._keys.take(slots, axis=0), self._values.take(slots, axis=0)
         missed = np.flatnonzero((stored[:, 0] != keys[:, 0]) | (stored[:, 1] != keys[:, 1]))
 
         stands_apart = np.isin(missed, first_words)
         fresh, offsets = self._merge(data, starts[missed], sizes[missed], stands_apart)
-        pool = np.concatenate([values, fresh, np.zeros(_KEPT_IDS, np.uint32)], axis=None, dtype=values.dtype)
+        pool = np.concatenate(
+            [values, fresh, np.zeros(_KEPT_IDS, np.uint32)], axis=None, dtype=values.dtype
+        )
         places, counts = np.arange(0, values.size, _KEPT_IDS + 1), values[:, -1].astype(np.int64)
         places[missed], counts[missed] = values.size + offsets[:-1], np.diff(offsets)
 
-        new = missed[(sizes[missed] <= _KEY_BYTES) & (counts[missed] <= _KEPT_IDS)]
+        new = missed[(sizes[missed] <= KEY_BYTES) & (counts[missed] <= _KEPT_IDS)]
         new = new[np.unique(slots[new], return_index=True)[1]]
         self._keys[slots[new]] = keys[new]
         new_ids = pool.take(places[new, None] + np.arange(_KEPT_IDS))

@@ -83,14 +83,6 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, as ASCII white space separates them, and the text of each."""
-    pieces = pc.ascii_split_whitespace(texts)
-    words = pieces.flatten()
-    is_word = pc.greater(pc.binary_length(words), 0)
-    return words.filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,4 +1,7 @@
-"""An exact word unigram model of the whole corpus: the yardstick for better language models."""
+"""A word unigram model of the whole corpus: the yardstick for better language models.
+
+Words are counted and joined as 64-bit hashes, which billions of distinct words don't yet confuse.
+"""
 
 from __future__ import annotations
 
@@ -12,20 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, materialize
-from cohortloom.llm.tasks import (
-    BATCH_BYTES,
-    in_small_batches,
-    offsets_of,
-    share,
-    slices,
-    split_words,
-)
+from cohortloom.llm.tasks import in_small_batches, offsets_of, share, slices
+from cohortloom.llm.words import word_hashes
+from cohortloom.operators.skew import join_lookup
 
-COMMON_WORDS = 250_000
+COMMON_WORDS = 1 << 20
 
-_COMMON_WORD_BYTES = 64
-# The token that closes every text. No word is empty.
-_END = ""
+# A task sums its counts over this many words before it hands them on.
+_WORDS_PER_COUNT = 3_000_000
+# The hash of the token that closes every text.
+_END = 0
 
 
 def unigram_scores(texts: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -33,29 +32,24 @@ def unigram_scores(texts: DataFrame, common_words: int = COMMON_WORDS) -> DataFr
 
     Tokens are a text's words, with A-Z in lower case, and then one end. Each ``ROW_KEY`` gets its
     ``n_tokens``, the ``n_known`` that training has, all ``train_tokens`` and the log10 probability
-    ``base_score``. The ``common_words`` are looked up in a broadcast, and all others by a join,
-    which therefore has no hot key. Where that line is drawn doesn't change the result.
+    ``base_score``. The commonest word of each of ``common_words`` hash slots is looked up in a
+    broadcast, and all others by a join. Where that line is drawn doesn't change the result.
     """
-    counts = materialize(_word_counts(in_small_batches(texts)))
-    tokens, distinct, ends = (
-        number or 0
-        for number in counts.agg(
-            F.sum("trained"),
-            F.count_if(F.col("trained") > 0),
-            F.sum(F.when(F.col("word") == _END, F.col("trained"))),
-        ).first()
+    counts = materialize(_word_counts(in_small_batches(texts.where("training"))))
+    totals = counts.agg(
+        F.sum("trained"),
+        F.count("*"),
+        F.sum(F.when(F.col("word") == _END, F.col("trained"))),
     )
-    common = (
-        counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-        .orderBy(F.desc("seen"), "word")
-        .limit(common_words)
-        .select("word", "trained")
+    tokens, distinct, ends = (total or 0 for total in totals.first())
+    common = counts.groupBy(F.pmod("word", F.lit(common_words))).agg(
+        F.max_by("word", "trained").alias("word"), F.max("trained").alias("trained")
     )
-    partial = _score_common_words(texts, common.toArrow().combine_chunks())
+    partial = _score_common_words(texts, common.select("word", "trained").toArrow(), common_words)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    rare_words = partial.select("row", F.explode("rare_words").alias("word"))
     rare = (
-        partial.select("row", F.explode("rare_words").alias("word"))
-        .join(counts.where("trained > 0"), "word")
+        join_lookup(rare_words, counts, ["word"], spread_by="row")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(trained + 1)) AS rare_logs"))
     )
@@ -74,49 +68,55 @@ def unigram_scores(texts: DataFrame, common_words: int = COMMON_WORDS) -> DataFr
     )
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word is ``seen`` in all texts and ``trained`` on, summed in each task first."""
+def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    hashes, lengths = word_hashes(pc.ascii_lower(batch["text"]))
+    return hashes.view(np.int64), lengths
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=BATCH_BYTES):
-            words, rows = split_words(pc.ascii_lower(batch["text"]))
-            training = batch["training"].to_numpy(zero_copy_only=False)
-            words = words.dictionary_encode()
-            numbers, size = words.indices.to_numpy(), len(words.dictionary)
-            trained = np.bincount(numbers[training[rows]], minlength=size)
-            yield pa.record_batch(
-                {
-                    "word": pa.concat_arrays([words.dictionary, pa.array([_END])]),
-                    "seen": np.append(np.bincount(numbers, minlength=size), len(batch)),
-                    "trained": np.append(trained, training.sum()),
-                }
-            )
 
-    partial = texts.select("text", "training").mapInArrow(count, "word string, seen long, trained long")
-    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``word`` of the texts is ``trained`` on."""
 
+    def counted(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.unique_counts(np.concatenate(tokens))), ["word", "trained"])
 
-def _score_common_words(texts: DataFrame, common: pa.Table) -> DataFrame:
-    # The last count belongs to every word that isn't common.
-    counts = np.append(common["trained"].to_numpy(), 0)
-    shared = share(texts.sparkSession, (common["word"], np.log10(counts + 1)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = []
+        for batch in slices(batches):
+            tokens += [_hashed_words(batch)[0], np.full(len(batch), _END)]
+            if sum(map(len, tokens)) > _WORDS_PER_COUNT:
+                yield counted(tokens)
+                tokens = []
+        if tokens:
+            yield counted(tokens)
+
+    partial = texts.select("text").mapInArrow(count, "word long, trained long")
+    return partial.groupBy("word").agg(F.sum("trained").alias("trained"))
+
+
+def _score_common_words(texts: DataFrame, common: pa.Table, size: int) -> DataFrame:
+    # An empty slot holds the end, which is no word's hash.
+    slot_words, slot_logs = np.full(size, _END), np.zeros(size)
+    taken = common["word"].to_numpy() % size
+    slot_words[taken], slot_logs[taken] = common["word"], np.log10(common["trained"].to_numpy() + 1)
+    shared = share(texts.sparkSession, (slot_words, slot_logs))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, log_counts = shared.value
-        for batch in slices(batches, size=BATCH_BYTES):
-            words, rows = split_words(pc.ascii_lower(batch["text"]))
-            places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
-            logs, is_rare, size = log_counts[places], places < 0, len(batch)
-            rare_offsets = offsets_of(np.bincount(rows[is_rare], minlength=size)).astype(np.int32)
+        for batch in slices(batches):
+            words, lengths = _hashed_words(batch)
+            rows, slots, count = np.repeat(np.arange(len(batch)), lengths), words % size, len(batch)
+            is_rare = vocabulary.take(slots) != words
+            logs = log_counts.take(slots) * ~is_rare
+            rare_offsets = offsets_of(np.bincount(rows[is_rare], minlength=count)).astype(np.int32)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in ROW_KEY},
-                    "n_tokens": np.bincount(rows, minlength=size) + 1,
-                    "known": np.bincount(rows[logs > 0], minlength=size),
-                    "logs": np.bincount(rows, logs, size).astype(np.float64),
-                    "rare_words": pa.ListArray.from_arrays(rare_offsets, words.filter(is_rare)),
+                    "n_tokens": lengths + 1,
+                    "known": np.bincount(rows[logs > 0], minlength=count),
+                    "logs": np.bincount(rows, logs, count).astype(np.float64),
+                    "rare_words": pa.ListArray.from_arrays(rare_offsets, words[is_rare]),
                 }
             )
 
-    columns = "n_tokens long, known long, logs double, rare_words array<string>"
+    columns = "n_tokens long, known long, logs double, rare_words array<long>"
     return texts.mapInArrow(score, f"{ROW_KEY_SCHEMA}, {columns}")
