@@ -3,11 +3,16 @@
 A text is cut into blocks of ``STRIDE`` ids. A window is a block and the one before it, so windows
 overlap by half and each id is predicted once, from all that precedes it in its window. The model
 predicts an id's class; within a class, ids share the probability by their counts in the corpus.
+
+Activations have one column per position, so numpy's loops run along the long axis. Logits are in
+bits, since powers of two cost half as much as those of e.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +21,18 @@ from cohortloom.llm.tasks import offsets_of, ranges, run_starts
 
 STRIDE, WIDTH, CLASSES = 8, 8, 32
 
-_WINDOWS_PER_STEP = 512
-_LARGEST_LOGIT = 30
+_WINDOWS_PER_STEP = 700
+_LARGEST_LOGIT = 40
 # How far each key of a window lies behind each query. A negative distance is the future.
-_DISTANCES = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
+_DISTANCES = np.arange(STRIDE, 2 * STRIDE) - np.arange(2 * STRIDE)[:, None]
 _VISIBLE = _DISTANCES >= 0
-# With one head, queries and keys need only the product of their two projections.
+# With one head, queries and keys need only the product of their two projections. The last
+# row of the output is the bias of each class.
 _SHAPES = {
     "query_key": (WIDTH, WIDTH),
     "by_distance": (2 * STRIDE,),
     "value": (WIDTH, WIDTH),
-    "output": (WIDTH, CLASSES),
-    "class_bias": (CLASSES,),
+    "output": (WIDTH + 1, CLASSES),
 }
 _DENSE_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES.values()])
 
@@ -54,14 +59,13 @@ class Blocks(NamedTuple):
         """Batches of windows. The inputs of each start one block before its targets."""
         size = _WINDOWS_PER_STEP * STRIDE
         for start in range(STRIDE, len(self.targets), size):
-            own = slice(start, start + size)
-            yield Blocks(self.inputs[start - STRIDE : own.stop], self.targets[own], self.is_real[own])
+            own, seen = slice(start, start + size), slice(start - STRIDE, start + size)
+            yield Blocks(self.inputs[seen], self.targets[own], self.is_real[own])
 
 
 class _Activations(NamedTuple):
     own: np.ndarray
     windows: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
@@ -87,8 +91,8 @@ class AttentionModel:
         size = _DENSE_ENDS[-1] + len(counts) * WIDTH
         self.weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         parts = self._parts()
-        parts["by_distance"][:] = -np.log1p(np.arange(2 * STRIDE))
-        parts["class_bias"][:] = np.log(np.maximum(class_shares, 1e-12))
+        parts["by_distance"][:] = -np.log2(1 + np.arange(2 * STRIDE))
+        parts["output"][-1] = np.log2(np.maximum(class_shares, 1e-12))
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text between ``offsets``; each closes with the end id."""
@@ -107,39 +111,42 @@ class AttentionModel:
             self.weights[places] -= rate * gradient / np.sqrt(summed)
 
     def gradient(self, step: Blocks) -> tuple[np.ndarray, np.ndarray]:
-        """The weights that a step touches, and the gradient there of its summed cross entropy."""
+        """The weights that a step touches, and the gradient there of its cross entropy in bits."""
         parts = self._parts()
         seen = self._forward(parts, step.inputs)
-        d_logits = seen.odds
-        d_logits *= (step.is_real / seen.total_odds)[:, None]
-        d_logits.ravel()[self._true_cells(step.targets)] -= step.is_real
-
-        d_hidden = d_logits @ parts["output"].T.copy()
-        d_context = _in_blocks(d_hidden @ parts["value"].T.copy())
-        d_scores = d_context @ seen.windows.mT
-        d_scores -= _row_sums(d_context * _in_blocks(seen.context))
+        # The gradient of the logits is this times the scale, which is applied to narrower arrays.
+        surplus, scale = seen.odds, step.is_real / seen.total_odds
+        surplus.ravel()[self._true_cells(step.targets)] -= seen.total_odds
+        d_hidden = parts["output"][:-1] @ surplus * scale
+
+        # The factor is the slope of a power of two, which only the path to the scores has.
+        d_context = math.log(2) * parts["value"] @ d_hidden
+        d_scores = _per_window(seen.windows, d_context)
+        d_scores -= (d_context * seen.context).sum(axis=0)
         d_scores *= seen.attention
-        d_queries = (d_scores @ seen.windows).reshape(-1, WIDTH)
-        d_windows = seen.attention.mT @ d_context
-        d_windows += d_scores.mT @ seen.queries
+        d_queries = _per_window(seen.windows.mT, d_scores)
+        d_windows = _by_window(seen.attention) @ _in_blocks(d_hidden.T @ parts["value"].T)
+        d_windows += _by_window(d_scores) @ _in_blocks(seen.own @ parts["query_key"])
 
         d_inputs = np.zeros((len(d_windows) + 1, STRIDE, WIDTH), d_windows.dtype)
         d_inputs[:-1] = d_windows[:, :STRIDE]
         d_inputs[1:] += d_windows[:, STRIDE:]
-        d_inputs[1:] += _in_blocks(d_hidden + d_queries @ parts["query_key"].T.copy())
+        d_inputs = d_inputs.reshape(-1, WIDTH).T.astype(np.float64, order="C")
+        d_inputs[:, STRIDE:] += d_hidden + parts["query_key"] @ d_queries
         ordered = np.sort(step.inputs)
         present = ordered[run_starts(ordered)].astype(np.int64)
         row_of = np.empty(self.end_id + 1, np.int64)
         row_of[present] = np.arange(len(present))
         rows = row_of.take(step.inputs)
 
+        all_windows = np.ones(len(d_windows), d_scores.dtype)
+        by_place = all_windows @ d_scores.reshape(2 * STRIDE, -1, STRIDE)
         gradients = [
-            seen.own.T @ d_queries,
-            np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE]),
-            seen.context.T @ d_hidden,
-            seen.hidden.T @ d_logits,
-            np.ones(len(d_logits), d_logits.dtype) @ d_logits,
-            np.stack([np.bincount(rows, axis) for axis in d_inputs.reshape(-1, WIDTH).T], axis=1),
+            (d_queries @ seen.own).T,
+            np.bincount(_DISTANCES[_VISIBLE], by_place[_VISIBLE]),
+            seen.context @ d_hidden.T,
+            seen.hidden * scale @ surplus.T,
+            np.stack([np.bincount(rows, axis) for axis in d_inputs], axis=1),
         ]
         dense = _DENSE_ENDS[-1]
         sparse = dense + present[:, None] * WIDTH + np.arange(WIDTH)
@@ -151,38 +158,41 @@ class AttentionModel:
         own = embedded[STRIDE:]
         shape = len(own) // STRIDE, 2 * STRIDE, WIDTH
         windows = np.ndarray(shape, embedded.dtype, embedded, strides=_in_blocks(embedded).strides)
-        queries = _in_blocks(own @ parts["query_key"])
+        hidden = np.ones((WIDTH + 1, len(own)), own.dtype)
+        hidden[:-1] = own.T
 
-        attention = _exponentiate(queries @ windows.mT)
-        attention *= np.exp(parts["by_distance"])[_DISTANCES] * _VISIBLE
-        attention *= 1 / _row_sums(attention)
-        context = (attention @ windows).reshape(-1, WIDTH)
+        attention = _exponentiate(_per_window(windows, parts["query_key"].T @ hidden[:-1]))
+        attention *= np.tile(np.exp2(parts["by_distance"])[_DISTANCES] * _VISIBLE, len(windows))
+        attention *= 1 / attention.sum(axis=0)
+        context = _per_window(windows.mT, attention)
 
-        hidden = own + context @ parts["value"]
-        logits = hidden @ parts["output"]
-        logits += parts["class_bias"]
-        odds = _exponentiate(logits)
-        totals = _row_sums(odds)[:, 0]
-        return _Activations(own, windows, queries, attention, context, hidden, odds, totals)
+        hidden[:-1] += parts["value"].T @ context
+        odds = _exponentiate(parts["output"].T @ hidden)
+        return _Activations(own, windows, attention, context, hidden, odds, odds.sum(axis=0))
 
     def _parts(self) -> dict[str, np.ndarray]:
         shapes = {**_SHAPES, "embeddings": (-1, WIDTH)}
-        views = np.split(self.weights, _DENSE_ENDS)
+        views = (self.weights[start:stop] for start, stop in pairwise([0, *_DENSE_ENDS, None]))
         return {name: view.reshape(shape) for (name, shape), view in zip(shapes.items(), views)}
 
     def _true_cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(0, len(targets) * CLASSES, CLASSES) + self._class_of.take(targets)
+        return self._class_of.take(targets) * len(targets) + np.arange(len(targets))
 
 
 def _in_blocks(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, STRIDE, rows.shape[-1])
+    return rows.reshape(-1, STRIDE, WIDTH)
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _by_window(columns: np.ndarray) -> np.ndarray:
+    return columns.reshape(len(columns), -1, STRIDE).swapaxes(0, 1)
+
 
+def _per_window(matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Multiply each window's columns by its own matrix, in one batched product."""
+    products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+    np.matmul(matrices, _by_window(columns), out=_by_window(products))
+    return products
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a product takes several times faster than ``sum``."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)

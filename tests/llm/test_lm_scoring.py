@@ -37,14 +37,14 @@ def next_id_chances(model: AttentionModel, before: list[int]) -> np.ndarray:
     parts = model._parts()
     visible = ([END] * (STRIDE + 1) + before)[len(before) // STRIDE * STRIDE :]
     keys = parts["embeddings"][visible[::-1]]
-    attention = np.exp(keys @ (keys[0] @ parts["query_key"]) + parts["by_distance"][: len(keys)])
+    attention = np.exp2(keys @ (keys[0] @ parts["query_key"]) + parts["by_distance"][: len(keys)])
     hidden = keys[0] + attention @ keys @ parts["value"] / attention.sum()
-    odds = np.exp(hidden @ parts["output"] + parts["class_bias"])
+    odds = np.exp2(np.append(hidden, 1) @ parts["output"])
     return (odds / odds.sum())[model._class_of] * 10**model._within_class
 
 
 def test_windows_score_each_id_once_from_its_own_past(model):
-    ids, offsets = texts_of(1, STRIDE, STRIDE + 1, 4500, 3)
+    ids, offsets = texts_of(1, STRIDE, STRIDE + 1, 6000, 3)
     expected = [
         sum(math.log10(next_id_chances(model, text[:at])[text[at]]) for at in range(len(text)))
         for text in map(np.ndarray.tolist, np.split(ids, offsets[1:-1]))
@@ -59,7 +59,7 @@ def test_the_gradient_matches_finite_differences(model):
 
     def loss_after(place: int, change: float) -> float:
         model.weights[place] += change
-        loss = -model.log10_probabilities(ids, offsets).sum() * math.log(10)
+        loss = -model.log10_probabilities(ids, offsets).sum() * math.log2(10)
         model.weights[place] -= change
         return loss
 
@@ -99,7 +99,9 @@ def test_odd_rows(spark, subwords):
 def test_rare_words_score_the_same_through_the_join(spark):
     rows = [(number, prose(number, 200).title(), number % 3 > 0) for number in range(9)]
     texts = keyed_texts(spark.createDataFrame(rows, ["doc_id", "text", "training"]), "training")
-    found = {row.id: tuple(row[name] for name in BASE) for row in unigram_scores(texts, 5).collect()}
+    found = {
+        row.id: tuple(row[name] for name in BASE) for row in unigram_scores(texts, 5).collect()
+    }
     assert found == {number: expected_base(rows)[text] for number, text, _ in rows}
 
 
@@ -109,19 +111,25 @@ def test_nothing_to_learn_from(spark, subwords, rows):
     assert rows_of(scored, *BASE) == Counter((3, 0, 0, 0.0) for _ in rows)
 
 
-def test_held_out_text_beats_its_scrambled_form_and_the_untrained_model(spark, sample_dir, subwords):
+def test_held_out_text_beats_its_scrambled_form_and_the_untrained_model(
+    spark, sample_dir, subwords
+):
     docs = queries.read_table(spark, sample_dir, "documents")
     corpus = TokenizedCorpus(keyed_texts(docs, F.expr("doc_id >= 100 AS training")), subwords)
     texts = [row.text for row in docs.where("doc_id < 100").collect()]
     # The second form of each text is scrambled for this test.
     rows = [(0, text) for text in texts]
     rows += [(1, "".join(random.Random(1).sample(text, len(text)))) for text in texts]
-    unseen = TokenizedCorpus(keyed_texts(documents(spark, rows), F.expr("false AS training")), subwords)
+    unseen = TokenizedCorpus(
+        keyed_texts(documents(spark, rows), F.expr("false AS training")), subwords
+    )
 
     def per_subword(model: AttentionModel) -> dict[int, float]:
         mean = F.expr("sum(score) / sum(n_subwords)")
         return dict(unseen.score(model).groupBy("id").agg(mean).collect())
 
-    trained, untrained = per_subword(corpus.train()), per_subword(AttentionModel(corpus._id_counts()))
+    trained, untrained = per_subword(corpus.train()), per_subword(
+        AttentionModel(corpus._id_counts())
+    )
     assert trained[0] > untrained[0] + 0.1
     assert trained[0] > trained[1] + 0.5
