@@ -10,7 +10,7 @@ from cohortloom.functions.money import MONEY, MONEY_TOTAL
 from cohortloom.jobs import overview
 from cohortloom.operators import attribution, cohorts, report, retention, sketches
 from cohortloom.rules import CALENDAR, ELAPSED, FIRST_DAY, LAST_DAY, WINDOWED
-from cohortloom.sources.tables import open_tables
+from cohortloom.sources.tables import open_orders_of, open_tables
 from cohortloom.sources.warehouse import open_warehouse
 
 
@@ -68,7 +68,7 @@ def first_orders(
 ) -> DataFrame:
     """Each customer's first order in a window, and the cohort it puts them in."""
     rules = WINDOWED.between(first_day, last_day)
-    return cohorts.first_orders(open_tables(spark, data_dir).orders, rules)
+    return cohorts.first_orders(open_orders_of(spark, data_dir, rules.window), rules)
 
 
 def cohort_orders(
