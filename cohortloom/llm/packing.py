@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import bucket_of, materialize, text_or_empty, unused_name
 from cohortloom.llm.subwords import Subwords
-from cohortloom.llm.tasks import binary_array, in_small_batches, offsets_of, share, slices
+from cohortloom.llm.tasks import binary_array, in_small_batches, offsets_of, ranges, share, slices
 
 CAPACITY = 2048
 
 _ID_BYTES = 4
+# What is left of a long document is halved until it is at most this share of a sequence.
+_FINEST_SHARE = 1 / 32
 
 
 def pack_documents(
@@ -37,6 +39,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each text, close it with ``end_id`` and cut it wherever it fills a sequence.
 
+    A document that fits a sequence stays whole. The rest of a longer one is halved again and
+    again, because differencing needs some small pieces to even its windows out.
+
     A piece has ``doc_id``, ``start`` in its document, ``length``, the document's ``doc_tokens``
     and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id
     alone. Every row is cut, even if it is repeated or its id is null. Other columns are left out.
@@ -48,17 +53,14 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids, offsets = shared.value.encode(batch["text"], end_id)
-            tokens = np.diff(offsets)
-            counts = -(-tokens // capacity)
-            rows = np.repeat(np.arange(len(batch)), counts)
-            starts = (np.arange(len(rows)) - offsets_of(counts)[rows]) * capacity
-            cuts = np.append(offsets[rows] + starts, len(ids))
+            cuts = _cuts(offsets, capacity)
+            rows = np.searchsorted(offsets, cuts[:-1], side="right") - 1
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
-                    "start": starts,
+                    "start": cuts[:-1] - offsets[rows],
                     "length": np.diff(cuts),
-                    "doc_tokens": tokens[rows],
+                    "doc_tokens": np.diff(offsets)[rows],
                     "ids": binary_array(ids.astype("<u4", copy=False), cuts),
                 }
             )
@@ -68,6 +70,18 @@ def cut_pieces(
     return in_small_batches(texts).mapInArrow(cut, schema)
 
 
+def _cuts(offsets: np.ndarray, capacity: int) -> np.ndarray:
+    """Where pieces start among the ids of documents that lie between ``offsets``, and the end."""
+    filled, rests = np.divmod(np.diff(offsets), capacity)
+    steps = ranges(np.ones_like(filled), filled)
+    cuts = [offsets, np.repeat(offsets[:-1], filled) + steps * capacity]
+    ends, rests = offsets[1:][filled > 0], rests[filled > 0]
+    while (is_coarse := rests > max(_FINEST_SHARE * capacity, 1)).any():
+        ends, rests = ends[is_coarse], (rests[is_coarse] + 1) // 2
+        cuts.append(ends - rests)
+    return np.unique(np.concatenate(cuts))
+
+
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 4096) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, without gaps from 0.
 

@@ -73,11 +73,17 @@ def test_odd_rows_make_the_round_trip(spark, subwords):
     placed = packing.place_pieces(cut, capacity=100, group_size=200)
     pieces = placed.collect()
     expected = Counter(
-        (doc_id, start, len(ids), np.array(ids[start : start + 100], "<u4").tobytes())
+        (doc_id, len(ids), *token)
         for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in rows)
-        for start in range(0, len(ids), 100)
+        for token in enumerate(ids)
     )
-    assert Counter((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces) == expected
+    found = Counter(
+        (piece.doc_id, piece.doc_tokens, *token)
+        for piece in pieces
+        for token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    )
+    assert found == expected
+    assert all(piece.length == piece.doc_tokens for piece in pieces if piece.doc_tokens <= 100)
 
     sequences = sequences_of(pieces, capacity=100)
     for row in packing.assemble_sequences(placed, pad_id=9, capacity=100).collect():
@@ -99,4 +105,4 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
     tokens = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == tokens
-    assert tokens > 0.96 * 2048 * len(sequences_of(pieces, capacity=2048))
+    assert tokens > 0.98 * 2048 * len(sequences_of(pieces, capacity=2048))
