@@ -18,7 +18,7 @@ from cohortloom.sources.scratch import checkpoint
 CAMPAIGN_KEYS = ("utm_campaign", "campaign")
 
 # How a parser's text for a number, array or object can begin. A number too large gets quotes.
-_MAYBE_NO_STRING = list('-0123456789[{"')
+_MAYBE_NO_STRING = '-0123456789[{"'
 
 Reading = Callable[[], Column]
 
@@ -60,8 +60,8 @@ STORED_READINGS_SCHEMA = (
 def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:
     """Give the events one column per named reading, in place of any stored ones.
 
-    Readings that aren't stored come from one pass over ``payload``. ``json_tuple`` is a generator,
-    so Catalyst can't copy that parse into later filters.
+    Readings that aren't stored come from one pass over ``payload``. Both of its steps are
+    generators, so Catalyst can't copy them into later filters.
     """
     kept = [column for column in events.columns if column not in STORED_READINGS.values()]
     if _are_stored(events, readings):
@@ -69,7 +69,8 @@ def with_readings(events: DataFrame, **readings: Reading) -> DataFrame:
         return events.select(*kept, *stored)
     values = F.json_tuple(F.when(_may_name_campaign(), F.col("payload")), *CAMPAIGN_KEYS)
     parsed = events.select(*kept, values.alias(*map(_value_column, CAMPAIGN_KEYS)))
-    parsed = parsed.withColumns({_value_column(key): _plain_text(key) for key in CAMPAIGN_KEYS})
+    texts = F.struct(*(_plain_text(key).alias(_value_column(key)) for key in CAMPAIGN_KEYS))
+    parsed = parsed.select(*kept, F.inline_outer(F.array(texts)))
     return parsed.select(*kept, *(reading().alias(name) for name, reading in readings.items()))
 
 
@@ -159,9 +160,10 @@ def _value(key: str) -> Column:
 
 def _plain_text(key: str) -> Column:
     """A parser respells numbers, so whatever can hold one is taken from the payload as written."""
-    may_hold_number = F.substring(_value(key), 1, 1).isin(_MAYBE_NO_STRING) & _is_no_string(key)
-    as_written = json_text.member_as_written(F.col("payload"), key)
-    return F.when(may_hold_number, as_written).otherwise(_value(key))
+    # In one condition, the parse that both keys share would be hoisted and run for every row.
+    as_written = F.when(_is_no_string(key), json_text.member_as_written(F.col("payload"), key))
+    may_hold_number = F.lit(_MAYBE_NO_STRING).contains(F.substring(_value(key), 1, 1))
+    return F.coalesce(F.when(may_hold_number, as_written), _value(key))
 
 
 def _is_no_string(key: str) -> Column:

@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let a cached micro-batch be merged into few partitions, and so be written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # ICU's case tables take each executor seconds to build. Java's differ only in rare letters.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A row of stream state per customer belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
