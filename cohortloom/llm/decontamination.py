@@ -23,6 +23,7 @@ from cohortloom.llm.frames import (
     each_below,
     keyed_texts,
     materialize,
+    setting,
     text_or_empty,
 )
 
@@ -82,7 +83,7 @@ def find_overlaps(
     broadcast, and where there are more than ``seeds_per_pass`` it is scanned once for each part.
     """
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
-    item_seeds = materialize(
+    item_seeds = _computed(
         _seeds(items, rule, _ITEM_EDGE)
         .where(F.col("words") >= rule.min_words)
         .withColumnsRenamed({name: f"item_{name}" for name in ("words", "at", "around")})
@@ -94,7 +95,7 @@ def find_overlaps(
         doc_seeds.join(F.broadcast(item_seeds.where(part == number)), "seed")
         for number in range(passes)
     )
-    matches = [materialize(_matching_words(some, rule)) for some in hits]
+    matches = [_computed(_matching_words(some, rule)) for some in hits]
     return (
         reduce(DataFrame.unionByName, matches)
         .groupBy(*ROW_KEY, "item_id")
@@ -145,6 +146,12 @@ def drop_contaminated(
     return attach(docs, broadcast_if_few(leaks), how="left_anti")
 
 
+def _computed(rows: DataFrame) -> DataFrame:
+    """Materialize with Java's lower case. ICU's takes each executor many seconds to set up."""
+    with setting(rows.sparkSession, "spark.sql.icu.caseMappings.enabled", "false"):
+        return materialize(rows)
+
+
 def _seeds(texts: DataFrame, rule: OverlapRule, edge: int) -> DataFrame:
     """Per word and mask: the ``seed``, the word it starts ``at`` and the hashes ``around`` it."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
