@@ -1,6 +1,6 @@
 """A Spark session with the settings the jobs are tuned for.
 
-The library gives the same results in any session; these settings only affect speed and memory.
+The library runs in any session; these settings are there for speed and memory.
 """
 
 from __future__ import annotations
