@@ -2,7 +2,8 @@
 
 A text is cut into blocks of ``STRIDE`` ids. A window is a block and the one before it, so windows
 overlap by half and each id is predicted once, from all that precedes it in its window. The model
-predicts an id's class; within a class, ids share the probability by their counts in the corpus.
+predicts an id's class, as ``token_classes`` learns them; within a class, ids share the probability
+by their counts in the corpus.
 
 Activations have one column per position, so numpy's loops run along the long axis. Logits are in
 bits, since powers of two cost half as much as those of e.
@@ -18,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 
 from cohortloom.llm.tasks import offsets_of, ranges, run_starts
+from cohortloom.llm.token_classes import cluster_ids, id_shares
 
 STRIDE, WIDTH, CLASSES = 8, 8, 32
 
@@ -77,14 +79,9 @@ class AttentionModel:
     """The weights, in one flat array so that updates from many tasks are easy to average."""
 
     def __init__(self, counts: np.ndarray, seed: int = 0):
-        """Start as the unigram model of ``counts``, whose last entry is that of the end id."""
+        """Start as the unigram model of ``counts`` by id and context. The last id is the end."""
         self.end_id = len(counts) - 1
-        shares = (counts + 0.1) / (counts + 0.1).sum()
-        by_count = np.argsort(-shares, kind="stable")
-        # Classes take equal shares of the corpus, so the commonest ids have one each.
-        ideal = ((np.cumsum(shares[by_count]) - shares[by_count]) * CLASSES).astype(np.int64)
-        self._class_of = np.empty(len(counts), np.int64)
-        self._class_of[by_count] = np.minimum(ideal, CLASSES - 1)
+        shares, self._class_of = id_shares(counts), cluster_ids(counts, CLASSES)
         class_shares = np.bincount(self._class_of, shares, CLASSES)
         self._within_class = np.log10(shares / class_shares[self._class_of])
 

@@ -26,6 +26,7 @@ from cohortloom.llm.frames import (
 )
 from cohortloom.llm.subwords import Subwords
 from cohortloom.llm.tasks import binary_array, byte_view, in_small_batches, share, slices
+from cohortloom.llm.token_classes import CONTEXTS, count_contexts
 from cohortloom.llm.word_scores import unigram_scores
 
 # The pass that each sixteenth of the training documents belongs to, and each pass's learning rate.
@@ -92,24 +93,24 @@ class TokenizedCorpus:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, ids, offsets in _unpacked(batches, end_id):
                 scores = shared.value.log10_probabilities(ids, offsets)
-                counted = batch.select(ROW_KEY).append_column(
-                    "n_subwords", pa.array(np.diff(offsets))
-                )
-                yield counted.append_column("score", pa.array(scores))
+                columns = [*batch.select(ROW_KEY).columns, np.diff(offsets), scores]
+                yield pa.record_batch(columns, [*ROW_KEY, "n_subwords", "score"])
 
         schema = f"{ROW_KEY_SCHEMA}, n_subwords long, score double"
         return self._rows.select(*ROW_KEY, "ids").mapInArrow(score, schema).dropDuplicates(ROW_KEY)
 
     def _id_counts(self) -> np.ndarray:
+        """How often the training texts have each id in each context."""
         end_id = self._end_id
 
         def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            counts = np.zeros(end_id + 1)
+            counts = np.zeros((end_id + 1, CONTEXTS))
             for _, ids, _ in _unpacked(batches, end_id):
-                counts += np.bincount(ids, minlength=len(counts))
-            return counts
+                count_contexts(counts, ids)
+            return counts.ravel()
 
-        return self._sum_over_tasks(F.col("pass") != _NO_PASS, count, end_id + 1)
+        totals = self._sum_over_tasks(F.col("pass") != _NO_PASS, count, (end_id + 1) * CONTEXTS)
+        return totals.reshape(-1, CONTEXTS)
 
     def _mean_change(self, model: AttentionModel, chosen: Column, rate: float) -> np.ndarray:
         """How the tasks change the weights, each counting by the ids that it learned from."""

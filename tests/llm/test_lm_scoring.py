@@ -11,6 +11,7 @@ from cohortloom.llm.attention import STRIDE, AttentionModel, Blocks
 from cohortloom.llm.frames import keyed_texts
 from cohortloom.llm.lm_scoring import TokenizedCorpus, score_documents
 from cohortloom.llm.tasks import offsets_of
+from cohortloom.llm.token_classes import CONTEXTS, cluster_ids, count_contexts
 from cohortloom.llm.word_scores import unigram_scores
 from tests.llm.corpus import documents, odd_rows, prose, rows_of, words_of
 
@@ -20,7 +21,7 @@ END = 90
 @pytest.fixture
 def model() -> AttentionModel:
     rng = np.random.default_rng(1)
-    model = AttentionModel(rng.integers(0, 50, END + 1) ** 3)
+    model = AttentionModel(rng.integers(0, 50, (END + 1, CONTEXTS)) ** 3)
     model.weights = model.weights + rng.normal(0, 0.4, len(model.weights))
     return model
 
@@ -67,6 +68,19 @@ def test_the_gradient_matches_finite_differences(model):
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_text_opens_in_the_context_of_the_end_id():
+    counts = np.zeros((END + 1, CONTEXTS))
+    count_contexts(counts, np.array([5, 40, END, 5, END], np.uint8))
+    found = {tuple(cell): counts[tuple(cell)] for cell in np.argwhere(counts).tolist()}
+    assert found == {(5, END % CONTEXTS): 2, (40, 5): 1, (END, 40 % CONTEXTS): 1, (END, 5): 1}
+
+
+def test_ids_are_classed_by_their_contexts_and_not_by_their_frequency():
+    counts = np.array([[100, 0], [0, 60], [0, 30], [4, 0], [0, 3], [0, 0]])
+    first, second, *others = cluster_ids(counts, classes=2)[:5]
+    assert first != second and others == [second, first, second]
+
+
 def expected_base(rows: list[tuple]) -> dict:
     def tokens(text):
         return [*map(bytes.lower, words_of(text)), None]
@@ -128,8 +142,7 @@ def test_held_out_text_beats_its_scrambled_form_and_the_untrained_model(
         mean = F.expr("sum(score) / sum(n_subwords)")
         return dict(unseen.score(model).groupBy("id").agg(mean).collect())
 
-    trained, untrained = per_subword(corpus.train()), per_subword(
-        AttentionModel(corpus._id_counts())
-    )
-    assert trained[0] > untrained[0] + 0.1
+    trained = per_subword(corpus.train())
+    untrained = per_subword(AttentionModel(corpus._id_counts()))
+    assert trained[0] > untrained[0] + 0.4
     assert trained[0] > trained[1] + 0.5
