@@ -16,7 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.frames import bucket_of, materialize, text_or_empty, unused_name
+from cohortloom.llm.frames import (
+    broadcast_if_few,
+    bucket_of,
+    materialize,
+    text_or_empty,
+    unused_name,
+)
 from cohortloom.llm.subwords import Subwords
 from cohortloom.llm.tasks import binary_array, in_small_batches, offsets_of, ranges, share, slices
 
@@ -87,8 +93,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
 
     Pieces are dealt by hash into groups of about ``group_size``, and each group is packed by one
     task. Sequence ids are unique but not consecutive. Ties between equal lengths go by ``doc_id``
-    and ``start``, so the result doesn't depend on partitioning. Other columns pass through; a
-    result column replaces one of the same name. No pieces give no sequences.
+    and ``start``, so the result doesn't depend on partitioning, unless one row is repeated often
+    enough to overfill a group. Other columns pass through; a result column replaces one of the
+    same name. No pieces give no sequences.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     groups = max(1, math.ceil(pieces.count() / group_size))
@@ -107,8 +114,27 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
         return placed.append_column("offset", [offsets])
 
     placed = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(0).cast("long")))
-    grouped = pieces.withColumn(group, bucket_of(groups, "doc_id", "start", "doc_tokens"))
-    return grouped.groupBy(group).applyInArrow(place, placed.schema.toNullable())
+    grouped = _dealt(pieces, group, groups, 2 * group_size).groupBy(group)
+    return grouped.applyInArrow(place, placed.schema.toNullable())
+
+
+def _dealt(pieces: DataFrame, name: str, groups: int, most: int) -> DataFrame:
+    """Add the group of each of the materialized ``pieces`` as the column ``name``.
+
+    Repeats of one row hash alike. A group that they fill beyond ``most`` is dealt out over all
+    groups by each piece's place in the files, which a retried task finds the same.
+    """
+    by_content = bucket_of(groups, "doc_id", "start", "doc_tokens")
+    by_place = bucket_of(groups, F.monotonically_increasing_id())
+    sizes = pieces.groupBy(by_content.alias(name)).count()
+    crowded = broadcast_if_few(materialize(sizes.where(F.col("count") > most).select(name)))
+    spare = unused_name(pieces, "_spare")
+    return (
+        pieces.withColumn(spare, by_place)
+        .join(crowded, by_content == F.col(name), "left")
+        .withColumn(name, F.when(F.isnull(name), by_content).otherwise(F.col(spare)))
+        .drop(spare)
+    )
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

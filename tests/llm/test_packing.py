@@ -93,6 +93,15 @@ def test_odd_rows_make_the_round_trip(spark, subwords):
     assert not sequences
 
 
+def test_repeats_of_one_row_are_spread_over_all_groups(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "0L AS start")
+    pieces = rows.selectExpr("*", "7L AS length", "7L AS doc_tokens", "'mine' AS count")
+    placed = packing.place_pieces(pieces, capacity=100, group_size=100).collect()
+    assert len(placed) == 3000 and {piece["count"] for piece in placed} == {"mine"}
+    assert sequences_of(placed, capacity=100)
+    assert max(Counter(piece.sequence_id % 30 for piece in placed).values()) <= 200
+
+
 def test_an_empty_table(spark, subwords):
     assert packing.pack_documents(documents(spark, []), subwords, end_id=1).count() == 0
 

@@ -38,9 +38,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, subwords
         )
     assert left == [[1, 2, 4, 5, 6], [1, 2, 4, 5, 6], [1, 2, 4, 6], [1, 2, 4]]
     text = prose(2, 90)
-    assert rows_of(
-        docs.where("doc_id = 2"), "text", "n_chars", "score"
-    ) == {(text, len(text), "mine"): 1}
+    shortened = rows_of(docs.where("doc_id = 2"), "text", "n_chars", "score")
+    assert shortened == {(text, len(text), "mine"): 1}
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in docs.collect()}
