@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import bucket_of, each_below, materialize
-from cohortloom.llm.tasks import offsets_of, ranges, run_starts, share
+from cohortloom.llm.tasks import offsets_of, ranges, share
 
 _SHARD_SCHEMA = (
     "shard int, ids array<long>, vectors array<double>, "
@@ -111,8 +111,8 @@ class PermutationIndex:
             return pa.table({"shard": rows["shard"][:1], **arrays})
 
         shard_count = max(1, math.ceil(count / shard_rows))
-        dealt = vectors.withColumn("shard", bucket_of(shard_count, "vec_id")).groupBy("shard")
-        shards = materialize(dealt.applyInArrow(invert, _SHARD_SCHEMA))
+        dealt = _one_per_id(vectors).withColumn("shard", bucket_of(shard_count, "vec_id"))
+        shards = materialize(dealt.groupBy("shard").applyInArrow(invert, _SHARD_SCHEMA))
         return cls(shards, shard_count, dimensions, shared)
 
     def search(
@@ -140,18 +140,20 @@ class PermutationIndex:
 
         Their true neighbours come from brute force over all rows, each with its footrule depth.
         """
-        sample = self._fitting(queries).orderBy(F.xxhash64("vec_id"), "draw").limit(probes)
+        sample = self._fitting(queries).orderBy(F.xxhash64("vec_id")).limit(probes)
         exact = self._scan(sample, k, np.isfinite, block_rows=probes)
         depths = [row.depth for row in exact.select("depth").collect()]
         return float(np.quantile(depths, recall, method="higher")) if depths else 1.0
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("vector") == self.dimensions)
+        return _one_per_id(_usable(queries).where(F.size("vector") == self.dimensions))
 
     def _scan(
-        self, queries: DataFrame, k: int, choose: Callable[
-            [np.ndarray], np.ndarray
-        ], block_rows: int
+        self,
+        queries: DataFrame,
+        k: int,
+        choose: Callable[[np.ndarray], np.ndarray],
+        block_rows: int,
     ) -> DataFrame:
         """Take each block of queries to each shard, and keep the best ``k`` over all shards."""
         pivots = self.pivots
@@ -194,9 +196,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     ).select(F.col("vec_id").cast("long"), vector.alias("vector"), F.xxhash64(vector).alias("draw"))
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """Tasks reduce their own rows first, so a much repeated id can't swell a shard or a block."""
+    return vectors.groupBy("vec_id").agg(F.min_by("vector", "draw").alias("vector"))
+
+
 def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in rising order, and a matrix of their vectors."""
-    rows = rows.sort_by([("vec_id", "ascending"), ("draw", "ascending")])
-    rows = rows.take(run_starts(rows["vec_id"].to_numpy()))
+    rows = rows.sort_by("vec_id")
     values = rows["vector"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
