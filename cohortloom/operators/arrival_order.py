@@ -59,9 +59,8 @@ def supported_requests(requests: DataFrame) -> DataFrame:
         rows = rows.sort_by("request_id")
         ids = rows["id"].unique()
         own, parents = (
-            pc.index_in(rows[name], ids).fill_null(len(ids)).to_numpy() for name in (
-                "id", "parent_id"
-            )
+            pc.index_in(rows[name], ids).fill_null(len(ids)).to_numpy()
+            for name in ("id", "parent_id")
         )
         supported, present = rows["supported"].to_numpy().copy(), bytearray(len(ids) + 1)
         for at, (number, parent) in enumerate(zip(own, parents)):
