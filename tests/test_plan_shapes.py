@@ -62,7 +62,10 @@ def test_window_and_status_filters_reach_the_scan(spark, sample_dir):
 
 
 def test_first_touches_are_computed_once_though_used_twice(spark, sample_dir):
-    assert final_plan(campaigns.campaign_conversion(spark, sample_dir)).count("Generate") == 1
+    used_once = final_plan(campaigns.first_touch(spark, sample_dir))
+    used_twice = final_plan(campaigns.campaign_conversion(spark, sample_dir))
+    assert used_twice.count("Generate") == used_once.count("Generate") > 0
+    assert used_twice.count("Scan parquet") == 2 and "ReusedExchange" in used_twice
 
 
 @pytest.mark.parametrize(
