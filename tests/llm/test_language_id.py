@@ -77,6 +77,5 @@ def test_empty_tables(spark, languages):
 def test_held_out_accuracy(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "documents")
     held_out = queries.document_languages(spark, sample_dir).where("held_out")
-    assert held_out.join(labels, "doc_id").agg(
-        F.expr("avg(int(lang = lang_pred))")
-    ).first()[0] > 0.96
+    (accuracy,) = held_out.join(labels, "doc_id").agg(F.expr("avg(int(lang = lang_pred))")).first()
+    assert accuracy > 0.96

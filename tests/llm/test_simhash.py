@@ -82,9 +82,8 @@ def test_some_grid_leaves_out_any_three_axes(points):
 
 def test_components_that_span_many_groups(spark, as_if_huge):
     chain = random.Random(6).sample(range(40), 40)
-    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [
-        (999, n) for n in range(100, 300)
-    ]
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)]
+    links += [(999, n) for n in range(100, 300)]
     stars = connected_components(spark.createDataFrame(links, ["high", "low"]), links_per_group=20)
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 300), 999], 100)
     assert sorted(stars.collect()) == sorted(expected.items())

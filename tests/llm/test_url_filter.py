@@ -51,9 +51,8 @@ def test_rules_from_a_table_and_a_default_of_block(spark):
     ]
     rules = read_rules(spark.createDataFrame(listed, "verdict string, host string, path string"))
     pages = documents(spark, [(1, "", "http://a.org"), (2, "", "http://b.org/")], "url string")
-    assert sorted(
-        rows_of(judge_urls(pages, rules, BLOCK), "doc_id", "verdict")
-    ) == [(1, ALLOW), (2, BLOCK)]
+    verdicts = rows_of(judge_urls(pages, rules, BLOCK), "doc_id", "verdict")
+    assert sorted(verdicts) == [(1, ALLOW), (2, BLOCK)]
     assert judge_urls(pages.limit(0), []).count() == 0
 
 
