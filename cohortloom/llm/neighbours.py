@@ -22,7 +22,7 @@ from cohortloom.llm.frames import bucket_of, each_below, materialize
 from cohortloom.llm.tasks import offsets_of, ranges, share
 
 _SHARD_SCHEMA = (
-    "shard int, ids array<long>, vectors array<double>, "
+    "shard int, ids array<long>, vectors {vector}, "
     "list_offsets array<long>, posted_rows array<int>, posted_ranks array<short>"
 )
 _FOUND = ["query_id", "vec_id", "score", "depth"]
@@ -72,7 +72,7 @@ class InvertedFile(NamedTuple):
     def nearest(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` of the rising ``rows`` nearest to ``query``, and their exact distances."""
         vectors = self.vectors.reshape(len(self.ids), -1)[rows]
-        distances = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+        distances = np.sqrt(((vectors - query.astype(np.float64)) ** 2).sum(axis=1))
         best = np.argsort(distances, kind="stable")[:k]
         return rows[best], distances[best]
 
@@ -112,7 +112,8 @@ class PermutationIndex:
 
         shard_count = max(1, math.ceil(count / shard_rows))
         dealt = _one_per_id(vectors).withColumn("shard", bucket_of(shard_count, "vec_id"))
-        shards = materialize(dealt.groupBy("shard").applyInArrow(invert, _SHARD_SCHEMA))
+        schema = _SHARD_SCHEMA.format_map(dict(dealt.dtypes))
+        shards = materialize(dealt.groupBy("shard").applyInArrow(invert, schema))
         return cls(shards, shard_count, dimensions, shared)
 
     def search(
@@ -189,11 +190,13 @@ class PermutationIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
+    """The rows that take part. Floats stay floats, and only the tasks widen them to doubles."""
     vector = F.col("embedding").cast("array<double>")
+    stored = F.col("embedding") if ("embedding", "array<float>") in embeddings.dtypes else vector
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return embeddings.where(
         F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
-    ).select(F.col("vec_id").cast("long"), vector.alias("vector"), F.xxhash64(vector).alias("draw"))
+    ).select(F.col("vec_id").cast("long"), stored.alias("vector"), F.xxhash64(vector).alias("draw"))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:

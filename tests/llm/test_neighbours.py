@@ -26,9 +26,8 @@ def brute_force(vectors: dict[int, list[float]], asked: list[int]) -> list[tuple
 
 
 def recall(found: list, exact: list[tuple]) -> float:
-    return len(
-        {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}
-    ) / len(exact)
+    hits = {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}
+    return len(hits) / len(exact)
 
 
 def test_posting_lists_give_the_footrule_distance():
@@ -60,6 +59,17 @@ def test_ties_and_odd_rows(spark):
     assert sorted(map(tuple, found)) == brute_force(vectors, list(vectors))
 
 
+def test_floats_are_measured_in_double_precision_and_a_repeated_id_counts_once(spark):
+    floats = np.random.default_rng(2).normal(size=(20, 4)).astype(np.float32)
+    vectors = dict(enumerate(floats.tolist()))
+    embeddings = table(spark, [*vectors.items(), *[(3, vectors[3])] * 200])
+    embeddings = embeddings.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    index = PermutationIndex.build(embeddings, shard_rows=50)
+    assert index.shards.agg(F.sum(F.size("ids"))).first()[0] == len(vectors)
+    found = index.search(embeddings, depth=1).collect()
+    assert sorted(map(tuple, found)) == brute_force(vectors, list(vectors))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_rows_than_asked_for(spark, count):
     vectors = {number: [number**2, 1.0] for number in map(float, range(count))}
