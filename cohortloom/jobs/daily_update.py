@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import DateWindow
-from cohortloom.functions.money import MONEY_TOTAL, amount_or_zero
+from cohortloom.functions.money import MONEY_TOTAL, amount_or_zero, to_cents, total_of_cents
 from cohortloom.jobs import ingest, loads, order_lines, overview
 from cohortloom.jobs.campaigns import StoredHistory
 from cohortloom.model import CUSTOMERS, EVENTS, ORDERS, RETAIL_TABLES
@@ -28,14 +28,22 @@ def run(warehouse: Warehouse, source: Tables) -> DataFrame:
 
     The first run starts the warehouse from the shop tables of ``source``.
     """
-    loads.start_tables(warehouse, source, [*RETAIL_TABLES, EVENTS])
-    ingest.start_history(warehouse, warehouse.read(EVENTS.name))
-    overview.materialize(warehouse, Tables.in_warehouse(warehouse))
 
-    # Parents first, so that today's lines and events find today's orders and customers.
-    loads.load_records(warehouse, source, loads.RETAIL)
-    order_lines.append_line_batches(warehouse, source)
-    ingest.ingest_events(warehouse, source)
+    def start_events_and_snapshot(live: Warehouse) -> None:
+        loads.start_tables(live, source, [EVENTS])
+        ingest.start_history(live, live.read(EVENTS.name))
+        overview.materialize(live, Tables.in_warehouse(live))
+
+    loads.start_tables(warehouse, source, RETAIL_TABLES)
+    # Validation is a long chain of small steps, which alone would leave many cores idle.
+    warehouse.side_by_side(
+        start_events_and_snapshot, lambda live: loads.load_records(live, source, loads.RETAIL)
+    )
+    # Parents came first, so that today's lines and events find today's orders and customers.
+    warehouse.side_by_side(
+        lambda live: order_lines.append_line_batches(live, source),
+        lambda live: ingest.ingest_events(live, source),
+    )
 
     overview.refresh(warehouse, Tables.in_warehouse(warehouse))
     return customer_summary(warehouse, DateWindow(FIRST_DAY, LAST_DAY))
@@ -53,27 +61,33 @@ def customer_summary(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     sign_ups = warehouse.read(loads.RETAIL.receipts).where(F.col("table_name") == CUSTOMERS.name)
     in_window = sales.paid_orders(read_window(warehouse, ORDERS.name, window))
     periods = StoredHistory(warehouse).read()
+    orders = tables.orders.join(payments, "id", "left").withColumn("received", to_cents("received"))
+    sold = sales.sales(tables).withColumns({name: to_cents(name) for name in ("revenue", "margin")})
     facts = [
         tables.customers.selectExpr("id AS customer_id", "false AS is_new"),
         sign_ups.where(IS_ACCEPTED).selectExpr("row_id AS customer_id", "true AS is_new"),
-        tables.orders.join(payments, "id", "left").selectExpr(
-            "customer_id", "1 AS orders", "received"
-        ),
+        orders.selectExpr("customer_id", "1 AS orders", "received"),
         in_window.selectExpr("customer_id", "1 AS window_orders"),
-        sales.sales(tables).select("customer_id", "revenue", "margin"),
+        sold.select("customer_id", "revenue", "margin"),
         tables.events.selectExpr("customer_id", "1 AS event_count"),
-        periods.selectExpr("customer_id", "1 AS periods", "IF(current, campaign, NULL) campaign"),
+        periods.selectExpr("customer_id", "1 AS periods"),
     ]
     amounts = ("revenue", "margin", "received")
-    return (
+    totals = (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), facts)
         .groupBy("customer_id")
         .agg(
             F.max("is_new").alias("is_new"),
             *(F.count(name).alias(name) for name in ("orders", "window_orders")),
-            *(amount_or_zero(F.sum(name), MONEY_TOTAL).alias(name) for name in amounts),
+            *(amount_or_zero(total_of_cents(name), MONEY_TOTAL).alias(name) for name in amounts),
             *(F.count(name).alias(name) for name in ("event_count", "periods")),
-            F.max("campaign").alias("campaign"),
         )
         .where("is_new IS NOT NULL")
     )
+    # A text among the aggregates above would make Spark sort the rows of all tables.
+    current = (
+        periods.where("current")
+        .groupBy(F.col("customer_id").alias("holder"))
+        .agg(F.max("campaign").alias("campaign"))
+    )
+    return totals.join(current, F.expr("customer_id <=> holder"), "left").drop("holder")

@@ -104,6 +104,8 @@ def decide_line_batches(requests: DataFrame, stored: Tables) -> DataFrame:
     Batches apply in ``batch_id`` order, each whole or not at all.
     """
     key = list(ORDER_ITEMS.key)
+    # Each of the three lookups below samples the requests before it reads them.
+    requests = stage(requests)
     filled = with_line_defaults(requests)
     flagged = constraints.with_stored_flag(filled, ORDER_ITEMS, stored.order_items)
     fault = F.coalesce(
@@ -166,7 +168,7 @@ def decide_records(requests: DataFrame, tables: Sequence[Table], stored: Tables)
                 "is_orphan",
             )
         )
-        accepted[table] = _first_eligible(rows, table, stored)
+        accepted[table] = stage(_first_eligible(rows, table, stored))
         grown = stored[table].unionByName(accepted[table].drop("request_id"))
         stored = stored.with_table(table, grown)
 

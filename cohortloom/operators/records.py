@@ -1,7 +1,8 @@
 """Reading and checking insert requests whose row is a JSON object.
 
-The requests for all tables are checked in one scan. Each request picks up its own table's field
-declarations from a constant, and one set of expressions tests a value against its declaration.
+The requests for all tables are checked in one scan. For the lists of findings, each request picks
+up its own table's field declarations from a constant, and one set of expressions tests a value
+against its declaration. Loads need only a request's foremost fault, which is spelled out per table.
 """
 
 from __future__ import annotations
@@ -99,16 +100,11 @@ def typed_rows(requests: DataFrame, table: Table) -> DataFrame:
 
 def body_fault(tables: Sequence[Table]) -> Column:
     """The foremost fault that shows in a parsed request itself, null if there is none."""
-    return F.expr(
-        f"""
-        CASE WHEN sent IS NULL THEN '{MALFORMED}'
-             WHEN size(sent) > size(filter(fields, field ->
-                      NOT field.assigned AND map_contains_key(sent, field.name))) THEN '{MALFORMED}'
-             WHEN exists(fields, field -> {_misfit(tables)} IS NOT NULL) THEN '{TYPE}'
-             WHEN exists(fields, field -> {_MISSING} IS NOT NULL) THEN '{NULL}'
-             WHEN exists(fields, field -> {_out_of_range(_bounded_value(tables))}) THEN '{RANGE}'
-        END"""
+    # Spark compiles these tests, whereas it would interpret a lambda over ``fields`` for each row.
+    by_table = " ".join(
+        f"WHEN table_name = '{table.name}' THEN {_foremost_fault(table)}" for table in tables
     )
+    return F.expr(f"CASE WHEN sent IS NULL THEN '{MALFORMED}' {by_table} END")
 
 
 def missing_values(records: DataFrame) -> DataFrame:
@@ -239,6 +235,32 @@ def _typed(text: str, type_name: str) -> str:
     return f"IF({_has_form(text, type_name)}, try_cast({text} AS {type_name}), NULL)"
 
 
+def _foremost_fault(table: Table) -> str:
+    """SQL for the ``body_fault`` of a request for ``table`` whose body is an object."""
+    fields = [field for field in table.fields if field.default is not Default.NEXT_ID]
+    names = ", ".join(f"'{field.name}'" for field in fields)
+    # This one lambda also keeps Spark from fusing all tests into a method too long for the JIT.
+    unknown_key = f"exists(map_keys(sent), key -> key NOT IN ({names}))"
+    tests = {MALFORMED: [unknown_key], TYPE: [], NULL: [], RANGE: []}
+    for field in fields:
+        text, is_sent = f"sent['{field.name}']", f"map_contains_key(sent, '{field.name}')"
+        value = _typed(text, field.type)
+        if field.type == "string":
+            tests[TYPE].append(f"array_contains(nested, '{field.name}')")
+        else:
+            tests[TYPE].append(f"{text} IS NOT NULL AND {value} IS NULL")
+        if field.max_length is not None:
+            tests[TYPE].append(f"char_length({text}) > {field.max_length}")
+        if not field.nullable:
+            tests[NULL].append(f"{text} IS NULL AND {is_sent if field.default else 'true'}")
+        if field.minimum is not None:
+            tests[RANGE].append(f"{value} < {field.minimum}")
+        if field.maximum is not None:
+            tests[RANGE].append(f"{value} > {field.maximum}")
+    faults = " ".join(f"WHEN {test} THEN '{fault}'" for fault in tests for test in tests[fault])
+    return f"CASE {faults} END"
+
+
 def _misfit(tables: Sequence[Table]) -> str:
     """SQL for why the value sent for ``field`` doesn't fit it, null if it does."""
     types = sorted({field.type for table in tables for field in table.fields} - {"string"})
